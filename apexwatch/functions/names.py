@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 
 def without_final_dots(name: Column | str) -> Column:
-    return F.rtrim(name, F.lit("."))
+    """Nearly every name has one final dot or none, and cutting a byte costs far less than trimming."""
+    name = F.col(name) if isinstance(name, str) else name
+    last_byte_cut = name.cast("binary").substr(F.lit(1), F.octet_length(name) - 1).cast("string")
+    trimmed = F.rtrim(name, F.lit("."))
+    return F.when(name.endswith(".."), trimmed).when(name.endswith("."), last_byte_cut).otherwise(name)
 
 
 def clean_name(name: Column | str) -> Column:

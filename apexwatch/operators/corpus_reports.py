@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.names import label_count
 from apexwatch.operators.common import compare_sets, newest_day, non_empty
-from apexwatch.operators.records import ADDRESS_TYPES, domain_records, of_types
+from apexwatch.operators.records import ADDRESS_TYPES, domain_records, has_type
 from apexwatch.operators.zone_events import registrations
 from apexwatch.scratch import materialize
 
@@ -70,7 +70,7 @@ def triage_new_domains(periods: DataFrame, records: DataFrame, observations: Dat
         .groupBy("tld", "fqdn")
         .agg(F.expr("min(run_start) AS added_on"), F.expr("min(day_after) AS removed_on"))
     )
-    addresses = of_types(records, ADDRESS_TYPES).selectExpr("apex", "observed_date AS address_day")
+    addresses = records.where(has_type(ADDRESS_TYPES)).selectExpr("apex", "observed_date AS address_day")
     certificates = observations.selectExpr("apex", "observed_date AS certificate_day")
     first_signs = (
         addresses.unionByName(certificates, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from apexwatch import schemas
 from apexwatch.functions.names import collapse_digits, last_label
@@ -79,14 +79,14 @@ def new_documents(names: DataFrame) -> DataFrame:
     """Complete documents for rows with ``tld``, ``fqdn``, ``feed``, ``index_date`` and any other known fields."""
     featured = with_name_features(names)
     known = set(featured.columns)
-    return featured.selectExpr(
-        *(
-            field.name
-            if field.name in known
-            else f"CAST({DEFAULTS.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(schemas.DOCUMENTS)
-        )
-    )
+
+    def filled(field: StructField) -> str:
+        default = f"CAST({DEFAULTS.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
+        if field.name not in known:
+            return f"{default} AS {field.name}"
+        return f"coalesce({field.name}, {default}) AS {field.name}" if field.name in DEFAULTS else field.name
+
+    return featured.selectExpr(*map(filled, StructType.fromDDL(schemas.DOCUMENTS)))
 
 
 def _is_document_of_apex() -> Column:

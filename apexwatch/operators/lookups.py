@@ -7,7 +7,7 @@ from apexwatch.functions.addresses import ip4_number, is_ip4
 from apexwatch.functions.names import clean_name
 from apexwatch.functions.times import utc_day
 from apexwatch.operators.common import compare_sets, evaluate_once, latest_by_key, newest_day, non_empty, skew_join
-from apexwatch.operators.records import domain_records, of_types
+from apexwatch.operators.records import domain_records, has_type
 from apexwatch.operators.suffixes import SuffixList
 
 LOOKUP_TYPES = ("A", "AAAA", "MX", "NS", "TXT")
@@ -88,7 +88,7 @@ def with_reverse_name_as_of(records: DataFrame, reverse_dns: DataFrame) -> DataF
 
 def agreement_with_feed(observations: DataFrame, records: DataFrame) -> DataFrame:
     """Per day and type, for how many looked-up names the feed has the same, some, other or no answers."""
-    feed = of_types(records, LOOKUP_TYPES).selectExpr(
+    feed = records.where(has_type(LOOKUP_TYPES)).selectExpr(
         "lower(query_name) AS fqdn",
         "query_type AS record_type",
         "if(query_type IN ('NS', 'MX'), lower(response), response) AS value",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.sketches import distinct_sketch
 from apexwatch.operators.common import first_per_group, skew_join
-from apexwatch.operators.records import HOST_TYPES, domain_records, of_types
+from apexwatch.operators.records import HOST_TYPES, LINK_TYPES, domain_records, has_type
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.scratch import materialize
 
@@ -71,10 +71,10 @@ def neighbours_of_flagged(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def top_shared_hosts(records: DataFrame, types: Sequence[str] = ("A", "NS", "MX"), size: int = 5) -> DataFrame:
+def top_shared_hosts(records: DataFrame, types: Sequence[str] = LINK_TYPES, size: int = 5) -> DataFrame:
     """Per source and type, the hosts with the most records."""
     hosts = (
-        of_types(records, types)
+        records.where(has_type(types))
         .groupBy("source", *HOST_KEY)
         .agg(F.expr("count(*) AS records"), F.expr("count(DISTINCT apex) AS domains"))
     )

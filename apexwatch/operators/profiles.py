@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.names import operator_domain
-from apexwatch.operators.records import of_types
+from apexwatch.operators.records import has_type
 
 RECORD_SETS = {"a_records": "A", "aaaa_records": "AAAA", "nameservers": "NS", "mx_records": "MX"}
 PROFILE_TYPES = (*RECORD_SETS.values(), "DS", "DNSKEY")
@@ -23,7 +23,7 @@ def profile(records: DataFrame, keys: Sequence[str]) -> DataFrame:
         for name, kind in RECORD_SETS.items()
     ]
     profiles = (
-        of_types(records, PROFILE_TYPES)
+        records.where(has_type(PROFILE_TYPES))
         .groupBy(*keys)
         .agg(
             *record_sets,

@@ -3,73 +3,79 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.names import without_final_dots
 from apexwatch.functions.parsing import UINT32_MAX, sql_strings, unsigned
-from apexwatch.operators.common import evaluate_once, latest_by_key, non_empty
+from apexwatch.operators.common import latest_by_key, non_empty
 from apexwatch.operators.suffixes import SuffixList
 
 # The record types that are kept, and where a measurement holds the answer of each.
 RESPONSE_BY_TYPE = {
     "A": "ip4_address",
     "AAAA": "ip6_address",
-    "NS": "trim(TRAILING '.' FROM ns_address)",
-    "MX": "trim(TRAILING '.' FROM mx_address)",
-    "CNAME": "trim(TRAILING '.' FROM cname_name)",
-    "DNAME": "trim(TRAILING '.' FROM dname_name)",
+    "NS": "ns_address",
+    "MX": "mx_address",
+    "CNAME": "cname_name",
+    "DNAME": "dname_name",
     "TXT": "txt_text",
-    "SOA": "trim(TRAILING '.' FROM soa_mname)",
+    "SOA": "soa_mname",
     "DS": "string(coalesce(ds_key_tag, 0))",
     "DNSKEY": "string(coalesce(dnskey_algorithm, 0))",
 }
 RECORD_TYPES = tuple(RESPONSE_BY_TYPE)
+NAME_VALUED_TYPES = ("NS", "MX", "CNAME", "DNAME", "SOA")
 ADDRESS_TYPES = ("A", "AAAA")
 HOST_TYPES = ("A", "AAAA", "NS", "MX")
+LINK_TYPES = ("A", "NS", "MX")
 RECORD_KEY = ("apex", "query_type", "response")
 RETENTION_DAYS = 180
 
 
-def fold_measurements(measurements: DataFrame, suffixes: SuffixList) -> DataFrame:
-    """Every measurement as a record, usable or not: one ``response`` column, defaults filled, apex added.
+def fold_measurements(measurements: DataFrame, types: Sequence[str] = RECORD_TYPES) -> DataFrame:
+    """Every measurement, usable or not, with one ``response`` column and its defaults filled.
 
     The record's type is that of the answer, so an address reached through a CNAME counts for the name asked.
+    Only the value columns of ``types`` are read. Other types get a null response.
     """
-    cases = " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in RESPONSE_BY_TYPE.items())
-    folded = measurements.withColumn("asn", unsigned(F.col("as_number"), UINT32_MAX)).selectExpr(
-        "trim(TRAILING '.' FROM query_name) AS query_name",
+    cases = " ".join(f"WHEN '{kind}' THEN {RESPONSE_BY_TYPE[kind]}" for kind in types)
+    folded = measurements.selectExpr(
+        "query_name",
         "response_type AS query_type",
         f"CASE response_type {cases} END AS response",
         "coalesce(response_ttl, 0) AS ttl",
         "coalesce(country, '') AS country",
-        "coalesce(asn, 0) AS asn",
+        "as_number AS asn",
         "coalesce(as_full, '') AS asn_name",
         "coalesce(ip_prefix, '') AS ip_prefix",
         "basis",
         "source",
         "data_date AS observed_date",
     )
-    return suffixes.with_apex(folded, "query_name").select("apex", *folded.columns)
+    response = F.when(has_type(NAME_VALUED_TYPES), without_final_dots("response")).otherwise(F.col("response"))
+    asn = F.coalesce(unsigned(F.col("asn"), UINT32_MAX), F.lit(0))
+    return folded.withColumns({"query_name": without_final_dots("query_name"), "response": response, "asn": asn})
 
 
-def of_types(records: DataFrame, types: Sequence[str]) -> DataFrame:
-    return records.where(f"query_type IN ({sql_strings(types)})")
+def has_type(types: Sequence[str]) -> Column:
+    return F.expr(f"query_type IN ({sql_strings(types)})")
 
 
 def filter_records(records: DataFrame, types: Sequence[str] = RECORD_TYPES) -> DataFrame:
     """The records of the given types that have a response."""
-    return of_types(records, types).where("response != ''")
+    return non_empty(records.where(has_type(types)), "response")
 
 
-def normalize(measurements: DataFrame, suffixes: SuffixList) -> DataFrame:
-    """The history records of raw measurements. Repeats stay, and nothing is shuffled."""
-    return filter_records(fold_measurements(measurements, suffixes))
+def normalize(measurements: DataFrame, suffixes: SuffixList, types: Sequence[str] = RECORD_TYPES) -> DataFrame:
+    """The history records of raw measurements, each with its apex. Repeats stay, and nothing is shuffled."""
+    usable = filter_records(fold_measurements(measurements, types), types)
+    return suffixes.with_apex(usable, "query_name").select("apex", *usable.columns)
 
 
 def domain_records(records: DataFrame, types: Sequence[str] = RECORD_TYPES) -> DataFrame:
     """The records of the given types that belong to a registered domain."""
-    return non_empty(of_types(records, types), "apex")
+    return non_empty(records.where(has_type(types)), "apex")
 
 
 def queried_names(measurements: DataFrame, suffixes: SuffixList) -> DataFrame:
@@ -99,21 +105,17 @@ def row_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def audit_load(measurements: DataFrame, suffixes: SuffixList) -> DataFrame:
     """Account for every raw row of each source and day as loaded, of an unwanted type, or empty."""
-    outcome = F.expr(
-        f"""CASE WHEN query_type IS NULL OR query_type NOT IN ({sql_strings(RECORD_TYPES)}) THEN 'type'
-                 WHEN response != '' THEN 'loaded' ELSE 'empty' END"""
-    )
-    judged = evaluate_once(fold_measurements(measurements, suffixes), "outcome", outcome)
-    per_apex = judged.groupBy("basis", "source", "observed_date", "apex").agg(
-        F.expr("count_if(outcome = 'loaded') AS loaded"),
-        F.expr("count_if(outcome = 'type') AS unwanted"),
-        F.expr("count_if(outcome = 'empty') AS empty"),
+    folded = suffixes.with_apex(fold_measurements(measurements), "query_name")
+    per_apex = folded.groupBy("basis", "source", "observed_date", "apex").agg(
+        F.expr("count(*) AS raw"),
+        F.count_if(has_type(RECORD_TYPES)).alias("wanted"),
+        F.expr("count_if(response != '') AS loaded"),
     )
     return per_apex.groupBy("basis", "source", F.expr("observed_date AS data_date")).agg(
-        F.expr("sum(loaded + unwanted + empty) AS raw_rows"),
+        F.expr("sum(raw) AS raw_rows"),
         F.expr("sum(loaded) AS loaded_rows"),
-        F.expr("sum(unwanted) AS dropped_type"),
-        F.expr("sum(empty) AS dropped_empty"),
+        F.expr("sum(raw - wanted) AS dropped_type"),
+        F.expr("sum(wanted - loaded) AS dropped_empty"),
         F.expr("sum(if(apex = '', loaded, 0)) AS no_apex"),
         F.expr("count_if(apex != '' AND loaded > 0) AS apexes"),
     )

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from apexwatch.operators.common import first_per_group, skew_join, union_all
 from apexwatch.operators.components import connected_components
-from apexwatch.operators.records import domain_records
+from apexwatch.operators.records import LINK_TYPES, domain_records
 from apexwatch.scratch import materialize
 
 HUB_DOMAINS = 50
-LINK_TYPES = ("A", "NS", "MX")
 
 
 @dataclass(frozen=True)

@@ -2,23 +2,26 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.parsing import sql_strings
 from apexwatch.operators import zones
-from apexwatch.operators.common import broadcast_if_small, first_per_group
+from apexwatch.operators.common import broadcast_if_small, first_per_group, skew_join
 from apexwatch.operators.documents import listed_names, new_documents
+from apexwatch.operators.profiles import profile
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.operators.timelines import presence_runs
 
 SNAPSHOTS_KEPT = 7
 SNAPSHOT_KEY = ["tld", "index_date", "feed"]
 
+# How many of a TLD's last files are parsed at first, in search of two that hold any name.
+_RECENT_DAYS = 3
+
 
 class Snapshot(NamedTuple):
     tld: str
@@ -27,17 +30,17 @@ class Snapshot(NamedTuple):
 
 
 def list_documents(listed: DataFrame) -> DataFrame:
-    """One unenriched document per TLD, day and distinct listed name."""
-    return new_documents(_names(listed, "list").distinct())
+    """One unenriched document for each of the distinct names of a TLD and day."""
+    return new_documents(_in_snapshot(listed, "list"))
 
 
 def zone_documents(rollup: DataFrame) -> DataFrame:
     """One document per TLD, day and apex of a zone rollup, with its delegation."""
-    return new_documents(_names(rollup, "zone", *rollup.drop("tld", "apex").columns))
+    return new_documents(_in_snapshot(rollup, "zone"))
 
 
 def mark_new(documents: DataFrame, previous_names: DataFrame, tlds: Collection[str]) -> DataFrame:
-    """Set ``is_new`` where a document's TLD is one of ``tlds``, those with a previous snapshot, and that lacks it."""
+    """Set ``is_new`` on the documents that the previous snapshot lacks. Only ``tlds`` have such a snapshot."""
     if not tlds:
         return documents
     known = previous_names.select("fqdn", "tld").distinct().withColumn("known", F.lit(True))
@@ -55,80 +58,92 @@ def snapshot_diff(names: DataFrame) -> DataFrame:
     ends = listing_periods(names).selectExpr(
         "tld",
         "fqdn",
-        "stack(2, 'added', run_start, day_before, 'removed', day_after, run_end) AS (change, index_date, previous_date)",
+        """stack(2, 'added', run_start, day_before, 'removed', day_after, run_end)
+           AS (change, index_date, previous_date)""",
     )
-    return ends.dropna(subset=["index_date", "previous_date"]).select("tld", "index_date", "fqdn", "change", "previous_date")
+    changes = ends.dropna(subset=["index_date", "previous_date"])
+    return changes.select("tld", "index_date", "fqdn", "change", "previous_date")
 
 
-@dataclass(frozen=True)
 class SnapshotFeeds:
     """The snapshots in raw list and zone lines, for work that has no stored corpus to start from.
 
     A day without names is no snapshot. Where both feeds have a TLD and day, only the zone counts.
     """
 
-    list_lines: DataFrame
-    zone_lines: DataFrame
-    suffixes: SuffixList
+    def __init__(self, list_lines: DataFrame, zone_lines: DataFrame, suffixes: SuffixList):
+        self._list_days = list_lines.selectExpr("tld", "list_date AS index_date")
+        self._zone_days = zone_lines.selectExpr("tld", "snapshot_date AS index_date")
+        self._listed = _in_snapshot(listed_names(list_lines), "list")
+        self._delegated = _in_snapshot(zones.delegation_records(zones.parse_records(zone_lines, suffixes)), "zone")
+        self._names = self._listed.unionByName(self._delegated.select(*self._listed.columns))
 
     def names(self) -> DataFrame:
         """The ``tld``, ``fqdn``, ``index_date`` and ``feed`` of all snapshots, not yet freed of repeats."""
-        return self._without_overruled_lists()._names_of_both()
+        return self._lists_that_count().unionByName(self._delegated.select(*self._listed.columns))
 
     def documents(self) -> DataFrame:
         """The documents of all snapshots, with none marked as new."""
-        feeds = self._without_overruled_lists()
-        return feeds._zone_documents().unionByName(list_documents(listed_names(feeds.list_lines)))
+        return _documents(self._lists_that_count(), self._delegated)
 
     def current_corpus(self, as_of: date) -> DataFrame:
         """The documents of each TLD's newest snapshot up to a day. Only zone documents can be new."""
+        last_two = self._last_two(as_of).values()
+        is_newest = _is_any_of(snapshots[0] for snapshots in last_two)
+        previous = [earlier for newest, *rest in last_two for earlier in rest if newest.feed == "zone"]
+        documents = _documents(self._listed.where(is_newest), self._delegated.where(is_newest))
+        return mark_new(documents, self._names.where(_is_any_of(previous)), {snapshot.tld for snapshot in previous})
+
+    def current_names(self, as_of: date) -> DataFrame:
+        """The ``tld`` and ``fqdn`` of the current corpus, for work that needs no delegation."""
+        is_newest = _is_any_of(snapshots[0] for snapshots in self._last_two(as_of).values())
+        return self._names.where(is_newest).select("tld", "fqdn").distinct()
+
+    def _last_two(self, as_of: date) -> dict[str, list[Snapshot]]:
+        """Each TLD's newest snapshot and the one before. Older files are parsed only if recent ones are empty."""
+        up_to = F.col("index_date") <= as_of
+        published = self._list_days.union(self._zone_days).where(up_to).distinct()
+        days = first_per_group(published, ["tld"], [F.desc("index_date")], _RECENT_DAYS + 1).collect()
+        recent = [(tld, day) for tld, day, position in days if position <= _RECENT_DAYS]
+        found = self._last_two_among(_is_any_of(Snapshot(*key, feed) for key in recent for feed in ("list", "zone")))
+        if unsettled := [tld for tld, _, position in days if position > _RECENT_DAYS and len(found.get(tld, [])) < 2]:
+            found |= self._last_two_among(F.col("tld").isin(unsettled) & up_to)
+        return found
+
+    def _last_two_among(self, candidates: Column) -> dict[str, list[Snapshot]]:
         calendar = (
-            self._names_of_both()
-            .where(F.col("index_date") <= as_of)
+            self._names.where(candidates)
             .groupBy("tld", "index_date")
             .agg(F.expr("if(bool_or(feed = 'zone'), 'zone', 'list') AS feed"))
         )
-        two_per_tld = first_per_group(calendar, ["tld"], [F.desc("index_date")], 2).collect()
-        newest = self._only(Snapshot(*row) for *row, position in two_per_tld if position == 1)
-        previous = [Snapshot(*row) for *row, position in two_per_tld if position == 2]
-        compared = {row.tld for row in two_per_tld if row.position == 1 and row.feed == "zone"}
-        previous = [snapshot for snapshot in previous if snapshot.tld in compared]
-        marked = mark_new(newest._zone_documents(), self._only(previous)._names_of_both(), {s.tld for s in previous})
-        return list_documents(listed_names(newest.list_lines)).unionByName(marked)
-
-    def _zone_records(self) -> DataFrame:
-        return zones.parse_records(self.zone_lines, self.suffixes)
-
-    def _zone_documents(self) -> DataFrame:
-        return zone_documents(zones.apex_rollup(self._zone_records()))
-
-    def _zone_names(self) -> DataFrame:
-        return _names(zones.delegation_records(self._zone_records()), "zone")
+        last_two = first_per_group(calendar, ["tld"], [F.desc("index_date")], 2).select(*SNAPSHOT_KEY)
+        by_tld = defaultdict(list)
+        for row in sorted(last_two.collect(), reverse=True):
+            by_tld[row.tld].append(Snapshot(*row))
+        return dict(by_tld)
 
-    def _names_of_both(self) -> DataFrame:
-        return _names(listed_names(self.list_lines), "list").unionByName(self._zone_names())
+    def _lists_that_count(self) -> DataFrame:
+        listed_tlds = [tld for [tld] in self._list_days.select("tld").distinct().collect()]
+        zone_days = self._delegated.where(F.col("tld").isin(listed_tlds)).select("tld", "index_date").distinct()
+        return skew_join(self._listed, broadcast_if_small(zone_days), ["tld", "index_date"], "left_anti")
 
-    def _only(self, snapshots: Iterable[Snapshot]) -> Self:
-        snapshots = list(snapshots)
-        lists = _is_any_of([snapshot for snapshot in snapshots if snapshot.feed == "list"], "list_date")
-        zone_files = _is_any_of([snapshot for snapshot in snapshots if snapshot.feed == "zone"], "snapshot_date")
-        return SnapshotFeeds(self.list_lines.where(lists), self.zone_lines.where(zone_files), self.suffixes)
 
-    def _without_overruled_lists(self) -> Self:
-        listed_tlds = [tld for [tld] in self.list_lines.select("tld").distinct().collect()]
-        rivals = self._zone_names().where(F.col("tld").isin(listed_tlds)).selectExpr("tld", "index_date AS list_date")
-        kept = self.list_lines.join(broadcast_if_small(rivals.distinct()), ["tld", "list_date"], "left_anti")
-        return SnapshotFeeds(kept, self.zone_lines, self.suffixes)
+def _in_snapshot(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.withColumnsRenamed({"apex": "fqdn", "snapshot_date": "index_date"}).withColumn("feed", F.lit(feed))
 
 
-def _names(rows: DataFrame, feed: str, *others: str) -> DataFrame:
-    return rows.selectExpr("apex AS fqdn", "tld", "snapshot_date AS index_date", f"'{feed}' AS feed", *others)
+def _documents(listed: DataFrame, delegated: DataFrame) -> DataFrame:
+    rollup = profile(delegated, ["fqdn", *SNAPSHOT_KEY])
+    return new_documents(rollup.unionByName(listed.distinct(), allowMissingColumns=True))
 
 
-def _is_any_of(snapshots: Iterable[Snapshot], day: str) -> str:
+def _is_any_of(snapshots: Iterable[Snapshot]) -> Column:
     """A filter that a scan can use to skip the files of all other TLDs and days."""
-    tlds_by_day = defaultdict(list)
+    tlds = defaultdict(list)
     for snapshot in sorted(snapshots):
-        tlds_by_day[snapshot.index_date].append(snapshot.tld)
-    tests = [f"({day} = DATE '{on}' AND tld IN ({sql_strings(tlds)}))" for on, tlds in tlds_by_day.items()]
-    return " OR ".join(tests) or "false"
+        tlds[snapshot.feed, snapshot.index_date].append(snapshot.tld)
+    tests = [
+        f"(feed = '{feed}' AND index_date = DATE '{day}' AND tld IN ({sql_strings(listed)}))"
+        for (feed, day), listed in tlds.items()
+    ]
+    return F.expr(" OR ".join(tests) or "false")

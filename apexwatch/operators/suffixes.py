@@ -21,9 +21,8 @@ class _Shape(NamedTuple):
     wildcard: bool
 
     @property
-    def tail(self) -> str:
-        """The part of a name that must equal a rule's fixed labels."""
-        return f"substring_index(apex_name, '.', -{self.labels - self.wildcard})"
+    def fixed_labels(self) -> int:
+        return self.labels - self.wildcard
 
     @property
     def suffix_labels(self) -> int:
@@ -39,6 +38,7 @@ class SuffixList:
 
     def __init__(self, rules: DataFrame, inline_rules: int = INLINE_RULES):
         self._inline_rules = inline_rules
+        # A plain rule of one label says no more than the default does.
         self._rules = rules.selectExpr(
             "startswith(suffix_rule, '!') AS exception",
             "size(split(suffix_rule, '[.]')) AS labels",
@@ -52,47 +52,61 @@ class SuffixList:
         Exceptions beat other rules, and without a match the suffix is the last label. The apex is empty
         for a bare suffix and for a name with an empty label. Case matters.
         """
-        named = rows.withColumn("apex_name", F.col(name) if isinstance(name, str) else name)
-        if self._inlined is None:
-            named, tests = self._joined(named)
+        named = rows.withColumn("whole_name", F.col(name) if isinstance(name, str) else name)
+        named = named.selectExpr("*", "substring_index(whole_name, '.', -2) AS last_two_labels")
+        if self._inlined_tests is None:
+            named, tests = self._joined_tests(named)
         else:
-            tests = {shape: f"{shape.tail} IN ({listed})" for shape, listed in self._inlined.items()}
-        return named.withColumn(apex, _apex(tests)).select(*(c for c in rows.columns if c != apex), apex)
+            tests = self._inlined_tests
+        kept = [f"`{column}`" for column in rows.columns if column != apex]
+        return named.selectExpr(*kept, f"{_apex(tests)} AS {apex}")
 
     @cached_property
-    def _inlined(self) -> dict[_Shape, str] | None:
+    def _inlined_tests(self) -> dict[_Shape, str] | None:
         rules = self._rules.take(self._inline_rules + 1)
         if len(rules) > self._inline_rules:
             return None
-        by_shape = defaultdict(list)
+        by_shape = defaultdict(set)
         for *shape, fixed in rules:
-            by_shape[_Shape(*shape)].append(fixed)
-        return {shape: sql_strings(sorted(listed)) for shape, listed in by_shape.items()}
+            by_shape[_Shape(*shape)].add(fixed)
+        return {shape: _is_listed(shape.fixed_labels, listed) for shape, listed in by_shape.items()}
 
     @cached_property
     def _shapes(self) -> list[_Shape]:
         return [_Shape(*shape) for shape in self._rules.select(*_Shape._fields).distinct().collect()]
 
-    def _joined(self, named: DataFrame) -> tuple[DataFrame, dict[_Shape, str]]:
-        tests = {}
-        for number, shape in enumerate(self._shapes):
+    def _joined_tests(self, named: DataFrame) -> tuple[DataFrame, dict[_Shape, str]]:
+        tests = {shape: f"listed_{number}" for number, shape in enumerate(self._shapes)}
+        for shape, flag in tests.items():
             of_shape = " AND ".join(f"{field} = {value}" for field, value in shape._asdict().items())
-            listed = self._rules.where(of_shape).selectExpr("fixed", f"true AS listed_{number}").distinct()
-            named = skew_join(named.withColumn("fixed", F.expr(shape.tail)), listed, ["fixed"], "left")
-            tests[shape] = f"listed_{number}"
+            listed = self._rules.where(of_shape).selectExpr("fixed", f"true AS {flag}").distinct()
+            named = skew_join(named.withColumn("fixed", F.expr(_tail(shape.fixed_labels))), listed, ["fixed"], "left")
         return named, tests
 
 
-def _apex(tests: dict[_Shape, str]) -> Column:
-    cases = [
-        f"WHEN {test} {f'AND {shape.tail} != apex_name' if shape.wildcard else ''} "
-        f"THEN {_one_label_more(shape.suffix_labels)}"
-        for shape, test in sorted(tests.items(), reverse=True)
-    ]
-    has_empty_label = "startswith(apex_name, '.') OR contains(apex_name, '..')"
-    return F.expr(f"CASE WHEN {has_empty_label} THEN '' {' '.join(cases)} ELSE {_one_label_more(1)} END")
+def _tail(labels: int) -> str:
+    """SQL for a name's last labels. The last two are the apex of most names, and are cut only once."""
+    if labels == 2:
+        return "last_two_labels"
+    return f"substring_index({'whole_name' if labels > 2 else 'last_two_labels'}, '.', -{labels})"
+
+
+def _is_listed(labels: int, suffixes: set[str]) -> str:
+    test = f"{_tail(labels)} IN ({sql_strings(sorted(suffixes))})"
+    if labels <= 2:
+        return test
+    endings = {".".join(suffix.split(".")[-2:]) for suffix in suffixes}
+    return f"{_is_listed(2, endings)} AND {test}"
 
 
 def _one_label_more(labels: int) -> str:
-    suffix, apex = (f"substring_index(apex_name, '.', -{count})" for count in (labels, labels + 1))
-    return f"if({suffix} = apex_name, '', {apex})"
+    return f"if({_tail(labels)} = whole_name, '', {_tail(labels + 1)})"
+
+
+def _apex(tests: dict[_Shape, str]) -> str:
+    cases = ["WHEN startswith(whole_name, '.') OR contains(whole_name, '..') THEN ''"]
+    for shape, test in sorted(tests.items(), reverse=True):
+        has_wildcard_label = f"{_tail(shape.fixed_labels)} != whole_name" if shape.wildcard else "true"
+        cases.append(f"WHEN {test} AND {has_wildcard_label} THEN {_one_label_more(shape.suffix_labels)}")
+    cases.append("WHEN contains(whole_name, '.') THEN last_two_labels")
+    return f"coalesce(CASE {' '.join(cases)} END, '')"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.operators.common import evaluate_once, skew_join
-from apexwatch.operators.records import domain_records
+from apexwatch.operators.records import LINK_TYPES, domain_records
 from apexwatch.scratch import materialize
 
 
@@ -46,22 +46,13 @@ def presence_runs(rows: DataFrame, group: Sequence[str], member: Sequence[str],
     )
 
 
-def membership_changes(runs: DataFrame) -> DataFrame:
-    """The ends of runs as rows with ``change`` (added or removed), ``changed_on`` and ``previous_date``."""
-    return runs.selectExpr(
-        "*",
-        """stack(2, 'added', run_start, day_before, 'removed', day_after, run_end)
-           AS (change, changed_on, previous_date)""",
-    ).where("changed_on IS NOT NULL AND previous_date IS NOT NULL")
-
-
 def record_timeline(records: DataFrame) -> DataFrame:
     """The unbroken periods of each domain's records, and whether a period reaches the last measurement."""
     runs = presence_runs(domain_records(records), ["apex"], ["query_type", "response"], "observed_date")
     return runs.withColumn("is_current", F.isnull("day_after")).drop("day_before", "day_after")
 
 
-def infrastructure_changes(records: DataFrame, types: Sequence[str] = ("A", "NS", "MX")) -> DataFrame:
+def infrastructure_changes(records: DataFrame, types: Sequence[str] = LINK_TYPES) -> DataFrame:
     """The days on which a domain's set of responses of a type differs from the one measured before.
 
     A full move keeps nothing of the earlier set. Case does not matter.

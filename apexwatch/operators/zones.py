@@ -12,36 +12,44 @@ from apexwatch.operators.suffixes import SuffixList
 
 CHUNK_LINES = 100_000
 
-_SINGLE_SPACED = r"rtrim(regexp_replace(line, '[ \\t]+', ' '))"
 _SHORT_RECORD = rf"(?is)\A[^ ]* (?:([0-9]+) )?(?:IN )?({'|'.join(PROFILE_TYPES)}) (.+)"
 
 
 def parse_records(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
     """The lines that hold a complete ``owner. ttl IN type data`` record, typed and with the owner's apex."""
-    typed = _with_fields(lines).where(_is_record()).withColumn("record_type", F.expr("upper(get(fields, 3))"))
-    response = F.when(
-        F.expr("record_type IN ('NS', 'MX', 'CNAME')"), clean_name(F.expr("substring_index(get(fields, 4), ' ', -1)"))
-    ).otherwise(F.get("fields", 4))
-    records = typed.withColumns(
-        {"owner": clean_name(F.get("fields", 0)), "ttl": F.get("fields", 1).try_cast("int"), "response": response}
-    )
     origin = [name for name in lines.columns if name != "line"]
+    typed = _with_fields(lines).where(_is_record()).selectExpr(
+        *origin,
+        "get(fields, 0) AS owner",
+        "try_cast(get(fields, 1) AS INT) AS ttl",
+        "upper(get(fields, 3)) AS record_type",
+        "get(fields, 4) AS data",
+        "substring_index(get(fields, 4), ' ', -1) AS host",
+    )
+    response = F.when(F.expr("record_type IN ('NS', 'MX', 'CNAME')"), clean_name("host")).otherwise(F.col("data"))
+    records = typed.withColumns({"owner": clean_name("owner"), "response": response})
     return suffixes.with_apex(records, "owner").select(*origin, "owner", "apex", "ttl", "record_type", "response")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a complete record, nor blank, nor a comment."""
-    return _with_fields(lines).where(~_is_record() & F.expr(r"line RLIKE '^[ \\t]*+[^;]'")).drop("fields")
+    return _with_fields(lines).where(~_is_record() & F.expr(r"line RLIKE '^[ \\t]*+[^;]'")).select(*lines.columns)
+
+
+def _with_text(lines: DataFrame) -> DataFrame:
+    """Add ``text``: the line with single spaces between its fields. Most lines need no pattern matching."""
+    spaced = lines.withColumn("text", F.expr(r"rtrim(replace(line, '\t', ' '))"))
+    return spaced.withColumn("text", F.expr("if(contains(text, '  '), regexp_replace(text, ' +', ' '), text)"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines, "fields", F.expr(f"split({_SINGLE_SPACED}, ' ', 5)"))
+    return evaluate_once(_with_text(lines), "fields", F.expr("split(text, ' ', 5)"))
 
 
 def _is_record() -> Column:
     return F.expr(
         """size(fields) = 5 AND NOT startswith(line, ';') AND NOT startswith(line, '$')
-           AND endswith(get(fields, 0), '.') AND get(fields, 2) IN ('IN', 'in', 'In', 'iN')"""
+           AND endswith(get(fields, 0), '.') AND lower(get(fields, 2)) = 'in'"""
     ) & F.isnotnull(unsigned(F.get("fields", 1), INT32_MAX))
 
 
@@ -64,7 +72,7 @@ def short_form_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
     """
     chunk = ["file_id", "chunk"]
     so_far = Window.partitionBy(*chunk).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    spaced = evaluate_once(lines.where("NOT startswith(line, ';')"), "text", F.expr(_SINGLE_SPACED))
+    spaced = _with_text(lines.where("NOT startswith(line, ';')"))
     stated = spaced.selectExpr(
         "file_id",
         "line_no",

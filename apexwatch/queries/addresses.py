@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apexwatch.functions.addresses import ip4_number, is_ip4
 from apexwatch.operators import hosting, registries
+from apexwatch.operators.records import ADDRESS_TYPES
 from apexwatch.plans import address_blocks
 from apexwatch.queries.feeds import REPORT_DAY, Feeds
 from apexwatch.sources import replay
@@ -59,26 +60,26 @@ def prefix_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hosting address with its domains, registry holder and reverse name."""
     feeds = Feeds(spark, data_dir)
-    return hosting.describe_addresses(feeds.records, feeds.reverse_dns, feeds.delegated_blocks, feeds.whois_blocks)
+    return hosting.describe_addresses(feeds.records(["A"]), feeds.reverse_dns, feeds.delegated_blocks, feeds.whois_blocks)
 
 
 def prefix_popularity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly rankings of routed prefixes by hosted domains."""
     feeds = Feeds(spark, data_dir)
-    return feeds.platform.lake.prefix_popularity.replace(hosting.weekly_prefix_ranking(feeds.records))
+    return feeds.platform.lake.prefix_popularity.replace(hosting.weekly_prefix_ranking(feeds.records(ADDRESS_TYPES)))
 
 
 def hosting_abuse_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of abusive domains on each routed prefix."""
     feeds = Feeds(spark, data_dir)
-    return hosting.abuse_by_prefix(feeds.records, feeds.table("domain_verdicts"))
+    return hosting.abuse_by_prefix(feeds.records(ADDRESS_TYPES), feeds.table("domain_verdicts"))
 
 
 def hosting_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosted domains and addresses by country and network, with subtotals and a grand total."""
-    return hosting.by_network(Feeds(spark, data_dir).records)
+    return hosting.by_network(Feeds(spark, data_dir).records(ADDRESS_TYPES))
 
 
 def fast_flux_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains that rotate through many short-lived addresses in several networks within a week."""
-    return hosting.fast_flux(Feeds(spark, data_dir).records)
+    return hosting.fast_flux(Feeds(spark, data_dir).records(["A"]))

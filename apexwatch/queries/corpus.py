@@ -10,6 +10,7 @@ from apexwatch.operators import corpus_reports, documents, profiles, search, sna
 from apexwatch.operators.common import snapshot_slice
 from apexwatch.operators.documents import NAME_FEATURES
 from apexwatch.operators.profiles import PROFILE_FIELDS
+from apexwatch.operators.records import ADDRESS_TYPES
 from apexwatch.plans import corpus_builds, corpus_upkeep
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
 from apexwatch.session import concurrently
@@ -61,14 +62,14 @@ def enrich_domains(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -
 def enrichment_coverage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Per basis and TLD, how many of the day's profiles find a document."""
     feeds = Feeds(spark, data_dir, day)
-    return documents.enrichment_coverage(feeds.profiles_of_day, feeds.corpus, ["basis"])
+    return documents.enrichment_coverage(feeds.profiles_of_day, feeds.corpus_names, ["basis"])
 
 
 def capped_enrichment(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, cap: int | None = 100) -> DataFrame:
     """The zone-based profiles that a capped run would apply, and whether each finds a document."""
     feeds = Feeds(spark, data_dir, day)
     chosen = profiles.limit_profiles(snapshot_slice(feeds.profiles_of_day, basis="zonefile"), cap)
-    return documents.with_document_flag(chosen.select("apex", "record_count"), feeds.corpus)
+    return documents.with_document_flag(chosen.select("apex", "record_count"), feeds.corpus_names)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def search_corpus(
 
 def search_names(spark: SparkSession, data_dir: str, texts: Sequence[str] = SAVED_SEARCHES) -> DataFrame:
     """The nearest names to each search text."""
-    return search.fuzzy_search(Feeds(spark, data_dir).corpus, texts)
+    return search.fuzzy_search(Feeds(spark, data_dir).corpus_names, texts)
 
 
 def ns_cohorts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -119,13 +120,13 @@ def new_domain_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each newly listed domain resolved, got a certificate and disappeared again."""
     feeds = Feeds(spark, data_dir)
     periods = snapshots.listing_periods(feeds.snapshots.names())
-    return corpus_reports.triage_new_domains(periods, feeds.records, feeds.certified_names)
+    return corpus_reports.triage_new_domains(periods, feeds.records(ADDRESS_TYPES), feeds.certified_names)
 
 
 def subdomain_inventory(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Each domain's subdomains in certificates and DNS, and whether the corpus has the domain."""
     feeds = Feeds(spark, data_dir, day)
-    return corpus_reports.subdomain_inventory(feeds.certified_names, feeds.records, feeds.corpus)
+    return corpus_reports.subdomain_inventory(feeds.certified_names, feeds.records(), feeds.corpus_names)
 
 
 def consolidate_domains(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -138,7 +139,7 @@ def consolidate_domains(spark: SparkSession, data_dir: str, day: date = REPORT_D
         lambda: lake.corpus.publish(feeds.corpus),
         lambda: lake.ranking.replace(feeds.ranking),
         lambda: lake.certificates.hot.replace(feeds.observations),
-        lambda: lake.history.by_apex.replace(feeds.records),
+        lambda: lake.history.by_apex.replace(feeds.records()),
         lambda: lake.zone_events.replace(events),
     )
     corpus_upkeep.consolidate_domains(feeds.platform, day)

@@ -1,13 +1,16 @@
 """The archived feeds in a folder, and the datasets that many queries derive from them."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
-from apexwatch.operators import certificates, documents, lookups, profiles, rankings, records, registries, zones
+from apexwatch.operators import certificates, documents, lookups, profiles, rankings, registries, zones
 from apexwatch.operators.common import snapshot_slice
+from apexwatch.operators.profiles import PROFILE_TYPES
+from apexwatch.operators.records import RECORD_TYPES, normalize
 from apexwatch.operators.snapshots import SnapshotFeeds
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.plans.context import Platform
@@ -40,13 +43,13 @@ class Feeds:
     def suffixes(self) -> SuffixList:
         return self.platform.suffixes
 
-    @cached_property
-    def records(self) -> DataFrame:
-        return records.normalize(self.table("dns_measurements"), self.suffixes)
+    def records(self, types: Sequence[str] = RECORD_TYPES) -> DataFrame:
+        """The DNS history. Naming the types that are needed keeps other value columns out of the scan."""
+        return normalize(self.table("dns_measurements"), self.suffixes, types)
 
     @cached_property
     def profiles_of_day(self) -> DataFrame:
-        return profiles.daily_profiles(snapshot_slice(self.records, observed_date=self.day))
+        return profiles.daily_profiles(snapshot_slice(self.records(PROFILE_TYPES), observed_date=self.day))
 
     @cached_property
     def zone_records(self) -> DataFrame:
@@ -60,12 +63,17 @@ class Feeds:
     def corpus(self) -> DataFrame:
         return self.snapshots.current_corpus(self.day)
 
+    @cached_property
+    def corpus_names(self) -> DataFrame:
+        """The corpus with only its names and their lexical features."""
+        return documents.with_name_features(self.snapshots.current_names(self.day))
+
     def enriched(self, corpus: DataFrame) -> DataFrame:
         """The documents after the day's profiles of both bases."""
+        measured = snapshot_slice(self.records(PROFILE_TYPES), observed_date=self.day)
         for basis in BASES:
-            measured = snapshot_slice(self.records, observed_date=self.day, basis=basis)
-            updates = documents.profile_updates(profiles.profile(measured, ["apex"]), self.day)
-            corpus = documents.update_documents(corpus, updates)
+            found = profiles.profile(snapshot_slice(measured, basis=basis), ["apex"])
+            corpus = documents.update_documents(corpus, documents.profile_updates(found, self.day))
         return corpus
 
     @cached_property

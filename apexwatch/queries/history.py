@@ -19,12 +19,12 @@ def registered_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_dns_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable measurements as uniform history records."""
-    return Feeds(spark, data_dir).records
+    return Feeds(spark, data_dir).records()
 
 
 def apex_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses, nameservers, mail hosts and DNSSEC use of every domain, per day and basis."""
-    return flat(profiles.daily_profiles(Feeds(spark, data_dir).records))
+    return flat(profiles.daily_profiles(Feeds(spark, data_dir).records(profiles.PROFILE_TYPES)))
 
 
 def dns_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,18 +54,18 @@ def feed_coverage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of history records per day and basis."""
-    return records.row_counts(Feeds(spark, data_dir).records, ["observed_date", "basis"])
+    return records.row_counts(Feeds(spark, data_dir).records(), ["observed_date", "basis"])
 
 
 def dns_day_rollup(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's distinct records across both bases, as they are upserted into the latest state."""
-    return records.latest_state(records.sightings(snapshot_slice(Feeds(spark, data_dir).records, observed_date=day)))
+    return records.latest_state(records.sightings(snapshot_slice(Feeds(spark, data_dir).records(), observed_date=day)))
 
 
 def dns_current_upsert(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The stored latest state after loading the four days before ``day``, then later days, then older ones."""
     feeds = Feeds(spark, data_dir)
-    state, sighted = feeds.platform.lake.dns_current, records.sightings(feeds.records)
+    state, sighted = feeds.platform.lake.dns_current, records.sightings(feeds.records())
     seen, backlog_end = F.col("last_seen"), day - timedelta(4)
     for days in ((seen >= backlog_end) & (seen < day), seen >= day, seen < backlog_end):
         state.add(sighted.where(days))
@@ -78,7 +78,7 @@ def retain_history(
     """Store the whole history and expire it as of a day. What remains per source and day, and until when."""
     feeds = Feeds(spark, data_dir)
     history = feeds.platform.lake.history
-    history.store(feeds.records)
+    history.store(feeds.records())
     history.expire(day, retention_days)
     remaining = records.row_counts(history.by_apex.read(), ["observed_date", "basis", "source"])
     return remaining.withColumn("expires_on", F.date_add("observed_date", retention_days))
@@ -86,20 +86,20 @@ def retain_history(
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four figures per zone that show whether its load is plausible."""
-    history = Feeds(spark, data_dir).records
+    history = Feeds(spark, data_dir).records()
     return records.summarize_zone_loads(history, history.select(*records.RECORD_KEY).distinct())
 
 
 def ttl_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TTL distribution per source and type, as a baseline for spotting short-lived records."""
-    return records.ttl_quantiles(Feeds(spark, data_dir).records)
+    return records.ttl_quantiles(Feeds(spark, data_dir).records())
 
 
 def dns_history_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each domain had each record."""
-    return timelines.record_timeline(Feeds(spark, data_dir).records)
+    return timelines.record_timeline(Feeds(spark, data_dir).records())
 
 
 def infrastructure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a domain changed its addresses, nameservers or mail hosts."""
-    return flat(timelines.infrastructure_changes(Feeds(spark, data_dir).records))
+    return flat(timelines.infrastructure_changes(Feeds(spark, data_dir).records(records.LINK_TYPES)))

@@ -79,10 +79,10 @@ def bulk_reverse_dns_ingest(spark: SparkSession, data_dir: str, day: date = REPO
 def ptr_asof_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's daily addresses, with the reverse name that was known at the time."""
     feeds = Feeds(spark, data_dir)
-    return lookups.with_reverse_name_as_of(feeds.records, feeds.reverse_dns)
+    return lookups.with_reverse_name_as_of(feeds.records(["A"]), feeds.reverse_dns)
 
 
 def resolver_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the top-list feed agrees with the platform's own lookups, and so could replace them."""
     feeds = Feeds(spark, data_dir)
-    return lookups.agreement_with_feed(feeds.answers, snapshot_slice(feeds.records, basis="toplist"))
+    return lookups.agreement_with_feed(feeds.answers, snapshot_slice(feeds.records(lookups.LOOKUP_TYPES), basis="toplist"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from apexwatch.operators import aliases, pivots, sharing_graph
+from apexwatch.operators.records import HOST_TYPES, LINK_TYPES
 from apexwatch.plans import bulk_dns
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
 
@@ -15,53 +16,53 @@ WATCHED_HOSTS = (("A", "10.20.0.10"), ("NS", "ns1.parkvelo.example"), ("MX", "mx
 def pivot_domains(spark: SparkSession, data_dir: str, hosts: Sequence[tuple[str, str]] = WATCHED_HOSTS) -> DataFrame:
     """Store the history ordered by response, and look up in it every domain on the given hosts."""
     feeds = Feeds(spark, data_dir)
-    return pivots.domains_on_hosts(feeds.platform.lake.history.by_response.replace(feeds.records), hosts)
+    return pivots.domains_on_hosts(feeds.platform.lake.history.by_response.replace(feeds.records()), hosts)
 
 
 def pivot_from_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every other domain on any host that an abusive domain has used."""
     feeds = Feeds(spark, data_dir)
-    return pivots.neighbours_of_flagged(feeds.records, feeds.table("domain_verdicts"))
+    return pivots.neighbours_of_flagged(feeds.records(HOST_TYPES), feeds.table("domain_verdicts"))
 
 
 def top_shared_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's five most shared addresses, nameservers and mail hosts."""
-    return pivots.top_shared_hosts(Feeds(spark, data_dir).records)
+    return pivots.top_shared_hosts(Feeds(spark, data_dir).records(LINK_TYPES))
 
 
 def shared_host_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many domains and names each host served over a rolling week."""
-    return pivots.rolling_reach(Feeds(spark, data_dir).records)
+    return pivots.rolling_reach(Feeds(spark, data_dir).records(HOST_TYPES))
 
 
 def infrastructure_hosts_ingest(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The day's stored nameserver and mail hosts, with their addresses and numbers of domains."""
     feeds = Feeds(spark, data_dir)
-    return flat(bulk_dns.store_hosts(feeds.platform, day, feeds.records, feeds.answers).drop("observed_date"))
+    return flat(bulk_dns.store_hosts(feeds.platform, day, feeds.records(["NS", "MX"]), feeds.answers).drop("observed_date"))
 
 
 def related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every domain, the five others whose uncommon infrastructure is most like its own."""
-    return sharing_graph.related_domains(sharing_graph.build_graph(Feeds(spark, data_dir).records))
+    return sharing_graph.related_domains(sharing_graph.build_graph(Feeds(spark, data_dir).records(LINK_TYPES)))
 
 
 def infrastructure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of domains that shared hosts connect, leaving mass hosting aside."""
-    return sharing_graph.clusters(sharing_graph.build_graph(Feeds(spark, data_dir).records))
+    return sharing_graph.clusters(sharing_graph.build_graph(Feeds(spark, data_dir).records(LINK_TYPES)))
 
 
 def pivot_expansion_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every domain that pivots from abusive domains reach, with its distance and nearest starting point."""
     feeds = Feeds(spark, data_dir)
     seeds = pivots.flagged_domains(feeds.table("domain_verdicts"))
-    return sharing_graph.hops_from_seeds(sharing_graph.build_graph(feeds.records), seeds)
+    return sharing_graph.hops_from_seeds(sharing_graph.build_graph(feeds.records(LINK_TYPES)), seeds)
 
 
 def abuse_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicion spread from abusive domains through shared hosts, as a score for every domain."""
     feeds = Feeds(spark, data_dir)
     seeds = pivots.flagged_domains(feeds.table("domain_verdicts"))
-    return sharing_graph.spread_risk(sharing_graph.build_graph(feeds.records), seeds)
+    return sharing_graph.spread_risk(sharing_graph.build_graph(feeds.records(LINK_TYPES)), seeds)
 
 
 def cname_chain_targets(spark: SparkSession, data_dir: str) -> DataFrame:

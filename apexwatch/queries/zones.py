@@ -42,4 +42,4 @@ def zone_corpus_daily_build(spark: SparkSession, data_dir: str, day: date = REPO
 def delegation_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains whose nameservers in the zone differ from those measured on the same day."""
     feeds = Feeds(spark, data_dir)
-    return flat(zones.delegation_mismatches(feeds.zone_records, feeds.records))
+    return flat(zones.delegation_mismatches(feeds.zone_records, feeds.records(["NS"])))
