@@ -7,6 +7,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+DATE_FOLDERS = ("year", "month", "day")
+
 
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of the slot that holds an instant, when time since 1970 is cut into equal slots."""
@@ -24,3 +26,8 @@ def utc_hour(instant: Column | str) -> Column:
 def plus_seconds(instant: Column | str, seconds: int) -> Column:
     """Elapsed time added to an instant. Adding an interval would follow the local clock instead."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
+
+
+def date_folders(day: str) -> dict[str, Column]:
+    """The partition columns that file a date column under ``year=2026/month=05/day=29``."""
+    return {name: F.expr(f"split_part(string({day}), '-', {part})") for part, name in enumerate(DATE_FOLDERS, 1)}

@@ -3,15 +3,14 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apexwatch.functions.names import last_label
+from apexwatch.functions.names import last_label, operator_domain
 from apexwatch.functions.times import utc_day
 from apexwatch.operators.brands import match_brands
 from apexwatch.operators.common import skew_join
@@ -30,15 +29,16 @@ NUMERIC_EVIDENCE = {
     "lure_word": f"int(label RLIKE '{'|'.join(LURE_WORDS)}')",
     "international": "int(startswith(label, 'xn--') OR octet_length(label) > label_len)",
     "brand_match": "int(brands > 0)",
-    "measured": "int(days > 0)",
-    "days_measured": "log1p(days) / 2",
+    "measured": "int(lifetime > 0)",
+    "age": "log1p(lifetime) / 3",
     "addresses": "log1p(address_count) / 2",
     "networks": "log1p(network_count)",
     "short_ttl": "int(least_ttl <= 300)",
     "takes_mail": "int(has_mail)",
     "signed": "int(has_dnssec)",
 }
-CATEGORICAL_EVIDENCE = ["tld", "nameserver_operator", "network"]
+CATEGORICAL_EVIDENCE = ("tld", "nameserver_operator", "network")
+HASHED_FEATURES = 2**15
 
 
 @dataclass(frozen=True)
@@ -63,26 +63,10 @@ def with_evidence(names: DataFrame, records: DataFrame, brand_terms: DataFrame)
     """Add the evidence columns to distinct lower-cased ``fqdn`` values. No verdict enters them."""
     featured = with_name_features(names.withColumn("tld", last_label("fqdn")))
     brands = match_brands(featured, brand_terms).groupBy("fqdn").agg(F.expr("count(*) AS brands"))
-    dns = (
-        skew_join(records.withColumn("fqdn", F.lower("apex")), names.select("fqdn"), ["fqdn"])
-        .groupBy("fqdn")
-        .agg(
-            F.expr("approx_count_distinct(observed_date, 0.15) AS days"),
-            F.expr("approx_count_distinct(if(query_type = 'A', response, NULL), 0.15) AS address_count"),
-            F.expr("approx_count_distinct(nullif(asn, 0), 0.15) AS network_count"),
-            F.expr("min(if(query_type = 'A', nullif(ttl, 0), NULL)) AS least_ttl"),
-            F.expr("bool_or(query_type = 'MX') AS has_mail"),
-            F.expr("bool_or(query_type IN ('DS', 'DNSKEY')) AS has_dnssec"),
-            F.expr("min(nullif(asn, 0)) AS network"),
-            F.expr(
-                "min(if(query_type = 'NS', xxhash64(lower(substring_index(response, '.', -2))), NULL))"
-                " AS nameserver_operator"
-            ),
-        )
-    )
+    own_records = skew_join(records.withColumn("fqdn", F.lower("apex")), names, ["fqdn"], "left_semi")
     return (
         featured.join(brands, "fqdn", "left")
-        .join(dns, "fqdn", "left")
+        .join(_dns_evidence(own_records), "fqdn", "left")
         .selectExpr(
             *names.columns,
             *(f"coalesce(double({value}), 0) AS {name}" for name, value in NUMERIC_EVIDENCE.items()),
@@ -91,23 +75,45 @@ def with_evidence(names: DataFrame, records: DataFrame, brand_terms: DataFrame)
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
+def _dns_evidence(records: DataFrame) -> DataFrame:
+    answers = records.groupBy("fqdn", "query_type", "response").agg(
+        F.expr("min(observed_date) AS first_seen"),
+        F.expr("max(observed_date) AS last_seen"),
+        F.expr("min(nullif(ttl, 0)) AS ttl"),
+        F.expr("nullif(max(asn), 0) AS asn"),
+    )
+    operator = F.when(F.expr("query_type = 'NS'"), operator_domain(F.lower("response")))
+    return answers.groupBy("fqdn").agg(
+        F.expr("datediff(max(last_seen), min(first_seen)) + 1 AS lifetime"),
+        F.expr("count_if(query_type = 'A') AS address_count"),
+        F.expr("approx_count_distinct(asn, 0.15) AS network_count"),
+        F.expr("min(if(query_type = 'A', ttl, NULL)) AS least_ttl"),
+        F.expr("bool_or(query_type = 'MX') AS has_mail"),
+        F.expr("bool_or(query_type IN ('DS', 'DNSKEY')) AS has_dnssec"),
+        F.expr("min(asn) AS network"),
+        F.min(operator).alias("nameserver_operator"),
+    )
+
+
+def _with_features(evidence: DataFrame) -> DataFrame:
+    """Hashing needs no fitted vocabulary, so the regression is all that has to be saved."""
+    columns = [*NUMERIC_EVIDENCE, *CATEGORICAL_EVIDENCE]
+    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED_FEATURES).transform(evidence)
+
+
+def train(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to rows with evidence and ``abusive``."""
     size = examples.count()
     if not size:
         raise ValueError("there are no verdicts to learn from")
-    stages = [
-        FeatureHasher(inputCols=CATEGORICAL_EVIDENCE, outputCol="categories", numFeatures=2**14),
-        VectorAssembler(inputCols=[*NUMERIC_EVIDENCE, "categories"], outputCol="features"),
-        LogisticRegression(regParam=2 / size, standardization=False, maxIter=30, tol=1e-3),
-    ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.expr("double(abusive)")))
+    regression = LogisticRegression(regParam=2 / size, standardization=False, maxIter=30, tol=1e-3)
+    return regression.fit(_with_features(examples).selectExpr("features", "double(abusive) AS label"))
 
 
-def predict(model: PipelineModel, evidence: DataFrame) -> DataFrame:
+def predict(model: LogisticRegressionModel, evidence: DataFrame) -> DataFrame:
     """Add ``score``, the estimated chance of abuse."""
     score = 1 - vector_to_array(F.col("probability"))[0]
-    return model.transform(evidence).select(*evidence.columns, score.alias("score"))
+    return model.transform(_with_features(evidence)).select(*evidence.columns, score.alias("score"))
 
 
 def evaluate(scored: DataFrame) -> Quality:

@@ -5,34 +5,32 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apexwatch.operators.common import skew_join
 from apexwatch.scratch import materialize
 
 SHAPE = ["label_len", "hyphen_count", "vowel_ratio", "digit_ratio"]
 
 
-def cluster_shapes(documents: DataFrame, clusters: int = 8, starts: int = 4, good_enough: float = 0.3) -> DataFrame:
-    """Add a ``cluster_id`` to each document's shape features.
+def cluster_shapes(documents: DataFrame, clusters: int = 8, starts: int = 8, good_enough: float = 0.3) -> DataFrame:
+    """Add a ``cluster_id`` to each document's shape features, which are standardized for the clustering.
 
     Very many names have the same shape, so the distinct shapes are clustered, each weighted by its names.
     The best of several starts is kept; a start that leaves only the share ``good_enough`` of the variance
     within clusters ends the search.
     """
     documents = materialize(documents.select("tld", "fqdn", *SHAPE))
-    shapes = materialize(documents.groupBy(*SHAPE).count())
-    moments = documents.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in SHAPE)).first()
-    scaled = [f"({name} - {mean}D) / {spread}D" for name, (mean, spread) in zip(SHAPE, moments, strict=True) if spread]
+    size, *moments = documents.selectExpr("count(*)", *(f"(avg({name}), stddev_pop({name}))" for name in SHAPE)).first()
+    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(SHAPE, moments, strict=True) if spread]
     if not scaled:
         return documents.withColumn("cluster_id", F.lit(0))
 
-    points = shapes.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    total_variance = documents.count() * len(scaled)
-    best = None
+    features = array_to_vector(F.array(*scaled))
+    shapes = materialize(documents.groupBy(*SHAPE).count()).withColumn("features", features)
+    # The block solver fails when there are fewer distinct shapes than clusters.
+    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", tol=0.02, solver="row")
+    fits = []
     for seed in range(starts):
-        model = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", tol=0.01).fit(points)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-        if best.summary.trainingCost <= good_enough * total_variance:
+        fits.append(k_means.setSeed(seed).fit(shapes))
+        if fits[-1].summary.trainingCost <= good_enough * size * len(scaled):
             break
-    assigned = best.transform(points).select(*SHAPE, "cluster_id")
-    return skew_join(documents, assigned, SHAPE).select(*documents.columns, "cluster_id")
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(documents.withColumn("features", features)).drop("features")

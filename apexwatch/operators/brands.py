@@ -85,7 +85,10 @@ def certificate_alerts(observations: DataFrame, brand_terms: DataFrame) -> DataF
     return (
         _without_official(containing_terms(names, "fqdn", brand_terms), "apex", brand_terms)
         .groupBy("fqdn", "brand", "apex")
-        .agg(F.expr("min(observed_at) AS first_seen_at"), F.expr("count(DISTINCT ct_log_source, cert_index) AS entries"))
+        .agg(
+            F.expr("min(observed_at) AS first_seen_at"),
+            F.expr("count(DISTINCT ct_log_source, cert_index) AS entries"),
+        )
     )
 
 

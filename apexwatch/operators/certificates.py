@@ -100,7 +100,12 @@ def _estimates() -> list[str]:
 def daily_estimates(states: DataFrame) -> DataFrame:
     """The figures of merged states, one row per apex and day."""
     return states.selectExpr(
-        "apex", "observed_date", *_estimates(), "has_wildcard", "observations", "validated / observations AS dnssec_ratio"
+        "apex",
+        "observed_date",
+        *_estimates(),
+        "has_wildcard",
+        "observations",
+        "validated / observations AS dnssec_ratio",
     )
 
 

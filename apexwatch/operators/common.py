@@ -46,6 +46,16 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys a far larger table lacks.
+
+    An anti-join can broadcast only its right side, so it would shuffle all that is stored. The stored rows
+    are therefore first narrowed to the keys asked for, which for a small batch takes just a scan.
+    """
+    known = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti")
+
+
 def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One whole row per key: that with the greatest ``version`` columns, then the greatest other columns."""
     others = [name for name in rows.columns if name not in (*keys, *version)]

@@ -26,13 +26,8 @@ def weekly_prefix_ranking(records: DataFrame) -> DataFrame:
         .groupBy("week_start", "ip_prefix")
         .agg(F.expr("count(DISTINCT apex) AS domains"), F.expr("count(DISTINCT response) AS addresses"))
     )
-    ranks = (
-        weekly.groupBy("week_start", "domains")
-        .count()
-        .selectExpr(
-            "week_start", "domains", "1 - count + sum(count) OVER (PARTITION BY week_start ORDER BY domains DESC) AS rank"
-        )
-    )
+    rank = "1 - count + sum(count) OVER (PARTITION BY week_start ORDER BY domains DESC) AS rank"
+    ranks = weekly.groupBy("week_start", "domains").count().selectExpr("week_start", "domains", rank)
     return skew_join(weekly, ranks, ["week_start", "domains"]).selectExpr(
         *weekly.columns,
         "rank",
@@ -43,7 +38,8 @@ def weekly_prefix_ranking(records: DataFrame) -> DataFrame:
 
 def abuse_by_prefix(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The share of reported domains on each prefix, and its lift over the share among all domains."""
-    hosted = materialize(with_flag(_routed(records).selectExpr("ip_prefix", "lower(apex) AS apex").distinct(), verdicts))
+    links = _routed(records).selectExpr("ip_prefix", "lower(apex) AS apex").distinct()
+    hosted = materialize(with_flag(links, verdicts))
     overall_share = hosted.select("apex", "flagged").distinct().agg(F.expr("avg(int(flagged))")).scalar()
     prefixes = hosted.groupBy("ip_prefix").agg(
         F.expr("count(*) AS domains"),

@@ -51,7 +51,8 @@ def neighbours_of_flagged(records: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Domains meet one summary row per host, never each other, so a parking address costs only its domains.
     """
-    used = domain_records(records, HOST_TYPES).groupBy("apex", *HOST_KEY).agg(F.expr("collect_set(observed_date) AS days"))
+    hosted = domain_records(records, HOST_TYPES)
+    used = hosted.groupBy("apex", *HOST_KEY).agg(F.expr("collect_set(observed_date) AS days"))
     links = materialize(with_flag(used, verdicts))
     sizes = links.groupBy(*HOST_KEY).agg(
         F.expr("count_if(flagged) AS flagged_domains"), F.expr("count(*) AS host_domains")

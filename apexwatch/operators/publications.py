@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apexwatch.operators.common import latest_by_key
@@ -50,3 +50,20 @@ def coverage(published: DataFrame, target: date, look_back: int = LOOK_BACK_DAYS
             F.bool_or(F.col("data_date").between(window_start(target, look_back), target)).alias("loadable"),
         )
     )
+
+
+def check_volumes(published: DataFrame, history: int = 7, factor: float = 1.5) -> DataFrame:
+    """Each publication's size against the median of its source's last ``history`` ones.
+
+    A cut download or a doubled file loads without any error, so only a size that is ``factor`` times off
+    gives it away.
+    """
+    earlier = Window.partitionBy("feed", "source").orderBy("data_date").rowsBetween(-history, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    volume = (
+        F.when(usual.isNull(), "first")
+        .when(rows * factor <= usual, "drop")
+        .when(rows >= usual * factor, "surge")
+        .otherwise("normal")
+    )
+    return published.withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier)).withColumn("volume", volume)

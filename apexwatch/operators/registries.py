@@ -9,8 +9,6 @@ from apexwatch.functions.parsing import UINT32_MAX, compact_date, iso_date, json
 from apexwatch.operators.common import evaluate_once, latest_by_key, skew_join
 from apexwatch.scratch import materialize
 
-_VALID_WHOIS = "coalesce(size(objects) = 1 AND range_start <= range_end, false)"
-
 
 def _or_unknown_date(day: Column) -> Column:
     return F.coalesce(day, F.expr("DATE '1970-01-01'")).alias("last_modified")
@@ -38,33 +36,23 @@ def parse_delegations(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_whois_range(lines: DataFrame) -> DataFrame:
-    parsed = evaluate_once(lines, "objects", json_values("line", schemas.WHOIS_JSON))
-    started = evaluate_once(parsed, "range_start", ip4_number("get(objects, 0).start_address"))
-    return evaluate_once(started, "range_end", ip4_number("get(objects, 0).end_address"))
-
-
 def parse_whois(lines: DataFrame) -> DataFrame:
-    """The inclusive IPv4 ranges in WHOIS JSON lines."""
-    return (
-        _with_whois_range(lines)
-        .where(_VALID_WHOIS)
-        .select(
-            F.expr("registry AS source"),
-            "file_date",
-            "range_start",
-            "range_end",
-            *(F.expr(f"coalesce(objects[0].{name}, '') AS {name}") for name in ("netname", "country", "org")),
-            _or_unknown_date(iso_date(F.expr("objects[0].last_modified"))),
-        )
+    """Each WHOIS JSON ``line`` with its fields. It is ``valid`` if it is one object with a proper IPv4 range."""
+    parsed = evaluate_once(lines, "objects", json_values("line", schemas.WHOIS_JSON))
+    single = parsed.withColumn("entry", F.expr("if(size(objects) = 1, get(objects, 0), NULL)"))
+    started = evaluate_once(single, "range_start", ip4_number("entry.start_address"))
+    return evaluate_once(started, "range_end", ip4_number("entry.end_address")).select(
+        F.expr("registry AS source"),
+        "file_date",
+        "range_start",
+        "range_end",
+        *(F.expr(f"coalesce(entry.{name}, '') AS {name}") for name in ("netname", "country", "org")),
+        _or_unknown_date(iso_date(F.col("entry.last_modified"))),
+        "line",
+        F.expr("(range_start <= range_end) IS TRUE AS valid"),
     )
 
 
-def rejected_whois(lines: DataFrame) -> DataFrame:
-    """The WHOIS lines that are not one complete object with a valid IPv4 range."""
-    return _with_whois_range(lines).where(f"NOT {_VALID_WHOIS}").select(*lines.columns)
-
-
 def ranges_to_cidrs(ranges: DataFrame) -> DataFrame:
     """Split each range from ``range_start`` to ``range_end`` into the fewest CIDR blocks that cover it exactly.
 
@@ -96,9 +84,9 @@ def delegated_blocks(lines: DataFrame) -> DataFrame:
     return ranges_to_cidrs(parse_delegations(lines).drop("status").withColumn("netname", F.lit("")))
 
 
-def whois_blocks(lines: DataFrame) -> DataFrame:
-    """Every version of every block in WHOIS lines."""
-    return ranges_to_cidrs(parse_whois(lines))
+def whois_blocks(parsed: DataFrame) -> DataFrame:
+    """Every version of every block in parsed WHOIS lines."""
+    return ranges_to_cidrs(parsed.where("valid").drop("line", "valid"))
 
 
 def newest_blocks(blocks: DataFrame) -> DataFrame:

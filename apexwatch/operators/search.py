@@ -38,7 +38,9 @@ def _has_value(name: str, schema: StructType) -> Column:
             return F.isnotnull(name)
 
 
-def filter_documents(documents: DataFrame, filters: Mapping[str, Filter], fields: Sequence[str], size: int) -> DataFrame:
+def filter_documents(
+    documents: DataFrame, filters: Mapping[str, Filter], fields: Sequence[str], size: int
+) -> DataFrame:
     """For each named filter, chosen fields of its first ``size`` hits by name, and its total number of hits."""
     matched = [F.when(spec.condition(documents.schema), F.lit(name)) for name, spec in filters.items()]
     hits = documents.select(F.explode(F.array(*matched)).alias("search_name"), "tld", "fqdn", *fields)

@@ -1,12 +1,14 @@
 """The graph of domains that share uncommon addresses, nameservers or mail hosts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apexwatch.operators.common import first_per_group, skew_join, union_all
+from apexwatch.operators.certificates import ENTRY_KEY
+from apexwatch.operators.common import broadcast_if_small, first_per_group, non_empty, skew_join, union_all
 from apexwatch.operators.components import connected_components
 from apexwatch.operators.records import LINK_TYPES, domain_records
 from apexwatch.scratch import materialize
@@ -48,16 +50,34 @@ def build_graph(records: DataFrame, hub_domains: int = HUB_DOMAINS) -> SharingGr
     return SharingGraph(links.select("apex").distinct(), materialize(memberships))
 
 
+def _clusters_of(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The apexes that chains of common groups, each of bounded size, connect to any other apex."""
+    stars = memberships.select(F.min("apex").over(Window.partitionBy(*group)).alias("a"), F.expr("apex AS b"))
+    components = connected_components(stars).withColumnRenamed("node", "apex")
+    summaries = components.groupBy("component").agg(
+        F.expr("min(apex) AS cluster_id"), F.expr("count(*) AS cluster_size")
+    )
+    return skew_join(components, summaries, ["component"]).drop("component")
+
+
 def clusters(graph: SharingGraph) -> DataFrame:
     """Each domain with the least domain and the size of the cluster that chains of shared hosts join it to."""
-    stars = graph.memberships.where("circle_size > 1").selectExpr("min(apex) OVER (PARTITION BY circle) AS a", "apex AS b")
-    components = connected_components(stars).withColumnRenamed("node", "apex")
-    summaries = components.groupBy("component").agg(F.expr("min(apex) AS cluster_id"), F.expr("count(*) AS cluster_size"))
-    return graph.domains.join(skew_join(components, summaries, ["component"]), "apex", "left").selectExpr(
+    connected = _clusters_of(graph.memberships.where("circle_size > 1"), ["circle"])
+    return graph.domains.join(connected, "apex", "left").selectExpr(
         "apex", "coalesce(cluster_id, apex) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
 
 
+def certificate_clusters(observations: DataFrame, hub_domains: int = HUB_DOMAINS) -> DataFrame:
+    """The clusters of domains that chains of common certificates join, since one party controls each certificate.
+
+    One with more than ``hub_domains`` domains is a provider's and connects nothing. Lone domains are left out.
+    """
+    certified = non_empty(observations, "apex").select(*ENTRY_KEY, "apex").distinct()
+    sized = certified.withColumn("domains", F.count("*").over(Window.partitionBy(*ENTRY_KEY)))
+    return _clusters_of(sized.where(f"domains BETWEEN 2 AND {hub_domains:d}"), ENTRY_KEY)
+
+
 def related_domains(graph: SharingGraph, size: int = 5) -> DataFrame:
     """For each domain, the others with the most similar hosts (Jaccard). The hub threshold bounds the pairs."""
     totals = graph.memberships.groupBy("apex").agg(F.expr("sum(hosts) AS total"))
@@ -80,14 +100,14 @@ def hops_from_seeds(graph: SharingGraph, seeds: DataFrame) -> DataFrame:
     """Each domain that a seed reaches, with its distance in pivots and the least seed at that distance.
 
     The search is breadth-first from all seeds at once. In an undirected graph a level can border only on
-    the two levels before it, so each step costs the size of the frontier and not of all that was reached.
+    the two levels before it, so no step handles all that was reached, and a small one shuffles only itself.
     """
     shared = graph.memberships.where("circle_size > 1").select("circle", "apex")
     start = graph.domains.join(seeds, "apex", "left_semi")
     levels = [materialize(start.selectExpr("apex", "0 AS hops", "apex AS nearest_seed"))]
     nearest = F.expr("min(nearest_seed) AS nearest_seed")
     for hops in count(1):
-        circles = shared.join(levels[-1], "apex").groupBy("circle").agg(nearest)
+        circles = broadcast_if_small(shared.join(levels[-1], "apex").groupBy("circle").agg(nearest))
         reached = shared.join(circles, "circle").groupBy("apex").agg(nearest)
         level = materialize(reached.join(union_all(levels[-2:]), "apex", "left_anti").withColumn("hops", F.lit(hops)))
         if level.isEmpty():

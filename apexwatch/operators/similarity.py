@@ -63,7 +63,7 @@ def _rare_first(labels: DataFrame) -> DataFrame:
 
 
 def _keys(ordered: DataFrame, overlap: Fraction, partner_size: Fraction) -> DataFrame:
-    """Join keys for labels that share ``overlap`` of their trigrams with a partner at least ``partner_size`` as large."""
+    """Keys for labels that share ``overlap`` of their trigrams with one at least ``partner_size`` as large."""
     slack = f"int(size * {overlap.denominator - overlap.numerator} div {overlap.denominator})"
     labels = ordered.selectExpr("*", f"{slack} AS slack", f"explode(sequence(0, {slack})) AS i")
     triples = (

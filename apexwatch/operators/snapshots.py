@@ -5,20 +5,24 @@ from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apexwatch.functions.parsing import sql_strings
 from apexwatch.operators import zones
-from apexwatch.operators.common import broadcast_if_small, first_per_group, skew_join
+from apexwatch.operators.common import broadcast_if_small, skew_join
 from apexwatch.operators.documents import listed_names, new_documents
 from apexwatch.operators.profiles import profile
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.operators.timelines import presence_runs
+from apexwatch.scratch import materialize
 
 SNAPSHOTS_KEPT = 7
 SNAPSHOT_KEY = ["tld", "index_date", "feed"]
 
+# In rising order of trust: where both feeds have a TLD and day, only the zone counts.
+FEEDS = ("list", "zone")
+
 # How many of a TLD's last files are parsed at first, in search of two that hold any name.
 _RECENT_DAYS = 3
 
@@ -29,6 +33,14 @@ class Snapshot(NamedTuple):
     feed: str
 
 
+def newest_first[S](snapshots: Iterable[S]) -> dict[str, list[S]]:
+    """Per TLD, the snapshots that count. Each item has a ``tld``, an ``index_date`` and a ``feed``."""
+    by_tld = defaultdict(dict)
+    for snapshot in sorted(snapshots, key=lambda found: (found.index_date, FEEDS.index(found.feed))):
+        by_tld[snapshot.tld][snapshot.index_date] = snapshot
+    return {tld: list(reversed(by_day.values())) for tld, by_day in by_tld.items()}
+
+
 def list_documents(listed: DataFrame) -> DataFrame:
     """One unenriched document for each of the distinct names of a TLD and day."""
     return new_documents(_in_snapshot(listed, "list"))
@@ -65,10 +77,46 @@ def snapshot_diff(names: DataFrame) -> DataFrame:
     return changes.select("tld", "index_date", "fqdn", "change", "previous_date")
 
 
+def returned_domains(documents: DataFrame) -> DataFrame:
+    """Each return of a name to its TLD, with the nameserver operator before it left and after it came back.
+
+    An expired domain keeps its links and reputation, so one that returns under a new operator is suspect.
+    """
+    operators = materialize(documents.select("fqdn", "tld", "index_date", "ns_apex"))
+    in_order = Window.partitionBy("fqdn", "tld").orderBy("run_start")
+    returns = (
+        listing_periods(operators)
+        .select(
+            "fqdn",
+            "tld",
+            F.lag("run_end").over(in_order).alias("last_listed"),
+            F.lag("day_after").over(in_order).alias("removed_on"),
+            F.expr("run_start AS returned_on"),
+        )
+        .where("removed_on IS NOT NULL")
+    )
+    before = operators.toDF("fqdn", "tld", "last_listed", "operator_before")
+    after = operators.toDF("fqdn", "tld", "returned_on", "operator_after")
+    return (
+        returns.join(before, ["fqdn", "tld", "last_listed"])
+        .join(after, ["fqdn", "tld", "returned_on"])
+        .selectExpr(
+            "tld",
+            "fqdn",
+            "removed_on",
+            "returned_on",
+            "datediff(returned_on, removed_on) AS days_absent",
+            "operator_before",
+            "operator_after",
+            "operator_before != operator_after AS operator_changed",
+        )
+    )
+
+
 class SnapshotFeeds:
     """The snapshots in raw list and zone lines, for work that has no stored corpus to start from.
 
-    A day without names is no snapshot. Where both feeds have a TLD and day, only the zone counts.
+    A day without names is no snapshot. Only the calendar of TLDs and days is ever collected.
     """
 
     def __init__(self, list_lines: DataFrame, zone_lines: DataFrame, suffixes: SuffixList):
@@ -95,32 +143,27 @@ class SnapshotFeeds:
         return mark_new(documents, self._names.where(_is_any_of(previous)), {snapshot.tld for snapshot in previous})
 
     def current_names(self, as_of: date) -> DataFrame:
-        """The ``tld`` and ``fqdn`` of the current corpus, for work that needs no delegation."""
+        """The names of the current corpus, for work that needs no delegation."""
         is_newest = _is_any_of(snapshots[0] for snapshots in self._last_two(as_of).values())
-        return self._names.where(is_newest).select("tld", "fqdn").distinct()
+        return self._names.where(is_newest).distinct()
 
     def _last_two(self, as_of: date) -> dict[str, list[Snapshot]]:
         """Each TLD's newest snapshot and the one before. Older files are parsed only if recent ones are empty."""
         up_to = F.col("index_date") <= as_of
-        published = self._list_days.union(self._zone_days).where(up_to).distinct()
-        days = first_per_group(published, ["tld"], [F.desc("index_date")], _RECENT_DAYS + 1).collect()
-        recent = [(tld, day) for tld, day, position in days if position <= _RECENT_DAYS]
-        found = self._last_two_among(_is_any_of(Snapshot(*key, feed) for key in recent for feed in ("list", "zone")))
-        if unsettled := [tld for tld, _, position in days if position > _RECENT_DAYS and len(found.get(tld, [])) < 2]:
+        last_days = F.expr(f"slice(sort_array(collect_set(index_date), false), 1, {_RECENT_DAYS + 1})")
+        published = dict(self._list_days.union(self._zone_days).where(up_to).groupBy("tld").agg(last_days).collect())
+        recent = [
+            Snapshot(tld, day, feed) for tld, days in published.items() for day in days[:_RECENT_DAYS] for feed in FEEDS
+        ]
+        found = self._last_two_among(_is_any_of(recent))
+        unsettled = [tld for tld, days in published.items() if len(days) > _RECENT_DAYS and len(found.get(tld, [])) < 2]
+        if unsettled:
             found |= self._last_two_among(F.col("tld").isin(unsettled) & up_to)
         return found
 
     def _last_two_among(self, candidates: Column) -> dict[str, list[Snapshot]]:
-        calendar = (
-            self._names.where(candidates)
-            .groupBy("tld", "index_date")
-            .agg(F.expr("if(bool_or(feed = 'zone'), 'zone', 'list') AS feed"))
-        )
-        last_two = first_per_group(calendar, ["tld"], [F.desc("index_date")], 2).select(*SNAPSHOT_KEY)
-        by_tld = defaultdict(list)
-        for row in sorted(last_two.collect(), reverse=True):
-            by_tld[row.tld].append(Snapshot(*row))
-        return dict(by_tld)
+        with_names = self._names.where(candidates).select(*SNAPSHOT_KEY).distinct().collect()
+        return {tld: found[:2] for tld, found in newest_first(Snapshot(*row) for row in with_names).items()}
 
     def _lists_that_count(self) -> DataFrame:
         listed_tlds = [tld for [tld] in self._list_days.select("tld").distinct().collect()]

@@ -19,25 +19,24 @@ BURST_GAP = 30 * MINUTE
 CERTIFICATE_LEAD = 10 * MINUTE
 CERTIFICATE_LAG = DAY
 
-_VALID = f"""coalesce(size(objects) = 1 AND topic IN ({sql_strings(TOPICS)}) AND action IN ('add', 'remove')
-                      AND name != '' AND event_time IS NOT NULL, false)"""
 
-
-def _parsed(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add each payload's event fields, with a clean name, and whether they are ``valid``."""
     parsed = evaluate_once(messages, "objects", json_values("payload", schemas.ZONE_EVENT_JSON))
     fields = parsed.selectExpr("*", *(f"get(objects, 0).{name} AS {name}" for name in EVENT_KEY))
-    name = clean_name(F.expr("if(schema_of_variant(name) = 'STRING', string(name), NULL)"))
-    return evaluate_once(evaluate_once(fields, "name", name), "event_time", utc_instant(F.col("event_time")))
-
-
-def deliveries(messages: DataFrame) -> DataFrame:
-    """The valid messages as events with a clean name and a UTC ``event_date``. Redeliveries stay."""
-    valid = _parsed(messages).where(_VALID)
-    return valid.select(*EVENT_KEY, "received_at", utc_day("event_time").alias("event_date"))
+    named = evaluate_once(fields, "name", F.expr("if(schema_of_variant(name) = 'STRING', string(name), NULL)"))
+    timed = evaluate_once(named, "event_time", utc_instant(F.col("event_time")))
+    return timed.withColumn("name", clean_name("name")).selectExpr(
+        *messages.columns,
+        *EVENT_KEY,
+        f"""(size(objects) = 1 AND topic IN ({sql_strings(TOPICS)}) AND action IN ('add', 'remove')
+             AND name != '' AND event_time IS NOT NULL) IS TRUE AS valid""",
+    )
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    return _parsed(messages).where(f"NOT {_VALID}").select(*messages.columns)
+def deliveries(parsed: DataFrame) -> DataFrame:
+    """The valid ones of parsed messages, as events with a UTC ``event_date``. Redeliveries stay."""
+    return parsed.where("valid").select(*EVENT_KEY, "received_at", utc_day("event_time").alias("event_date"))
 
 
 def distinct_events(delivered: DataFrame) -> DataFrame:

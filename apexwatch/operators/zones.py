@@ -12,8 +12,6 @@ from apexwatch.operators.suffixes import SuffixList
 
 CHUNK_LINES = 100_000
 
-_SHORT_RECORD = rf"(?is)\A[^ ]* (?:([0-9]+) )?(?:IN )?({'|'.join(PROFILE_TYPES)}) (.+)"
-
 
 def parse_records(lines: DataFrame, suffixes: SuffixList) -> DataFrame:
     """The lines that hold a complete ``owner. ttl IN type data`` record, typed and with the owner's apex."""
@@ -70,10 +68,46 @@ def short_form_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
     A line depends on those before it, yet no task reads a whole file. Each chunk of lines carries its own
     settings forward; a pass over one summary row per chunk then supplies the settings it inherits.
     """
-    chunk = ["file_id", "chunk"]
-    so_far = Window.partitionBy(*chunk).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    spaced = _with_text(lines.where("NOT startswith(line, ';')"))
-    stated = spaced.selectExpr(
+    carried = _with_settings_in_chunk(lines, chunk_lines)
+    settled = carried.join(_inherited_settings(carried), ["file_id", "chunk"]).withColumns(
+        {
+            "origin": F.coalesce("origin", "inherited_origin"),
+            "default_ttl": F.expr("coalesce(default_ttl, inherited_ttl, 0)"),
+            "owner": F.coalesce(_owner_in_chunk(), "inherited_owner"),
+        }
+    )
+    records = _with_record_fields(settled.where("owner IS NOT NULL AND NOT startswith(text, '$')"))
+    response = F.when(F.expr("record_type IN ('NS', 'MX')"), clean_name("host")).otherwise(F.col("data"))
+    return (
+        records.where(F.col("record_type").isin(*PROFILE_TYPES))
+        .withColumn("host", _absolute(F.substring_index("data", " ", -1), F.col("origin")))
+        .select(
+            "file_id",
+            "line_no",
+            clean_name("owner").alias("owner"),
+            F.expr("int(coalesce(ttl, default_ttl)) AS ttl"),
+            "record_type",
+            response.alias("response"),
+        )
+    )
+
+
+def _with_record_fields(rows: DataFrame) -> DataFrame:
+    """Split ``text`` into an optional ``ttl``, a ``record_type`` and its ``data``, skipping owner and class."""
+    split = evaluate_once(rows, "fields", F.split("text", " "))
+    timed = split.withColumn("ttl", unsigned(F.get("fields", 1), INT32_MAX))
+    class_at = "if(ttl IS NULL, 1, 2)"
+    typed = evaluate_once(timed, "type_at", F.expr(f"{class_at} + if(lower(get(fields, {class_at})) = 'in', 1, 0)"))
+    return typed.where("size(fields) > type_at + 1").selectExpr(
+        "*",
+        "upper(get(fields, type_at)) AS record_type",
+        "substring_index(text, ' ', type_at + 1 - size(fields)) AS data",
+    )
+
+
+def _with_settings_in_chunk(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Each line with the last ``origin``, ``default_ttl`` and written ``owner`` of its own chunk, if any."""
+    stated = _with_text(lines.where("NOT startswith(line, ';')")).selectExpr(
         "file_id",
         "line_no",
         "tld",
@@ -83,32 +117,14 @@ def short_form_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
         "if(startswith(text, '$TTL '), split_part(text, ' ', 2), NULL) AS default_ttl",
         "if(startswith(text, '$'), '', substring_index(text, ' ', 1)) AS name",
     )
-    carried = stated.withColumns(
-        {
-            "origin": F.last("origin", ignorenulls=True).over(so_far),
-            "default_ttl": F.last(unsigned(F.col("default_ttl"), INT32_MAX), ignorenulls=True).over(so_far),
-        }
-    ).withColumn("owner", F.last(F.expr("if(name != '', struct(name, origin), NULL)"), True).over(so_far))
+    so_far = Window.partitionBy("file_id", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
 
-    settled = carried.join(_inherited_settings(carried), chunk).withColumns(
-        {
-            "origin": F.coalesce("origin", "inherited_origin"),
-            "default_ttl": F.expr("coalesce(default_ttl, inherited_ttl, 0)"),
-            "owner": F.coalesce(_owner_in_chunk(), "inherited_owner"),
-        }
-    )
-    ttl, kind, data = (F.regexp_extract("text", _SHORT_RECORD, part) for part in (1, 2, 3))
-    parsed = evaluate_once(settled, "record_type", F.when(F.expr("NOT startswith(text, '$')"), F.upper(kind)))
-    parsed = parsed.where("record_type != ''").withColumns({"ttl": ttl, "data": data})
-    host = _absolute(F.substring_index("data", " ", -1), F.col("origin"))
-    return parsed.select(
-        "file_id",
-        "line_no",
-        clean_name("owner").alias("owner"),
-        F.expr("if(ttl = '', int(default_ttl), try_cast(ttl AS INT)) AS ttl"),
-        "record_type",
-        F.when(F.expr("record_type IN ('NS', 'MX')"), clean_name(host)).otherwise(F.col("data")).alias("response"),
-    ).where("ttl IS NOT NULL")
+    def latest(value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(so_far)
+
+    settings = {"origin": latest(F.col("origin")), "default_ttl": latest(unsigned(F.col("default_ttl"), INT32_MAX))}
+    written_owner = F.expr("if(name != '', struct(name, origin), NULL)")
+    return stated.withColumns(settings).withColumn("owner", latest(written_owner))
 
 
 def _inherited_settings(carried: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from collections.abc import Collection
 
 from apexwatch.operators import registries as operators
 from apexwatch.operators.common import union_all
-from apexwatch.plans.context import Run, as_rejects, isolating_failures, job
+from apexwatch.plans.context import Run, isolating_failures, job
 from apexwatch.scratch import materialize
 from apexwatch.session import concurrently
+from apexwatch.storage.lake import as_rejects
 from apexwatch.storage.ledger import Outcome
+from apexwatch.storage.table import within
 
 
 @job("registry_daily_ingest")
@@ -47,11 +49,12 @@ def ingest_whois(run: Run, catch_up: bool = False) -> Outcome:
     lake, feed = run.lake, run.landing.whois
     landed = feed.on_days(run.days_to_load(feed, catch_up))
     days = {found.day for found in landed}
-    lines = materialize(feed.read(landed))
-    rejected = as_rejects(operators.rejected_whois(lines), content="line", day="file_date", source="registry")
+    parsed = materialize(operators.parse_whois(feed.read(landed)))
+    rejected = as_rejects(parsed.where("NOT valid"), content="line", day="file_date", source="source")
     _, rejected_rows = concurrently(
         run.platform.spark,
-        lambda: lake.whois_blocks.add(operators.whois_blocks(lines)),
-        lambda: lake.rejects("whois").replace(rejected, lambda piece: piece.day in days).count(),
+        lambda: lake.whois_blocks.add(operators.whois_blocks(parsed)),
+        lambda: lake.rejects["whois"].replace(rejected, within(day=days)).count(),
     )
-    return Outcome(lake.whois_blocks.read().count(), details={"days": sorted(map(str, days)), "rejected": rejected_rows})
+    details = {"days": sorted(map(str, days)), "rejected": rejected_rows}
+    return Outcome(lake.whois_blocks.read().count(), details=details)

@@ -1,18 +1,14 @@
-"""What jobs share: the platform they run on, the ledger around each run, and isolation of bad input."""
+"""What jobs share: the ledger around each run, and the isolation of bad input."""
 
 import inspect
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
 
+from apexwatch.environment import Platform
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.sources.landing import DatedFeed, Landing
-from apexwatch.sources.tables import read_table
-from apexwatch.storage.folder import Folder
 from apexwatch.storage.lake import Lake
 from apexwatch.storage.ledger import Attempt, Outcome
 
@@ -23,28 +19,6 @@ class JobError(RuntimeError):
     """A job could not do its work with the data that it found."""
 
 
-class Platform:
-    """A lake, a landing folder, and a folder with ``public_suffixes.parquet`` and ``brand_terms.parquet``."""
-
-    def __init__(self, spark: SparkSession, lake: str, landing: str, lookups: str, archive: str | None = None):
-        self.spark = spark
-        self.lake = Lake(Folder(spark, lake), Folder(spark, archive) if archive else None)
-        self.landing = Landing(Folder(spark, landing))
-        self._lookups = lookups
-
-    @cached_property
-    def suffixes(self) -> SuffixList:
-        return SuffixList(read_table(self.spark, self._lookups, "public_suffixes"))
-
-    @cached_property
-    def brand_terms(self) -> DataFrame:
-        return read_table(self.spark, self._lookups, "brand_terms")
-
-    @cached_property
-    def verdicts(self) -> DataFrame:
-        return read_table(self.spark, self._lookups, "domain_verdicts")
-
-
 @dataclass(frozen=True)
 class Run:
     """One attempt at one job for one day."""
@@ -117,10 +91,3 @@ def isolating_failures(sources: Collection[str], load: Callable[[list[str]], obj
         middle = len(sources) // 2
         return isolating_failures(sources[:middle], load) | isolating_failures(sources[middle:], load)
     return {}
-
-
-def as_rejects(rows: DataFrame, *, content: str, day: str, source="'all'", file="NULL", position="NULL") -> DataFrame:
-    """Rows in the shape of a quarantine table. Each argument is a SQL expression over ``rows``."""
-    return rows.selectExpr(
-        f"{source} AS source", f"{day} AS day", f"{file} AS file", f"{position} AS position", f"{content} AS content"
-    )

@@ -6,14 +6,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apexwatch.environment import Platform
 from apexwatch.operators import corpus_reports, documents, snapshots, zones
 from apexwatch.operators.common import union_all
 from apexwatch.operators.publications import LOOK_BACK_DAYS
-from apexwatch.plans.context import JobError, Platform, Run, as_rejects, isolating_failures, job
+from apexwatch.plans.context import JobError, Run, isolating_failures, job
 from apexwatch.scratch import materialize
 from apexwatch.session import concurrently
 from apexwatch.sources.landing import Publication, newest_within
-from apexwatch.storage.lake import Lake
+from apexwatch.storage.lake import Lake, as_rejects
 from apexwatch.storage.ledger import Outcome
 from apexwatch.storage.table import Piece
 
@@ -75,7 +76,7 @@ def store_zone_records(platform: Platform, lines: DataFrame, reloaded: Collectio
     stored, _ = concurrently(
         platform.spark,
         lambda: lake.zone_records.replace(parsed, lambda piece: (piece.tld, piece.snapshot_date) in cleared),
-        lambda: lake.rejects("zones").replace(rejected, lambda piece: (piece.source, piece.day) in cleared),
+        lambda: lake.rejects["zones"].replace(rejected, lambda piece: (piece.source, piece.day) in cleared),
     )
     return stored
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Literal, NamedTuple
 
+from apexwatch.environment import Platform
 from apexwatch.plans import address_blocks, bulk_dns, corpus_builds, corpus_upkeep, live_feeds, own_lookups, training
-from apexwatch.plans.context import Platform
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ FOLLOW_UP_JOBS = (
     bulk_dns.expire_history,
     corpus_upkeep.prune_snapshots,
 )
+FEED_JOB_NAMES = tuple(job.name for job in FEED_JOBS)
 JOBS = {job.name: job for job in (*FEED_JOBS, *FOLLOW_UP_JOBS)}
 
 
@@ -52,7 +53,7 @@ class JobReport(NamedTuple):
 def run_jobs(
     platform: Platform,
     day: date,
-    names: Sequence[str] = tuple(job.name for job in FEED_JOBS),
+    names: Sequence[str] = FEED_JOB_NAMES,
     *,
     force: bool = False,
     options: Mapping[str, object] | None = None,

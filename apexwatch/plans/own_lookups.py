@@ -6,10 +6,11 @@ Resolving happens outside Spark. A job writes the target list and stores the ans
 from datetime import date
 
 from apexwatch.operators import lookups, rankings
-from apexwatch.plans.context import Run, as_rejects, job
+from apexwatch.plans.context import Run, job
 from apexwatch.session import concurrently
+from apexwatch.storage.lake import as_rejects
 from apexwatch.storage.ledger import Outcome
-from apexwatch.storage.table import Scope, Table
+from apexwatch.storage.table import Scope, Table, within
 
 
 @job("ranking_daily_ingest")
@@ -22,8 +23,8 @@ def ingest_ranking(run: Run, catch_up: bool = False) -> Outcome:
     rejected = as_rejects(rankings.rejected_lines(lines), content="line", day="observed_date")
     rows, rejected_rows = concurrently(
         run.platform.spark,
-        lambda: run.lake.ranking.replace(entries, lambda piece: piece.observed_date in days).count(),
-        lambda: run.lake.rejects("ranking").replace(rejected, lambda piece: piece.day in days).count(),
+        lambda: run.lake.ranking.replace(entries, within(observed_date=days)).count(),
+        lambda: run.lake.rejects["ranking"].replace(rejected, within(day=days)).count(),
     )
     return Outcome(rows, details={"days": sorted(map(str, days)), "rejected": rejected_rows})
 
@@ -71,12 +72,12 @@ def ingest_address_sweep(run: Run, catch_up: bool = False) -> Outcome:
     _, rejected_rows = concurrently(
         run.platform.spark,
         lambda: lake.reverse_dns.add(hits),
-        lambda: lake.rejects("ptr_answers").replace(rejected, lambda piece: piece.day in days).count(),
+        lambda: lake.rejects["ptr_answers"].replace(rejected, within(day=days)).count(),
     )
-    rows = lake.reverse_dns.read(lambda piece: piece.observed_date in days).count()
+    rows = lake.reverse_dns.read(within(observed_date=days)).count()
     return Outcome(rows, details={"days": sorted(map(str, days)), "rejected": rejected_rows})
 
 
 def _newest_day(table: Table) -> tuple[date | None, Scope]:
     day = max((piece.observed_date for piece in table.pieces()), default=None)
-    return day, lambda piece: piece.observed_date == day
+    return day, within(observed_date=[day])

@@ -6,11 +6,12 @@ from dataclasses import asdict
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
+from apexwatch.environment import Platform
 from apexwatch.models import abuse
-from apexwatch.plans.context import Platform, Run, job
+from apexwatch.plans.context import Run, job
 from apexwatch.scratch import materialize
 from apexwatch.storage.ledger import Outcome
 
@@ -36,7 +37,7 @@ def train_classifier(platform: Platform, records: DataFrame, day: date, held_out
     model_path = (folder / "model").path
     abuse.train(examples.where("split = 'train'")).save(model_path)
 
-    scores = abuse.predict(PipelineModel.load(model_path), examples).select(*names.columns, "score")
+    scores = abuse.predict(LogisticRegressionModel.load(model_path), examples).select(*names.columns, "score")
     quality = abuse.evaluate(scores.where("split = 'test'"))
     folder.create_json("quality.json", asdict(quality))
     log.info("saved %s: %s", model_path, quality)

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apexwatch.functions.addresses import ip4_number, is_ip4
+from apexwatch.functions.addresses import ip4_number
 from apexwatch.operators import hosting, registries
+from apexwatch.operators.common import evaluate_once
 from apexwatch.operators.records import ADDRESS_TYPES
 from apexwatch.plans import address_blocks
 from apexwatch.queries.feeds import REPORT_DAY, Feeds
@@ -16,7 +17,7 @@ def load_rir_delegations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allocated and assigned IPv4 ranges in all registries' pipe-delimited files."""
     feeds = Feeds(spark, data_dir)
     files = feeds.platform.landing.delegations
-    replay.land_delegations(feeds.delegation_lines, feeds.platform.landing)
+    replay.land_delegations(feeds.table("registry_lines"), feeds.platform.landing)
     return registries.parse_delegations(files.read(files.publications()))
 
 
@@ -29,7 +30,7 @@ def registry_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the registry job for each day that has files, oldest first, and return the stored blocks."""
     feeds = Feeds(spark, data_dir)
     platform = feeds.platform
-    replay.land_delegations(feeds.delegation_lines, platform.landing)
+    replay.land_delegations(feeds.table("registry_lines"), platform.landing)
     for day in sorted({found.day for found in platform.landing.delegations.publications()}):
         address_blocks.ingest_delegations(platform, day)
     return platform.lake.delegated_blocks.read().drop("netname", "file_date")
@@ -38,7 +39,7 @@ def registry_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def whois_jsonl_ingest(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Run the WHOIS job on the bzip2 files of all days, and return the stored blocks."""
     feeds = Feeds(spark, data_dir)
-    replay.land_whois(feeds.whois_lines, feeds.platform.landing)
+    replay.land_whois(feeds.table("registry_lines"), feeds.platform.landing)
     address_blocks.ingest_whois(feeds.platform, day, catch_up=True)
     return feeds.platform.lake.whois_blocks.read().drop("file_date")
 
@@ -46,8 +47,8 @@ def whois_jsonl_ingest(spark: SparkSession, data_dir: str, day: date = REPORT_DA
 def ip_to_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measured or swept IPv4 address, with the most specific registry block that holds it."""
     feeds = Feeds(spark, data_dir)
-    seen = feeds.table("dns_measurements").selectExpr("ip4_address AS ip").union(feeds.table("ptr_answers").select("ip"))
-    addresses = seen.where(is_ip4("ip")).distinct().withColumn("ip4", ip4_number("ip"))
+    seen = feeds.table("ptr_answers").select("ip").union(feeds.table("dns_measurements").select("ip4_address"))
+    addresses = evaluate_once(seen.dropna().distinct(), "ip4", ip4_number("ip")).where("ip4 IS NOT NULL")
     return registries.locate_addresses(addresses, feeds.delegated_blocks, feeds.whois_blocks)
 
 
@@ -60,7 +61,8 @@ def prefix_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hosting address with its domains, registry holder and reverse name."""
     feeds = Feeds(spark, data_dir)
-    return hosting.describe_addresses(feeds.records(["A"]), feeds.reverse_dns, feeds.delegated_blocks, feeds.whois_blocks)
+    records = feeds.records(["A"])
+    return hosting.describe_addresses(records, feeds.reverse_dns, feeds.delegated_blocks, feeds.whois_blocks)
 
 
 def prefix_popularity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ blocks AS (
     SELECT 'delegated' AS feed, * FROM ({REGISTRY_DAILY_INGEST})
     UNION ALL BY NAME
     SELECT 'whois' AS feed, * FROM ({WHOIS_JSONL_INGEST}))
-SELECT ip, ip4, count(feed) OVER (PARTITION BY ip) AS covering_blocks, feed, prefix_start, prefix_len, country, org, source
+SELECT ip, ip4, count(feed) OVER (PARTITION BY ip) AS covering_blocks,
+       feed, prefix_start, prefix_len, country, org, source
 FROM addresses LEFT JOIN blocks ON ip4 BETWEEN prefix_start AND prefix_end
 QUALIFY row_number() OVER (PARTITION BY ip ORDER BY prefix_len DESC, feed = 'whois' DESC) = 1"""
 

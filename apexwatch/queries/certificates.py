@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apexwatch.operators import certificates, documents
+from apexwatch.operators import certificates, documents, sharing_graph
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
 
 
@@ -31,6 +31,11 @@ def ct_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return certificates.index_gaps(Feeds(spark, data_dir).table("ct_certificates"))
 
 
+def certificate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters of domains that appear on the same certificates, and so are likely in the same hands."""
+    return sharing_graph.certificate_clusters(Feeds(spark, data_dir).certified_names)
+
+
 def ct_aggregates_publish(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Store the corpus with each domain's certificate aggregates, and return the documents that got any."""
     feeds = Feeds(spark, data_dir, day)

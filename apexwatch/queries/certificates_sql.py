@@ -1,6 +1,6 @@
 """The results of the ``certificates`` queries in DuckDB SQL."""
 
-from apexwatch.queries.feeds_sql import DAY, clean, utc_day, with_apex
+from apexwatch.queries.feeds_sql import CLUSTERS_OF_NEIGHBOURS, DAY, clean, utc_day, with_apex
 from apexwatch.queries.snapshots_sql import CURRENT_CORPUS
 
 _NAMES = rf"""
@@ -28,6 +28,15 @@ SELECT ct_log_source, cert_index + 1 AS gap_start,
        gap_end - gap_start + 1 AS missing_entries
 FROM ct_certificates QUALIFY missing_entries > 0"""
 
+CERTIFICATE_CLUSTERS = f"""
+WITH RECURSIVE certified AS MATERIALIZED (
+    FROM (SELECT DISTINCT ct_log_source, cert_index, apex FROM ({CT_OBSERVATIONS}) WHERE apex <> '')
+    QUALIFY count(*) OVER (PARTITION BY ct_log_source, cert_index) BETWEEN 2 AND 50),
+domains AS (SELECT DISTINCT apex FROM certified),
+neighbours AS MATERIALIZED (
+    SELECT DISTINCT a.apex, b.apex AS other FROM certified AS a JOIN certified AS b USING (ct_log_source, cert_index)),
+{CLUSTERS_OF_NEIGHBOURS}"""
+
 CT_AGGREGATES_PUBLISH = f"""
 SELECT tld, document.fqdn, count(DISTINCT seen.fqdn) AS ct_names, count(DISTINCT asn) AS ct_asns,
        count(DISTINCT country) AS ct_countries, count(DISTINCT resolved_ip4) AS ct_ip4s,

@@ -1,12 +1,11 @@
-"""The corpus of domain documents: building, enriching, pruning, searching and reporting on it."""
+"""The corpus of domain documents: building, enriching, searching and reporting on it."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from apexwatch.operators import corpus_reports, documents, profiles, search, snapshots, zone_events
+from apexwatch.operators import corpus_reports, documents, profiles, search, snapshots
 from apexwatch.operators.common import snapshot_slice
 from apexwatch.operators.documents import NAME_FEATURES
 from apexwatch.operators.profiles import PROFILE_FIELDS
@@ -14,7 +13,6 @@ from apexwatch.operators.records import ADDRESS_TYPES
 from apexwatch.plans import corpus_builds, corpus_upkeep
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
 from apexwatch.session import concurrently
-from apexwatch.sources import replay
 
 SAVED_FILTERS = {
     "resolved": search.Filter(terms={"tld": "xa"}, exists=["a_records"]),
@@ -23,14 +21,6 @@ SAVED_FILTERS = {
 SAVED_SEARCHES = ("zorvelbank", "login", "studio")
 
 
-def load_apex_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names in all country lists, read from gzip text."""
-    feeds = Feeds(spark, data_dir)
-    lists = feeds.platform.landing.lists
-    replay.land_lists(feeds.table("apex_list_lines"), feeds.platform.landing)
-    return documents.listed_names(lists.read(lists.publications()))
-
-
 def domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexical features of every name that was ever on a country list."""
     listed = documents.listed_names(Feeds(spark, data_dir).table("apex_list_lines"))
@@ -39,17 +29,10 @@ def domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cctld_corpus_weekly_build(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Run the weekly country-list job from gzip files, and return the documents that it published."""
-    feeds = Feeds(spark, data_dir)
-    replay.land_lists(feeds.table("apex_list_lines"), feeds.platform.landing)
-    corpus_builds.build_list_corpus(feeds.platform, day)
+    platform = Feeds(spark, data_dir).landed("apex_list_lines")
+    corpus_builds.build_list_corpus(platform, day)
     unfilled = ("ns_apex", "has_dnssec", "ns_ttl", "record_count", "risk_score", "risk_band", "is_new")
-    return flat(feeds.platform.lake.corpus.current(), "tld", "fqdn", *NAME_FEATURES, *unfilled, "snapshot_date")
-
-
-def current_corpus(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The documents of each TLD's newest snapshot, from lists and zone files together."""
-    corpus = Feeds(spark, data_dir, day).corpus
-    return flat(corpus, "tld", "fqdn", "feed", "index_date", "label", *PROFILE_FIELDS, "is_new")
+    return flat(platform.lake.corpus.current(), "tld", "fqdn", *NAME_FEATURES, *unfilled, "snapshot_date")
 
 
 def enrich_domains(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -72,21 +55,6 @@ def capped_enrichment(spark: SparkSession, data_dir: str, day: date = REPORT_DAY
     return documents.with_document_flag(chosen.select("apex", "record_count"), feeds.corpus_names)
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domains added and removed between consecutive snapshots of each TLD."""
-    return snapshots.snapshot_diff(Feeds(spark, data_dir).snapshots.names())
-
-
-def retain_snapshots(spark: SparkSession, data_dir: str, keep: int = snapshots.SNAPSHOTS_KEPT) -> DataFrame:
-    """Store all snapshots and prune them. The remaining ones with their size, newest first."""
-    feeds = Feeds(spark, data_dir)
-    corpus = feeds.platform.lake.corpus
-    corpus.publish(feeds.snapshots.documents())
-    corpus.prune(keep)
-    remaining = corpus.all_snapshots().groupBy("tld", "index_date").agg(F.expr("count(*) AS documents"))
-    return remaining.withColumn("recency", F.expr("row_number() OVER (PARTITION BY tld ORDER BY index_date DESC)"))
-
-
 def corpus_stats(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The stored per-TLD statistics of the enriched corpus."""
     feeds = Feeds(spark, data_dir, day)
@@ -133,14 +101,13 @@ def consolidate_domains(spark: SparkSession, data_dir: str, day: date = REPORT_D
     """Load a lake with the corpus and four other datasets, run the consolidation job, and return its fields."""
     feeds = Feeds(spark, data_dir, day)
     lake = feeds.platform.lake
-    events = feeds.suffixes.with_apex(zone_events.distinct_events(zone_events.deliveries(feeds.table("zone_events"))), "name")
     concurrently(
         spark,
         lambda: lake.corpus.publish(feeds.corpus),
         lambda: lake.ranking.replace(feeds.ranking),
         lambda: lake.certificates.hot.replace(feeds.observations),
         lambda: lake.history.by_apex.replace(feeds.records()),
-        lambda: lake.zone_events.replace(events),
+        lambda: lake.zone_events.replace(feeds.zone_events),
     )
     corpus_upkeep.consolidate_domains(feeds.platform, day)
     added = ("best_rank", "ct_names", "dns_first_seen", "dns_last_seen", "registered_at")

@@ -4,7 +4,7 @@ from apexwatch.queries.certificates_sql import CT_OBSERVATIONS
 from apexwatch.queries.feeds_sql import DAY, edit_distance, with_name_features
 from apexwatch.queries.history_sql import APEX_INFRASTRUCTURE, NORMALIZE_DNS_RECORDS
 from apexwatch.queries.lookups_sql import RANKING_DAILY_INGEST
-from apexwatch.queries.snapshots_sql import CURRENT_CORPUS, LOAD_APEX_LIST, SNAPSHOT_DIFF, SNAPSHOT_DOCUMENTS
+from apexwatch.queries.snapshots_sql import CURRENT_CORPUS, LOAD_APEX_LIST, SNAPSHOT_DIFF
 from apexwatch.queries.streams_sql import REGISTRATIONS
 
 DOMAIN_FEATURES = with_name_features(f"SELECT DISTINCT tld, apex AS fqdn FROM ({LOAD_APEX_LIST})")
@@ -46,11 +46,6 @@ FROM ({_MATCHED_PROFILES}) AS matched GROUP BY ALL"""
 CAPPED_ENRICHMENT = f"""
 SELECT apex, record_count, updated FROM ({_MATCHED_PROFILES}) WHERE basis = 'zonefile' ORDER BY apex LIMIT 100"""
 
-RETAIN_SNAPSHOTS = f"""
-SELECT tld, index_date, count(*) AS documents,
-       (row_number() OVER (PARTITION BY tld ORDER BY index_date DESC))::INT AS recency
-FROM ({SNAPSHOT_DOCUMENTS}) GROUP BY tld, index_date QUALIFY recency <= 7"""
-
 CORPUS_STATS = f"""
 SELECT tld, index_date, count(*) AS domains, count(*) FILTER (is_new) AS new_domains,
        count(*) FILTER (has_dnssec) AS signed_domains,
@@ -122,7 +117,8 @@ FROM subnames GROUP BY apex"""
 
 CONSOLIDATE_DOMAINS = f"""
 WITH ranking AS ({RANKING_DAILY_INGEST})
-SELECT tld, fqdn, index_date, best_rank, coalesce(certified, 0) AS ct_names, dns_first_seen, dns_last_seen, registered_at
+SELECT tld, fqdn, index_date, best_rank, coalesce(certified, 0) AS ct_names, dns_first_seen, dns_last_seen,
+       registered_at
 FROM (SELECT *, fqdn AS apex FROM ({CURRENT_CORPUS}))
 LEFT JOIN (SELECT apex, min(rank) AS best_rank FROM ranking
            WHERE observed_date = (SELECT max(observed_date) FROM ranking) GROUP BY apex) USING (apex)

@@ -46,7 +46,8 @@ SELECT {DAY} AS partition_date, 1 AS attempt, 'failed' AS status, NULL::BIGINT A
        count(*) AS history_rows, 0::BIGINT AS current_rows, 'JobError: stopped on purpose after ' || source AS error
 FROM loaded WHERE source = (SELECT min(source) FROM loaded) GROUP BY source
 UNION ALL
-SELECT {DAY}, unnest([2, 3]), 'ok', count(*), count(*), count(DISTINCT (apex, query_type, response)), NULL FROM loaded"""
+SELECT {DAY}, unnest([2, 3]), 'ok', count(*), count(*), count(DISTINCT (apex, query_type, response)), NULL
+FROM loaded"""
 
 _COUNTED_JOBS = {
     "cctld_corpus_weekly_build": "FROM from_lists",

@@ -7,14 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
-from apexwatch.operators import certificates, documents, lookups, profiles, rankings, registries, zones
+from apexwatch.environment import Platform
+from apexwatch.operators import certificates, documents, lookups, profiles, rankings, registries, zone_events, zones
 from apexwatch.operators.common import snapshot_slice
 from apexwatch.operators.profiles import PROFILE_TYPES
 from apexwatch.operators.records import RECORD_TYPES, normalize
 from apexwatch.operators.snapshots import SnapshotFeeds
 from apexwatch.operators.suffixes import SuffixList
-from apexwatch.plans.context import Platform
 from apexwatch.scratch import new_path
+from apexwatch.sources import replay
 from apexwatch.sources.tables import read_table
 
 # The day that queries report on unless they are given another.
@@ -39,6 +40,11 @@ class Feeds:
         root = new_path(self.spark, "platform")
         return Platform(self.spark, f"{root}/lake", f"{root}/landing", self.data_dir)
 
+    def landed(self, *tables: str) -> Platform:
+        """The platform, once the named tables have been replayed into its landing folder."""
+        replay.land_tables(self.spark, self.data_dir, self.platform.landing, tables)
+        return self.platform
+
     @property
     def suffixes(self) -> SuffixList:
         return self.platform.suffixes
@@ -101,12 +107,13 @@ class Feeds:
         return certificates.observe(self.table("ct_certificates"), self.suffixes)
 
     @cached_property
-    def delegation_lines(self) -> DataFrame:
-        return self.table("registry_lines").where("feed = 'delegated'")
+    def zone_events(self) -> DataFrame:
+        delivered = zone_events.deliveries(zone_events.parse_messages(self.table("zone_events")))
+        return self.suffixes.with_apex(zone_events.distinct_events(delivered), "name")
 
     @cached_property
-    def whois_lines(self) -> DataFrame:
-        return self.table("registry_lines").where("feed = 'whois'")
+    def delegation_lines(self) -> DataFrame:
+        return snapshot_slice(self.table("registry_lines"), feed="delegated")
 
     @cached_property
     def delegated_blocks(self) -> DataFrame:
@@ -114,7 +121,8 @@ class Feeds:
 
     @cached_property
     def whois_blocks(self) -> DataFrame:
-        return registries.newest_blocks(registries.whois_blocks(self.whois_lines))
+        parsed = registries.parse_whois(snapshot_slice(self.table("registry_lines"), feed="whois"))
+        return registries.newest_blocks(registries.whois_blocks(parsed))
 
 
 def flat(rows: DataFrame, *columns: str) -> DataFrame:

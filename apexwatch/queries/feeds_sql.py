@@ -56,15 +56,16 @@ def collapsed(label: str) -> str:
 
 
 def json_string(text: str, field: str) -> str:
-    document = f"try_cast({text} AS JSON)"
-    return f"CASE WHEN json_type({document}, '$.{field}') = 'VARCHAR' THEN json_extract_string({document}, '$.{field}') END"
+    located = f"try_cast({text} AS JSON), '$.{field}'"
+    return f"CASE WHEN json_type({located}) = 'VARCHAR' THEN json_extract_string({located}) END"
 
 
 def edit_distance(text: str, term: str) -> str:
     """The distance in code points. DuckDB counts bytes, so each code point is first given a one-byte stand-in."""
 
     def narrowed(value: str) -> str:
-        return f"coalesce(array_to_string([chr(instr({term}, c)::INT + 1) FOR c IN regexp_extract_all({value}, '(?s).')], ''), '')"
+        stand_ins = f"[chr(instr({term}, c)::INT + 1) FOR c IN regexp_extract_all({value}, '(?s).')]"
+        return f"coalesce(array_to_string({stand_ins}, ''), '')"
 
     return f"levenshtein({narrowed(text)}, {narrowed(term)})"
 
@@ -106,3 +107,14 @@ FROM (SELECT *, array_to_string(list_reverse(string_split(fqdn, '.')), '.') AS f
 
 
 FLAGGED_DOMAINS = "SELECT DISTINCT lower(fqdn) FROM domain_verdicts WHERE verdict = 'abusive' AND fqdn IS NOT NULL"
+
+# The end of a recursive statement that has defined domains (apex) and neighbours (apex, other).
+CLUSTERS_OF_NEIGHBOURS = """
+least_known (apex, cluster_id) USING KEY (apex) AS (
+    SELECT apex, apex FROM domains
+    UNION ALL
+    SELECT n.other, min(changed.cluster_id)
+    FROM least_known AS changed JOIN neighbours AS n ON n.apex = changed.apex
+    JOIN recurring.least_known AS known ON known.apex = n.other AND changed.cluster_id < known.cluster_id
+    GROUP BY n.other)
+SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM least_known"""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from apexwatch.operators import profiles, publications, records, timelines
 from apexwatch.operators.common import snapshot_slice
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
-from apexwatch.sources import replay
 
 
 def registered_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +29,7 @@ def apex_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
 def dns_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan every landed feed file and account for each raw row, per source and day."""
     feeds = Feeds(spark, data_dir)
-    landing = feeds.platform.landing
-    replay.land_measurements(feeds.table("dns_measurements"), landing)
+    landing = feeds.landed("dns_measurements").landing
     return records.audit_load(landing.read_measurements(landing.dns.publications()), feeds.suffixes)
 
 
@@ -52,6 +50,11 @@ def feed_coverage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
     return publications.coverage(_publications(spark, data_dir), day)
 
 
+def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published day is much smaller or larger than its source usually is."""
+    return publications.check_volumes(_publications(spark, data_dir))
+
+
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of history records per day and basis."""
     return records.row_counts(Feeds(spark, data_dir).records(), ["observed_date", "basis"])
@@ -78,7 +81,7 @@ def retain_history(
     """Store the whole history and expire it as of a day. What remains per source and day, and until when."""
     feeds = Feeds(spark, data_dir)
     history = feeds.platform.lake.history
-    history.store(feeds.records())
+    history.backfill(feeds.records())
     history.expire(day, retention_days)
     remaining = records.row_counts(history.by_apex.read(), ["observed_date", "basis", "source"])
     return remaining.withColumn("expires_on", F.date_add("observed_date", retention_days))

@@ -60,13 +60,21 @@ FROM ({_PUBLICATIONS})
 WHERE feed <> 'list' OR data_date BETWEEN DATE '2026-03-01' AND DATE '2026-05-31'
 GROUP BY ALL"""
 
+FEED_VOLUME_CHECK = f"""
+SELECT *, median(row_count) OVER (PARTITION BY feed, source ORDER BY data_date
+                                  ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+       CASE WHEN usual_rows IS NULL THEN 'first' WHEN 1.5 * row_count <= usual_rows THEN 'drop'
+            WHEN row_count >= 1.5 * usual_rows THEN 'surge' ELSE 'normal' END AS volume
+FROM ({_PUBLICATIONS})"""
+
 LOAD_ROW_COUNTS = f"SELECT observed_date, basis, count(*) AS records FROM ({NORMALIZE_DNS_RECORDS}) GROUP BY ALL"
 
 
 def latest_state(records: str) -> str:
     return f"""
 SELECT apex, query_type, response, ttl, source, observed_date AS last_seen FROM ({records})
-QUALIFY row_number() OVER (PARTITION BY apex, query_type, response ORDER BY observed_date DESC, ttl DESC, source DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY apex, query_type, response
+                           ORDER BY observed_date DESC, ttl DESC, source DESC) = 1"""
 
 
 DNS_DAY_ROLLUP = latest_state(f"SELECT * FROM ({NORMALIZE_DNS_RECORDS}) WHERE observed_date = {DAY}")

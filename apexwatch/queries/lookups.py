@@ -14,10 +14,9 @@ from apexwatch.sources import replay
 
 def ranking_daily_ingest(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Run the ranking job on the CSV files of all days, and return the stored ranking."""
-    feeds = Feeds(spark, data_dir)
-    replay.land_ranking(feeds.table("ranking_lines"), feeds.platform.landing)
-    own_lookups.ingest_ranking(feeds.platform, day, catch_up=True)
-    return feeds.platform.lake.ranking.read()
+    platform = Feeds(spark, data_dir).landed("ranking_lines")
+    own_lookups.ingest_ranking(platform, day, catch_up=True)
+    return platform.lake.ranking.read()
 
 
 def top_ranked_domains(spark: SparkSession, data_dir: str, size: int = rankings.TOP_DOMAINS) -> DataFrame:
@@ -70,10 +69,9 @@ def reverse_dns_daily_ingest(spark: SparkSession, data_dir: str, day: date = REP
 
 def bulk_reverse_dns_ingest(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Run the address-sweep job on all days, and return the stored reverse-DNS table."""
-    feeds = Feeds(spark, data_dir)
-    replay.land_ptr_answers(feeds.table("ptr_answers"), feeds.platform.landing)
-    own_lookups.ingest_address_sweep(feeds.platform, day, catch_up=True)
-    return feeds.platform.lake.reverse_dns.read()
+    platform = Feeds(spark, data_dir).landed("ptr_answers")
+    own_lookups.ingest_address_sweep(platform, day, catch_up=True)
+    return platform.lake.reverse_dns.read()
 
 
 def ptr_asof_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +83,5 @@ def ptr_asof_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolver_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the top-list feed agrees with the platform's own lookups, and so could replace them."""
     feeds = Feeds(spark, data_dir)
-    return lookups.agreement_with_feed(feeds.answers, snapshot_slice(feeds.records(lookups.LOOKUP_TYPES), basis="toplist"))
+    measured = snapshot_slice(feeds.records(lookups.LOOKUP_TYPES), basis="toplist")
+    return lookups.agreement_with_feed(feeds.answers, measured)

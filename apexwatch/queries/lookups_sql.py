@@ -42,7 +42,8 @@ WHERE fqdn <> '' AND value <> ''"""
 
 DNS_OBSERVATIONS = f"""
 SELECT fqdn, record_type, value, observed_date, apex, ttl, observed_at FROM ({with_apex(_ANSWERS, "fqdn")})
-QUALIFY row_number() OVER (PARTITION BY fqdn, record_type, value, observed_date ORDER BY observed_at DESC, ttl DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY fqdn, record_type, value, observed_date
+                           ORDER BY observed_at DESC, ttl DESC) = 1"""
 
 FORWARD_DNS_DAILY_INGEST = f"""
 SELECT fqdn, record_type, value, apex, ttl, observed_at, observed_date, rank
@@ -64,7 +65,8 @@ WHERE ip4 IS NOT NULL AND ptr <> ''"""
 
 BULK_REVERSE_DNS_INGEST = f"""
 SELECT ip4, observed_date, ptr, ptr_apex, asn, country, last_seen FROM ({with_apex(_PTR_HITS, "ptr", "ptr_apex")})
-QUALIFY row_number() OVER (PARTITION BY ip4, observed_date ORDER BY last_seen DESC, ptr DESC, asn DESC, country DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY ip4, observed_date
+                           ORDER BY last_seen DESC, ptr DESC, asn DESC, country DESC) = 1"""
 
 REVERSE_DNS_DAILY_INGEST = f"""
 SELECT * FROM ({RDNS_TARGETS}) LEFT JOIN ({BULK_REVERSE_DNS_INGEST}) USING (ip4, observed_date)"""
@@ -82,7 +84,8 @@ WITH own AS (
     SELECT fqdn, record_type, observed_date, list_sort(list(DISTINCT value)) AS ours FROM ({_ANSWERS}) GROUP BY ALL),
 feed AS (
     SELECT lower(query_name) AS fqdn, query_type AS record_type, observed_date,
-           list_sort(list(DISTINCT CASE WHEN query_type IN ('NS', 'MX') THEN lower(response) ELSE response END)) AS theirs
+           list_sort(list(DISTINCT CASE WHEN query_type IN ('NS', 'MX') THEN lower(response) ELSE response END))
+               AS theirs
     FROM ({NORMALIZE_DNS_RECORDS}) WHERE basis = 'toplist' GROUP BY ALL)
 SELECT observed_date, record_type, count(*) AS own_names,
        count(*) FILTER (theirs IS NULL) AS not_in_feed,

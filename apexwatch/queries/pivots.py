@@ -38,7 +38,8 @@ def shared_host_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def infrastructure_hosts_ingest(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The day's stored nameserver and mail hosts, with their addresses and numbers of domains."""
     feeds = Feeds(spark, data_dir)
-    return flat(bulk_dns.store_hosts(feeds.platform, day, feeds.records(["NS", "MX"]), feeds.answers).drop("observed_date"))
+    hosts = bulk_dns.store_hosts(feeds.platform, day, feeds.records(["NS", "MX"]), feeds.answers)
+    return flat(hosts.drop("observed_date"))
 
 
 def related_domains(spark: SparkSession, data_dir: str) -> DataFrame:

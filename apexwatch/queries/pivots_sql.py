@@ -1,6 +1,6 @@
 """The results of the ``pivots`` queries in DuckDB SQL."""
 
-from apexwatch.queries.feeds_sql import DAY, FLAGGED_DOMAINS, clean, joined, with_apex
+from apexwatch.queries.feeds_sql import CLUSTERS_OF_NEIGHBOURS, DAY, FLAGGED_DOMAINS, clean, joined, with_apex
 from apexwatch.queries.history_sql import DOMAIN_RECORDS, NORMALIZE_DNS_RECORDS
 from apexwatch.queries.lookups_sql import DNS_OBSERVATIONS
 
@@ -56,19 +56,12 @@ totals AS (SELECT apex, count(*) AS hosts FROM links GROUP BY apex),
 scored AS (
     SELECT n.*, shared_hosts / (a.hosts + b.hosts - shared_hosts) AS similarity
     FROM neighbours AS n JOIN totals AS a ON a.apex = n.apex JOIN totals AS b ON b.apex = n.other)
-SELECT apex, (row_number() OVER (PARTITION BY apex ORDER BY similarity DESC, shared_hosts DESC, other))::INT AS position,
+SELECT apex,
+       (row_number() OVER (PARTITION BY apex ORDER BY similarity DESC, shared_hosts DESC, other))::INT AS position,
        other AS related_apex, shared_hosts, similarity
 FROM scored QUALIFY position <= 5"""
 
-INFRASTRUCTURE_CLUSTERS = f"""{_WITH_LINKS},
-least_known (apex, cluster_id) USING KEY (apex) AS (
-    SELECT apex, apex FROM domains
-    UNION ALL
-    SELECT n.other, min(changed.cluster_id)
-    FROM least_known AS changed JOIN neighbours AS n ON n.apex = changed.apex
-    JOIN recurring.least_known AS known ON known.apex = n.other AND changed.cluster_id < known.cluster_id
-    GROUP BY n.other)
-SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM least_known"""
+INFRASTRUCTURE_CLUSTERS = f"{_WITH_LINKS}, {CLUSTERS_OF_NEIGHBOURS}"
 
 PIVOT_EXPANSION_HOPS = f"""{_WITH_LINKS},
 reached (apex, hops, nearest_seed) USING KEY (apex) AS (
@@ -85,7 +78,8 @@ _SPREADING_STEPS = ",".join(
 scores_{step + 1} AS MATERIALIZED (
     SELECT apex, is_seed, coalesce(0.15 * is_seed::INT + 0.85 * avg(host_score), is_seed::INT) AS score
     FROM domains LEFT JOIN links USING (apex)
-    LEFT JOIN (SELECT host, avg(score) AS host_score FROM links JOIN scores_{step} USING (apex) GROUP BY host) USING (host)
+    LEFT JOIN (SELECT host, avg(score) AS host_score FROM links JOIN scores_{step} USING (apex) GROUP BY host)
+    USING (host)
     GROUP BY apex, is_seed)"""
     for step in range(10)
 )

@@ -21,7 +21,8 @@ SCORE_DOMAINS = f"""
 WITH tested AS (
     SELECT tld, fqdn, unnest([
         {{signal: 'brand', weight: 40, category: 'impersonation', fired: matches IS NOT NULL}},
-        {{signal: 'lure', weight: 25, category: 'phishing', fired: regexp_matches(label, 'login|secure|verify|account')}},
+        {{signal: 'lure', weight: 25, category: 'phishing',
+          fired: regexp_matches(label, 'login|secure|verify|account')}},
         {{signal: 'new', weight: 15, category: 'age', fired: is_new}},
         {{signal: 'digits', weight: 10, category: 'structure', fired: digit_count >= 3}},
         {{signal: 'hyphens', weight: 10, category: 'structure', fired: hyphen_count >= 2}}], recursive := true)
@@ -55,7 +56,8 @@ GROUP BY a.label, b.label, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b
 def _symbol_pairs(labels: str) -> str:
     return f"""
 SELECT label, unnest([substr(symbols, i, 2) FOR i IN range(1, length(symbols))]) AS pair
-FROM (SELECT label, '^' || regexp_replace(label, '[^a-z0-9-]', '?', 'g') || '^' AS symbols FROM {labels} WHERE label <> '')"""
+FROM (SELECT label, '^' || regexp_replace(label, '[^a-z0-9-]', '?', 'g') || '^' AS symbols
+      FROM {labels} WHERE label <> '')"""
 
 
 GENERATED_NAME_SCORE = f"""

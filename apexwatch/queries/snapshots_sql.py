@@ -1,4 +1,4 @@
-"""Listed names, snapshots and the current corpus in DuckDB SQL. Most other corpus statements start from these."""
+"""The results of the ``snapshots`` queries in DuckDB SQL."""
 
 from apexwatch.queries.feeds_sql import DAY
 from apexwatch.queries.zones_sql import ZONE_APEX_ROLLUP
@@ -12,7 +12,8 @@ _CUT_OFF = f"{_FOUR_BYTE_START}{_NEXT}?|{_THREE_BYTE_START}|.."
 _WHITE_SPACE = r"[\t-\r\x{85}\pZ]"
 
 LOAD_APEX_LIST = f"""
-SELECT regexp_replace(decode(unhex(array_to_string(repaired, ''))), '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g') AS apex,
+SELECT regexp_replace(decode(unhex(array_to_string(repaired, ''))),
+                      '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g') AS apex,
        tld, list_date AS snapshot_date
 FROM (SELECT *, [CASE WHEN regexp_full_match(unit, '{_CHARACTER}') THEN unit ELSE 'EFBFBD' END
                  FOR unit IN regexp_extract_all(hex(line), '{_CHARACTER}|{_CUT_OFF}')] AS repaired
@@ -40,7 +41,8 @@ SELECT tld, fqdn, feed, index_date, lower(split_part(fqdn, '.', 1)) AS label,
        a_records, aaaa_records, nameservers, mx_records, ns_apex, has_dnssec, record_count,
        feed = 'zone' AND previous_date IS NOT NULL AND NOT EXISTS (
            FROM snapshots AS earlier
-           WHERE earlier.tld = latest.tld AND earlier.fqdn = latest.fqdn AND earlier.index_date = previous_date) AS is_new
+           WHERE earlier.tld = latest.tld AND earlier.fqdn = latest.fqdn
+             AND earlier.index_date = previous_date) AS is_new
 FROM snapshots AS latest JOIN newest USING (tld, index_date)"""
 
 SNAPSHOT_DIFF = f"""{_WITH_CALENDAR}
@@ -49,3 +51,19 @@ SELECT calendar.tld, calendar.index_date, fqdn,
 FROM calendar JOIN snapshots
   ON snapshots.tld = calendar.tld AND snapshots.index_date BETWEEN previous_date AND calendar.index_date
 GROUP BY calendar.tld, calendar.index_date, fqdn, previous_date HAVING count(*) = 1"""
+
+RETURNED_DOMAINS = f"""{_WITH_CALENDAR},
+listings AS (
+    SELECT tld, fqdn, index_date AS returned_on, previous_date AS day_before, ns_apex AS operator_after,
+           lag(index_date) OVER in_order AS last_listed, lag(ns_apex) OVER in_order AS operator_before
+    FROM snapshots JOIN calendar USING (tld, index_date)
+    WINDOW in_order AS (PARTITION BY tld, fqdn ORDER BY index_date))
+SELECT listings.tld, fqdn, index_date AS removed_on, returned_on, (returned_on - index_date)::INT AS days_absent,
+       operator_before, operator_after, operator_before <> operator_after AS operator_changed
+FROM listings JOIN calendar ON calendar.tld = listings.tld AND previous_date = last_listed
+WHERE last_listed < day_before"""
+
+RETAIN_SNAPSHOTS = f"""
+SELECT tld, index_date, count(*) AS documents,
+       (row_number() OVER (PARTITION BY tld ORDER BY index_date DESC))::INT AS recency
+FROM ({SNAPSHOT_DOCUMENTS}) GROUP BY tld, index_date QUALIFY recency <= 7"""

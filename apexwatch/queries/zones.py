@@ -9,13 +9,13 @@ from apexwatch.operators import zones
 from apexwatch.operators.profiles import RECORD_SETS
 from apexwatch.plans import corpus_builds
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
-from apexwatch.sources import replay
 
 
 def load_zone_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the complete records of all zone files, quarantine the other lines, and return the records."""
     feeds = Feeds(spark, data_dir)
-    return corpus_builds.store_zone_records(feeds.platform, feeds.table("zone_lines").withColumn("file", F.col("file_id")))
+    lines = feeds.table("zone_lines").withColumn("file", F.col("file_id"))
+    return corpus_builds.store_zone_records(feeds.platform, lines)
 
 
 def zone_short_form_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,11 @@ def zone_apex_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_corpus_daily_build(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Run the daily zone job from text files, and return the documents that it published."""
-    feeds = Feeds(spark, data_dir)
-    replay.land_zones(feeds.table("zone_lines"), feeds.platform.landing)
-    corpus_builds.build_zone_corpus(feeds.platform, day)
+    platform = Feeds(spark, data_dir).landed("zone_lines")
+    corpus_builds.build_zone_corpus(platform, day)
     name = ("tld", "fqdn", "label", "collapsed", "label_len", "digit_ratio")
     delegation = ("nameservers", "ns_apex", "a_records", "has_dnssec", "ns_ttl", "record_count")
-    return flat(feeds.platform.lake.corpus.current(), *name, *delegation, "is_new", "snapshot_date")
+    return flat(platform.lake.corpus.current(), *name, *delegation, "is_new", "snapshot_date")
 
 
 def delegation_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

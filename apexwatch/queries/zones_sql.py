@@ -9,7 +9,8 @@ _MAX_TTL = 2147483647
 _RECORD_LINES = f"""
 SELECT file_id, line_no, tld, snapshot_date, {clean("f[1]")} AS owner, try_cast(f[2] AS INT) AS ttl,
        upper(f[4]) AS record_type,
-       CASE WHEN record_type IN ('NS', 'MX', 'CNAME') THEN {clean("f[-1]")} ELSE array_to_string(f[5:], ' ') END AS response
+       CASE WHEN record_type IN ('NS', 'MX', 'CNAME') THEN {clean("f[-1]")}
+            ELSE array_to_string(f[5:], ' ') END AS response
 FROM ({_FIELDS})
 WHERE line[1] NOT IN (' ', chr(9), ';', '$') AND len(f) >= 5 AND f[1] LIKE '%.'
   AND {unsigned("f[2]", _MAX_TTL)} IS NOT NULL AND upper(f[3]) = 'IN'"""

@@ -1,32 +1,34 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import functools
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from apexwatch.storage.folder import Folder
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="apexwatch-", ignore_cleanup_errors=True)
+_own_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder().name
+    return tempfile.gettempdir()
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/apexwatch-{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's own part of the shared folder, which goes when the application ends."""
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _own_folders:
+        _own_folders[key] = Folder(spark, shared).temporary_child("apexwatch").path
+    return f"{_own_folders[key]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

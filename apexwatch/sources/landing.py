@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch import schemas
+from apexwatch.functions.times import DATE_FOLDERS
 from apexwatch.operators.common import broadcast_if_small
 from apexwatch.operators.publications import window_start
 from apexwatch.scratch import materialize
 from apexwatch.storage.folder import Folder, partition_values
 
-DATE_FOLDERS = ("year", "month", "day")
-
 # Only a line feed ends a line. A carriage return is data, which each parser treats by its own rules.
 _LINES = {"lineSep": "\n"}
 
@@ -83,6 +82,8 @@ class LiveFeed:
 
 
 class Landing:
+    """The feeds under one folder."""
+
     def __init__(self, root: Folder):
         self.dns = DatedFeed(root / "dns", ["basis", "source"], "data_date", schemas.DNS_FEED_FILE, "parquet")
         self.lists = DatedFeed(root / "lists", ["tld"], "list_date", options={**_LINES, "compression": "gzip"})
@@ -113,10 +114,9 @@ class Landing:
                 "monotonically_increasing_id() AS serial",
             )
         )
-        shifts = (
-            lines.groupBy("file_id", "split")
-            .agg(F.expr("max(serial) AS last_serial"), F.expr("count(*) AS size"))
-            .selectExpr("file_id", "split", "sum(size) OVER (PARTITION BY file_id ORDER BY split) - last_serial AS shift")
+        splits = lines.groupBy("file_id", "split").agg(F.expr("max(serial) AS last_serial"), F.expr("count(*) AS size"))
+        shifts = splits.selectExpr(
+            "file_id", "split", "sum(size) OVER (PARTITION BY file_id ORDER BY split) - last_serial AS shift"
         )
         return lines.join(broadcast_if_small(shifts), ["file_id", "split"]).selectExpr(
             "file", "file_id", "serial + shift AS line_no", "tld", "snapshot_date", "line"

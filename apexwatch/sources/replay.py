@@ -3,24 +3,26 @@
 The rows are only laid out as their publishers deliver them. None is added, changed or left out.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apexwatch.functions.times import utc_day
+from apexwatch.functions.times import DATE_FOLDERS, date_folders, utc_day
 from apexwatch.operators.common import broadcast_if_small
-from apexwatch.sources.landing import DATE_FOLDERS, DatedFeed, Landing
+from apexwatch.session import concurrently
+from apexwatch.sources.landing import DatedFeed, Landing
+from apexwatch.sources.tables import read_table
 
 
 def _land(rows: DataFrame, feed: DatedFeed) -> None:
-    day = feed.date_column
-    dated = rows.selectExpr(
-        "*",
-        f"year({day}) AS year",
-        f"lpad(string(month({day})), 2, '0') AS month",
-        f"lpad(string(day({day})), 2, '0') AS day",
-    )
     folders = [*feed.keys, *DATE_FOLDERS]
-    writer = dated.drop(day).hint("rebalance", *folders).write.options(**feed.options)
+    filed = rows.withColumns(date_folders(feed.date_column)).drop(feed.date_column).hint("rebalance", *folders)
+    if feed.file_format == "text":
+        # At the very start of a file, U+FEFF would be taken for a byte order mark and lost.
+        filed = filed.sortWithinPartitions(*folders, F.col("line").startswith("\ufeff"))
+    writer = filed.write.options(**feed.options)
     writer.save(feed.folder.path, format=feed.file_format, mode="append", partitionBy=folders)
 
 
@@ -42,11 +44,11 @@ def land_ranking(lines: DataFrame, landing: Landing) -> None:
 
 
 def land_delegations(lines: DataFrame, landing: Landing) -> None:
-    _land(lines.drop("feed"), landing.delegations)
+    _land(lines.where("feed = 'delegated'").drop("feed"), landing.delegations)
 
 
 def land_whois(lines: DataFrame, landing: Landing) -> None:
-    _land(lines.drop("feed"), landing.whois)
+    _land(lines.where("feed = 'whois'").drop("feed"), landing.whois)
 
 
 def land_answers(answers: DataFrame, landing: Landing) -> None:
@@ -65,6 +67,29 @@ def land_zone_messages(messages: DataFrame, landing: Landing) -> None:
     messages.write.parquet(landing.zone_messages.folder.path, mode="append")
 
 
+def land_registries(lines: DataFrame, landing: Landing) -> None:
+    land_delegations(lines, landing)
+    land_whois(lines, landing)
+
+
+LANDERS = {
+    "dns_measurements": land_measurements,
+    "apex_list_lines": land_lists,
+    "zone_lines": land_zones,
+    "ranking_lines": land_ranking,
+    "registry_lines": land_registries,
+    "resolver_answers": land_answers,
+    "ptr_answers": land_ptr_answers,
+    "ct_certificates": land_certificates,
+    "zone_events": land_zone_messages,
+}
+
+
+def land_tables(spark: SparkSession, data_dir: str, landing: Landing, names: Collection[str] = tuple(LANDERS)) -> None:
+    """Replay the named tables of a folder, side by side."""
+    concurrently(spark, *(partial(LANDERS[name], read_table(spark, data_dir, name), landing) for name in names))
+
+
 def certificate_deliveries(entries: DataFrame, count: int) -> list[DataFrame]:
     """The entries as a poller would deliver them in ``count`` visits to each log."""
     return _in_offset_order(entries, "cert_index", "ct_log_source", count)
@@ -77,8 +102,8 @@ def message_deliveries(messages: DataFrame, count: int) -> list[DataFrame]:
 
 def _in_offset_order(rows: DataFrame, offset: str, channel: str, count: int) -> list[DataFrame]:
     placed = rows.selectExpr("*", f"{channel} AS channel", f"double({offset}) AS place")
-    spans = placed.groupBy("channel").agg(F.expr("min(place) AS lowest"), F.expr("max(place) - min(place) + 1 AS span"))
+    spans = placed.groupBy("channel").agg(F.expr("min(place) AS lowest"), F.expr("max(place) AS highest"))
     scheduled = placed.join(broadcast_if_small(spans), "channel").withColumn(
-        "delivery", F.expr(f"least(floor((place - lowest) / span * {count:d}), {count - 1:d})")
+        "delivery", F.expr(f"least(floor((place - lowest) / (highest - lowest + 1) * {count:d}), {count - 1:d})")
     )
     return [scheduled.where(f"delivery = {delivery}").select(*rows.columns) for delivery in range(count)]

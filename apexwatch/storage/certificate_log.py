@@ -7,57 +7,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch import schemas
+from apexwatch.functions.times import DATE_FOLDERS, date_folders
 from apexwatch.operators.certificates import ENTRY_KEY
+from apexwatch.operators.common import not_yet_in
 from apexwatch.storage.folder import Folder
-from apexwatch.storage.table import STREAM_PIECES, Piece, Table
-
-
-def _archive_day(piece: Piece) -> date:
-    return date(int(piece.year), int(piece.month), int(piece.day))
+from apexwatch.storage.table import STREAM_PIECES, Piece, Table, within
 
 
 class CertificateLog:
     """A day can be in both tiers, after a late entry or a stopped move. An entry then counts only once."""
 
     def __init__(self, hot: Folder, archive: Folder):
-        self.hot = Table(hot, schemas.CT_OBSERVATIONS, ["observed_date"], ["apex", "fqdn"], max_pieces=STREAM_PIECES)
-        self.archive = Table(
-            archive,
-            f"{schemas.CT_OBSERVATIONS}, year STRING, month STRING, day STRING",
-            ["year", "month", "day"],
-            ["apex", "fqdn"],
-            max_pieces=STREAM_PIECES,
-        )
+        layout = {"sort_by": ["apex", "fqdn"], "max_pieces": STREAM_PIECES}
+        archived_columns = f"{schemas.CT_OBSERVATIONS}, year STRING, month STRING, day STRING"
+        self.hot = Table(hot, schemas.CT_OBSERVATIONS, ["observed_date"], **layout)
+        self.archive = Table(archive, archived_columns, DATE_FOLDERS, **layout)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """Both tiers in place as one table, with the ``tier`` that each row was read from."""
-        hot_days, archived_days = self._days()
-        wanted = hot_days | archived_days if days is None else set(days)
-        hot = self._only_hot(wanted).withColumn("tier", F.lit("hot"))
-        if not wanted & archived_days:
-            return hot
-        return hot.unionByName(self._archived(wanted).withColumn("tier", F.lit("archive")))
+        # The hot table is listed first, so a day that is moved in between is seen twice rather than never.
+        hot = self.hot.pieces(lambda piece: days is None or piece.observed_date in days)
+        archived = self.archive.pieces(lambda piece: days is None or _archive_day(piece) in days)
+        rows = self._not_archived(hot, archived).withColumn("tier", F.lit("hot"))
+        if not archived:
+            return rows
+        past = self.archive.read_pieces(archived).drop(*DATE_FOLDERS)
+        return rows.unionByName(past.withColumn("tier", F.lit("archive")))
 
     def archive_before(self, day: date) -> list[date]:
         """Move all earlier days to the archive. They leave the hot table only once their copy is complete."""
-        due = {piece.observed_date for piece in self.hot.pieces() if piece.observed_date < day}
+        due = self.hot.pieces(lambda piece: piece.observed_date < day)
         if due:
-            folders = {"year": "yyyy", "month": "MM", "day": "dd"}
-            moved = self._only_hot(due)
-            self.archive.add(moved.withColumns({n: F.date_format("observed_date", f) for n, f in folders.items()}))
-            self.hot.drop(lambda piece: piece.observed_date in due)
-        return sorted(due)
-
-    def _days(self) -> tuple[set[date], set[date]]:
-        return {piece.observed_date for piece in self.hot.pieces()}, set(map(_archive_day, self.archive.pieces()))
-
-    def _archived(self, days: set[date]) -> DataFrame:
-        return self.archive.read(lambda piece: _archive_day(piece) in days).select(*self.hot.schema.names)
-
-    def _only_hot(self, days: set[date]) -> DataFrame:
-        in_both = days.intersection(*self._days())
-        rows = self.hot.read(lambda piece: piece.observed_date in days and piece.observed_date not in in_both)
+            moved = self._not_archived(due, self.archive.pieces())
+            self.archive.add(moved.withColumns(date_folders("observed_date")))
+            self.hot.drop(within(path={piece.path for piece in due}))
+        return sorted({piece.observed_date for piece in due})
+
+    def _not_archived(self, hot: list[Piece], archived: list[Piece]) -> DataFrame:
+        in_both = {piece.observed_date for piece in hot} & set(map(_archive_day, archived))
+        rows = self.hot.read_pieces([piece for piece in hot if piece.observed_date not in in_both])
         if not in_both:
             return rows
-        doubtful = self.hot.read(lambda piece: piece.observed_date in in_both)
-        return rows.unionByName(doubtful.join(self._archived(in_both), list(ENTRY_KEY), "left_anti"))
+        doubtful = self.hot.read_pieces([piece for piece in hot if piece.observed_date in in_both])
+        copies = self.archive.read_pieces([piece for piece in archived if _archive_day(piece) in in_both])
+        return rows.unionByName(not_yet_in(doubtful, copies, ENTRY_KEY))
+
+
+def _archive_day(piece: Piece) -> date:
+    return date(int(piece.year), int(piece.month), int(piece.day))

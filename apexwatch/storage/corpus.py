@@ -1,6 +1,5 @@
 """The stored corpus: snapshots of domain documents by TLD and day."""
 
-from collections import defaultdict
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from apexwatch import schemas
 from apexwatch.operators.documents import enrichment_coverage, update_documents
-from apexwatch.operators.snapshots import SNAPSHOT_KEY, SNAPSHOTS_KEPT
+from apexwatch.operators.snapshots import SNAPSHOT_KEY, SNAPSHOTS_KEPT, newest_first
 from apexwatch.scratch import materialize
 from apexwatch.storage.folder import Folder
 from apexwatch.storage.table import Piece, Table
@@ -29,13 +28,10 @@ class Corpus:
 
     def snapshots(self) -> dict[str, list[Piece]]:
         """Each TLD's snapshots, newest first."""
-        by_tld = defaultdict(dict)
-        for piece in sorted(self.table.pieces(), key=lambda piece: (piece.index_date, piece.feed == "zone")):
-            by_tld[piece.tld][piece.index_date] = piece
-        return {tld: list(reversed(by_day.values())) for tld, by_day in by_tld.items()}
+        return newest_first(self.table.pieces())
 
     def all_snapshots(self) -> DataFrame:
-        return self._read([piece for pieces in self.snapshots().values() for piece in pieces])
+        return self.table.read_pieces([piece for pieces in self.snapshots().values() for piece in pieces])
 
     def current(self, tlds: Collection[str] | None = None, as_of: date = date.max) -> DataFrame:
         """The all-domains view, or that of the given TLDs."""
@@ -44,7 +40,7 @@ class Corpus:
             for tld, pieces in self.snapshots().items()
             if tlds is None or tld in tlds
         )
-        return self._read([pieces[0] for pieces in candidates if pieces])
+        return self.table.read_pieces([pieces[0] for pieces in candidates if pieces])
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], tlds: Collection[str] | None = None) -> DataFrame:
         """Replace the current documents with a changed copy. Each stays in its own snapshot."""
@@ -68,7 +64,3 @@ class Corpus:
             raise ValueError("at least one snapshot must be kept")
         oldest_kept = {tld: pieces[:keep][-1].index_date for tld, pieces in self.snapshots().items()}
         return self.table.drop(lambda piece: piece.index_date < oldest_kept[piece.tld])
-
-    def _read(self, pieces: list[Piece]) -> DataFrame:
-        paths = {piece.path for piece in pieces}
-        return self.table.read(lambda piece: piece.path in paths)

@@ -12,7 +12,7 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. It offers no way to remove anything."""
+    """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,10 +31,21 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def temporary_child(self, label: str) -> Self:
+        """Make a folder with a new, random name inside this one. It is removed when the application ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._locate(name))
+        self._files.deleteOnExit(self._locate(name))
+        return self / name
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to this folder."""
-        found = self._files.globStatus(self._locate(pattern)) or []
-        return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
+        return sorted(map(self._relative, self._files.globStatus(self._locate(pattern)) or []))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The last path that matches a pattern. Hadoop sorts the matches, so the others are not fetched."""
+        found = self._files.globStatus(self._locate(pattern))
+        return self._relative(found[-1]) if found else None
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._locate(name))
@@ -57,6 +68,9 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _relative(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.path}/")
+
 
 def partition_values(path: str) -> dict[str, str]:
     """The values in the ``name=value`` folders of a path."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from apexwatch import schemas
 from apexwatch.operators.records import RETENTION_DAYS, oldest_retained_day
 from apexwatch.storage.folder import Folder
-from apexwatch.storage.table import Piece, Scope, Table, nothing
+from apexwatch.storage.table import Piece, Table, within
 
 _PARTITIONS = ("observed_date", "source")
 
@@ -20,25 +20,21 @@ class History:
         self.by_apex = Table(
             folder / "by_apex", schemas.DNS_RECORDS, _PARTITIONS, ["apex", "query_type", "response"], "as_read"
         )
-        # The name comes last so that ranges can divide even one domain's records on one host.
         self.by_response = Table(
-            folder / "by_response",
-            schemas.DNS_RECORDS,
-            _PARTITIONS,
-            ["response", "query_type", "apex", "query_name"],
-            "ordered",
+            folder / "by_response", schemas.DNS_RECORDS, _PARTITIONS, ["response", "query_type", "apex"], "ordered"
         )
 
-    def store(self, records: DataFrame, scope: Scope = nothing) -> None:
-        """Replace, in both orders, the source-days that ``records`` fall in, and clear the rest of ``scope``."""
-        self.by_response.replace(self.by_apex.replace(records, scope), scope)
+    def backfill(self, records: DataFrame) -> None:
+        """Replace, in both orders, all the source-days that ``records`` fall in, however they are mixed."""
+        self.by_response.replace(self.by_apex.replace(records.hint("rebalance", *_PARTITIONS)))
 
     def reload(self, records: DataFrame, day: date, sources: Collection[str]) -> None:
         """Make ``records`` all that the sources have on a day. A source without any is cleared."""
-        self.store(records, lambda piece: piece.observed_date == day and piece.source in sources)
+        reloaded = within(observed_date=[day], source=sources)
+        self.by_response.replace(self.by_apex.replace(records, reloaded), reloaded)
 
     def on_day(self, day: date) -> DataFrame:
-        return self.by_apex.read(lambda piece: piece.observed_date == day)
+        return self.by_apex.read(within(observed_date=[day]))
 
     def expire(self, as_of: date, days: int = RETENTION_DAYS) -> list[Piece]:
         """Drop the source-days that have reached the given age, and return them."""

@@ -1,5 +1,7 @@
 """Every table of the platform, with its partitions, its order and its rule for equal keys."""
 
+from pyspark.sql import DataFrame
+
 from apexwatch import schemas
 from apexwatch.operators import brands, certificates, lookups, records, registries, zone_events
 from apexwatch.storage.certificate_log import CertificateLog
@@ -9,6 +11,8 @@ from apexwatch.storage.history import History
 from apexwatch.storage.ledger import Ledger
 from apexwatch.storage.table import STREAM_PIECES, Table
 
+QUARANTINED_FEEDS = ("ptr_answers", "ranking", "whois", "zone_messages", "zones")
+
 _DAILY = ("observed_date",)
 _MONTHLY = ("month_start",)
 
@@ -20,11 +24,16 @@ class Lake:
         self.root = root
         self.ledger = Ledger(root / "ledger")
 
-        def table(name, columns, partition_by=(), sort_by=(), **layout) -> Table:
-            return Table(root / name, columns, partition_by, sort_by, **layout)
+        def table(name: str, *definition, **layout) -> Table:
+            return Table(root / name, *definition, **layout)
+
+        def streamed(name: str, *definition, **layout) -> Table:
+            return table(name, *definition, max_pieces=STREAM_PIECES, **layout)
 
-        def streamed(*definition, **layout) -> Table:
-            return table(*definition, max_pieces=STREAM_PIECES, **layout)
+        # What could not be parsed, by feed
+        self.rejects = {
+            feed: streamed(f"rejected/{feed}", schemas.REJECTED_LINES, ["source", "day"]) for feed in QUARANTINED_FEEDS
+        }
 
         # Bulk DNS
         self.history = History(root / "dns_history")
@@ -38,13 +47,13 @@ class Lake:
         self.corpus = Corpus(root / "corpus")
         self.apex_lists = table("apex_lists", schemas.APEX_LISTS, ["tld"], ["apex"])
         self.zone_records = table("zone_records", schemas.ZONE_RECORDS, ["tld", "snapshot_date"], spread="as_read")
-        self.corpus_statistics = table("corpus_statistics", schemas.CORPUS_STATISTICS, sort_by=["tld"])
+        self.corpus_statistics = table("corpus_statistics", schemas.CORPUS_STATISTICS, spread="as_read")
         self.case_files = table("case_files", schemas.CASE_FILES, ["risk_band"], ["fqdn"], file_format="json")
         self.ranking = table("ranking", schemas.RANKING, _DAILY, ["rank"], spread="as_read")
 
         # Own lookups
-        self.name_targets = table("name_targets", schemas.NAME_TARGETS, _DAILY, ["rank"])
-        self.address_targets = table("address_targets", schemas.ADDRESS_TARGETS, _DAILY, ["ip4"])
+        self.name_targets = table("name_targets", schemas.NAME_TARGETS, _DAILY, ["rank"], spread="as_read")
+        self.address_targets = table("address_targets", schemas.ADDRESS_TARGETS, _DAILY, ["ip4"], spread="as_read")
         self.dns_observations = table(
             "dns_observations", schemas.DNS_OBSERVATIONS, _DAILY, ["fqdn"], merge=lookups.newest_answers
         )
@@ -53,9 +62,9 @@ class Lake:
         )
 
         # Address registries
-        blocks = {"columns": schemas.ADDRESS_BLOCKS, "sort_by": ["prefix_start"], "merge": registries.newest_blocks}
-        self.delegated_blocks = table("delegated_blocks", spread="as_read", **blocks)
-        self.whois_blocks = table("whois_blocks", spread="as_read", **blocks)
+        blocks = {"sort_by": ["prefix_start"], "spread": "as_read", "merge": registries.newest_blocks}
+        self.delegated_blocks = table("delegated_blocks", schemas.ADDRESS_BLOCKS, **blocks)
+        self.whois_blocks = table("whois_blocks", schemas.ADDRESS_BLOCKS, **blocks)
 
         # Certificates
         self.certificates = CertificateLog(root / "ct_observations", (archive_root or root) / "ct_archive")
@@ -71,13 +80,25 @@ class Lake:
         self.hourly_event_counts = streamed(
             "hourly_event_counts", schemas.HOURLY_EVENT_COUNTS, _MONTHLY, merge=zone_events.merge_hourly_counts
         )
-        self.zone_state = streamed("zone_state", schemas.ZONE_STATE, spread="as_read", merge=zone_events.merge_zone_states)
+        self.zone_state = streamed(
+            "zone_state", schemas.ZONE_STATE, spread="as_read", merge=zone_events.merge_zone_states
+        )
         self.registration_sessions = table("registration_sessions", schemas.REGISTRATION_BURSTS, ["end_date"])
 
-    def rejects(self, feed: str) -> Table:
-        """The quarantine of a feed: what could not be parsed, and where it came from."""
-        return Table(self.root / "rejected" / feed, schemas.REJECTED_LINES, ["source", "day"], max_pieces=STREAM_PIECES)
+    def tables(self) -> list[Table]:
+        owners = (self, self.history, self.corpus, self.certificates)
+        members = (member for owner in owners for member in vars(owner).values())
+        return [*(member for member in members if isinstance(member, Table)), *self.rejects.values()]
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream saves its position."""
         return (self.root / "checkpoints" / stream).path
+
+
+def as_rejects(
+    rows: DataFrame, *, content: str, day: str, source: str = "'all'", file: str = "NULL", position: str = "NULL"
+) -> DataFrame:
+    """Rows in the shape of a quarantine table. Each argument is a SQL expression over ``rows``."""
+    return rows.selectExpr(
+        f"{source} AS source", f"{day} AS day", f"{file} AS file", f"{position} AS position", f"{content} AS content"
+    )

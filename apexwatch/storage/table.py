@@ -1,4 +1,4 @@
-"""A partitioned table whose changes appear all at once.
+"""A partitioned Parquet table whose changes appear all at once.
 
 Spark writes every change to a new folder. A small manifest then names the partition folders, called
 pieces here, that make up the table. So readers never see half a write, a table can be rewritten from
@@ -7,7 +7,7 @@ itself, and an empty reload clears its partition, none of which holds for an ove
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -15,11 +15,12 @@ from types import SimpleNamespace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from apexwatch.storage.folder import Folder, partition_values
 
-# How many micro-batches a partition of a streamed table may gather before it is compacted.
+# How many micro-batches a partition of a streamed table may gather before it is rewritten as one piece.
 STREAM_PIECES = 32
 
 
@@ -27,9 +28,6 @@ class Piece(SimpleNamespace):
     """One partition folder of one write: its ``path``, and an attribute for each partition column."""
 
 
-Scope = Callable[[Piece], bool]
-
-
 class Batch(NamedTuple):
     """A micro-batch of a streaming query. A table takes each one only once."""
 
@@ -37,6 +35,9 @@ class Batch(NamedTuple):
     number: int
 
 
+Scope = Callable[[Piece], bool]
+
+
 def everything(_: Piece) -> bool:
     return True
 
@@ -45,6 +46,11 @@ def nothing(_: Piece) -> bool:
     return False
 
 
+def within(**allowed: Collection) -> Scope:
+    """The pieces whose partition columns each have one of the given values."""
+    return lambda piece: all(getattr(piece, name) in values for name, values in allowed.items())
+
+
 @dataclass
 class Table:
     """A table in a folder, for any number of readers and one writer at a time.
@@ -71,55 +77,53 @@ class Table:
         return StructType.fromDDL(self.columns)
 
     def pieces(self, scope: Scope = everything) -> list[Piece]:
-        return [piece for piece in map(self._piece, self._manifest()["pieces"]) if scope(piece)]
+        return list(filter(scope, self._pieces(self._manifest())))
 
     def read(self, scope: Scope = everything) -> DataFrame:
         """The rows in scope as they are now. Later changes to the table do not affect the result."""
-        pieces = self.pieces(scope)
+        return self.read_pieces(self.pieces(scope))
+
+    def read_pieces(self, pieces: Collection[Piece]) -> DataFrame:
         rows = self._scan(pieces)
-        overlapping = len({self._partition(piece) for piece in pieces}) < len(pieces)
+        overlapping = len(set(map(self._partition, pieces))) < len(pieces)
         return self._merged(rows) if overlapping else rows
 
     def replace(self, rows: DataFrame, scope: Scope = nothing) -> DataFrame:
-        """Replace the partitions that ``rows`` fall in, and clear the rest of ``scope``.
-
-        Returns the rows as stored.
-        """
+        """Replace the partitions that ``rows`` fall in, clear the rest of ``scope``, and return the stored rows."""
         manifest = self._manifest()
         written = self._write(rows)
-        replaced = {self._partition(piece) for piece in written}
-        stored = map(self._piece, manifest["pieces"])
-        kept = [piece for piece in stored if not scope(piece) and self._partition(piece) not in replaced]
+        replaced = set(map(self._partition, written))
+        kept = [old for old in self._pieces(manifest) if not scope(old) and self._partition(old) not in replaced]
         self._commit(manifest, kept + written)
         return self._scan(written)
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Append rows, or upsert them if the table merges. Other partitions are neither read nor written."""
         manifest = self._manifest()
-        if batch and manifest["batches"].get(batch.stream, {}).get("number", -1) >= batch.number:
-            return
-        pieces = [self._piece(path) for path in manifest["pieces"]]
-        if not self.partition_by and not batch and len(pieces) >= self.max_pieces:
-            self._commit(manifest, self._write(self._scan(pieces).unionByName(self._conformed(rows))))
-            return
-        written = self._write(rows)
+        stored = self._pieces(manifest)
         if batch:
-            taken = {"number": batch.number, "pieces": [piece.path for piece in written]}
-            manifest = {**manifest, "batches": {**manifest["batches"], batch.stream: taken}}
-        self._commit(manifest, self._compacted(pieces + written))
+            if manifest["batches"].get(batch.stream, {}).get("number", -1) >= batch.number:
+                return
+            written = self._write(rows)
+            manifest["batches"][batch.stream] = {"number": batch.number, "pieces": [new.path for new in written]}
+        elif not self.partition_by and len(stored) >= self.max_pieces:
+            stored, written = [], self._write(self._scan(stored).unionByName(self._conformed(rows)))
+        else:
+            written = self._write(rows)
+        self._commit(manifest, self._compacted(stored + written))
 
     def added_by(self, batch: Batch) -> DataFrame:
         """The rows that a stream's latest batch added, also when that batch is being replayed."""
         taken = self._manifest()["batches"][batch.stream]
-        return self._scan([self._piece(path) for path in taken["pieces"] if taken["number"] == batch.number])
+        return self._scan(self._pieces(taken) if taken["number"] == batch.number else [])
 
     def drop(self, scope: Scope) -> list[Piece]:
         """Take the pieces in scope out of the table and return them."""
         manifest = self._manifest()
-        pieces = [self._piece(path) for path in manifest["pieces"]]
-        dropped = [piece for piece in pieces if scope(piece)]
+        stored = self._pieces(manifest)
+        dropped = list(filter(scope, stored))
         if dropped:
-            self._commit(manifest, [piece for piece in pieces if not scope(piece)])
+            self._commit(manifest, [piece for piece in stored if not scope(piece)])
         return dropped
 
     def retired_paths(self) -> list[str]:
@@ -138,15 +142,15 @@ class Table:
         return self._conformed(self.merge(rows)) if self.merge else rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) `{field.name}`" for field in self.schema)
-        )
+        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) `{field.name}`" for field in self.schema)
+        return rows.selectExpr(*casts)
 
     def _write(self, rows: DataFrame) -> list[Piece]:
         rows = self._merged(self._conformed(rows))
         order = [*self.partition_by, *self.sort_by]
         if self.spread == "ordered":
-            rows = rows.repartitionByRange(*order)
+            # The task that a row comes from breaks ties, so that ranges can divide even a flood of equal rows.
+            rows = rows.repartitionByRange(*order, F.spark_partition_id())
         elif self.spread == "balanced":
             rows = rows.hint("rebalance", *self.partition_by)
         if order:
@@ -158,23 +162,25 @@ class Table:
             partitionBy=list(self.partition_by),
             compression="zstd" if self.file_format == "parquet" else "none",
         )
-        return [self._piece(path) for path in self._folders_of(write_id)]
+        return list(map(self._piece, self._folders_of(write_id)))
 
-    def _scan(self, pieces: list[Piece]) -> DataFrame:
-        spark = self.folder.spark
+    def _scan(self, pieces: Collection[Piece]) -> DataFrame:
+        spark, names = self.folder.spark, self.schema.names
         if not pieces:
-            return self._conformed(spark.range(1).selectExpr(*(f"NULL `{n}`" for n in self.schema.names))).limit(0)
+            return self._conformed(spark.range(1).selectExpr(*(f"NULL `{name}`" for name in names))).limit(0)
         reader = spark.read.format(self.file_format).schema(f"{self.columns}, write STRING")
         rows = reader.load([f"{self.folder.path}/{piece.path}" for piece in pieces], basePath=self.folder.path)
         # Spark reads an empty partition value back as null.
         emptied = {name for piece in pieces for name in self.partition_by if getattr(piece, name) == ""}
-        return rows.selectExpr(
-            *(f"coalesce(`{name}`, '') `{name}`" if name in emptied else f"`{name}`" for name in self.schema.names)
-        )
+        columns = (f"coalesce(`{name}`, '') `{name}`" if name in emptied else f"`{name}`" for name in names)
+        return rows.selectExpr(*columns)
 
     def _folders_of(self, write_id: str) -> list[str]:
         return self.folder.glob("/".join([f"write={write_id}", *(f"{name}=*" for name in self.partition_by)]))
 
+    def _pieces(self, listing: dict) -> list[Piece]:
+        return list(map(self._piece, listing["pieces"]))
+
     def _piece(self, path: str) -> Piece:
         text = partition_values(path)
         values = {
@@ -187,8 +193,8 @@ class Table:
         return tuple(getattr(piece, name) for name in self.partition_by)
 
     def _manifest(self) -> dict:
-        names = self.folder.glob("_manifests/*.json")
-        return self.folder.read_json(names[-1]) if names else {"version": 0, "pieces": [], "batches": {}}
+        name = self.folder.last_match("_manifests/*.json")
+        return self.folder.read_json(name) if name else {"version": 0, "pieces": [], "batches": {}}
 
     def _commit(self, based_on: dict, pieces: list[Piece]) -> None:
         version = based_on["version"] + 1

@@ -5,14 +5,16 @@ and state without one would grow for ever. So the streams keep no state in Spark
 the stored rows of just the days it touches, and everything derived from its new rows is mergeable.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from apexwatch.plans.context import Platform
+from apexwatch.environment import Platform
+from apexwatch.session import concurrently
 from apexwatch.storage.table import Batch
 
 
@@ -43,5 +45,10 @@ def start_batches(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def notify(followers: Sequence[Follower], platform: Platform, arrival: Arrival) -> None:
+    """Let the followers, which each have tables of their own, take an arrival side by side."""
+    concurrently(platform.spark, *(partial(follow, platform, arrival) for follow in followers))
+
+
 def days_of(rows: DataFrame, day: Column | str) -> frozenset[date]:
     return frozenset(found for [found] in rows.select(day).distinct().collect())

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from apexwatch.environment import Platform
 from apexwatch.functions.times import utc_day
 from apexwatch.operators import brands, certificates
-from apexwatch.plans.context import Platform
+from apexwatch.operators.common import not_yet_in
 from apexwatch.storage.table import Batch
-from apexwatch.streaming.batches import Arrival, Follower, days_of, start_batches
+from apexwatch.streaming.batches import Arrival, Follower, days_of, notify, start_batches
 from apexwatch.streaming.early_certificates import match_new_certificates
 
 
@@ -39,11 +40,9 @@ def start(
     def ingest(entries: DataFrame, batch: Batch) -> None:
         # A redelivered entry has its first delivery's time, so only that day can hold it already.
         days = days_of(entries, utc_day("observed_at"))
-        unseen = entries.join(log.read(days), list(certificates.ENTRY_KEY), "left_anti")
+        unseen = not_yet_in(entries, log.read(days), certificates.ENTRY_KEY)
         log.hot.add(certificates.observe(unseen, suffixes), batch)
-        arrival = Arrival(batch, entries, log.hot.added_by(batch), days)
-        for follow in followers:
-            follow(platform, arrival)
+        notify(followers, platform, Arrival(batch, entries, log.hot.added_by(batch), days))
 
     entries = platform.landing.certificates.read_stream(files_per_batch)
     return start_batches(entries, platform.lake.checkpoint("certificates"), ingest, every)

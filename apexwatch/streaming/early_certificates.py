@@ -1,31 +1,30 @@
 """Joining the two streams to catch domains that get a certificate right after being registered.
 
 Each stream joins its new rows to the other's stored rows of the nearby days, so either side may come first
-and be any amount late.
+and be any amount late. Both write one table, so they run in turn or else in the same application.
 """
 
+import threading
 from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from apexwatch.environment import Platform
 from apexwatch.operators import zone_events
-from apexwatch.plans.context import Platform
 from apexwatch.storage.lake import Lake
-from apexwatch.storage.table import Batch
+from apexwatch.storage.table import Batch, within
 from apexwatch.streaming.batches import Arrival
 
 _MATCH_KEY = ["name", "registered_at", "ct_log_source", "cert_index"]
 
+_one_writer = threading.Lock()
+
 
 def match_new_certificates(platform: Platform, arrival: Arrival) -> None:
     lake, nearby = platform.lake, _with_neighbours(arrival.days)
-
-    def could_match(piece) -> bool:
-        return piece.topic == zone_events.REGISTRATION_TOPIC and piece.event_date in nearby
-
-    if lake.zone_events.pieces(could_match):
-        _store_matches(lake, lake.zone_events.read(could_match), arrival.fresh, nearby, arrival.batch)
+    if registered := lake.zone_events.pieces(within(topic=[zone_events.REGISTRATION_TOPIC], event_date=nearby)):
+        _store_matches(lake, lake.zone_events.read_pieces(registered), arrival.fresh, nearby, arrival.batch)
 
 
 def match_new_registrations(platform: Platform, arrival: Arrival) -> None:
@@ -38,7 +37,8 @@ def _with_neighbours(days: Iterable[date]) -> set[date]:
 
 
 def _store_matches(lake: Lake, events: DataFrame, observations: DataFrame, days: set[date], batch: Batch) -> None:
-    # The other stream may have found a match already, if this one stopped between storing and matching.
-    known = lake.early_certificates.read(lambda piece: piece.observed_date in days)
     matches = zone_events.early_certificates(zone_events.registrations(events), observations)
-    lake.early_certificates.add(matches.join(known, _MATCH_KEY, "left_anti"), batch)
+    with _one_writer:
+        # The other stream may have found a match already, between this one's storing and its matching.
+        known = lake.early_certificates.read(within(observed_date=days))
+        lake.early_certificates.add(matches.join(known, _MATCH_KEY, "left_anti"), batch)

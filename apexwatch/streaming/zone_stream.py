@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apexwatch.environment import Platform
 from apexwatch.functions.times import utc_day
 from apexwatch.operators import zone_events
-from apexwatch.operators.common import skew_join
-from apexwatch.plans.context import Platform, as_rejects
+from apexwatch.operators.common import not_yet_in, skew_join
 from apexwatch.session import concurrently
-from apexwatch.storage.table import Batch, Piece
-from apexwatch.streaming.batches import Arrival, Follower, days_of, start_batches
+from apexwatch.storage.lake import as_rejects
+from apexwatch.storage.table import Batch, Piece, within
+from apexwatch.streaming.batches import Arrival, Follower, days_of, notify, start_batches
 from apexwatch.streaming.early_certificates import match_new_registrations
 
 _EVENT_KEY = list(zone_events.EVENT_KEY)
@@ -24,11 +26,7 @@ def update_hourly_counts(platform: Platform, arrival: Arrival) -> None:
 
     An event that was stored as late is excused, once, if a delivery that came on time turns up afterwards.
     """
-    lake = platform.lake
-
-    def touched(piece: Piece) -> bool:
-        return piece.event_date in arrival.days
-
+    lake, touched = platform.lake, within(event_date=arrival.days)
     on_time = zone_events.with_lateness(arrival.delivered).where("NOT late")
     excused = (
         zone_events.with_lateness(lake.zone_events.read(touched))
@@ -52,19 +50,20 @@ def update_registration_sessions(platform: Platform, arrival: Arrival) -> None:
         return
     sessions, events = platform.lake.registration_sessions, platform.lake.zone_events
     horizon = date.fromordinal(max(min(arrival.days).toordinal() - 1, 1))
+    horizon_day = F.expr(f"DATE '{horizon}'")
 
     def reopened(piece: Piece) -> bool:
         return piece.end_date >= horizon
 
     # A stem has at most one session that spans the horizon. Its earlier registrations are read again too.
-    spanning = sessions.read(reopened).where(utc_day("burst_start") < horizon).select("collapsed", "burst_start")
+    spanning = sessions.read(reopened).where(utc_day("burst_start") < horizon_day).select("collapsed", "burst_start")
     [earliest] = spanning.agg(F.min(utc_day("burst_start"))).first()
     stored = events.read(
         lambda piece: piece.topic == zone_events.REGISTRATION_TOPIC and piece.event_date >= (earliest or horizon)
     )
     registered = zone_events.with_name_stem(zone_events.registrations(stored))
     if earliest:
-        in_reopened = (F.col("event_date") >= horizon) | F.expr("event_time >= burst_start")
+        in_reopened = (F.col("event_date") >= horizon_day) | F.expr("event_time >= burst_start")
         registered = skew_join(registered, spanning, ["collapsed"], "left").where(in_reopened).drop("burst_start")
     sessions.replace(zone_events.registration_sessions(registered), reopened)
 
@@ -82,26 +81,24 @@ def start(
     """Store each valid event once, quarantine other messages, and pass new events on to the followers."""
     lake, suffixes = platform.lake, platform.suffixes
 
-    def quarantine(messages: DataFrame, batch: Batch) -> None:
-        rejected = zone_events.rejected_messages(messages).withColumn("received_on", utc_day("received_at"))
+    def quarantine(parsed: DataFrame, batch: Batch) -> None:
+        rejected = parsed.where("NOT valid").withColumn("received_on", utc_day("received_at"))
         rejects = as_rejects(rejected, content="payload", day="received_on", position="message_id")
-        lake.rejects("zone_messages").add(rejects, batch)
+        lake.rejects["zone_messages"].add(rejects, batch)
 
-    def store(delivered: DataFrame, batch: Batch) -> None:
-        days = days_of(delivered, "event_date")
-        known = lake.zone_events.read(lambda piece: piece.event_date in days)
-        unseen = zone_events.distinct_events(delivered).join(known, [*_EVENT_KEY, "event_date"], "left_anti")
-        lake.zone_events.add(suffixes.with_apex(unseen, "name"), batch)
-        arrival = Arrival(batch, delivered, lake.zone_events.added_by(batch), days)
-        for follow in followers:
-            follow(platform, arrival)
+    def store(delivered: DataFrame, days: frozenset[date], batch: Batch) -> None:
+        unseen = not_yet_in(delivered, lake.zone_events.read(within(event_date=days)), _EVENT_KEY)
+        lake.zone_events.add(suffixes.with_apex(zone_events.distinct_events(unseen), "name"), batch)
+        notify(followers, platform, Arrival(batch, delivered, lake.zone_events.added_by(batch), days))
 
     def ingest(messages: DataFrame, batch: Batch) -> None:
-        delivered = zone_events.deliveries(messages).persist()
+        parsed = zone_events.parse_messages(messages).persist()
         try:
-            concurrently(messages.sparkSession, lambda: quarantine(messages, batch), lambda: store(delivered, batch))
+            delivered = zone_events.deliveries(parsed)
+            days = days_of(delivered, "event_date")
+            concurrently(platform.spark, partial(quarantine, parsed, batch), partial(store, delivered, days, batch))
         finally:
-            delivered.unpersist()
+            parsed.unpersist()
 
     messages = platform.landing.zone_messages.read_stream(files_per_batch)
     return start_batches(messages, lake.checkpoint("zone_events"), ingest, every)
