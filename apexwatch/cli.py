@@ -101,7 +101,7 @@ def land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def retired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that no table uses any more."""
+    """Print the paths that no table uses any more."""
     for table in _platform(spark, args).lake.tables():
         for path in table.retired_paths():
             print(path)

@@ -13,6 +13,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def full_match(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text matches. Unlike ``$``, the end anchor used here does not forgive a line feed."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 

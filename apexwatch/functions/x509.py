@@ -66,4 +66,5 @@ def _dns_names(certificates: pd.Series, signed: pd.Series) -> pd.Series:
 
 
 def dns_names(der: Column | str, signed: Column | str) -> Column:
+    """``read_dns_names`` as a column, computed in Arrow batches."""
     return F.pandas_udf(_dns_names, "ARRAY<STRING>")(der, signed)

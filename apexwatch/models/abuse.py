@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from apexwatch.functions.names import last_label, operator_domain
 from apexwatch.functions.times import utc_day
 from apexwatch.operators.brands import match_brands
-from apexwatch.operators.common import skew_join
 from apexwatch.operators.documents import with_name_features
+from apexwatch.operators.joins import skew_join
 from apexwatch.operators.scoring import LURE_WORDS
 
 # Each is scaled by hand to about 0..1, so that one penalty suits them and the one-hot categories alike.
@@ -117,6 +117,7 @@ def predict(model: LogisticRegressionModel, evidence: DataFrame) -> DataFrame:
 
 
 def evaluate(scored: DataFrame) -> Quality:
+    """How well ``score`` tells the ``abusive`` rows from the others."""
     rows, abusive = scored.selectExpr("count(*)", "count_if(abusive)").first()
     if abusive in (0, rows):
         return Quality(rows, abusive, None)

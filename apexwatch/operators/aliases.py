@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.names import clean_name
-from apexwatch.operators.common import non_empty, skew_join, union_all
+from apexwatch.operators.common import non_empty, union_all
+from apexwatch.operators.joins import salted_join
 from apexwatch.scratch import materialize
 
 _TARGET_KEY = ["data_date", "target"]
@@ -28,7 +29,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     pointers = materialize(pointers)
     aliases = pointers.selectExpr("data_date", "alias_name AS target", "true AS is_alias")
     walks = materialize(
-        skew_join(pointers, aliases, _TARGET_KEY, "left").selectExpr(
+        salted_join(pointers, aliases, _TARGET_KEY, "left").selectExpr(
             *pointers.columns, "1L AS hops", "is_alias IS NULL AS finished"
         )
     )
@@ -39,7 +40,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         )
         finished.append(walks.where("finished"))
         walks = materialize(
-            skew_join(walks.where("NOT finished").drop("finished"), onward, _TARGET_KEY).selectExpr(
+            salted_join(walks.where("NOT finished").drop("finished"), onward, _TARGET_KEY).selectExpr(
                 "alias_name", "data_date", "next_target AS target", "hops + next_hops AS hops", "finished"
             )
         )

@@ -39,9 +39,14 @@ def certified_names(entries: DataFrame, suffixes: SuffixList) -> DataFrame:
     return suffixes.with_apex(shaped, "fqdn").select("fqdn", "apex", *shaped.columns[1:])
 
 
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """Each log entry once. A redelivery is an exact copy, so any of them will do."""
+    return entries.dropDuplicates(["cert_index", "ct_log_source"])
+
+
 def observe(entries: DataFrame, suffixes: SuffixList) -> DataFrame:
     """One observation per name on each log entry, however often the entry was delivered."""
-    return certified_names(entries.dropDuplicates(["cert_index", "ct_log_source"]), suffixes)
+    return certified_names(distinct_entries(entries), suffixes)
 
 
 def exact_rollup(observations: DataFrame, keys: Sequence[str] = ("apex", "observed_date")) -> DataFrame:
@@ -83,6 +88,7 @@ def rollup_states(observations: DataFrame) -> DataFrame:
 
 
 def merge_states(states: DataFrame, keys: Sequence[str] = ("apex", "observed_date", "month_start")) -> DataFrame:
+    """Combine the aggregate states that share ``keys``. A value in several of them counts once."""
     return states.groupBy(*keys).agg(
         *(F.expr(f"hll_union_agg({name}_sketch) AS {name}_sketch") for name in _COUNTED),
         F.expr("max(has_wildcard) AS has_wildcard"),

@@ -1,12 +1,10 @@
-"""Relational building blocks that stay balanced when one key holds a large share of the rows."""
+"""Small relational building blocks that many operators share."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
-
 
 def evaluate_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
     """Set a costly column that later filters will test.
@@ -22,40 +20,6 @@ def non_empty(rows: DataFrame, name: str) -> DataFrame:
     return evaluate_once(rows, name, name).where(f"{name} != ''")
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split over many tasks.
-
-    Spark splits a skewed partition only when both sides come straight from a shuffle and no later step
-    relies on the join's partitioning. Neither holds next to an aggregation on the same keys, which is the
-    usual case here. Joining on the keys' hash as well gives the join shuffles of its own.
-    """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow summary now and mark it for broadcast, unless it has more than ``max_rows`` rows.
-
-    Spark overestimates a summary of a large table, and would shuffle that table before it learns better.
-    A summary over the bound is returned as it came, and is then joined by shuffle.
-    """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
-def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys a far larger table lacks.
-
-    An anti-join can broadcast only its right side, so it would shuffle all that is stored. The stored rows
-    are therefore first narrowed to the keys asked for, which for a small batch takes just a scan.
-    """
-    known = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti")
-
-
 def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One whole row per key: that with the greatest ``version`` columns, then the greatest other columns."""
     others = [name for name in rows.columns if name not in (*keys, *version)]

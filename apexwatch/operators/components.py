@@ -6,9 +6,8 @@ a long chain (Bögeholz et al., "In-database connected component analysis", 2020
 among all nodes that its own edges connect, not only among neighbours, which saves most of those passes.
 """
 
+import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,72 +15,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.shipping import ship_with_tasks
-from apexwatch.operators.common import skew_join
+from apexwatch.operators.joins import HotKeys
 from apexwatch.scratch import materialize
 
 ship_with_tasks(__name__)
 
-EDGES_IN_MEMORY = 2_000_000
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``, ``b``, with a ``component`` label that is one of its nodes.
 
-    A node whose only edges are loops is left out. A task holds ``edges_in_memory`` edges at most.
+    A node whose only edges are loops is left out.
     """
     edges = materialize(edges.select("a", "b").where("a != b"))
-    node_type = edges.schema["a"].dataType.simpleString()
     passes = []
-    for seed in count():
-        ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
-        proposals = ranked.hint("rebalance", "a").mapInArrow(
-            partial(_propose_leaders, limit=edges_in_memory), f"node {node_type}, leader {node_type}"
-        )
-        leaders = materialize(
-            proposals.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
-        )
+    while size := edges.count():
+        leaders = materialize(_choose_leaders(edges, math.ceil(size / edges_per_task), seed=len(passes)))
         passes.append(leaders)
-        contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
-        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
+        if size <= edges_per_task:
             break
+        contracted = _follow(edges, ["a", "b"], leaders).where("a != b")
+        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    final = passes.pop()
+    final = passes.pop() if passes else edges
     for leaders in reversed(passes):
-        final = materialize(_follow(leaders, "leader", final))
-    return final.withColumnRenamed("leader", "component")
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column with their leaders, where they have one."""
-    joined = skew_join(rows, leaders.toDF(column, "followed"), [column], "left")
-    return joined.withColumn(column, F.coalesce("followed", column)).select(*rows.columns)
-
-
-def _propose_leaders(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    for edges in _chunks(batches, limit):
-        ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
-        numbers = ends.indices.to_numpy()
-        ranks = np.empty(len(ends.dictionary), np.int64)
-        ranks[numbers] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
-        by_rank = np.argsort(ranks)
-        nodes = ends.dictionary.take(by_rank)
-        roots = _least_connected(*np.split(np.argsort(by_rank)[numbers], 2), len(nodes))
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(roots)})
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), limit):
-            part = batch.slice(start, limit)
-            if size + len(part) > limit:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
-            held.append(part)
-            size += len(part)
-    if held:
-        yield pa.Table.from_batches(held)
+        final = materialize(_follow(leaders, ["leader"], final))
+    return final.toDF("node", "component")
+
+
+def _choose_leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``. Ranges of edges are equal in size, even where one node has most of them."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    return (
+        edges.repartitionByRange(tasks, "a", "b")
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
+        .mapInArrow(_propose_leaders, f"node {node_type}, leader {node_type}")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+    )
+
+
+def _follow(stored: DataFrame, columns: list[str], leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns with their leaders, where they have one."""
+    rows = stored
+    for column in columns:
+        joined = HotKeys(stored, [column]).join(rows, leaders.toDF(column, "followed"), "left")
+        rows = joined.withColumn(column, F.coalesce("followed", column)).select(*stored.columns)
+    return rows
+
+
+def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a task's edges, the node of least rank among those that these edges connect it to."""
+    if not (held := list(batches)):
+        return
+    edges = pa.Table.from_batches(held)
+    ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
+    numbers = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[numbers] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
+
+    by_rank = np.argsort(ranks)
+    nodes = ends.dictionary.take(by_rank)
+    a, b = np.split(np.argsort(by_rank)[numbers], 2)
+    yield pa.record_batch({"node": nodes, "leader": nodes.take(_least_connected(a, b, len(nodes)))})
 
 
 def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:

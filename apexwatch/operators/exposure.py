@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.names import last_label
-from apexwatch.operators.common import broadcast_if_small, latest_by_key, non_empty, skew_join
+from apexwatch.operators.common import latest_by_key, non_empty
+from apexwatch.operators.joins import broadcast_if_small, skew_join
 from apexwatch.operators.records import domain_records
 from apexwatch.operators.suffixes import SuffixList
 

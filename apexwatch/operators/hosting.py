@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.addresses import ip4_number
-from apexwatch.operators.common import evaluate_once, skew_join
+from apexwatch.operators.common import evaluate_once
+from apexwatch.operators.joins import broadcast_if_small, skew_join
 from apexwatch.operators.pivots import with_flag
 from apexwatch.operators.records import ADDRESS_TYPES, domain_records
 from apexwatch.operators.registries import locate_addresses
@@ -28,7 +29,7 @@ def weekly_prefix_ranking(records: DataFrame) -> DataFrame:
     )
     rank = "1 - count + sum(count) OVER (PARTITION BY week_start ORDER BY domains DESC) AS rank"
     ranks = weekly.groupBy("week_start", "domains").count().selectExpr("week_start", "domains", rank)
-    return skew_join(weekly, ranks, ["week_start", "domains"]).selectExpr(
+    return skew_join(weekly, broadcast_if_small(ranks), ["week_start", "domains"]).selectExpr(
         *weekly.columns,
         "rank",
         """max(rank) OVER (PARTITION BY ip_prefix ORDER BY unix_date(week_start)
@@ -52,13 +53,19 @@ def abuse_by_prefix(records: DataFrame, verdicts: DataFrame) -> DataFrame:
 def by_network(records: DataFrame) -> DataFrame:
     """Exact domain, address and record counts per network, per country and overall."""
     uses = domain_records(records, ADDRESS_TYPES).groupBy("country", "asn", "apex", "response").count()
-    totals = uses.rollup("country", "asn").agg(
-        F.expr("element_at(array('network', 'country', 'all'), 1 + grouping(country) + grouping(asn)) AS scope"),
-        F.expr("count(DISTINCT apex) AS domains"),
-        F.expr("count(DISTINCT response) AS addresses"),
-        F.expr("sum(count) AS records"),
+    # A rollup of nothing has no total, so a row that counts for nothing makes sure of one.
+    placeholder = records.sparkSession.range(1).selectExpr("0L AS count")
+    totals = (
+        uses.unionByName(placeholder, allowMissingColumns=True)
+        .rollup("country", "asn")
+        .agg(
+            F.expr("array('network', 'country', 'all')[grouping(country) + grouping(asn)] AS scope"),
+            F.expr("count(DISTINCT apex) AS domains"),
+            F.expr("count(DISTINCT response) AS addresses"),
+            F.expr("sum(count) AS records"),
+        )
     )
-    return totals.selectExpr(
+    return totals.where("records > 0 OR scope = 'all'").selectExpr(
         "scope", "coalesce(country, '*') AS country", "coalesce(asn, -1) AS asn", "domains", "addresses", "records"
     )
 

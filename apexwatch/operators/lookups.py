@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apexwatch.functions.addresses import ip4_number, is_ip4
+from apexwatch.functions.addresses import ip4_number, ip4_text, is_ip4
 from apexwatch.functions.names import clean_name
 from apexwatch.functions.times import utc_day
-from apexwatch.operators.common import compare_sets, evaluate_once, latest_by_key, newest_day, non_empty, skew_join
+from apexwatch.operators.common import compare_sets, evaluate_once, latest_by_key, newest_day, non_empty
+from apexwatch.operators.joins import salted_join
 from apexwatch.operators.records import domain_records, has_type
 from apexwatch.operators.suffixes import SuffixList
+from apexwatch.scratch import materialize
 
 LOOKUP_TYPES = ("A", "AAAA", "MX", "NS", "TXT")
 OBSERVATION_KEY = ("fqdn", "record_type", "value", "observed_date")
@@ -72,11 +74,11 @@ def with_reverse_name_as_of(records: DataFrame, reverse_dns: DataFrame) -> DataF
 
     An address has one name a day, so its whole past fits in one small array that every use of it searches.
     """
-    uses = domain_records(records, ["A"]).selectExpr("apex", "response AS ip", "observed_date").distinct()
+    uses = materialize(domain_records(records, ["A"]).selectExpr("apex", "response AS ip", "observed_date").distinct())
     pasts = reverse_dns.groupBy("ip4").agg(
         F.expr("sort_array(collect_list(struct(observed_date AS day, ptr, ptr_apex)), false) AS past")
     )
-    joined = skew_join(uses.withColumn("ip4", ip4_number("ip")), pasts, ["ip4"], "left")
+    joined = salted_join(uses, pasts.withColumn("ip", ip4_text("ip4")), ["ip"], "left")
     return joined.withColumn("known", F.expr("get(filter(past, name -> name.day <= observed_date), 0)")).selectExpr(
         *uses.columns,
         "known.ptr",

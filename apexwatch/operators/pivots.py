@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.sketches import distinct_sketch
-from apexwatch.operators.common import first_per_group, skew_join
+from apexwatch.operators.common import first_per_group
+from apexwatch.operators.joins import salted_join, skew_join
 from apexwatch.operators.records import HOST_TYPES, LINK_TYPES, domain_records, has_type
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.scratch import materialize
@@ -63,7 +64,7 @@ def neighbours_of_flagged(records: DataFrame, verdicts: DataFrame) -> DataFrame:
         .groupBy(*HOST_KEY)
         .agg(F.expr("collect_set(day) AS flagged_days"))
     )
-    return skew_join(links.where("NOT flagged"), sizes.join(flagged_days, HOST_KEY), HOST_KEY).selectExpr(
+    return salted_join(links.where("NOT flagged"), sizes.join(flagged_days, HOST_KEY), HOST_KEY).selectExpr(
         *HOST_KEY,
         "apex",
         "flagged_domains",

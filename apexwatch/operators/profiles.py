@@ -38,7 +38,9 @@ def profile(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def daily_profiles(records: DataFrame) -> DataFrame:
     """One profile per day, basis and apex, over all sources and query names."""
-    return profile(records, ["observed_date", "basis", "apex"]).drop("ns_ttl")
+    # Spark sorts to gather sets, which is fastest when the first key tells the most rows apart.
+    found = profile(records, ["apex", "observed_date", "basis"])
+    return found.select("observed_date", "basis", "apex", *PROFILE_FIELDS)
 
 
 def limit_profiles(profiles: DataFrame, limit: int | None) -> DataFrame:

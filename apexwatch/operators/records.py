@@ -100,6 +100,7 @@ def oldest_retained_day(as_of: date, days: int = RETENTION_DAYS) -> date:
 
 
 def row_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of rows per group, repeats included, to check a load against its source."""
     return rows.groupBy(*by).agg(F.expr("count(*) AS records"))
 
 

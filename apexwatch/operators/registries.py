@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from apexwatch import schemas
 from apexwatch.functions.addresses import ip4_number, network_start
 from apexwatch.functions.parsing import UINT32_MAX, compact_date, iso_date, json_values, unsigned
-from apexwatch.operators.common import evaluate_once, latest_by_key, skew_join
+from apexwatch.operators.common import evaluate_once, latest_by_key
+from apexwatch.operators.joins import salted_join
 from apexwatch.scratch import materialize
 
 
@@ -118,7 +119,7 @@ def locate_addresses(addresses: DataFrame, delegated: DataFrame, whois: DataFram
 
     wide = blocks.where("prefix_len < 24")
     probes = _enclosing_networks(placed.select("network").distinct(), "network", wide)
-    around = skew_join(probes, wide, ["prefix_start", "prefix_len"])
+    around = salted_join(probes, wide, ["prefix_start", "prefix_len"])
     inside = blocks.where("prefix_len >= 24").withColumn("network", network_start("prefix_start", 24))
     candidates = around.unionByName(inside).groupBy("network").agg(F.collect_list(F.struct(*fields)).alias("near"))
 
@@ -147,7 +148,7 @@ def block_overlaps(delegated: DataFrame, whois: DataFrame) -> DataFrame:
     probes = _enclosing_networks(inner, "inner_start", blocks).where(
         "prefix_len < inner_len OR (prefix_len = inner_len AND NOT is_whois)"
     )
-    return skew_join(probes, blocks, ["prefix_start", "prefix_len", "is_whois"]).selectExpr(
+    return salted_join(probes, blocks, ["prefix_start", "prefix_len", "is_whois"]).selectExpr(
         "if(is_whois, inner_start, prefix_start) AS delegated_start",
         "if(is_whois, inner_len, prefix_len) AS delegated_len",
         "if(is_whois, prefix_start, inner_start) AS whois_start",

@@ -44,6 +44,7 @@ class Policy:
 
     @classmethod
     def from_dict(cls, policy: dict) -> Self:
+        """A policy from parsed JSON that has the fields of this class, of ``Rule`` and of ``Band``."""
         rules, bands = [Rule(**rule) for rule in policy["rules"]], [Band(**band) for band in policy["bands"]]
         return cls(**{**policy, "rules": rules, "bands": bands})
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apexwatch.operators.certificates import ENTRY_KEY
-from apexwatch.operators.common import broadcast_if_small, first_per_group, non_empty, skew_join, union_all
+from apexwatch.operators.common import first_per_group, non_empty, union_all
 from apexwatch.operators.components import connected_components
+from apexwatch.operators.joins import HotKeys, broadcast_if_small, salted_join
 from apexwatch.operators.records import LINK_TYPES, domain_records
 from apexwatch.scratch import materialize
 
@@ -57,7 +58,7 @@ def _clusters_of(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     summaries = components.groupBy("component").agg(
         F.expr("min(apex) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
-    return skew_join(components, summaries, ["component"]).drop("component")
+    return salted_join(components, summaries, ["component"]).drop("component")
 
 
 def clusters(graph: SharingGraph) -> DataFrame:
@@ -82,7 +83,7 @@ def related_domains(graph: SharingGraph, size: int = 5) -> DataFrame:
     """For each domain, the others with the most similar hosts (Jaccard). The hub threshold bounds the pairs."""
     totals = graph.memberships.groupBy("apex").agg(F.expr("sum(hosts) AS total"))
     pairs = (
-        skew_join(graph.memberships.where("circle_size > 1"), totals, ["apex"])
+        salted_join(graph.memberships.where("circle_size > 1"), totals, ["apex"])
         .groupBy("circle", "hosts")
         .agg(F.expr("collect_list((apex, total)) AS members"))
         .selectExpr("*", "inline(members)")
@@ -105,9 +106,9 @@ def hops_from_seeds(graph: SharingGraph, seeds: DataFrame) -> DataFrame:
     shared = graph.memberships.where("circle_size > 1").select("circle", "apex")
     start = graph.domains.join(seeds, "apex", "left_semi")
     levels = [materialize(start.selectExpr("apex", "0 AS hops", "apex AS nearest_seed"))]
-    nearest = F.expr("min(nearest_seed) AS nearest_seed")
+    nearest, hot_domains = F.expr("min(nearest_seed) AS nearest_seed"), HotKeys(shared, ["apex"])
     for hops in count(1):
-        circles = broadcast_if_small(shared.join(levels[-1], "apex").groupBy("circle").agg(nearest))
+        circles = broadcast_if_small(hot_domains.join(shared, levels[-1]).groupBy("circle").agg(nearest))
         reached = shared.join(circles, "circle").groupBy("apex").agg(nearest)
         level = materialize(reached.join(union_all(levels[-2:]), "apex", "left_anti").withColumn("hops", F.lit(hops)))
         if level.isEmpty():
@@ -124,10 +125,10 @@ def spread_risk(graph: SharingGraph, seeds: DataFrame, iterations: int = 10, res
     priors = materialize(
         graph.domains.join(seeds.withColumn("prior", F.lit(1.0)), "apex", "left").fillna({"prior": 0.0})
     )
-    scores = priors.withColumn("score", F.col("prior"))
+    scores, hot_domains = priors.withColumn("score", F.col("prior")), HotKeys(graph.memberships, ["apex"])
     for iteration in range(1, iterations + 1):
         scores = (
-            graph.memberships.join(scores, "apex")
+            hot_domains.join(graph.memberships, scores)
             .selectExpr("apex", "prior", "hosts", "avg(score) OVER (PARTITION BY circle) AS host_score")
             .groupBy("apex", "prior")
             .agg(F.expr(f"{restart}D * prior + {1 - restart}D * sum(hosts * host_score) / sum(hosts) AS score"))

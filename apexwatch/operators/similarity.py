@@ -4,6 +4,8 @@ It is a prefix filter (Xiao et al., "Efficient similarity joins for near duplica
 longer prefixes (Wang et al., "Can we beat the prefix filtering?", 2012). With all trigrams ordered from
 rare to common, two similar labels must share three trigrams near the front of both. Labels are joined on
 such triples, which few unrelated labels share, even within a series that has a long stem in common.
+Inside the join, a bitmap of each label's trigrams rules out nearly all remaining false pairs
+(Sandes et al., "Bitmap filter", 2020).
 """
 
 from fractions import Fraction
@@ -11,65 +13,86 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apexwatch.operators.common import evaluate_once, skew_join
+from apexwatch.operators.common import evaluate_once
+from apexwatch.operators.joins import HotKeys, broadcast_if_small, skew_join
 from apexwatch.scratch import materialize
 
 # Triples grow with the cube of a label's length, so text longer than any DNS label is keyed by single trigrams.
 MAX_TRIPLE_KEYED = 64
 
-
-def _trigrams(label: str) -> str:
-    return f"array_distinct(regexp_extract_all({label}, '(?s)(?=(...)).', 1))"
+# The work on a key grows with the square of its labels, so keys are divided long before their rows would matter.
+LABELS_PER_TASK = 1000
 
 
-def similar_labels(labels: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_labels(labels: DataFrame, threshold: float = 0.8, labels_per_task: int = LABELS_PER_TASK) -> DataFrame:
     """Every pair of distinct ``label`` values whose trigram sets are at least ``threshold`` similar."""
     if not 0.7 <= threshold <= 1:
         raise ValueError("below a threshold of 0.7, similar labels need not share three trigrams")
     least = Fraction(str(threshold))
-    ordered = materialize(_rare_first(labels.select("label").distinct()))
+    ordered = materialize(_rare_first(materialize(labels.select("label").distinct())))
 
-    # A label shares this much of itself with a similar one that is no larger, and that is no smaller.
-    larger = _keys(ordered, least, least).toDF("key", "larger", "larger_size")
-    smaller = _keys(ordered, 2 * least / (1 + least), Fraction(1)).toDF("key", "smaller", "smaller_size")
+    # Similar labels share ``least`` of the larger one, and this much of their mean size and so of the smaller one.
+    of_mean_size = 2 * least / (1 + least)
+    larger = _keys(ordered, least, least).toDF("key", "larger", "larger_size", "larger_bits")
+    smaller = _keys(ordered, of_mean_size, Fraction(1)).toDF("key", "smaller", "smaller_size", "smaller_bits")
+    # Each bit in which two bitmaps differ stands for a trigram that only one of the labels has.
+    both_sizes, unshared = "larger_size + smaller_size", "bit_count(larger_bits ^ smaller_bits)"
     candidates = (
-        larger.join(smaller, "key")
+        HotKeys(smaller, ["key"], labels_per_task)
+        .join(smaller, larger)
+        .where(_at_least("smaller_size", least, "larger_size"))
+        .where(_at_least(f"{both_sizes} - {unshared}", of_mean_size, both_sizes))
         .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")
-        .where(f"smaller_size * {least.denominator} >= larger_size * {least.numerator}")
-        .drop("key")
+        .select("larger", "smaller", "larger_size", "smaller_size")
         .distinct()
     )
     shared = F.expr(f"size(array_intersect({_trigrams('larger')}, {_trigrams('smaller')}))")
     return (
         evaluate_once(candidates, "shared", shared)
         .withColumn("either", F.expr("larger_size + smaller_size - shared"))
-        .where(f"shared * {least.denominator} >= either * {least.numerator}")
+        .where(_at_least("shared", least, "either"))
         .selectExpr(
             "least(larger, smaller) AS label_a", "greatest(larger, smaller) AS label_b", "shared / either AS similarity"
         )
     )
 
 
+def _trigrams(label: str) -> str:
+    return f"array_distinct(regexp_extract_all({label}, '(?s)(?=(...)).', 1))"
+
+
+def _at_least(part: str | int, share: Fraction, whole: str) -> str:
+    """SQL for ``part >= share * whole`` in whole numbers, so that no pair on the threshold is lost to rounding."""
+    return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"
+
+
 def _rare_first(labels: DataFrame) -> DataFrame:
+    """Each label with its ``grams`` from rare to common, their number as ``size``, and their bitmap as ``bits``."""
     grams = labels.selectExpr("label", f"explode({_trigrams('label')}) AS gram")
     return (
-        skew_join(grams, grams.groupBy("gram").count(), ["gram"])
+        skew_join(grams, broadcast_if_small(grams.groupBy("gram").count()), ["gram"])
         .groupBy("label")
         .agg(
             F.expr("sort_array(collect_list((count, gram))).gram AS grams"),
             F.expr("int(count(*)) AS size"),
+            F.expr("bit_xor(shiftleft(1L, hash(gram) & 63)) AS bits"),
         )
     )
 
 
 def _keys(ordered: DataFrame, overlap: Fraction, partner_size: Fraction) -> DataFrame:
-    """Keys for labels that share ``overlap`` of their trigrams with one at least ``partner_size`` as large."""
+    """Keys for labels that share ``overlap`` of their trigrams with one at least ``partner_size`` as large.
+
+    A label can have ``slack`` trigrams that its partner lacks, so the first three that they share lie at
+    places ``i < j < k`` no later than ``slack + 2``.
+    """
     slack = f"int(size * {overlap.denominator - overlap.numerator} div {overlap.denominator})"
     labels = ordered.selectExpr("*", f"{slack} AS slack", f"explode(sequence(0, {slack})) AS i")
     triples = (
-        labels.where(f"size * {partner_size.numerator} <= {MAX_TRIPLE_KEYED * partner_size.denominator}")
+        labels.where(_at_least(MAX_TRIPLE_KEYED, partner_size, "size"))
         .selectExpr("*", "explode(sequence(i + 1, slack + 1)) AS j")
         .selectExpr("*", "explode(sequence(j + 1, slack + 2)) AS k")
-        .selectExpr("xxhash64(get(grams, i), get(grams, j), get(grams, k))", "label", "size")
+        .selectExpr("xxhash64(get(grams, i), get(grams, j), get(grams, k))", "label", "size", "bits")
     )
-    return triples.union(labels.where(f"size > {MAX_TRIPLE_KEYED}").selectExpr("xxhash64(grams[i])", "label", "size"))
+    singles = labels.where(f"size > {MAX_TRIPLE_KEYED}").selectExpr("xxhash64(grams[i])", "label", "size", "bits")
+    return triples.union(singles)

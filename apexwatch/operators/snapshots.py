@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.parsing import sql_strings
 from apexwatch.operators import zones
-from apexwatch.operators.common import broadcast_if_small, skew_join
 from apexwatch.operators.documents import listed_names, new_documents
+from apexwatch.operators.joins import broadcast_if_small, skew_join
 from apexwatch.operators.profiles import profile
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.operators.timelines import presence_runs

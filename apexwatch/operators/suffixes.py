@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.parsing import sql_strings
-from apexwatch.operators.common import skew_join
+from apexwatch.operators.joins import skew_join
 
 INLINE_RULES = 20_000
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apexwatch.operators.common import evaluate_once, skew_join
+from apexwatch.operators.common import evaluate_once
+from apexwatch.operators.joins import salted_join
 from apexwatch.operators.records import LINK_TYPES, domain_records
 from apexwatch.scratch import materialize
 
@@ -26,7 +27,7 @@ def presence_runs(rows: DataFrame, group: Sequence[str], member: Sequence[str],
         .agg(F.expr("sort_array(collect_set(day)) AS calendar"))
     )
     places = F.expr("transform(days, day -> int(array_position(calendar, day)) - 1)")
-    runs = evaluate_once(skew_join(seen, calendars, group), "places", places).selectExpr(
+    runs = evaluate_once(salted_join(seen, calendars, group), "places", places).selectExpr(
         "*",
         """inline(arrays_zip(
                filter(places, (place, i) -> get(places, i - 1) IS DISTINCT FROM place - 1),

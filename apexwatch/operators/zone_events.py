@@ -7,7 +7,8 @@ from apexwatch import schemas
 from apexwatch.functions.names import clean_name, collapse_digits, first_label, last_label
 from apexwatch.functions.parsing import json_values, sql_strings, utc_instant
 from apexwatch.functions.times import DAY, HOUR, MINUTE, plus_seconds, time_slot, utc_day, utc_hour
-from apexwatch.operators.common import evaluate_once, skew_join
+from apexwatch.operators.common import evaluate_once
+from apexwatch.operators.joins import skew_join
 
 REGISTRATION_TOPIC = "newly_registered_domain"
 ZONE_CHANGE_TOPIC = "zone_diff"
@@ -45,10 +46,12 @@ def distinct_events(delivered: DataFrame) -> DataFrame:
 
 
 def registrations(events: DataFrame) -> DataFrame:
+    """The events that announce a newly registered domain."""
     return events.where(f"topic = '{REGISTRATION_TOPIC}' AND action = 'add'")
 
 
 def with_lateness(events: DataFrame) -> DataFrame:
+    """Add ``late``: whether the event was received more than an hour after it happened."""
     return events.withColumn("late", F.col("received_at") > plus_seconds("event_time", LATE_AFTER))
 
 
@@ -68,6 +71,7 @@ def hourly_changes(events: DataFrame, excused: DataFrame) -> DataFrame:
 
 
 def merge_hourly_counts(counts: DataFrame) -> DataFrame:
+    """Sum counts, and changes to them, per hour, topic and TLD."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("adds", "removes", "late_events")]
     return counts.groupBy("window_start", "topic", "tld", "month_start").agg(*sums)
 
@@ -108,6 +112,7 @@ def zone_membership(states: DataFrame) -> DataFrame:
 
 
 def with_name_stem(events: DataFrame) -> DataFrame:
+    """Add ``collapsed``: the name's first label without its outer digits."""
     return events.withColumn("collapsed", collapse_digits(first_label("name")))
 
 

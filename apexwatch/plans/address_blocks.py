@@ -2,14 +2,12 @@
 
 from collections.abc import Collection
 
-from apexwatch.operators import registries as operators
 from apexwatch.operators.common import union_all
+from apexwatch.operators.registries import delegated_blocks, parse_whois, whois_blocks
 from apexwatch.plans.context import Run, isolating_failures, job
 from apexwatch.scratch import materialize
-from apexwatch.session import concurrently
 from apexwatch.storage.lake import as_rejects
 from apexwatch.storage.ledger import Outcome
-from apexwatch.storage.table import within
 
 
 @job("registry_daily_ingest")
@@ -17,13 +15,13 @@ def ingest_delegations(run: Run, registries: Collection[str] | None = None, catc
     """Upsert the day's delegated IPv4 blocks. A broken registry is reported and keeps its earlier blocks."""
     feed = run.landing.delegations
     wanted = set(registries or (found.source for found in feed.publications()))
-    landed = [found for found in feed.on_days(run.days_to_load(feed, catch_up)) if found.source in wanted]
+    landed = [found for found in run.due(feed, catch_up) if found.source in wanted]
 
     parsed = []
 
     def parse(group: list[str]) -> None:
         lines = feed.read(found for found in landed if found.source in group)
-        parsed.append(materialize(operators.delegated_blocks(lines)))
+        parsed.append(materialize(delegated_blocks(lines)))
 
     unreadable = isolating_failures({found.source for found in landed}, parse)
     last_good_day = {}
@@ -35,6 +33,7 @@ def ingest_delegations(run: Run, registries: Collection[str] | None = None, catc
     last_day = {found.source: found.day for found in landed}
     loaded = {registry for registry, day in last_good_day.items() if day == last_day[registry]}
     details = {
+        # A day that was loaded only in part stays due for the next run that catches up.
         "days": [] if registries or unreadable else sorted({str(found.day) for found in landed}),
         "loaded": sorted(loaded),
         "gave_nothing": sorted(wanted - loaded),
@@ -46,15 +45,12 @@ def ingest_delegations(run: Run, registries: Collection[str] | None = None, catc
 @job("whois_jsonl_ingest")
 def ingest_whois(run: Run, catch_up: bool = False) -> Outcome:
     """Upsert the blocks in the day's compressed WHOIS JSON Lines, and quarantine the other lines."""
-    lake, feed = run.lake, run.landing.whois
-    landed = feed.on_days(run.days_to_load(feed, catch_up))
-    days = {found.day for found in landed}
-    parsed = materialize(operators.parse_whois(feed.read(landed)))
+    landed = run.due(run.landing.whois, catch_up)
+    parsed = materialize(parse_whois(run.landing.whois.read(landed)))
+
+    def store() -> int:
+        run.lake.whois_blocks.add(whois_blocks(parsed))
+        return run.lake.whois_blocks.read().count()
+
     rejected = as_rejects(parsed.where("NOT valid"), content="line", day="file_date", source="source")
-    _, rejected_rows = concurrently(
-        run.platform.spark,
-        lambda: lake.whois_blocks.add(operators.whois_blocks(parsed)),
-        lambda: lake.rejects["whois"].replace(rejected, within(day=days)).count(),
-    )
-    details = {"days": sorted(map(str, days)), "rejected": rejected_rows}
-    return Outcome(lake.whois_blocks.read().count(), details=details)
+    return run.load_days({found.day for found in landed}, store, "whois", rejected)

@@ -6,11 +6,15 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from apexwatch.environment import Platform
 from apexwatch.operators.suffixes import SuffixList
-from apexwatch.sources.landing import DatedFeed, Landing
+from apexwatch.session import concurrently
+from apexwatch.sources.landing import DatedFeed, Landing, Publication
 from apexwatch.storage.lake import Lake
 from apexwatch.storage.ledger import Attempt, Outcome
+from apexwatch.storage.table import within
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +44,20 @@ class Run:
     def suffixes(self) -> SuffixList:
         return self.platform.suffixes
 
-    def days_to_load(self, feed: DatedFeed, catch_up: bool) -> list[date]:
-        """The run's own day and, when catching up, every landed day that no successful run has reported."""
+    def due(self, feed: DatedFeed, catch_up: bool) -> list[Publication]:
+        """What has landed for the run's day and, when catching up, for every day that no run has reported loaded."""
         if not catch_up:
-            return [self.day]
+            return feed.on_day(self.day)
         loaded = {day for attempt in self.lake.ledger.attempts(self.job) for day in attempt.details.get("days", [])}
-        return sorted({self.day, *(found.day for found in feed.publications() if str(found.day) not in loaded)})
+        return [found for found in feed.publications() if found.day == self.day or str(found.day) not in loaded]
+
+    def load_days(self, days: Collection[date], store: Callable[[], int], feed: str, rejected: DataFrame) -> Outcome:
+        """Run ``store``, which counts its rows, while the feed's quarantine is replaced for the same days."""
+        quarantine = self.lake.rejects[feed]
+        rows, rejected_rows = concurrently(
+            self.platform.spark, store, lambda: quarantine.replace(rejected, within(day=days)).count()
+        )
+        return Outcome(rows, details={"days": sorted(map(str, days)), "rejected": rejected_rows})
 
 
 @dataclass(frozen=True)
@@ -62,6 +74,7 @@ class Job:
 
     @property
     def options(self) -> set[str]:
+        """The names of the keyword options that the job takes."""
         return set(inspect.signature(self.work).parameters) - {"run"}
 
     def __call__(self, platform: Platform, day: date, *, force: bool = False, **options) -> Attempt:

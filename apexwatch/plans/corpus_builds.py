@@ -63,6 +63,7 @@ def build_zone_corpus(run: Run, exclude: Collection[str] = (), keep: int = snaps
 
 
 def refresh_statistics(lake: Lake) -> DataFrame:
+    """Replace the per-TLD statistics with those of the current documents, and return them."""
     return lake.corpus_statistics.replace(corpus_reports.statistics(lake.corpus.current()))
 
 

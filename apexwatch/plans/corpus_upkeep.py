@@ -14,6 +14,7 @@ from apexwatch.plans.live_feeds import ingest_certificates
 from apexwatch.plans.own_lookups import ingest_ranking
 from apexwatch.storage.lake import Lake
 from apexwatch.storage.ledger import Outcome
+from apexwatch.storage.table import everything
 
 
 @job("ct_aggregates_publish", needs=[ingest_certificates])
@@ -59,7 +60,7 @@ def score_domains(run: Run, policy: scoring.Policy = scoring.DEFAULT_POLICY) ->
 
 def store_case_files(lake: Lake, documents: DataFrame, observations: DataFrame) -> DataFrame:
     """Replace the whole export with the risky ones of the scored documents. Returns it as read back."""
-    return lake.case_files.replace(corpus_reports.case_files(documents, observations), lambda piece: True)
+    return lake.case_files.replace(corpus_reports.case_files(documents, observations), everything)
 
 
 @job("case_file_export", needs=[score_domains])

@@ -43,6 +43,8 @@ JOBS = {job.name: job for job in (*FEED_JOBS, *FOLLOW_UP_JOBS)}
 
 
 class JobReport(NamedTuple):
+    """How one job fared. It is ``blocked`` if a job that it needs did not succeed."""
+
     job: str
     position: int
     status: Literal["ok", "failed", "blocked"]

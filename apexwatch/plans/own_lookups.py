@@ -7,7 +7,6 @@ from datetime import date
 
 from apexwatch.operators import lookups, rankings
 from apexwatch.plans.context import Run, job
-from apexwatch.session import concurrently
 from apexwatch.storage.lake import as_rejects
 from apexwatch.storage.ledger import Outcome
 from apexwatch.storage.table import Scope, Table, within
@@ -16,17 +15,14 @@ from apexwatch.storage.table import Scope, Table, within
 @job("ranking_daily_ingest")
 def ingest_ranking(run: Run, catch_up: bool = False) -> Outcome:
     """Load the day's ``rank,domain`` files into the ranking table, and quarantine their other lines."""
-    feed = run.landing.ranking
-    landed = feed.on_days(run.days_to_load(feed, catch_up))
-    days, lines = {found.day for found in landed}, feed.read(landed)
-    entries = rankings.parse_ranking(lines, run.suffixes)
+    landed = run.due(run.landing.ranking, catch_up)
+    days, lines = {found.day for found in landed}, run.landing.ranking.read(landed)
+
+    def store() -> int:
+        return run.lake.ranking.replace(rankings.parse_ranking(lines, run.suffixes), within(observed_date=days)).count()
+
     rejected = as_rejects(rankings.rejected_lines(lines), content="line", day="observed_date")
-    rows, rejected_rows = concurrently(
-        run.platform.spark,
-        lambda: run.lake.ranking.replace(entries, within(observed_date=days)).count(),
-        lambda: run.lake.rejects["ranking"].replace(rejected, within(day=days)).count(),
-    )
-    return Outcome(rows, details={"days": sorted(map(str, days)), "rejected": rejected_rows})
+    return run.load_days(days, store, "ranking", rejected)
 
 
 @job("forward_dns_daily_ingest", needs=[ingest_ranking])
@@ -35,7 +31,7 @@ def ingest_forward_dns(run: Run, targets: int = rankings.TOP_DOMAINS) -> Outcome
     lake, feed = run.lake, run.landing.answers
     day, of_day = _newest_day(lake.ranking)
     names = lake.name_targets.replace(rankings.lookup_targets(lake.ranking.read(of_day), targets), of_day)
-    answers = lookups.clean_answers(feed.read(feed.on_days([day])), run.suffixes)
+    answers = lookups.clean_answers(feed.read(feed.on_day(day)), run.suffixes)
     lake.dns_observations.add(answers.join(names, ["fqdn", "observed_date"], "left_semi"))
     stored = lake.dns_observations.read(of_day).join(names, ["fqdn", "observed_date"], "left_semi")
     return Outcome(stored.count(), details={"observed_date": str(day)})
@@ -56,7 +52,7 @@ def ingest_reverse_dns(run: Run, address_limit: int | None = None) -> Outcome:
     day, of_day = _newest_day(lake.dns_observations)
     targets = lookups.address_targets(lake.dns_observations.read(of_day), address_limit)
     addresses = lake.address_targets.replace(targets, of_day)
-    hits = lookups.clean_ptr_answers(feed.read(feed.on_days([day])), run.suffixes)
+    hits = lookups.clean_ptr_answers(feed.read(feed.on_day(day)), run.suffixes)
     lake.reverse_dns.add(hits.join(addresses, ["ip4", "observed_date"], "left_semi"))
     return Outcome(addresses.count(), details={"observed_date": str(day)})
 
@@ -64,18 +60,15 @@ def ingest_reverse_dns(run: Run, address_limit: int | None = None) -> Outcome:
 @job("bulk_reverse_dns_ingest")
 def ingest_address_sweep(run: Run, catch_up: bool = False) -> Outcome:
     """Upsert all of the day's reverse lookups, and quarantine those of invalid addresses."""
-    lake, feed = run.lake, run.landing.ptr_answers
-    landed = feed.on_days(run.days_to_load(feed, catch_up))
-    days, answers = {found.day for found in landed}, feed.read(landed)
-    hits = lookups.clean_ptr_answers(answers, run.suffixes)
+    landed = run.due(run.landing.ptr_answers, catch_up)
+    days, answers = {found.day for found in landed}, run.landing.ptr_answers.read(landed)
+
+    def store() -> int:
+        run.lake.reverse_dns.add(lookups.clean_ptr_answers(answers, run.suffixes))
+        return run.lake.reverse_dns.read(within(observed_date=days)).count()
+
     rejected = as_rejects(lookups.rejected_ptr_answers(answers), content="to_json(struct(*))", day="observed_date")
-    _, rejected_rows = concurrently(
-        run.platform.spark,
-        lambda: lake.reverse_dns.add(hits),
-        lambda: lake.rejects["ptr_answers"].replace(rejected, within(day=days)).count(),
-    )
-    rows = lake.reverse_dns.read(within(observed_date=days)).count()
-    return Outcome(rows, details={"days": sorted(map(str, days)), "rejected": rejected_rows})
+    return run.load_days(days, store, "ptr_answers", rejected)
 
 
 def _newest_day(table: Table) -> tuple[date | None, Scope]:

@@ -21,6 +21,8 @@ HELD_OUT_DAYS = 3
 
 
 class Training(NamedTuple):
+    """A saved model, its held-out quality, and its scores for all reported names."""
+
     model_path: str
     quality: abuse.Quality
     scores: DataFrame

@@ -104,10 +104,10 @@ def consolidate_domains(spark: SparkSession, data_dir: str, day: date = REPORT_D
     concurrently(
         spark,
         lambda: lake.corpus.publish(feeds.corpus),
-        lambda: lake.ranking.replace(feeds.ranking),
-        lambda: lake.certificates.hot.replace(feeds.observations),
-        lambda: lake.history.by_apex.replace(feeds.records()),
-        lambda: lake.zone_events.replace(feeds.zone_events),
+        lambda: lake.ranking.add(feeds.ranking),
+        lambda: lake.certificates.hot.add(feeds.observations),
+        lambda: lake.history.by_apex.add(feeds.records()),
+        lambda: lake.zone_events.add(feeds.zone_events),
     )
     corpus_upkeep.consolidate_domains(feeds.platform, day)
     added = ("best_rank", "ct_names", "dns_first_seen", "dns_last_seen", "registered_at")

@@ -67,6 +67,7 @@ class Feeds:
 
     @cached_property
     def corpus(self) -> DataFrame:
+        """The documents of each TLD's newest snapshot up to the day, before any enrichment."""
         return self.snapshots.current_corpus(self.day)
 
     @cached_property
@@ -92,6 +93,7 @@ class Feeds:
 
     @cached_property
     def answers(self) -> DataFrame:
+        """The usable forward lookups, with retries not yet merged."""
         return lookups.clean_answers(self.table("resolver_answers"), self.suffixes)
 
     @cached_property
@@ -100,10 +102,12 @@ class Feeds:
 
     @cached_property
     def certified_names(self) -> DataFrame:
+        """Like ``observations``, but with redeliveries left in, which saves a shuffle where they cannot matter."""
         return certificates.certified_names(self.table("ct_certificates"), self.suffixes)
 
     @cached_property
     def observations(self) -> DataFrame:
+        """One row per name on each distinct certificate-log entry."""
         return certificates.observe(self.table("ct_certificates"), self.suffixes)
 
     @cached_property

@@ -40,7 +40,7 @@ def forward_dns_daily_ingest(spark: SparkSession, data_dir: str, day: date = REP
     platform, lake = feeds.platform, feeds.platform.lake
     concurrently(
         spark,
-        lambda: lake.ranking.replace(feeds.ranking),
+        lambda: lake.ranking.add(feeds.ranking),
         lambda: replay.land_answers(feeds.table("resolver_answers"), platform.landing),
     )
     own_lookups.ingest_forward_dns(platform, day)

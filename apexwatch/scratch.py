@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apexwatch.storage.folder import Folder
+from apexwatch.storage.folder import PARQUET_OPTIONS, Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,5 +38,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,6 @@
 """The landing folder, where downloaders and resolvers put each feed's files as they were published."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from apexwatch import schemas
 from apexwatch.functions.times import DATE_FOLDERS
-from apexwatch.operators.common import broadcast_if_small
+from apexwatch.operators.joins import broadcast_if_small
 from apexwatch.operators.publications import window_start
 from apexwatch.scratch import materialize
 from apexwatch.storage.folder import Folder, partition_values
@@ -48,8 +48,8 @@ class DatedFeed:
             found.append(Publication(values[self.keys[-1]] if self.keys else "", day, path))
         return sorted(found)
 
-    def on_days(self, days: Collection[date]) -> list[Publication]:
-        return [published for published in self.publications() if published.day in days]
+    def on_day(self, day: date | None) -> list[Publication]:
+        return [published for published in self.publications() if published.day == day]
 
     def read(self, publications: Iterable[Publication]) -> DataFrame:
         """The rows of the given publications, with the keys and the date taken from the folder names."""
@@ -74,6 +74,7 @@ class LiveFeed:
     columns: str
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The folder's files as a stream, oldest first."""
         self.folder.create()
         reader = self.folder.spark.readStream.schema(self.columns)
         if files_per_batch:
@@ -97,6 +98,7 @@ class Landing:
         self.zone_messages = LiveFeed(root / "zone_messages", schemas.ZONE_MESSAGES)
 
     def read_measurements(self, publications: Iterable[Publication]) -> DataFrame:
+        """Raw DNS rows. The feed's column ``as`` is renamed, since that is a keyword in SQL."""
         return self.dns.read(publications).withColumnRenamed("as", "as_number")
 
     def read_zone_lines(self, publications: Sequence[Publication]) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apexwatch.functions.times import DATE_FOLDERS, date_folders, utc_day
-from apexwatch.operators.common import broadcast_if_small
+from apexwatch.operators.joins import broadcast_if_small
 from apexwatch.session import concurrently
 from apexwatch.sources.landing import DatedFeed, Landing
 from apexwatch.sources.tables import read_table
+from apexwatch.storage.folder import PARQUET_OPTIONS
 
 
 def _land(rows: DataFrame, feed: DatedFeed) -> None:
@@ -22,7 +23,7 @@ def _land(rows: DataFrame, feed: DatedFeed) -> None:
     if feed.file_format == "text":
         # At the very start of a file, U+FEFF would be taken for a byte order mark and lost.
         filed = filed.sortWithinPartitions(*folders, F.col("line").startswith("\ufeff"))
-    writer = filed.write.options(**feed.options)
+    writer = filed.write.options(**PARQUET_OPTIONS, **feed.options)
     writer.save(feed.folder.path, format=feed.file_format, mode="append", partitionBy=folders)
 
 
@@ -60,11 +61,11 @@ def land_ptr_answers(answers: DataFrame, landing: Landing) -> None:
 
 
 def land_certificates(entries: DataFrame, landing: Landing) -> None:
-    entries.write.parquet(landing.certificates.folder.path, mode="append")
+    entries.write.options(**PARQUET_OPTIONS).parquet(landing.certificates.folder.path, mode="append")
 
 
 def land_zone_messages(messages: DataFrame, landing: Landing) -> None:
-    messages.write.parquet(landing.zone_messages.folder.path, mode="append")
+    messages.write.options(**PARQUET_OPTIONS).parquet(landing.zone_messages.folder.path, mode="append")
 
 
 def land_registries(lines: DataFrame, landing: Landing) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from apexwatch import schemas
 from apexwatch.functions.times import DATE_FOLDERS, date_folders
 from apexwatch.operators.certificates import ENTRY_KEY
-from apexwatch.operators.common import not_yet_in
+from apexwatch.operators.joins import not_yet_in
 from apexwatch.storage.folder import Folder
 from apexwatch.storage.table import STREAM_PIECES, Piece, Table, within
 

@@ -31,6 +31,7 @@ class Corpus:
         return newest_first(self.table.pieces())
 
     def all_snapshots(self) -> DataFrame:
+        """The documents of every kept snapshot."""
         return self.table.read_pieces([piece for pieces in self.snapshots().values() for piece in pieces])
 
     def current(self, tlds: Collection[str] | None = None, as_of: date = date.max) -> DataFrame:

@@ -8,6 +8,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Rows this repetitive would fill a default row group by the tens of millions, too coarse to skip or to split.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
+
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 

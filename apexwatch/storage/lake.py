@@ -86,6 +86,7 @@ class Lake:
         self.registration_sessions = table("registration_sessions", schemas.REGISTRATION_BURSTS, ["end_date"])
 
     def tables(self) -> list[Table]:
+        """All tables, for housekeeping."""
         owners = (self, self.history, self.corpus, self.certificates)
         members = (member for owner in owners for member in vars(owner).values())
         return [*(member for member in members if isinstance(member, Table)), *self.rejects.values()]

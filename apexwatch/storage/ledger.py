@@ -24,6 +24,8 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Attempt:
+    """One try at a job and day, numbered from 1, with the job's ``Outcome`` or the reason why it failed."""
+
     job: str
     partition_date: date
     attempt: int

@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from apexwatch.storage.folder import Folder, partition_values
+from apexwatch.storage.folder import PARQUET_OPTIONS, Folder, partition_values
 
 # How many micro-batches a partition of a streamed table may gather before it is rewritten as one piece.
 STREAM_PIECES = 32
 
+_MANIFESTS = "_manifests/*.json"
+
 
 class Piece(SimpleNamespace):
     """One partition folder of one write: its ``path``, and an attribute for each partition column."""
@@ -47,7 +49,7 @@ def nothing(_: Piece) -> bool:
 
 
 def within(**allowed: Collection) -> Scope:
-    """The pieces whose partition columns each have one of the given values."""
+    """The pieces whose named attributes each have one of the given values."""
     return lambda piece: all(getattr(piece, name) in values for name, values in allowed.items())
 
 
@@ -77,6 +79,7 @@ class Table:
         return StructType.fromDDL(self.columns)
 
     def pieces(self, scope: Scope = everything) -> list[Piece]:
+        """What the table consists of now. No data is read."""
         return list(filter(scope, self._pieces(self._manifest())))
 
     def read(self, scope: Scope = everything) -> DataFrame:
@@ -84,6 +87,7 @@ class Table:
         return self.read_pieces(self.pieces(scope))
 
     def read_pieces(self, pieces: Collection[Piece]) -> DataFrame:
+        """The rows of pieces that were listed earlier, merged where a partition has several."""
         rows = self._scan(pieces)
         overlapping = len(set(map(self._partition, pieces))) < len(pieces)
         return self._merged(rows) if overlapping else rows
@@ -127,10 +131,11 @@ class Table:
         return dropped
 
     def retired_paths(self) -> list[str]:
-        """Folders that the table no longer uses. They can be purged while no job or reader is running."""
+        """Folders and manifests that are no longer used. They can be purged while no job or reader is running."""
         manifest = self._manifest()
         in_use = set(manifest["pieces"]).union(*(taken["pieces"] for taken in manifest["batches"].values()))
-        return [f"{self.folder.path}/{path}" for path in self._folders_of("*") if path not in in_use]
+        retired = [path for path in self._folders_of("*") if path not in in_use] + self.folder.glob(_MANIFESTS)[:-1]
+        return [f"{self.folder.path}/{path}" for path in retired]
 
     def _compacted(self, pieces: list[Piece]) -> list[Piece]:
         counts = Counter(map(self._partition, pieces))
@@ -156,7 +161,7 @@ class Table:
         if order:
             rows = rows.sortWithinPartitions(*order)
         write_id = uuid.uuid4().hex
-        rows.write.save(
+        rows.write.options(**PARQUET_OPTIONS).save(
             f"{self.folder.path}/write={write_id}",
             format=self.file_format,
             partitionBy=list(self.partition_by),
@@ -193,7 +198,7 @@ class Table:
         return tuple(getattr(piece, name) for name in self.partition_by)
 
     def _manifest(self) -> dict:
-        name = self.folder.last_match("_manifests/*.json")
+        name = self.folder.last_match(_MANIFESTS)
         return self.folder.read_json(name) if name else {"version": 0, "pieces": [], "batches": {}}
 
     def _commit(self, based_on: dict, pieces: list[Piece]) -> None:

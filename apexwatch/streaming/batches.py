@@ -20,7 +20,7 @@ from apexwatch.storage.table import Batch
 
 @dataclass(frozen=True)
 class Arrival:
-    """A batch: all its valid rows as ``delivered``, those never seen before as ``fresh``, and their days."""
+    """A batch: its distinct valid rows as ``delivered``, their days, and what it added to the table as ``fresh``."""
 
     batch: Batch
     delivered: DataFrame
@@ -51,4 +51,5 @@ def notify(followers: Sequence[Follower], platform: Platform, arrival: Arrival)
 
 
 def days_of(rows: DataFrame, day: Column | str) -> frozenset[date]:
+    """The days that a batch touches, and so the stored partitions that it must be compared with."""
     return frozenset(found for [found] in rows.select(day).distinct().collect())

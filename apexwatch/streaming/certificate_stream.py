@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apexwatch.environment import Platform
 from apexwatch.functions.times import utc_day
 from apexwatch.operators import brands, certificates
-from apexwatch.operators.common import not_yet_in
+from apexwatch.operators.joins import not_yet_in
 from apexwatch.storage.table import Batch
 from apexwatch.streaming.batches import Arrival, Follower, days_of, notify, start_batches
 from apexwatch.streaming.early_certificates import match_new_certificates
@@ -40,9 +40,10 @@ def start(
     def ingest(entries: DataFrame, batch: Batch) -> None:
         # A redelivered entry has its first delivery's time, so only that day can hold it already.
         days = days_of(entries, utc_day("observed_at"))
-        unseen = not_yet_in(entries, log.read(days), certificates.ENTRY_KEY)
-        log.hot.add(certificates.observe(unseen, suffixes), batch)
-        notify(followers, platform, Arrival(batch, entries, log.hot.added_by(batch), days))
+        delivered = certificates.distinct_entries(entries)
+        unseen = not_yet_in(delivered, log.read(days), certificates.ENTRY_KEY)
+        log.hot.add(certificates.certified_names(unseen, suffixes), batch)
+        notify(followers, platform, Arrival(batch, delivered, log.hot.added_by(batch), days))
 
     entries = platform.landing.certificates.read_stream(files_per_batch)
     return start_batches(entries, platform.lake.checkpoint("certificates"), ingest, every)

@@ -22,12 +22,14 @@ _one_writer = threading.Lock()
 
 
 def match_new_certificates(platform: Platform, arrival: Arrival) -> None:
+    """Match a batch of new observations with the stored registrations."""
     lake, nearby = platform.lake, _with_neighbours(arrival.days)
     if registered := lake.zone_events.pieces(within(topic=[zone_events.REGISTRATION_TOPIC], event_date=nearby)):
         _store_matches(lake, lake.zone_events.read_pieces(registered), arrival.fresh, nearby, arrival.batch)
 
 
 def match_new_registrations(platform: Platform, arrival: Arrival) -> None:
+    """Match a batch of new registrations with the stored observations."""
     lake, nearby = platform.lake, _with_neighbours(arrival.days)
     _store_matches(lake, arrival.fresh, lake.certificates.read(nearby), nearby, arrival.batch)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apexwatch.environment import Platform
 from apexwatch.functions.times import utc_day
 from apexwatch.operators import zone_events
-from apexwatch.operators.common import not_yet_in, skew_join
+from apexwatch.operators.joins import not_yet_in, skew_join
 from apexwatch.session import concurrently
 from apexwatch.storage.lake import as_rejects
 from apexwatch.storage.table import Batch, Piece, within
@@ -87,9 +87,10 @@ def start(
         lake.rejects["zone_messages"].add(rejects, batch)
 
     def store(delivered: DataFrame, days: frozenset[date], batch: Batch) -> None:
-        unseen = not_yet_in(delivered, lake.zone_events.read(within(event_date=days)), _EVENT_KEY)
-        lake.zone_events.add(suffixes.with_apex(zone_events.distinct_events(unseen), "name"), batch)
-        notify(followers, platform, Arrival(batch, delivered, lake.zone_events.added_by(batch), days))
+        events = zone_events.distinct_events(delivered)
+        unseen = not_yet_in(events, lake.zone_events.read(within(event_date=days)), _EVENT_KEY)
+        lake.zone_events.add(suffixes.with_apex(unseen, "name"), batch)
+        notify(followers, platform, Arrival(batch, events, lake.zone_events.added_by(batch), days))
 
     def ingest(messages: DataFrame, batch: Batch) -> None:
         parsed = zone_events.parse_messages(messages).persist()

@@ -82,7 +82,7 @@ def test_components_of_long_chains_are_whole_when_no_task_can_hold_them():
     chains = [nodes[:2000], nodes[2000:2998], nodes[2998:]]
     edges = [pair for chain in chains for pair in zip(chain, chain[1:], strict=False)]
     members = defaultdict(set)
-    for node, component in tuples(connected_components(frame("a INT, b INT", [*edges, (-1, -1)]), edges_in_memory=100)):
+    for node, component in tuples(connected_components(frame("a INT, b INT", [*edges, (-1, -1)]), edges_per_task=100)):
         members[component].add(node)
     assert sorted(members.values(), key=len, reverse=True) == [set(chain) for chain in chains]
 

@@ -73,13 +73,13 @@ def label_families() -> set[str]:
     return labels
 
 
-@pytest.mark.parametrize("threshold", [0.7, 0.8, 1.0])
-def test_similar_labels_miss_no_pair(threshold):
+@pytest.mark.parametrize(("threshold", "labels_per_task"), [(0.7, 1000), (0.8, 1000), (0.8, 5), (1.0, 1000)])
+def test_similar_labels_miss_no_pair(threshold, labels_per_task):
     labels = label_families()
     grams = {label: {label[start : start + 3] for start in range(len(label) - 2)} for label in labels}
     scored = (
         (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b]))
         for a, b in combinations(sorted(label for label in labels if grams[label]), 2)
     )
-    found = similarity.similar_labels(column_of("label", [*labels, *labels]), threshold)
+    found = similarity.similar_labels(column_of("label", [*labels, *labels]), threshold, labels_per_task)
     assert tuples(found) == [pair for pair in scored if pair[2] >= threshold]

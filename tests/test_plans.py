@@ -3,15 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from apexwatch.operators import pivots
-from apexwatch.operators.common import broadcast_if_small, not_yet_in, skew_join
 from apexwatch.queries.catalog import QUERIES
 from apexwatch.queries.feeds import Feeds
-from tests.support import history, physical_plan, record, settings, tuples
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+from tests.support import NO_BROADCASTS, history, physical_plan, record, settings
 
 
 def test_normalizing_neither_shuffles_nor_leaves_the_jvm(spark, odd_dir):
@@ -47,31 +43,3 @@ def test_range_and_similarity_joins_are_equi_joins_that_need_no_broadcast(spark,
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, odd_dir):
     assert re.search(r"row_number\(\), 5, Partial", physical_plan(QUERIES["top_shared_hosts"](spark, odd_dir)))
-
-
-def test_a_hot_key_is_split_even_next_to_an_aggregation_on_it(spark):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    small_thresholds = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(NO_BROADCASTS | small_thresholds):
-        largest = skew_join(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.max("id"))
-        assert tuples(largest) == [(30_000, 89_999)]
-    assert "skew=true" in physical_plan(largest)
-
-
-def test_only_a_summary_within_its_bound_is_broadcast(spark):
-    with settings(NO_BROADCASTS):
-        for bound, is_broadcast in [(10, True), (9, False)]:
-            joined = spark.range(100).join(broadcast_if_small(spark.range(10), bound), "id")
-            assert ("Broadcast" in physical_plan(joined)) == is_broadcast
-            assert joined.count() == 10
-
-
-def test_checking_a_batch_against_a_large_table_does_not_shuffle_the_table(spark):
-    unseen = not_yet_in(spark.range(-2, 3), spark.range(10**7), ["id"])
-    assert "BroadcastHashJoin LeftSemi" in physical_plan(unseen)
-    assert tuples(unseen) == [(-2,), (-1,)]

@@ -42,7 +42,7 @@ def test_replacing_touches_only_its_partitions_and_spares_running_readers(new_ta
     assert tuples(table.read()) == [("a", 1, 2), ("b", 1, 1)]
     assert table.pieces(within(part=["b"])) == untouched
     assert reader.count() == 3
-    assert sorted(path[-6:] for path in table.retired_paths()) == ["part=a", "part=c"]
+    assert sorted(Path(path).name for path in table.retired_paths()) == ["000000000001.json", "part=a", "part=c"]
 
 
 def test_a_failed_write_changes_nothing(new_table):
