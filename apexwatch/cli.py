@@ -5,7 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,7 @@ JOB_OPTIONS = {
     "enrich_limit": {"type": int, "help": "apply at most this many DNS profiles; 0 for all"},
     "skip_enrichment": {"action": "store_true", "help": "load DNS records but leave the documents alone"},
     "skip_publishing": {"action": "store_true", "help": "load country lists but publish no snapshot"},
+    "raw_leaves": {"action": "store_true", "help": "decode raw log leaves instead of reading decoded entries"},
     "targets": {"type": int, "help": "how many ranked domains to look up"},
     "address_limit": {"type": int, "help": "look up at most this many addresses"},
     "keep": {"type": int, "help": "snapshots to keep per TLD"},
@@ -74,9 +75,9 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the certificate logs and the live zone feed until stopped."""
-    platform = _platform(spark, args)
-    for feed in (certificate_stream, zone_stream):
-        feed.start(platform, files_per_batch=args.files_per_batch, every=args.every)
+    platform, pace = _platform(spark, args), {"files_per_batch": args.files_per_batch, "every": args.every}
+    certificate_stream.start(platform, raw_leaves=args.raw_leaves, **pace)
+    zone_stream.start(platform, **pace)
     spark.streams.awaitAnyTermination()
 
 
@@ -140,9 +141,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    running = command(run, places)
+    running, yesterday = command(run, places), datetime.now(UTC).date() - timedelta(1)
     running.add_argument("jobs", nargs="*", choices=list(daily.JOBS), metavar="job", help="%(choices)s")
-    running.add_argument("--date", type=date.fromisoformat, required=True, help="the day to run for")
+    running.add_argument("--date", type=date.fromisoformat, default=yesterday, help="by default, yesterday in UTC")
     running.add_argument("--all", action="store_true", help="also run the jobs that follow the feed loads")
     running.add_argument("--force", action="store_true", help="run again even if the day is done")
     for name, settings in JOB_OPTIONS.items():
@@ -151,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     command(status, places).add_argument("--date", type=date.fromisoformat, help="only this day")
 
     streaming = command(stream, places)
+    streaming.add_argument("--raw-leaves", **JOB_OPTIONS["raw_leaves"])
     streaming.add_argument("--every", default="1 minute", help="time between micro-batches")
     streaming.add_argument("--files-per-batch", type=int, help="largest number of files in a micro-batch")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.addresses import ip4_text
-from apexwatch.operators import certificates, pivots, search, timelines
+from apexwatch.operators import certificates, pivots, registries, search, timelines
 from apexwatch.operators.common import snapshot_slice
 from apexwatch.storage.lake import Lake
 
@@ -48,11 +48,9 @@ def similar_names(lake: Lake, text: str) -> DataFrame:
 
 def address_blocks(lake: Lake, address: str) -> DataFrame:
     """The registry blocks that hold an IPv4 address, most specific first."""
-    delegated = lake.delegated_blocks.read().withColumn("feed", F.lit("delegated"))
-    whois = lake.whois_blocks.read().withColumn("feed", F.lit("whois"))
     block = F.concat_ws("/", ip4_text("prefix_start"), "prefix_len")
     return (
-        delegated.unionByName(whois)
+        registries.both_feeds(lake.delegated_blocks.read(), lake.whois_blocks.read())
         .where(f"{int(IPv4Address(address))} BETWEEN prefix_start AND prefix_end")
         .orderBy(F.desc("prefix_len"), F.desc("feed"))
         .select(block.alias("block"), "feed", "netname", "country", "org", "source", "last_modified")

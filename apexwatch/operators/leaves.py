@@ -1,19 +1,49 @@
 """Decoding the raw leaves that a certificate-transparency log serves (RFC 6962)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from apexwatch import schemas
 from apexwatch.functions.x509 import dns_names
 from apexwatch.operators.common import evaluate_once
 
 # Where a leaf's fields start, counting bytes from 1. It opens with a version and a leaf type, both zero.
 # A precertificate has a 32-byte issuer hash before the three-byte length of its DER.
-_TIMESTAMP_AT, _ENTRY_TYPE_AT, _CERTIFICATE_LENGTH_AT, _PRECERTIFICATE_LENGTH_AT = 3, 11, 13, 45
-_LAST_MILLISECOND = 253_402_300_799_999
+_HEADER_AT = 1
+_TIMESTAMP_AT = 3
+_ENTRY_TYPE_AT = 11
+_CERTIFICATE_LENGTH_AT = 13
+_PRECERTIFICATE_LENGTH_AT = 45
+_LENGTH_BYTES = 3
 
+_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
-def _number(start: int | str, width: int) -> str:
-    return f"try_cast(conv(hex(substr(leaf, {start}, {width})), 16, 10) AS BIGINT)"
+
+def _number(start: Column | int, width: int) -> Column:
+    """The big-endian number in some bytes of ``leaf``."""
+    return F.conv(F.hex(F.substr("leaf", F.lit(start), F.lit(width))), 16, 10).try_cast("bigint")
+
+
+def _is_signed() -> Column:
+    return F.col("entry_type").eqNullSafe("certificate")
+
+
+def _unwrap(leaves: DataFrame) -> DataFrame:
+    """Add each leaf's ``milliseconds``, its ``entry_type`` and its ``der``, which is null unless the frame is sound."""
+    raw = evaluate_once(leaves, "leaf", F.try_to_binary("leaf_input", F.lit("base64")))
+    entry_type = F.get(F.lit(["certificate", "precertificate"]), _number(_ENTRY_TYPE_AT, 2).cast("int"))
+    headed = raw.withColumns({"milliseconds": _number(_TIMESTAMP_AT, 8), "entry_type": entry_type})
+
+    length_at = F.when(_is_signed(), _CERTIFICATE_LENGTH_AT).otherwise(_PRECERTIFICATE_LENGTH_AT)
+    der_at, der_length = length_at + _LENGTH_BYTES, _number(length_at, _LENGTH_BYTES).cast("int")
+    is_sound = (
+        (_number(_HEADER_AT, 2) == 0)
+        & F.isnotnull("entry_type")
+        & (F.col("milliseconds") <= _LAST_MILLISECOND_OF_9999)
+        & (der_at + der_length - 1 <= F.length("leaf"))
+    )
+    return headed.withColumn("der", F.when(is_sound, F.substr("leaf", der_at, der_length)))
 
 
 def decode_leaves(leaves: DataFrame) -> DataFrame:
@@ -22,23 +52,11 @@ def decode_leaves(leaves: DataFrame) -> DataFrame:
     A leaf that cannot be decoded stays, with entry type ``malformed`` and nulls, so that its index is not
     mistaken for a gap in the log.
     """
-    raw = evaluate_once(leaves, "leaf", F.expr("try_to_binary(leaf_input, 'base64')"))
-    headed = raw.selectExpr(
-        "*",
-        f"{_number(_TIMESTAMP_AT, 8)} AS milliseconds",
-        f"CASE {_number(_ENTRY_TYPE_AT, 2)} WHEN 0 THEN true WHEN 1 THEN false END AS signed",
-    ).selectExpr("*", f"if(signed, {_CERTIFICATE_LENGTH_AT}, {_PRECERTIFICATE_LENGTH_AT}) AS length_at")
-    framed = headed.selectExpr("*", f"int({_number('length_at', 3)}) AS der_length").selectExpr(
-        "*",
-        f"""if({_number(1, 2)} = 0 AND signed IS NOT NULL AND milliseconds <= {_LAST_MILLISECOND}
-                   AND length_at + 2 + der_length <= length(leaf),
-               substr(leaf, length_at + 3, der_length), NULL) AS der""",
-    )
-    return framed.withColumn("dns_names", dns_names("der", F.expr("signed IS TRUE"))).selectExpr(
+    named = evaluate_once(_unwrap(leaves), "dns_names", dns_names("der", _is_signed()))
+    return named.selectExpr(
         *(name for name in leaves.columns if name != "leaf_input"),
         "timestamp_millis(if(dns_names IS NULL, NULL, milliseconds)) AS logged_at",
-        "CASE WHEN dns_names IS NULL THEN 'malformed' WHEN signed THEN 'certificate' ELSE 'precertificate' END"
-        " AS entry_type",
+        "if(dns_names IS NULL, 'malformed', entry_type) AS entry_type",
         "dns_names",
     )
 
@@ -47,4 +65,15 @@ def leaf_names(leaves: DataFrame) -> DataFrame:
     """One row per ``dns_name`` of each distinct leaf, with its ``position``. A leaf without names has nulls."""
     decoded = decode_leaves(leaves.distinct())
     named = decoded.selectExpr("*", "posexplode_outer(dns_names) AS (position, dns_name)").drop("dns_names")
-    return named.withColumn("position", F.expr("position + 1"))
+    return named.withColumn("position", F.col("position") + 1)
+
+
+def log_entries(leaves: DataFrame) -> DataFrame:
+    """The decodable leaves in the shape of the certificate feed, with their names not resolved."""
+    return (
+        decode_leaves(leaves)
+        .where("entry_type != 'malformed'")
+        .withColumnRenamed("logged_at", "observed_at")
+        .withColumn("dns_names", F.transform("dns_names", lambda name: F.struct(name.alias("dns_name"))))
+        .to(StructType.fromDDL(schemas.CT_CERTIFICATES))
+    )

@@ -7,7 +7,7 @@ from apexwatch.functions.addresses import ip4_number, ip4_text, is_ip4
 from apexwatch.functions.names import clean_name
 from apexwatch.functions.times import utc_day
 from apexwatch.operators.common import compare_sets, evaluate_once, latest_by_key, newest_day, non_empty
-from apexwatch.operators.joins import salted_join
+from apexwatch.operators.joins import salted_join, skew_join
 from apexwatch.operators.records import domain_records, has_type
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.scratch import materialize
@@ -96,24 +96,22 @@ def agreement_with_feed(observations: DataFrame, records: DataFrame) -> DataFram
         "if(query_type IN ('NS', 'MX'), lower(response), response) AS value",
         "observed_date",
     )
+    # The feed has far more names than were looked up, so the others are dropped before anything is compared.
+    question = ["fqdn", "record_type", "observed_date"]
+    comparable = skew_join(feed, observations.select(*question).distinct(), question, "left_semi")
     names = (
-        compare_sets(own=observations.select(*OBSERVATION_KEY), in_feed=feed)
-        .groupBy("fqdn", "record_type", "observed_date")
+        compare_sets(own=observations.select(*OBSERVATION_KEY), in_feed=comparable)
+        .groupBy(*question)
         .agg(
-            F.expr("bool_or(own) AS looked_up"),
             F.expr("bool_or(in_feed) AS measured"),
             F.expr("bool_or(own AND in_feed) AS some_shared"),
             F.expr("bool_and(own AND in_feed) AS all_shared"),
         )
     )
-    return (
-        names.where("looked_up")
-        .groupBy("observed_date", "record_type")
-        .agg(
-            F.expr("count(*) AS own_names"),
-            F.expr("count_if(NOT measured) AS not_in_feed"),
-            F.expr("count_if(all_shared) AS same_answers"),
-            F.expr("count_if(some_shared AND NOT all_shared) AS overlapping"),
-            F.expr("count_if(measured AND NOT some_shared) AS disjoint"),
-        )
+    return names.groupBy("observed_date", "record_type").agg(
+        F.expr("count(*) AS own_names"),
+        F.expr("count_if(NOT measured) AS not_in_feed"),
+        F.expr("count_if(all_shared) AS same_answers"),
+        F.expr("count_if(some_shared AND NOT all_shared) AS overlapping"),
+        F.expr("count_if(measured AND NOT some_shared) AS disjoint"),
     )

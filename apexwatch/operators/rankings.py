@@ -45,7 +45,11 @@ def lookup_targets(ranking: DataFrame, size: int = TOP_DOMAINS) -> DataFrame:
 
 
 def movers(ranking: DataFrame) -> DataFrame:
-    """Domains that entered or left the ranking, or halved or doubled their rank, since the ranking before."""
+    """Domains that entered or left the ranking, or halved or doubled their rank, since the ranking before.
+
+    Each entry counts as the rank of its own day and as the previous rank of the next day in the calendar,
+    so one aggregation also finds the domains that only one of two days has.
+    """
     calendar = ranking.agg(F.expr("sort_array(collect_set(observed_date))")).scalar()
     placed = non_empty(ranking, "apex").select(
         F.expr("lower(apex) AS apex"), "rank", F.array_position(calendar, F.col("observed_date")).alias("place")

@@ -7,7 +7,7 @@ from apexwatch import schemas
 from apexwatch.functions.addresses import ip4_number, network_start
 from apexwatch.functions.parsing import UINT32_MAX, compact_date, iso_date, json_values, unsigned
 from apexwatch.operators.common import evaluate_once, latest_by_key
-from apexwatch.operators.joins import salted_join
+from apexwatch.operators.joins import skew_join
 from apexwatch.scratch import materialize
 
 
@@ -96,6 +96,11 @@ def newest_blocks(blocks: DataFrame) -> DataFrame:
     return latest_by_key(blocks, ["prefix_start", "prefix_end", "prefix_len"], version)
 
 
+def both_feeds(delegated: DataFrame, whois: DataFrame) -> DataFrame:
+    """The blocks of both tables, each with the ``feed`` that it comes from."""
+    return delegated.withColumn("feed", F.lit("delegated")).unionByName(whois.withColumn("feed", F.lit("whois")))
+
+
 def _enclosing_networks(rows: DataFrame, address: str, blocks: DataFrame) -> DataFrame:
     """Each row once for each prefix length in ``blocks`` (33 at most), with the network around its address.
 
@@ -113,13 +118,12 @@ def locate_addresses(addresses: DataFrame, delegated: DataFrame, whois: DataFram
     blocks of a feed at most, so no key of the last join is hot, however the addresses cluster.
     """
     fields = ("prefix_len", "feed", "prefix_start", "prefix_end", "country", "org", "source")
-    both = delegated.withColumn("feed", F.lit("delegated")).unionByName(whois.withColumn("feed", F.lit("whois")))
-    blocks = materialize(both.select(*fields))
+    blocks = materialize(both_feeds(delegated, whois).select(*fields))
     placed = materialize(addresses.withColumn("network", network_start("ip4", 24)))
 
     wide = blocks.where("prefix_len < 24")
     probes = _enclosing_networks(placed.select("network").distinct(), "network", wide)
-    around = salted_join(probes, wide, ["prefix_start", "prefix_len"])
+    around = skew_join(probes, wide, ["prefix_start", "prefix_len"])
     inside = blocks.where("prefix_len >= 24").withColumn("network", network_start("prefix_start", 24))
     candidates = around.unionByName(inside).groupBy("network").agg(F.collect_list(F.struct(*fields)).alias("near"))
 
@@ -138,23 +142,25 @@ def locate_addresses(addresses: DataFrame, delegated: DataFrame, whois: DataFram
 
 def block_overlaps(delegated: DataFrame, whois: DataFrame) -> DataFrame:
     """Every delegated and WHOIS block that share an address. CIDR blocks overlap only by nesting."""
-    fields = ("prefix_start", "prefix_len", "country")
-    both = delegated.selectExpr(*fields, "false AS is_whois").unionByName(whois.selectExpr(*fields, "true AS is_whois"))
-    blocks = materialize(both)
+    blocks = materialize(both_feeds(delegated, whois).select("prefix_start", "prefix_len", "country", "feed"))
+    # Each block, as the inner one, looks for the blocks around it in the other feed.
     inner = blocks.selectExpr(
-        "prefix_start AS inner_start", "prefix_len AS inner_len", "country AS inner_country", "NOT is_whois AS is_whois"
+        "prefix_start AS inner_start",
+        "prefix_len AS inner_len",
+        "country AS inner_country",
+        "if(feed = 'whois', 'delegated', 'whois') AS feed",
     )
-    # Equal blocks enclose each other, so only the WHOIS block looks for its equal.
+    # Equal blocks enclose each other, so they are matched from one side only.
     probes = _enclosing_networks(inner, "inner_start", blocks).where(
-        "prefix_len < inner_len OR (prefix_len = inner_len AND NOT is_whois)"
+        "prefix_len < inner_len OR (prefix_len = inner_len AND feed = 'delegated')"
     )
-    return salted_join(probes, blocks, ["prefix_start", "prefix_len", "is_whois"]).selectExpr(
-        "if(is_whois, inner_start, prefix_start) AS delegated_start",
-        "if(is_whois, inner_len, prefix_len) AS delegated_len",
-        "if(is_whois, prefix_start, inner_start) AS whois_start",
-        "if(is_whois, prefix_len, inner_len) AS whois_len",
-        "CASE WHEN is_whois THEN 'whois_covers' WHEN prefix_len = inner_len THEN 'equal' ELSE 'whois_inside' END"
-        " AS relation",
+    return skew_join(probes, blocks, ["prefix_start", "prefix_len", "feed"]).selectExpr(
+        "if(feed = 'delegated', prefix_start, inner_start) AS delegated_start",
+        "if(feed = 'delegated', prefix_len, inner_len) AS delegated_len",
+        "if(feed = 'whois', prefix_start, inner_start) AS whois_start",
+        "if(feed = 'whois', prefix_len, inner_len) AS whois_len",
+        """CASE WHEN feed = 'whois' THEN 'whois_covers' WHEN prefix_len = inner_len THEN 'equal'
+                ELSE 'whois_inside' END AS relation""",
         "shiftleft(1L, 32 - inner_len) AS shared_addresses",
         "country != '' AND inner_country != '' AND country != inner_country AS country_differs",
     )

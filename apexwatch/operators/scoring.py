@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apexwatch.functions.parsing import sql_strings
-
 LURE_WORDS = ("login", "secure", "verify", "account")
 
 
@@ -71,25 +69,25 @@ def with_brand_matches(documents: DataFrame, matches: DataFrame) -> DataFrame:
 def score(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Set ``signals`` (with their weights), ``categories``, ``risk_score`` and ``risk_band``."""
     rules = sorted(policy.rules, key=lambda rule: rule.signal)
-    flags = [f"fired_{number}" for number in range(len(rules))]
-    tested = documents.withColumns({flag: F.expr(rule.condition) for flag, rule in zip(flags, rules, strict=True)})
-
-    def of_fired(values: list[str]) -> str:
-        chosen = (f"if({flag}, array({value}), array())" for flag, value in zip(flags, values, strict=True))
-        return f"concat({', '.join(chosen)})"
-
-    signals = of_fired([sql_strings([rule.signal]) for rule in rules])
-    categories = of_fired([sql_strings([rule.category]) for rule in rules])
-    weights = [f"{float(rule.weight)}D" for rule in rules]
-    total = " + ".join(f"if({flag}, {weight}, 0)" for flag, weight in zip(flags, weights, strict=True))
-    scored = tested.withColumns(
-        {
-            "signals": F.expr(f"map_from_arrays({signals}, {of_fired(weights)})"),
-            "categories": F.expr(f"sort_array(array_distinct({categories}))"),
-            "risk_score": F.expr(total),
-        }
-    )
-    band = F.when(F.expr("risk_score = 0"), policy.zero_band)
+    band = F.when(F.col("risk_score") == 0, policy.zero_band)
     for step in policy.bands:
         band = band.when(F.col("risk_score") < step.below, step.name)
-    return scored.withColumn("risk_band", band).drop(*flags)
+    return (
+        documents.withColumn("fired", F.concat(*map(_if_fired, rules)))
+        .withColumns(
+            {
+                "signals": F.map_from_arrays("fired.signal", "fired.weight"),
+                "categories": F.sort_array(F.array_distinct("fired.category")),
+                "risk_score": sum(F.zeroifnull(F.get("fired.weight", place)) for place in range(len(rules))),
+            }
+        )
+        .withColumn("risk_band", band)
+        .drop("fired")
+    )
+
+
+def _if_fired(rule: Rule) -> Column:
+    """An array that holds the rule if it fires, and is empty otherwise."""
+    fields = {"signal": rule.signal, "weight": float(rule.weight), "category": rule.category}
+    described = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.array_repeat(described, F.when(F.expr(rule.condition), 1).otherwise(0))

@@ -26,25 +26,35 @@ def presence_runs(rows: DataFrame, group: Sequence[str], member: Sequence[str],
         .groupBy(*group)
         .agg(F.expr("sort_array(collect_set(day)) AS calendar"))
     )
-    places = F.expr("transform(days, day -> int(array_position(calendar, day)) - 1)")
-    runs = evaluate_once(salted_join(seen, calendars, group), "places", places).selectExpr(
-        "*",
-        """inline(arrays_zip(
-               filter(places, (place, i) -> get(places, i - 1) IS DISTINCT FROM place - 1),
-               filter(places, (place, i) -> get(places, i + 1) IS DISTINCT FROM place + 1)
-           )) AS (first_place, last_place)""",
-    )
+    runs = _run_places(salted_join(seen, calendars, group))
     return runs.selectExpr(
         *group,
         *member,
-        "calendar[first_place] AS run_start",
-        "calendar[last_place] AS run_end",
+        "calendar[first_place - 1] AS run_start",
+        "calendar[last_place - 1] AS run_end",
         "bigint(last_place - first_place + 1) AS run_days",
         "days[0] AS first_seen",
         "element_at(days, -1) AS last_seen",
-        "get(calendar, first_place - 1) AS day_before",
-        "get(calendar, last_place + 1) AS day_after",
+        "get(calendar, first_place - 2) AS day_before",
+        "get(calendar, last_place) AS day_after",
+    )
+
+
+def _run_places(members: DataFrame) -> DataFrame:
+    """One row per run of a member's ``days``, with its ``first_place`` and ``last_place`` in the ``calendar``."""
+    spanned = members.selectExpr(
+        "*",
+        "int(array_position(calendar, days[0])) AS first_place",
+        "int(array_position(calendar, element_at(days, -1))) AS last_place",
     )
+    # Most members never miss a day, and then their other days need not be looked up.
+    is_unbroken = "last_place - first_place + 1 = size(days)"
+    places = "transform(days, day -> int(array_position(calendar, day)))"
+    placed = evaluate_once(spanned, "places", F.expr(f"if({is_unbroken}, NULL, {places})"))
+    starts = "filter(places, (place, i) -> get(places, i - 1) IS DISTINCT FROM place - 1)"
+    ends = "filter(places, (place, i) -> get(places, i + 1) IS DISTINCT FROM place + 1)"
+    runs = f"arrays_zip(coalesce({starts}, array(first_place)), coalesce({ends}, array(last_place)))"
+    return placed.selectExpr(*members.columns, f"inline({runs}) AS (first_place, last_place)")
 
 
 def record_timeline(records: DataFrame) -> DataFrame:

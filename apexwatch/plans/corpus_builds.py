@@ -1,7 +1,7 @@
 """Jobs that publish snapshots of domain documents, from country lists and from zone files."""
 
-from collections import defaultdict
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from apexwatch.session import concurrently
 from apexwatch.sources.landing import Publication, newest_within
 from apexwatch.storage.lake import Lake, as_rejects
 from apexwatch.storage.ledger import Outcome
-from apexwatch.storage.table import Piece
+from apexwatch.storage.table import Piece, within
 
 
 @job("cctld_corpus_weekly_build")
@@ -99,19 +99,22 @@ def _previous_names(run: Run, landed: Sequence[Publication]) -> tuple[DataFrame,
     Normally that is the last published snapshot. Files that landed after it but were never built, as on a
     first run or after an outage, are tried first, newest first.
     """
-    tlds = {found.source for found in landed}
-    published = run.lake.corpus.table.pieces(lambda p: p.feed == "zone" and p.tld in tlds and p.index_date < run.day)
-    baseline = {piece.tld: piece for piece in sorted(published, key=lambda piece: piece.index_date)}
-    unbuilt = defaultdict(list)
-    for found in landed:
-        if found.day < run.day and (found.source not in baseline or found.day > baseline[found.source].index_date):
-            unbuilt[found.source].append(found)
-
-    parts, from_files = [], set()
-    while newest := [days.pop() for tld, days in unbuilt.items() if days and tld not in from_files]:
-        records = zones.delegation_records(zones.parse_records(run.landing.zones.read(newest), run.suffixes))
+    tlds, table = {found.source for found in landed}, run.lake.corpus.table
+    earlier = [piece for piece in table.pieces(within(feed=["zone"], tld=tlds)) if piece.index_date < run.day]
+    last_built = {tld: pieces[0] for tld, pieces in snapshots.newest_first(earlier).items()}
+
+    def is_unbuilt(found: Publication) -> bool:
+        built_day = last_built[found.source].index_date if found.source in last_built else date.min
+        return built_day < found.day < run.day
+
+    untried, parts, from_files = set(filter(is_unbuilt, landed)), [], set()
+    while untried:
+        newest = {found.source: found for found in sorted(untried)}.values()
+        lines = run.landing.zones.read(newest).hint("rebalance")
+        records = zones.delegation_records(zones.parse_records(lines, run.suffixes))
         parts.append(materialize(records.selectExpr("tld", "apex AS fqdn").distinct()))
         from_files.update(tld for [tld] in parts[-1].select("tld").distinct().collect())
+        untried = {found for found in untried.difference(newest) if found.source not in from_files}
 
-    stored = run.lake.corpus.table.read(lambda piece: piece == baseline.get(piece.tld) and piece.tld not in from_files)
-    return union_all([stored.select("tld", "fqdn"), *parts]), from_files | baseline.keys()
+    stored = table.read_pieces([piece for tld, piece in last_built.items() if tld not in from_files])
+    return union_all([stored.select("tld", "fqdn"), *parts]), from_files | last_built.keys()

@@ -9,9 +9,11 @@ from apexwatch.streaming.batches import Follower
 
 
 @job("ct_log_incremental_ingest")
-def ingest_certificates(run: Run, followers: Sequence[Follower] = certificate_stream.FOLLOWERS) -> Outcome:
+def ingest_certificates(
+    run: Run, raw_leaves: bool = False, followers: Sequence[Follower] = certificate_stream.FOLLOWERS
+) -> Outcome:
     """Store the log entries that have landed since the last run. Reports all stored observations."""
-    certificate_stream.start(run.platform, followers).awaitTermination()
+    certificate_stream.start(run.platform, followers, raw_leaves=raw_leaves).awaitTermination()
     return Outcome(run.lake.certificates.read().count())
 
 

@@ -16,6 +16,7 @@ CT_CERTIFICATES = """
     cert_index BIGINT, ct_log_source STRING, observed_at TIMESTAMP,
     dns_names ARRAY<STRUCT<dns_name: STRING, resolved_ip4: BIGINT, resolved_ip6: STRING, asn: BIGINT,
                            country: STRING, dnssec_ad: BOOLEAN, ttl: BIGINT>>"""
+CT_LEAVES = "cert_index BIGINT, ct_log_source STRING, leaf_input STRING"
 ZONE_MESSAGES = "message_id BIGINT, received_at TIMESTAMP, payload STRING"
 RESOLVER_ANSWERS = "fqdn STRING, record_type STRING, value STRING, ttl BIGINT, observed_at TIMESTAMP"
 PTR_ANSWERS = "ip STRING, ptr STRING, asn BIGINT, country STRING, observed_at TIMESTAMP"

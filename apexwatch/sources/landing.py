@@ -95,6 +95,7 @@ class Landing:
         self.answers = DatedFeed(root / "answers", [], "observed_date", schemas.RESOLVER_ANSWERS, "parquet")
         self.ptr_answers = DatedFeed(root / "ptr_answers", [], "observed_date", schemas.PTR_ANSWERS, "parquet")
         self.certificates = LiveFeed(root / "certificates", schemas.CT_CERTIFICATES)
+        self.leaves = LiveFeed(root / "leaves", schemas.CT_LEAVES)
         self.zone_messages = LiveFeed(root / "zone_messages", schemas.ZONE_MESSAGES)
 
     def read_measurements(self, publications: Iterable[Publication]) -> DataFrame:

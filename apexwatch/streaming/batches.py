@@ -33,13 +33,19 @@ Follower = Callable[[Platform, Arrival], None]
 
 
 def start_batches(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Batch], None], every: str | None = None
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Batch], None], every: str | None, *, cache: bool
 ) -> StreamingQuery:
-    """Handle what has arrived since the last run and stop, or keep going ``every`` so often ("1 minute")."""
+    """Handle what has arrived since the last run and stop, or keep going ``every`` so often ("1 minute").
+
+    A batch is read several times, so ``cache`` it if it is costly to parse.
+    """
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(query_id, number))
+        try:
+            handle(rows.persist() if cache else rows, Batch(query_id, number))
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle_numbered).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

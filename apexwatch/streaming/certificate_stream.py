@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apexwatch.environment import Platform
 from apexwatch.functions.times import utc_day
-from apexwatch.operators import brands, certificates
+from apexwatch.operators import brands, certificates, leaves
 from apexwatch.operators.joins import not_yet_in
 from apexwatch.storage.table import Batch
 from apexwatch.streaming.batches import Arrival, Follower, days_of, notify, start_batches
@@ -31,10 +31,14 @@ def start(
     platform: Platform,
     followers: Sequence[Follower] = FOLLOWERS,
     *,
+    raw_leaves: bool = False,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store one observation per name on each entry that is new, and pass those on to the followers."""
+    """Store one observation per name on each entry that is new, and pass those on to the followers.
+
+    Entries land decoded, or, with ``raw_leaves``, just as the logs serve them.
+    """
     log, suffixes = platform.lake.certificates, platform.suffixes
 
     def ingest(entries: DataFrame, batch: Batch) -> None:
@@ -45,5 +49,8 @@ def start(
         log.hot.add(certificates.certified_names(unseen, suffixes), batch)
         notify(followers, platform, Arrival(batch, delivered, log.hot.added_by(batch), days))
 
-    entries = platform.landing.certificates.read_stream(files_per_batch)
-    return start_batches(entries, platform.lake.checkpoint("certificates"), ingest, every)
+    if raw_leaves:
+        name, stream = "leaves", leaves.log_entries(platform.landing.leaves.read_stream(files_per_batch))
+    else:
+        name, stream = "certificates", platform.landing.certificates.read_stream(files_per_batch)
+    return start_batches(stream, platform.lake.checkpoint(name), ingest, every, cache=raw_leaves)

@@ -92,14 +92,10 @@ def start(
         lake.zone_events.add(suffixes.with_apex(unseen, "name"), batch)
         notify(followers, platform, Arrival(batch, events, lake.zone_events.added_by(batch), days))
 
-    def ingest(messages: DataFrame, batch: Batch) -> None:
-        parsed = zone_events.parse_messages(messages).persist()
-        try:
-            delivered = zone_events.deliveries(parsed)
-            days = days_of(delivered, "event_date")
-            concurrently(platform.spark, partial(quarantine, parsed, batch), partial(store, delivered, days, batch))
-        finally:
-            parsed.unpersist()
-
-    messages = platform.landing.zone_messages.read_stream(files_per_batch)
-    return start_batches(messages, lake.checkpoint("zone_events"), ingest, every)
+    def ingest(parsed: DataFrame, batch: Batch) -> None:
+        delivered = zone_events.deliveries(parsed)
+        days = days_of(delivered, "event_date")
+        concurrently(platform.spark, partial(quarantine, parsed, batch), partial(store, delivered, days, batch))
+
+    stream = zone_events.parse_messages(platform.landing.zone_messages.read_stream(files_per_batch))
+    return start_batches(stream, lake.checkpoint("zone_events"), ingest, every, cache=True)

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     """A session far from UTC, since no result may depend on the session's time zone."""
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from apexwatch import schemas
 from apexwatch.functions.x509 import read_dns_names
 from apexwatch.operators import certificates, leaves
+from apexwatch.plans import live_feeds
 from tests.odd_feeds import certificate
 from tests.support import at, frame, may, tuples
 
@@ -68,6 +69,17 @@ def test_leaves_decode_and_malformed_ones_keep_their_index():
     ]
 
 
+def test_raw_leaves_stream_into_observations(platform):
+    contents = [leaf(b"\0\0", signed(["*.Shop.xa", "b.co.qm"])), b"garbage"]
+    landed = [(index, "oak", base64.b64encode(content).decode()) for index, content in enumerate(contents)]
+    frame(schemas.CT_LEAVES, landed * 2).write.parquet(platform.landing.leaves.folder.path)
+    assert live_feeds.ingest_certificates(platform, may(29), raw_leaves=True, followers=[]).output_rows == 2
+    assert tuples(platform.lake.certificates.read(), "apex", "observed_date", "has_wildcard", "asn") == [
+        ("b.co.qm", may(29), 0, 0),
+        ("shop.xa", may(29), 1, 0),
+    ]
+
+
 def test_a_redelivered_entry_counts_once_but_a_second_log_counts_again(suffixes):
     entries = [certificate(1, at(29), "*.Shop.xa.", "shop.xa", None, ".", log=log) for log in ("oak", "oak", "elm")]
     found = certificates.observe(frame(schemas.CT_CERTIFICATES, entries), suffixes)

@@ -1,11 +1,13 @@
 """A whole day through the command line: land the feeds, run every job, and look things up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from apexwatch import cli, investigate
 from apexwatch.plans import daily
+from apexwatch.queries.catalog import QUERIES
 from apexwatch.storage.folder import Folder
 from apexwatch.storage.lake import Lake
 from tests.support import may, tuples
@@ -86,3 +88,9 @@ def test_a_query_is_shown(odd_dir, capsys):
 
 def test_a_failed_job_sets_the_exit_status(tmp_path):
     assert cli.main(["run", "cctld_corpus_weekly_build", "--date", "2026-05-29", "--root", str(tmp_path)]) == 1
+
+
+@pytest.mark.parametrize(("page", "names"), [("queries.md", QUERIES), ("operations.md", daily.JOBS)])
+def test_everything_that_can_be_run_is_documented(page, names):
+    text = (Path(__file__).parents[1] / "docs" / page).read_text()
+    assert [name for name in names if f"`{name}`" not in text] == []
