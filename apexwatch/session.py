@@ -1,35 +1,34 @@
 """Building a Spark session, and running independent Spark actions side by side."""
 
-import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Hot keys are split at run time, even where that costs another shuffle. Beyond 2,000 shuffle partitions
-    # Spark averages block sizes, and would not see a hot one unless told to record outliers.
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, and sees no hot key unless it records outliers.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # DNS data takes a few bytes per row on disk, so file sizes understate both tasks and broadcasts.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.sources.fileCompressionFactor": "8",
     # Iterations and micro-batches repeat their stages, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# One machine: as many shuffle partitions as cores, and small inputs still spread over all of them.
-LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Hot keys are split at run time, even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # DNS data takes a few bytes per row on disk, so file sizes understate both tasks and broadcasts.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.sources.fileCompressionFactor": "8",
+}
+
+# On one machine, small inputs should still spread over all cores.
+LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
@@ -38,13 +37,19 @@ LOCAL_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. They affect speed only, never results."""
-    builder = SparkSession.builder.appName("apexwatch").config(map=SETTINGS)
-    if master:
-        builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """A session tuned for these jobs, which give the same results on any other.
+
+    The defaults yield to ``settings``, to ``spark-submit`` options and to the cluster's configuration.
+    """
+    builder = SparkSession.builder.appName("apexwatch").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context, defaults = spark.sparkContext, DEFAULTS
+    if context.master.startswith("local"):
+        defaults = {**DEFAULTS, **LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    for name, value in defaults.items():
+        if not context.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

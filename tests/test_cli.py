@@ -86,6 +86,10 @@ def test_a_query_is_shown(odd_dir, capsys):
     assert "missing_entries" in capsys.readouterr().out
 
 
+def test_commands_leave_configured_settings_alone(spark, root):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+
+
 def test_a_failed_job_sets_the_exit_status(tmp_path):
     assert cli.main(["run", "cctld_corpus_weekly_build", "--date", "2026-05-29", "--root", str(tmp_path)]) == 1
 
