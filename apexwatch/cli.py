@@ -39,6 +39,7 @@ JOB_OPTIONS = {
     "sources": {"nargs": "+", "help": "load only these DNS sources"},
     "tlds": {"nargs": "+", "help": "load only these country lists"},
     "exclude": {"nargs": "+", "help": "leave out these zones"},
+    "short_form": {"action": "store_true", "help": "also read zone lines that depend on earlier ones"},
     "registries": {"nargs": "+", "help": "load only these address registries"},
     "look_back": {"type": int, "help": "days in which to look for a source's newest file"},
     "catch_up": {"action": "store_true", "help": "also load the landed days that no run has loaded yet"},
@@ -75,7 +76,8 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the certificate logs and the live zone feed until stopped."""
-    platform, pace = _platform(spark, args), {"files_per_batch": args.files_per_batch, "every": args.every}
+    platform = _platform(spark, args)
+    pace = {"files_per_batch": args.files_per_batch, "every": args.every}
     certificate_stream.start(platform, raw_leaves=args.raw_leaves, **pace)
     zone_stream.start(platform, **pace)
     spark.streams.awaitAnyTermination()
@@ -141,7 +143,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    running, yesterday = command(run, places), datetime.now(UTC).date() - timedelta(1)
+    yesterday = datetime.now(UTC).date() - timedelta(1)
+    running = command(run, places)
     running.add_argument("jobs", nargs="*", choices=list(daily.JOBS), metavar="job", help="%(choices)s")
     running.add_argument("--date", type=date.fromisoformat, default=yesterday, help="by default, yesterday in UTC")
     running.add_argument("--all", action="store_true", help="also run the jobs that follow the feed loads")

@@ -15,6 +15,8 @@ from apexwatch.functions.times import utc_day
 from apexwatch.operators.brands import match_brands
 from apexwatch.operators.documents import with_name_features
 from apexwatch.operators.joins import skew_join
+from apexwatch.operators.profiles import PROFILE_TYPES
+from apexwatch.operators.records import domain_records
 from apexwatch.operators.scoring import LURE_WORDS
 
 # Each is scaled by hand to about 0..1, so that one penalty suits them and the one-hot categories alike.
@@ -63,7 +65,8 @@ def with_evidence(names: DataFrame, records: DataFrame, brand_terms: DataFrame)
     """Add the evidence columns to distinct lower-cased ``fqdn`` values. No verdict enters them."""
     featured = with_name_features(names.withColumn("tld", last_label("fqdn")))
     brands = match_brands(featured, brand_terms).groupBy("fqdn").agg(F.expr("count(*) AS brands"))
-    own_records = skew_join(records.withColumn("fqdn", F.lower("apex")), names, ["fqdn"], "left_semi")
+    profiled = domain_records(records, PROFILE_TYPES)
+    own_records = skew_join(profiled.withColumn("fqdn", F.lower("apex")), names, ["fqdn"], "left_semi")
     return (
         featured.join(brands, "fqdn", "left")
         .join(_dns_evidence(own_records), "fqdn", "left")

@@ -16,6 +16,9 @@ from apexwatch.scratch import materialize
 
 HUB_DOMAINS = 50
 
+# Planning slows down as iterations pile up in one plan, so their result is stored this often.
+_ITERATIONS_PER_PLAN = 4
+
 
 @dataclass(frozen=True)
 class SharingGraph:
@@ -29,6 +32,11 @@ class SharingGraph:
     domains: DataFrame
     memberships: DataFrame
 
+    @property
+    def shared(self) -> DataFrame:
+        """The memberships of circles with more than one domain."""
+        return self.memberships.where("circle_size > 1")
+
 
 def build_graph(records: DataFrame, hub_domains: int = HUB_DOMAINS) -> SharingGraph:
     """Link lower-cased domains to hosts. A host with more than ``hub_domains`` is mass hosting and no evidence."""
@@ -63,7 +71,7 @@ def _clusters_of(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def clusters(graph: SharingGraph) -> DataFrame:
     """Each domain with the least domain and the size of the cluster that chains of shared hosts join it to."""
-    connected = _clusters_of(graph.memberships.where("circle_size > 1"), ["circle"])
+    connected = _clusters_of(graph.shared, ["circle"])
     return graph.domains.join(connected, "apex", "left").selectExpr(
         "apex", "coalesce(cluster_id, apex) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
@@ -82,16 +90,20 @@ def certificate_clusters(observations: DataFrame, hub_domains: int = HUB_DOMAINS
 def related_domains(graph: SharingGraph, size: int = 5) -> DataFrame:
     """For each domain, the others with the most similar hosts (Jaccard). The hub threshold bounds the pairs."""
     totals = graph.memberships.groupBy("apex").agg(F.expr("sum(hosts) AS total"))
-    pairs = (
-        salted_join(graph.memberships.where("circle_size > 1"), totals, ["apex"])
+    circles = (
+        salted_join(graph.shared, totals, ["apex"])
         .groupBy("circle", "hosts")
         .agg(F.expr("collect_list((apex, total)) AS members"))
-        .selectExpr("*", "inline(members)")
+    )
+    neighbours = (
+        circles.selectExpr("*", "inline(members)")
         .selectExpr("apex", "total", "hosts", "inline(members) AS (related_apex, related_total)")
         .where("apex != related_apex")
-        .groupBy("apex", "related_apex", F.expr("total + related_total AS both"))
+    )
+    pairs = (
+        neighbours.groupBy("apex", "related_apex", F.expr("total + related_total AS both_totals"))
         .agg(F.expr("sum(hosts) AS shared_hosts"))
-        .withColumn("similarity", F.expr("shared_hosts / (both - shared_hosts)"))
+        .withColumn("similarity", F.expr("shared_hosts / (both_totals - shared_hosts)"))
     )
     best = first_per_group(pairs, ["apex"], [F.desc("similarity"), F.desc("shared_hosts"), "related_apex"], size)
     return best.select("apex", "position", "related_apex", "shared_hosts", "similarity")
@@ -103,10 +115,11 @@ def hops_from_seeds(graph: SharingGraph, seeds: DataFrame) -> DataFrame:
     The search is breadth-first from all seeds at once. In an undirected graph a level can border only on
     the two levels before it, so no step handles all that was reached, and a small one shuffles only itself.
     """
-    shared = graph.memberships.where("circle_size > 1").select("circle", "apex")
+    shared = graph.shared.select("circle", "apex")
     start = graph.domains.join(seeds, "apex", "left_semi")
     levels = [materialize(start.selectExpr("apex", "0 AS hops", "apex AS nearest_seed"))]
-    nearest, hot_domains = F.expr("min(nearest_seed) AS nearest_seed"), HotKeys(shared, ["apex"])
+    hot_domains = HotKeys(shared, ["apex"])
+    nearest = F.expr("min(nearest_seed) AS nearest_seed")
     for hops in count(1):
         circles = broadcast_if_small(hot_domains.join(shared, levels[-1]).groupBy("circle").agg(nearest))
         reached = shared.join(circles, "circle").groupBy("apex").agg(nearest)
@@ -125,7 +138,8 @@ def spread_risk(graph: SharingGraph, seeds: DataFrame, iterations: int = 10, res
     priors = materialize(
         graph.domains.join(seeds.withColumn("prior", F.lit(1.0)), "apex", "left").fillna({"prior": 0.0})
     )
-    scores, hot_domains = priors.withColumn("score", F.col("prior")), HotKeys(graph.memberships, ["apex"])
+    hot_domains = HotKeys(graph.memberships, ["apex"])
+    scores = priors.withColumn("score", F.col("prior"))
     for iteration in range(1, iterations + 1):
         scores = (
             hot_domains.join(graph.memberships, scores)
@@ -133,7 +147,7 @@ def spread_risk(graph: SharingGraph, seeds: DataFrame, iterations: int = 10, res
             .groupBy("apex", "prior")
             .agg(F.expr(f"{restart}D * prior + {1 - restart}D * sum(hosts * host_score) / sum(hosts) AS score"))
         )
-        if iteration % 4 == 0:
+        if iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
     return priors.join(scores.drop("prior"), "apex", "left").selectExpr(
         "apex", "prior = 1 AS is_seed", "least(coalesce(score, prior), 1) AS score"

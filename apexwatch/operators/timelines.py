@@ -83,6 +83,7 @@ def infrastructure_changes(records: DataFrame, types: Sequence[str] = LINK_TYPES
         F.expr("sort_array(collect_list(response) FILTER (WHERE step = -1)) AS removed"),
         F.expr("sum(step) AS growth"),
     )
+    # The running growth is the size of the day's set. If all of that is new, nothing was kept.
     set_size = "sum(growth) OVER (PARTITION BY apex, query_type ORDER BY observed_date)"
     moves = days.withColumn("full_move", F.expr(f"size(added) = {set_size}"))
     return moves.where("previous_date IS NOT NULL").drop("growth")

@@ -92,6 +92,15 @@ def short_form_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Data
     )
 
 
+def in_full_form(lines: DataFrame) -> DataFrame:
+    """The lines, with each infrastructure record written out so that it no longer depends on those before it."""
+    written_out = short_form_records(lines).selectExpr(
+        "file_id", "line_no", "concat_ws(' ', owner || '.', string(ttl), 'IN', record_type, response) AS full_line"
+    )
+    joined = lines.join(written_out, ["file_id", "line_no"], "left")
+    return joined.withColumn("line", F.coalesce("full_line", "line")).select(*lines.columns)
+
+
 def _with_record_fields(rows: DataFrame) -> DataFrame:
     """Split ``text`` into an optional ``ttl``, a ``record_type`` and its ``data``, skipping owner and class."""
     split = evaluate_once(rows, "fields", F.split("text", " "))

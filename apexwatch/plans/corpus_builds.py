@@ -39,10 +39,13 @@ def build_list_corpus(
 
 
 @job("zone_corpus_daily_build")
-def build_zone_corpus(run: Run, exclude: Collection[str] = (), keep: int = snapshots.SNAPSHOTS_KEPT) -> Outcome:
+def build_zone_corpus(
+    run: Run, exclude: Collection[str] = (), keep: int = snapshots.SNAPSHOTS_KEPT, short_form: bool = False
+) -> Outcome:
     """Parse the day's zone files, publish a snapshot per TLD with its new names marked, and prune old ones.
 
     A TLD that fails is reported once the others are published. A restart takes up only unpublished TLDs.
+    Lines that depend on earlier ones cost a shuffle, and so are quarantined unless ``short_form`` is set.
     """
     corpus = run.lake.corpus
 
@@ -53,7 +56,7 @@ def build_zone_corpus(run: Run, exclude: Collection[str] = (), keep: int = snaps
     finished = set() if run.forced else {piece.tld for piece in corpus.table.pieces(is_todays)}
     due = {found.source for found in landed if found.day == run.day} - finished
     failures = isolating_failures(
-        due, lambda tlds: _publish_zones(run, [found for found in landed if found.source in tlds])
+        due, lambda tlds: _publish_zones(run, [found for found in landed if found.source in tlds], short_form)
     )
     corpus.prune(keep)
     refresh_statistics(run.lake)
@@ -82,18 +85,23 @@ def store_zone_records(platform: Platform, lines: DataFrame, reloaded: Collectio
     return stored
 
 
-def _publish_zones(run: Run, landed: Sequence[Publication]) -> None:
+def _read_zones(run: Run, landed: Collection[Publication], short_form: bool) -> DataFrame:
+    lines = run.landing.read_zone_lines(landed)
+    return zones.in_full_form(lines) if short_form else lines
+
+
+def _publish_zones(run: Run, landed: Sequence[Publication], short_form: bool) -> None:
     todays = [found for found in landed if found.day == run.day]
     zone_records, (previous_names, compared) = concurrently(
         run.platform.spark,
-        lambda: store_zone_records(run.platform, run.landing.read_zone_lines(todays), todays),
-        lambda: _previous_names(run, landed),
+        lambda: store_zone_records(run.platform, _read_zones(run, todays, short_form), todays),
+        lambda: _previous_names(run, landed, short_form),
     )
     unmarked = snapshots.zone_documents(zones.apex_rollup(zone_records))
     run.lake.corpus.publish(snapshots.mark_new(unmarked, previous_names, compared))
 
 
-def _previous_names(run: Run, landed: Sequence[Publication]) -> tuple[DataFrame, set[str]]:
+def _previous_names(run: Run, landed: Sequence[Publication], short_form: bool) -> tuple[DataFrame, set[str]]:
     """The names of each TLD on its newest earlier day that has any, and the TLDs that have such a day.
 
     Normally that is the last published snapshot. Files that landed after it but were never built, as on a
@@ -110,8 +118,7 @@ def _previous_names(run: Run, landed: Sequence[Publication]) -> tuple[DataFrame,
     untried, parts, from_files = set(filter(is_unbuilt, landed)), [], set()
     while untried:
         newest = {found.source: found for found in sorted(untried)}.values()
-        lines = run.landing.zones.read(newest).hint("rebalance")
-        records = zones.delegation_records(zones.parse_records(lines, run.suffixes))
+        records = zones.delegation_records(zones.parse_records(_read_zones(run, newest, short_form), run.suffixes))
         parts.append(materialize(records.selectExpr("tld", "apex AS fqdn").distinct()))
         from_files.update(tld for [tld] in parts[-1].select("tld").distinct().collect())
         untried = {found for found in untried.difference(newest) if found.source not in from_files}

@@ -34,6 +34,7 @@ FOLLOW_UP_JOBS = (
     corpus_upkeep.export_case_files,
     corpus_upkeep.update_statistics,
     training.retrain_classifier,
+    training.classify_domains,
     live_feeds.archive_certificates,
     bulk_dns.expire_history,
     corpus_upkeep.prune_snapshots,

@@ -1,4 +1,4 @@
-"""The job that retrains the abuse classifier."""
+"""The jobs that retrain the abuse classifier and apply it."""
 
 import logging
 import uuid
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from apexwatch.environment import Platform
 from apexwatch.models import abuse
-from apexwatch.plans.context import Run, job
+from apexwatch.plans.context import JobError, Run, job
 from apexwatch.scratch import materialize
 from apexwatch.storage.ledger import Outcome
 
@@ -51,3 +51,18 @@ def retrain_classifier(run: Run, held_out_days: int = HELD_OUT_DAYS) -> Outcome:
     """Train and save the abuse classifier on the verdicts and the stored history, and report its quality."""
     training = train_classifier(run.platform, run.lake.history.by_apex.read(), run.day, held_out_days)
     return Outcome(training.scores.count(), details={"model": training.model_path, **asdict(training.quality)})
+
+
+@job("classify_domains")
+def classify_domains(run: Run) -> Outcome:
+    """Give every current domain its chance of abuse, by the newest model trained up to the run's day."""
+    lake = run.lake
+    trainings = lake.ledger.attempts(retrain_classifier.name)
+    saved = [found.details["model"] for found in trainings if found.status == "ok" and found.partition_date <= run.day]
+    if not saved:
+        raise JobError(f"{retrain_classifier.name} has not saved a model yet")
+
+    names = materialize(lake.corpus.current().selectExpr("lower(fqdn) AS fqdn").distinct())
+    evidence = abuse.with_evidence(names, lake.history.by_apex.read(), run.platform.brand_terms)
+    scores = abuse.predict(LogisticRegressionModel.load(saved[-1]), evidence)
+    return Outcome(lake.abuse_scores.replace(scores).count(), details={"model": saved[-1]})

@@ -1,7 +1,9 @@
 """The two streams. Each query lands its feed in several deliveries, and stops and resumes the stream for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from apexwatch.environment import Platform
 from apexwatch.operators import certificates, zone_events
 from apexwatch.queries.feeds import Feeds
 from apexwatch.sources import replay
@@ -13,17 +15,25 @@ DELIVERIES = 2
 MIN_BURST_DOMAINS = 3
 
 
+def _deliver_certificates(platform: Platform, entries: DataFrame, *followers: Follower) -> StreamingQuery:
+    replay.land_certificates(entries, platform.landing)
+    return certificate_stream.start(platform, followers)
+
+
+def _deliver_messages(platform: Platform, messages: DataFrame, *followers: Follower) -> StreamingQuery:
+    replay.land_zone_messages(messages, platform.landing)
+    return zone_stream.start(platform, followers)
+
+
 def _stream_certificates(feeds: Feeds, *followers: Follower, deliveries: int = DELIVERIES) -> Lake:
     for entries in replay.certificate_deliveries(feeds.table("ct_certificates"), deliveries):
-        replay.land_certificates(entries, feeds.platform.landing)
-        certificate_stream.start(feeds.platform, followers).awaitTermination()
+        _deliver_certificates(feeds.platform, entries, *followers).awaitTermination()
     return feeds.platform.lake
 
 
-def _stream_zone_events(feeds: Feeds, *followers: Follower, deliveries: int = DELIVERIES) -> Lake:
-    for messages in replay.message_deliveries(feeds.table("zone_events"), deliveries):
-        replay.land_zone_messages(messages, feeds.platform.landing)
-        zone_stream.start(feeds.platform, followers).awaitTermination()
+def _stream_zone_events(feeds: Feeds, *followers: Follower) -> Lake:
+    for messages in replay.message_deliveries(feeds.table("zone_events"), DELIVERIES):
+        _deliver_messages(feeds.platform, messages, *followers).awaitTermination()
     return feeds.platform.lake
 
 
@@ -68,14 +78,15 @@ def registration_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registration_certificate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The certificates that domains got within a day of registration, with the two streams taking turns."""
+    """The certificates that domains got within a day of registration, found by both streams running at once."""
     feeds = Feeds(spark, data_dir)
-    platform = feeds.platform
     all_messages = replay.message_deliveries(feeds.table("zone_events"), DELIVERIES)
     all_entries = replay.certificate_deliveries(feeds.table("ct_certificates"), DELIVERIES)
     for messages, entries in zip(all_messages, all_entries, strict=True):
-        replay.land_certificates(entries, platform.landing)
-        certificate_stream.start(platform, [early_certificates.match_new_certificates]).awaitTermination()
-        replay.land_zone_messages(messages, platform.landing)
-        zone_stream.start(platform, [early_certificates.match_new_registrations]).awaitTermination()
-    return platform.lake.early_certificates.read().drop("observed_date")
+        running = [
+            _deliver_certificates(feeds.platform, entries, early_certificates.match_new_certificates),
+            _deliver_messages(feeds.platform, messages, early_certificates.match_new_registrations),
+        ]
+        for stream in running:
+            stream.awaitTermination()
+    return feeds.platform.lake.early_certificates.read().drop("observed_date")

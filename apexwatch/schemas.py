@@ -55,6 +55,7 @@ DOCUMENTS = """
 CORPUS_STATISTICS = """
     tld STRING, index_date DATE, domains BIGINT, new_domains BIGINT, signed_domains BIGINT,
     resolving_domains BIGINT, mail_domains BIGINT, signed_share DOUBLE"""
+ABUSE_SCORES = "fqdn STRING, score DOUBLE"
 RANKING = "observed_date DATE, rank BIGINT, domain STRING, apex STRING"
 NAME_TARGETS = "fqdn STRING, rank BIGINT, observed_date DATE"
 ADDRESS_TARGETS = "ip STRING, ip4 BIGINT, observed_date DATE"

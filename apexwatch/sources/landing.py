@@ -102,7 +102,7 @@ class Landing:
         """Raw DNS rows. The feed's column ``as`` is renamed, since that is a keyword in SQL."""
         return self.dns.read(publications).withColumnRenamed("as", "as_number")
 
-    def read_zone_lines(self, publications: Sequence[Publication]) -> DataFrame:
+    def read_zone_lines(self, publications: Iterable[Publication]) -> DataFrame:
         """Zone text with ``file``, ``file_id`` and ``line_no``.
 
         The text is copied to Parquet first, so even one gzipped zone is parsed by many tasks. Lines are

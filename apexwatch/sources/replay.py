@@ -36,7 +36,7 @@ def land_lists(lines: DataFrame, landing: Landing) -> None:
 
 
 def land_zones(lines: DataFrame, landing: Landing) -> None:
-    """Land zone text for the daily job, which reads complete records and so needs no line order."""
+    """Land zone text without its line order, which complete records do not need but the short form does."""
     _land(lines.drop("file_id", "line_no"), landing.zones)
 
 

@@ -49,6 +49,7 @@ class Lake:
         self.zone_records = table("zone_records", schemas.ZONE_RECORDS, ["tld", "snapshot_date"], spread="as_read")
         self.corpus_statistics = table("corpus_statistics", schemas.CORPUS_STATISTICS, spread="as_read")
         self.case_files = table("case_files", schemas.CASE_FILES, ["risk_band"], ["fqdn"], file_format="json")
+        self.abuse_scores = table("abuse_scores", schemas.ABUSE_SCORES, sort_by=["fqdn"], spread="as_read")
         self.ranking = table("ranking", schemas.RANKING, _DAILY, ["rank"], spread="as_read")
 
         # Own lookups

@@ -21,6 +21,11 @@ def root(odd_dir, tmp_path_factory) -> str:
     return root
 
 
+@pytest.fixture
+def lake(spark, root) -> Lake:
+    return Lake(Folder(spark, f"{root}/lake"))
+
+
 @pytest.fixture
 def output_of(spark, root, tmp_path):
     def run(*arguments: str):
@@ -42,6 +47,12 @@ def test_a_document_carries_the_work_of_all_jobs(output_of):
     assert tuples(document, *fields) == [(["10.20.0.10"], 2, may(27), may(29), ["Velbank", "Zorvel"], "high")]
 
 
+def test_the_saved_model_scores_unreported_domains_too(lake):
+    scores = dict(tuples(lake.abuse_scores.read()))
+    assert scores.keys() == {name.lower() for [name] in tuples(lake.corpus.current(), "fqdn")}
+    assert scores["verify-zorvelbank-123.example"] > scores["shop.xa"]
+
+
 def test_pivot(output_of):
     found = output_of("pivot", "A", "10.20.0.10")
     assert tuples(found, "apex", "records") == [("Shop.XA", 1), ("shop.xa", 2), ("zorvelbank-login.xa", 1)]
@@ -52,8 +63,8 @@ def test_cohort_of_a_nameserver_set(output_of):
     assert members == ["first.test", "series1.xa", "series2.xa", "series3.xa", "series4.xa"]
 
 
-def test_domains_without_nameservers_form_no_cohort(spark, root):
-    assert investigate.cohort(Lake(Folder(spark, f"{root}/lake")), "studio.xa", by="ns_apex").isEmpty()
+def test_domains_without_nameservers_form_no_cohort(lake):
+    assert investigate.cohort(lake, "studio.xa", by="ns_apex").isEmpty()
 
 
 def test_timeline(output_of):
@@ -73,12 +84,11 @@ def test_address_blocks(output_of):
     assert blocks == [("0.0.0.0/0",), ("10.20.0.8/30",)]
 
 
-def test_retired_folders_hold_nothing_that_a_table_uses(spark, root, capsys):
+def test_retired_folders_hold_nothing_that_a_table_uses(lake, root, capsys):
     cli.main(["retired", "--root", root])
     retired = set(capsys.readouterr().out.splitlines())
-    tables = Lake(Folder(spark, f"{root}/lake")).tables()
     assert retired
-    assert not retired & {f"{table.folder.path}/{piece.path}" for table in tables for piece in table.pieces()}
+    assert not retired & {f"{table.folder.path}/{piece.path}" for table in lake.tables() for piece in table.pieces()}
 
 
 def test_a_query_is_shown(odd_dir, capsys):

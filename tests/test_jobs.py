@@ -8,7 +8,7 @@ import pytest
 
 from apexwatch import schemas
 from apexwatch.operators.scoring import Band, Policy, Rule
-from apexwatch.plans import address_blocks, bulk_dns, corpus_builds, corpus_upkeep, daily, own_lookups
+from apexwatch.plans import address_blocks, bulk_dns, corpus_builds, corpus_upkeep, daily, own_lookups, training
 from apexwatch.plans.context import JobError
 from apexwatch.sources import replay
 from tests.odd_feeds import measurement, whois
@@ -93,6 +93,17 @@ def test_new_names_are_found_against_the_last_day_with_names_built_or_not(platfo
     assert [piece.index_date for piece in corpus.snapshots()["xa"]] == [may(24), may(21)]
 
 
+def test_short_form_zones_are_built_on_request(platform):
+    lines = ["$TTL 300", "old NS ns1", " NS ns2.host.xb.", "$ORIGIN co.qm.", "new 60 IN NS ns.host.xb."]
+    land_text(platform.landing.zones, "qm", 28, lines[:3])
+    land_text(platform.landing.zones, "qm", 29, lines)
+    corpus_builds.build_zone_corpus(platform, may(29), short_form=True)
+    assert tuples(platform.lake.corpus.current(), "fqdn", "nameservers", "ns_ttl", "is_new") == [
+        ("new.co.qm", ["ns.host.xb"], 60, True),
+        ("old.qm", ["ns1.qm", "ns2.host.xb"], 300, False),
+    ]
+
+
 def test_ranking_days_load_apart_and_a_reload_doubles_nothing(platform):
     lake = platform.lake
     for day in (27, 28, 29):
@@ -194,6 +205,11 @@ def test_case_files_are_plain_json_lines_and_a_new_export_replaces_the_old(platf
     assert tuples(platform.lake.case_files.read(), "fqdn", "risk_band") == [(name, "medium")]
 
 
+def test_domains_cannot_be_classified_before_a_model_is_trained(platform):
+    with pytest.raises(JobError, match="has not saved a model"):
+        training.classify_domains(platform, may(29))
+
+
 def test_a_failed_job_blocks_only_the_jobs_that_need_it(platform):
     land_text(platform.landing.ranking, "", 29, [], "ranking.gz").write_bytes(b"not gzip")
     unfinished = {report.job: report.status for report in daily.run_jobs(platform, may(29)) if report.status != "ok"}

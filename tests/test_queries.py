@@ -5,8 +5,9 @@ from importlib import import_module
 
 import pytest
 
+from apexwatch.operators import joins
 from apexwatch.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings, write_tables
 
 STATEMENTS = {
     name: statement
@@ -37,6 +38,23 @@ def test_query_equals_its_sql(results, name, tables):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["dns_history_timeline", "pivot_from_flagged", "ptr_asof_records", "related_domains", "cname_chain_targets"]
+)
+def test_results_stay_the_same_when_keys_are_salted(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+    with settings({"spark.sql.shuffle.partitions": 50}):
+        assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), run_sql(STATEMENTS[name], odd_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["hosting_by_network", "corpus_stats", "infrastructure_clusters", "similar_name_pairs", "zone_state_stream"]
+)
+def test_feeds_may_be_empty(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, {})
+    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
+
+
 def test_only_estimates_models_and_punycode_go_without_sql():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "ttl_quantiles_approx",
