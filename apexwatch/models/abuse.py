@@ -14,7 +14,6 @@ from apexwatch.functions.names import last_label, operator_domain
 from apexwatch.functions.times import utc_day
 from apexwatch.operators.brands import match_brands
 from apexwatch.operators.documents import with_name_features
-from apexwatch.operators.joins import skew_join
 from apexwatch.operators.profiles import PROFILE_TYPES
 from apexwatch.operators.records import domain_records
 from apexwatch.operators.scoring import LURE_WORDS
@@ -65,11 +64,11 @@ def with_evidence(names: DataFrame, records: DataFrame, brand_terms: DataFrame)
     """Add the evidence columns to distinct lower-cased ``fqdn`` values. No verdict enters them."""
     featured = with_name_features(names.withColumn("tld", last_label("fqdn")))
     brands = match_brands(featured, brand_terms).groupBy("fqdn").agg(F.expr("count(*) AS brands"))
-    profiled = domain_records(records, PROFILE_TYPES)
-    own_records = skew_join(profiled.withColumn("fqdn", F.lower("apex")), names, ["fqdn"], "left_semi")
+    # Spark moves this semi-join below the aggregation if the names can be broadcast, and only then.
+    dns = _dns_evidence(domain_records(records, PROFILE_TYPES)).join(names, "fqdn", "left_semi")
     return (
         featured.join(brands, "fqdn", "left")
-        .join(_dns_evidence(own_records), "fqdn", "left")
+        .join(dns, "fqdn", "left")
         .selectExpr(
             *names.columns,
             *(f"coalesce(double({value}), 0) AS {name}" for name, value in NUMERIC_EVIDENCE.items()),
@@ -79,7 +78,7 @@ def with_evidence(names: DataFrame, records: DataFrame, brand_terms: DataFrame)
 
 
 def _dns_evidence(records: DataFrame) -> DataFrame:
-    answers = records.groupBy("fqdn", "query_type", "response").agg(
+    answers = records.groupBy(F.expr("lower(apex) AS fqdn"), "query_type", "response").agg(
         F.expr("min(observed_date) AS first_seen"),
         F.expr("max(observed_date) AS last_seen"),
         F.expr("min(nullif(ttl, 0)) AS ttl"),

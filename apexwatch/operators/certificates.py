@@ -129,7 +129,7 @@ def apex_trends(states: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def index_gaps(entries: DataFrame, block_bits: Sequence[int] = (18, 40, 63)) -> DataFrame:
+def index_gaps(entries: DataFrame, block_bits: Sequence[int] = (15, 39, 63)) -> DataFrame:
     """The ranges of indexes that are absent between each log's first and last entry.
 
     No task sorts a whole log. Gaps are found inside blocks of consecutive indexes first, and then between

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.names import last_label
 from apexwatch.operators.common import latest_by_key, non_empty
-from apexwatch.operators.joins import broadcast_if_small, skew_join
+from apexwatch.operators.joins import broadcast_if_small, salted_join, skew_join
 from apexwatch.operators.records import domain_records
 from apexwatch.operators.suffixes import SuffixList
+from apexwatch.scratch import materialize
 
 DEPENDENCY_TYPES = ("NS", "MX", "CNAME")
 
@@ -28,8 +29,8 @@ def dangling_dependencies(records: DataFrame, zone_names: DataFrame, suffixes: S
     )
     external = non_empty(suffixes.with_apex(dependencies, "target", "fqdn"), "fqdn").where("fqdn != apex")
     zones = broadcast_if_small(zone_names.select("tld").distinct())
-    checkable = skew_join(external.withColumn("tld", last_label("fqdn")), zones, ["tld"], "left_semi")
-    return skew_join(checkable, zone_names, ["fqdn", "tld"], "left_anti").selectExpr(
+    checkable = materialize(skew_join(external.withColumn("tld", last_label("fqdn")), zones, ["tld"], "left_semi"))
+    return salted_join(checkable, zone_names, ["fqdn", "tld"], "left_anti").selectExpr(
         "apex", "query_type", "target", "fqdn AS target_apex", "first_seen", "last_seen"
     )
 

@@ -87,7 +87,7 @@ def fast_flux(
     rotating = f"addresses >= {min_addresses:d} AND networks >= {min_networks:d}"
     suspects = short_lived.groupBy("apex").agg(*spread).where(rotating).select("apex")
     return (
-        skew_join(short_lived, suspects, ["apex"])
+        skew_join(short_lived, broadcast_if_small(suspects), ["apex"])
         .withColumn("observed_date", F.expr(f"explode(sequence(day, date_add(day, {days - 1:d})))"))
         .groupBy("apex", "observed_date")
         .agg(

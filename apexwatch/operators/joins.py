@@ -54,7 +54,7 @@ class HotKeys:
         self._salts = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(hot))) if hot else None
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join. A hot key's rows are dealt out among its salts, and its lookup is copied to each."""
+        """Any join but a right or full one. A hot key's rows are dealt among its salts, and its lookup is copied."""
         if self._salts is None:
             return skew_join(rows, lookup, self._keys, how)
         salts = F.expr("coalesce(salts, 1)")

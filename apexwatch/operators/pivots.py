@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.sketches import distinct_sketch
 from apexwatch.operators.common import first_per_group
-from apexwatch.operators.joins import salted_join, skew_join
+from apexwatch.operators.joins import broadcast_if_small, salted_join, skew_join
 from apexwatch.operators.records import HOST_TYPES, LINK_TYPES, domain_records, has_type
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.scratch import materialize
@@ -24,7 +24,7 @@ def flagged_domains(verdicts: DataFrame) -> DataFrame:
 
 def with_flag(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add ``flagged``: whether the row's apex, in any case, was reported as abusive."""
-    reported = flagged_domains(verdicts).selectExpr("apex AS lowered", "true AS flagged")
+    reported = broadcast_if_small(flagged_domains(verdicts).selectExpr("apex AS lowered", "true AS flagged"))
     joined = skew_join(rows.withColumn("lowered", F.lower("apex")), reported, ["lowered"], "left")
     return joined.selectExpr(*rows.columns, "flagged IS NOT NULL AS flagged")
 

@@ -8,7 +8,7 @@ from apexwatch.functions.names import clean_name, collapse_digits, first_label,
 from apexwatch.functions.parsing import json_values, sql_strings, utc_instant
 from apexwatch.functions.times import DAY, HOUR, MINUTE, plus_seconds, time_slot, utc_day, utc_hour
 from apexwatch.operators.common import evaluate_once
-from apexwatch.operators.joins import skew_join
+from apexwatch.operators.joins import salted_join, skew_join
 
 REGISTRATION_TOPIC = "newly_registered_domain"
 ZONE_CHANGE_TOPIC = "zone_diff"
@@ -132,7 +132,7 @@ def registration_sessions(registered: DataFrame) -> DataFrame:
         .select("collapsed", "slot", F.max("opens_at").over(in_order).alias("burst_start"))
     )
     sessions = (
-        skew_join(slotted, slots, ["collapsed", "slot"])
+        salted_join(slotted, slots, ["collapsed", "slot"])
         .groupBy("collapsed", "burst_start")
         .agg(
             F.expr("max(event_time) AS burst_end"),

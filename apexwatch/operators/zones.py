@@ -10,7 +10,7 @@ from apexwatch.operators.profiles import PROFILE_TYPES, profile
 from apexwatch.operators.records import domain_records, filter_records
 from apexwatch.operators.suffixes import SuffixList
 
-CHUNK_LINES = 100_000
+CHUNK_LINES = 20_000
 
 
 def parse_records(lines: DataFrame, suffixes: SuffixList) -> DataFrame:

@@ -31,7 +31,7 @@ def ingest_forward_dns(run: Run, targets: int = rankings.TOP_DOMAINS) -> Outcome
     lake, feed = run.lake, run.landing.answers
     day, of_day = _newest_day(lake.ranking)
     names = lake.name_targets.replace(rankings.lookup_targets(lake.ranking.read(of_day), targets), of_day)
-    answers = lookups.clean_answers(feed.read(feed.on_day(day)), run.suffixes)
+    answers = lookups.newest_answers(lookups.clean_answers(feed.read(feed.on_day(day)), run.suffixes))
     lake.dns_observations.add(answers.join(names, ["fqdn", "observed_date"], "left_semi"))
     stored = lake.dns_observations.read(of_day).join(names, ["fqdn", "observed_date"], "left_semi")
     return Outcome(stored.count(), details={"observed_date": str(day)})
@@ -52,7 +52,7 @@ def ingest_reverse_dns(run: Run, address_limit: int | None = None) -> Outcome:
     day, of_day = _newest_day(lake.dns_observations)
     targets = lookups.address_targets(lake.dns_observations.read(of_day), address_limit)
     addresses = lake.address_targets.replace(targets, of_day)
-    hits = lookups.clean_ptr_answers(feed.read(feed.on_day(day)), run.suffixes)
+    hits = lookups.newest_ptr_answers(lookups.clean_ptr_answers(feed.read(feed.on_day(day)), run.suffixes))
     lake.reverse_dns.add(hits.join(addresses, ["ip4", "observed_date"], "left_semi"))
     return Outcome(addresses.count(), details={"observed_date": str(day)})
 
