@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apexwatch.operators.common import non_empty
+
 # Letters, digits and the hyphen; '?' for any other character; '^' for either end of a label.
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789-?^"
 
 
 def popular_labels(ranking: DataFrame) -> DataFrame:
     """The distinct lower-cased first labels of ranked apexes."""
-    return ranking.selectExpr("lower(substring_index(apex, '.', 1)) AS label").distinct().where("label != ''")
+    return non_empty(ranking, "apex").selectExpr("lower(substring_index(apex, '.', 1)) AS label").distinct()
 
 
 def _symbol_pairs(labels: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def train(labels: DataFrame) -> DataFrame:
 def score(labels: DataFrame, training_labels: DataFrame) -> DataFrame:
     """Each distinct non-empty ``label`` with its mean surprise in bits, and whether it was trained on."""
     trained_on = training_labels.withColumn("in_training", F.lit(True))
-    scored = labels.select("label").distinct().where("label != ''").join(trained_on, "label", "left")
+    scored = non_empty(labels.select("label"), "label").distinct().join(trained_on, "label", "left")
     return (
         _symbol_pairs(scored)
         .join(F.broadcast(train(training_labels)), "pair")

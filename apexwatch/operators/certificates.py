@@ -20,7 +20,8 @@ _COUNTED = {"fqdn": "fqdn", "asn": "asn", "country": "country", "ip4": "resolved
 
 def certified_names(entries: DataFrame, suffixes: SuffixList) -> DataFrame:
     """One row per name on each delivered entry. Enough for distinct counts, which redeliveries cannot change."""
-    names = entries.selectExpr(*ENTRY_KEY, "observed_at", "inline(dns_names)").withColumns(
+    listed = entries.selectExpr(*ENTRY_KEY, "observed_at", "explode_outer(dns_names) AS name")
+    names = listed.select(*ENTRY_KEY, "observed_at", "name.*").withColumns(
         {"dns_name": clean_name("dns_name"), "observed_date": utc_day("observed_at")}
     )
     shaped = non_empty(names, "dns_name").selectExpr(

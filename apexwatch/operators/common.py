@@ -16,8 +16,12 @@ def evaluate_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
 
 
 def non_empty(rows: DataFrame, name: str) -> DataFrame:
-    """The rows whose text column is neither null nor empty."""
-    return evaluate_once(rows, name, name).where(f"{name} != ''")
+    """The rows whose computed text column is neither null nor empty.
+
+    A generator drops the others. A filter would be pushed below the computation and copied to the far side
+    of joins on the column, computing it all over again in each place.
+    """
+    return rows.withColumn(name, F.expr(f"explode(if({name} != '', array({name}), NULL))"))
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

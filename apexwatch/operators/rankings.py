@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.names import clean_name, without_final_dots
 from apexwatch.functions.parsing import UINT32_MAX, unsigned
-from apexwatch.operators.common import evaluate_once, newest_day, non_empty
+from apexwatch.operators.common import evaluate_once, newest_day
 from apexwatch.operators.suffixes import SuffixList
+from apexwatch.scratch import materialize
 
 TOP_DOMAINS = 10_000
 
@@ -50,26 +51,23 @@ def movers(ranking: DataFrame) -> DataFrame:
     Each entry counts as the rank of its own day and as the previous rank of the next day in the calendar,
     so one aggregation also finds the domains that only one of two days has.
     """
-    calendar = ranking.agg(F.expr("sort_array(collect_set(observed_date))")).scalar()
-    placed = non_empty(ranking, "apex").select(
-        F.expr("lower(apex) AS apex"), "rank", F.array_position(calendar, F.col("observed_date")).alias("place")
-    )
+    best = materialize(ranking.groupBy(F.expr("lower(apex) AS apex"), "observed_date").agg(F.expr("min(rank) AS rank")))
+    days = sorted(day for [day] in best.select("observed_date").distinct().collect())
+    calendar = F.lit(days).cast("array<date>")
+    placed = best.where("apex != ''").withColumn("place", F.array_position(calendar, F.col("observed_date")))
     compared = (
-        placed.selectExpr("apex", "stack(2, place, rank, NULL, place + 1, NULL, rank) AS (day, now, before)")
-        .groupBy("apex", F.expr("int(day) AS day"))
+        placed.selectExpr("apex", "stack(2, place, rank, NULL, place + 1, NULL, rank) AS (place, now, before)")
+        .groupBy("apex", F.expr("int(place) AS place"))
         .agg(F.expr("min(now) AS rank"), F.expr("min(before) AS previous_rank"))
+        .where(F.col("place").between(2, len(days)))
     )
-    return (
-        compared.withColumn("calendar", calendar)
-        .selectExpr(
-            "get(calendar, day - 1) AS observed_date",
-            "apex",
-            "get(calendar, day - 2) AS previous_date",
-            "rank",
-            "previous_rank",
-            """CASE WHEN previous_rank IS NULL THEN 'entered' WHEN rank IS NULL THEN 'left'
-                    WHEN 2 * rank <= previous_rank THEN 'rose' WHEN rank >= 2 * previous_rank THEN 'fell'
-               END AS movement""",
-        )
-        .dropna(subset=["observed_date", "previous_date", "movement"])
-    )
+    movement = """CASE WHEN previous_rank IS NULL THEN 'entered' WHEN rank IS NULL THEN 'left'
+                       WHEN 2 * rank <= previous_rank THEN 'rose' WHEN rank >= 2 * previous_rank THEN 'fell' END"""
+    return compared.select(
+        F.element_at(calendar, F.col("place")).alias("observed_date"),
+        "apex",
+        F.element_at(calendar, F.col("place") - 1).alias("previous_date"),
+        "rank",
+        "previous_rank",
+        F.expr(movement).alias("movement"),
+    ).where("movement IS NOT NULL")

@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apexwatch.operators.common import evaluate_once
+
 LURE_WORDS = ("login", "secure", "verify", "account")
 
 
@@ -69,21 +71,17 @@ def with_brand_matches(documents: DataFrame, matches: DataFrame) -> DataFrame:
 def score(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Set ``signals`` (with their weights), ``categories``, ``risk_score`` and ``risk_band``."""
     rules = sorted(policy.rules, key=lambda rule: rule.signal)
+    tested = evaluate_once(documents, "fired", F.concat(*map(_if_fired, rules)))
+    total = sum(F.zeroifnull(F.get("fired", place)["weight"]) for place in range(len(rules)))
     band = F.when(F.col("risk_score") == 0, policy.zero_band)
     for step in policy.bands:
         band = band.when(F.col("risk_score") < step.below, step.name)
-    return (
-        documents.withColumn("fired", F.concat(*map(_if_fired, rules)))
-        .withColumns(
-            {
-                "signals": F.map_from_arrays("fired.signal", "fired.weight"),
-                "categories": F.sort_array(F.array_distinct("fired.category")),
-                "risk_score": sum(F.zeroifnull(F.get("fired.weight", place)) for place in range(len(rules))),
-            }
-        )
-        .withColumn("risk_band", band)
-        .drop("fired")
-    )
+    explained = {
+        "signals": F.map_from_arrays("fired.signal", "fired.weight"),
+        "categories": F.sort_array(F.array_distinct("fired.category")),
+        "risk_band": band,
+    }
+    return evaluate_once(tested, "risk_score", total).withColumns(explained).drop("fired")
 
 
 def _if_fired(rule: Rule) -> Column:

@@ -113,7 +113,7 @@ def zone_membership(states: DataFrame) -> DataFrame:
 
 def with_name_stem(events: DataFrame) -> DataFrame:
     """Add ``collapsed``: the name's first label without its outer digits."""
-    return events.withColumn("collapsed", collapse_digits(first_label("name")))
+    return evaluate_once(events, "collapsed", collapse_digits(first_label("name")))
 
 
 def registration_sessions(registered: DataFrame) -> DataFrame:

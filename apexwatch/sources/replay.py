@@ -93,18 +93,21 @@ def land_tables(spark: SparkSession, data_dir: str, landing: Landing, names: Col
 
 def certificate_deliveries(entries: DataFrame, count: int) -> list[DataFrame]:
     """The entries as a poller would deliver them in ``count`` visits to each log."""
-    return _in_offset_order(entries, "cert_index", "ct_log_source", count)
+    spans = entries.groupBy("ct_log_source").agg(
+        F.expr("min(cert_index) AS lowest"), F.expr("max(cert_index) AS highest")
+    )
+    return _cut_by_offset(entries.join(broadcast_if_small(spans), "ct_log_source"), "cert_index", count)
 
 
 def message_deliveries(messages: DataFrame, count: int) -> list[DataFrame]:
     """The zone messages in ``count`` deliveries, in the order of their receipt."""
-    return _in_offset_order(messages, "message_id", "'all'", count)
+    lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
+    spanned = messages.withColumns({"lowest": F.lit(lowest), "highest": F.lit(highest)})
+    return _cut_by_offset(spanned, "message_id", count)
 
 
-def _in_offset_order(rows: DataFrame, offset: str, channel: str, count: int) -> list[DataFrame]:
-    placed = rows.selectExpr("*", f"{channel} AS channel", f"double({offset}) AS place")
-    spans = placed.groupBy("channel").agg(F.expr("min(place) AS lowest"), F.expr("max(place) AS highest"))
-    scheduled = placed.join(broadcast_if_small(spans), "channel").withColumn(
-        "delivery", F.expr(f"least(floor((place - lowest) / (highest - lowest + 1) * {count:d}), {count - 1:d})")
-    )
-    return [scheduled.where(f"delivery = {delivery}").select(*rows.columns) for delivery in range(count)]
+def _cut_by_offset(rows: DataFrame, offset: str, count: int) -> list[DataFrame]:
+    """The rows in ``count`` equal stretches of the offsets from their ``lowest`` to their ``highest``."""
+    progress = f"(double({offset}) - lowest) / (double(highest) - lowest + 1)"
+    stretch = F.expr(f"least(floor({progress} * {count:d}), {count - 1:d})")
+    return [rows.where(stretch == number).drop("lowest", "highest") for number in range(count)]

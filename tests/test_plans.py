@@ -26,6 +26,13 @@ def test_enrichment_reads_only_the_days_that_it_needs(spark, odd_dir):
     assert all(re.search(r"EqualTo\((data|list|snapshot)_date,", filters) for filters in pushed)
 
 
+@pytest.mark.parametrize("name", ["ns_cohorts", "generated_name_score", "subdomain_inventory", "ranking_movers"])
+def test_no_filter_computes_the_apex_a_second_time(spark, odd_dir, name):
+    conditions = re.findall("Condition : .*", physical_plan(QUERIES[name](spark, odd_dir)))
+    assert conditions
+    assert not any("co.qm" in condition for condition in conditions)
+
+
 def test_a_pivot_reaches_the_scan_of_the_stored_history(platform):
     stored = platform.lake.history.by_response.replace(history([record("a.xa", "NS", "ns.xb")]))
     assert "EqualTo(response,ns.xb)" in physical_plan(pivots.domains_on_hosts(stored, [("NS", "ns.xb")]))
