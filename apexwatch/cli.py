@@ -14,6 +14,7 @@ from apexwatch import investigate
 from apexwatch.environment import Platform
 from apexwatch.operators.records import HOST_TYPES
 from apexwatch.operators.scoring import Policy
+from apexwatch.operators.search import Filter
 from apexwatch.plans import daily
 from apexwatch.queries.catalog import QUERIES
 from apexwatch.session import build_session
@@ -93,6 +94,12 @@ def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(LOOKUPS[args.kind](_platform(spark, args).lake, args.subject), args)
 
 
+def search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the current documents that have given field values."""
+    wanted = Filter(terms=dict(args.term), exists=args.has)
+    _deliver(investigate.matching_documents(_platform(spark, args).lake, wanted, args.fields, args.size), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of archived feed tables."""
     _deliver(QUERIES[args.name](spark, args.tables), args)
@@ -167,6 +174,12 @@ def _parser() -> argparse.ArgumentParser:
     looking_up.add_argument("kind", choices=list(LOOKUPS))
     looking_up.add_argument("subject")
 
+    searching = command(search, places, results)
+    searching.add_argument("--term", nargs=2, action="append", default=[], metavar=("FIELD", "VALUE"))
+    searching.add_argument("--has", nargs="+", default=[], help="fields that must not be empty")
+    searching.add_argument("--fields", nargs="+", default=[], help="fields to return beside the name")
+    searching.add_argument("--size", type=int, default=100, help="how many hits to return")
+
     querying = command(query, results)
     querying.add_argument("name", choices=list(QUERIES), metavar="name", help="%(choices)s")
     querying.add_argument("tables", help="folder of archived feed tables")

@@ -1,5 +1,6 @@
 """An investigator's lookups on a stored lake. Each picks the table whose order lets it read the least."""
 
+from collections.abc import Sequence
 from datetime import date
 from ipaddress import IPv4Address
 from typing import Literal
@@ -41,6 +42,11 @@ def certificate_trend(lake: Lake, domain: str, first: date = date(1970, 1, 1), l
     return certificates.apex_trends(snapshot_slice(months, apex=domain), first, last)
 
 
+def matching_documents(lake: Lake, wanted: search.Filter, fields: Sequence[str] = (), size: int = 100) -> DataFrame:
+    """Chosen fields of the first current documents that pass a filter, with the number of all that do."""
+    return search.filter_documents(lake.corpus.current(), {"wanted": wanted}, fields, size).drop("search_name")
+
+
 def similar_names(lake: Lake, text: str) -> DataFrame:
     """The current domains whose label contains a text or is nearly equal to it."""
     return search.fuzzy_search(lake.corpus.current(), [text])

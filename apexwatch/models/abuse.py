@@ -81,8 +81,8 @@ def _dns_evidence(records: DataFrame) -> DataFrame:
     answers = records.groupBy(F.expr("lower(apex) AS fqdn"), "query_type", "response").agg(
         F.expr("min(observed_date) AS first_seen"),
         F.expr("max(observed_date) AS last_seen"),
-        F.expr("min(nullif(ttl, 0)) AS ttl"),
-        F.expr("nullif(max(asn), 0) AS asn"),
+        F.expr("min(ttl) FILTER (WHERE ttl > 0) AS ttl"),
+        F.expr("max(asn) FILTER (WHERE asn > 0) AS asn"),
     )
     operator = F.when(F.expr("query_type = 'NS'"), operator_domain(F.lower("response")))
     return answers.groupBy("fqdn").agg(

@@ -1,5 +1,6 @@
 """Pivots from an address, nameserver or mail host (a host, for short) to the domains that use it."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -34,7 +35,10 @@ def domains_on_hosts(records: DataFrame, hosts: Sequence[tuple[str, str]]) -> Da
 
     The filter reaches the scan, so on history ordered by response nearly all row groups are skipped.
     """
-    wanted = reduce(or_, ((F.col("query_type") == kind) & (F.col("response") == value) for kind, value in hosts))
+    responses = defaultdict(list)
+    for kind, response in hosts:
+        responses[kind].append(response)
+    wanted = reduce(or_, (has_type([kind]) & F.col("response").isin(listed) for kind, listed in responses.items()))
     return (
         domain_records(records.where(wanted))
         .groupBy(*HOST_KEY, "apex")

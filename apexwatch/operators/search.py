@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,15 @@ def filter_documents(
     documents: DataFrame, filters: Mapping[str, Filter], fields: Sequence[str], size: int
 ) -> DataFrame:
     """For each named filter, chosen fields of its first ``size`` hits by name, and its total number of hits."""
-    matched = [F.when(spec.condition(documents.schema), F.lit(name)) for name, spec in filters.items()]
-    hits = documents.select(F.explode(F.array(*matched)).alias("search_name"), "tld", "fqdn", *fields)
-    hits = materialize(hits.where("search_name IS NOT NULL"))
+    conditions = {name: spec.condition(documents.schema) for name, spec in filters.items()}
+    matched = F.array(*(F.when(condition, F.lit(name)) for name, condition in conditions.items()))
+    shown = list(dict.fromkeys(["tld", "fqdn", *fields]))
+    # Asking for any match first lets the scan skip the partitions and row groups that no filter wants.
+    candidates = documents.where(reduce(or_, conditions.values()))
+    hits = materialize(candidates.select(F.explode(matched).alias("search_name"), *shown).dropna(subset="search_name"))
     totals = hits.groupBy("search_name").agg(F.expr("count(*) AS total_hits"))
     pages = first_per_group(hits, ["search_name"], ["fqdn", "tld"], size)
-    return pages.join(totals, "search_name").select("search_name", "position", "total_hits", "tld", "fqdn", *fields)
+    return pages.join(totals, "search_name").select("search_name", "position", "total_hits", *shown)
 
 
 def fuzzy_search(documents: DataFrame, texts: Sequence[str], max_edits: int = 2, size: int = 50) -> DataFrame:

@@ -3,6 +3,7 @@
 Spark writes every change to a new folder. A small manifest then names the partition folders, called
 pieces here, that make up the table. So readers never see half a write, a table can be rewritten from
 itself, and an empty reload clears its partition, none of which holds for an overwrite of plain Parquet.
+Where a table format such as Delta Lake or Iceberg is installed, this is the module to replace with it.
 """
 
 import uuid

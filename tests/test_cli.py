@@ -67,6 +67,11 @@ def test_domains_without_nameservers_form_no_cohort(lake):
     assert investigate.cohort(lake, "studio.xa", by="ns_apex").isEmpty()
 
 
+def test_search(output_of):
+    found = output_of("search", "--term", "has_dnssec", "true", "--has", "mx_records", "--fields", "tld", "ns_apex")
+    assert tuples(found) == [(1, 1, "xa", "shop.xa", "Other.example")]
+
+
 def test_timeline(output_of):
     assert tuples(output_of("lookup", "timeline", "toponly.xa"), "response") == [("mail.gone.example",)]
 
