@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apexwatch.operators.certificates import ENTRY_KEY
-from apexwatch.operators.common import first_per_group, non_empty, union_all
+from apexwatch.operators.common import first_per_group, non_empty
 from apexwatch.operators.components import connected_components
-from apexwatch.operators.joins import HotKeys, broadcast_if_small, salted_join
+from apexwatch.operators.joins import HotKeys, salted_join
 from apexwatch.operators.records import LINK_TYPES, domain_records
 from apexwatch.scratch import materialize
 
@@ -59,8 +58,8 @@ def build_graph(records: DataFrame, hub_domains: int = HUB_DOMAINS) -> SharingGr
     return SharingGraph(links.select("apex").distinct(), materialize(memberships))
 
 
-def _clusters_of(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The apexes that chains of common groups, each of bounded size, connect to any other apex."""
+def clusters_of(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``cluster_id`` and ``cluster_size`` of each ``apex`` that shares a group, of bounded size, with another."""
     stars = memberships.select(F.min("apex").over(Window.partitionBy(*group)).alias("a"), F.expr("apex AS b"))
     components = connected_components(stars).withColumnRenamed("node", "apex")
     summaries = components.groupBy("component").agg(
@@ -71,7 +70,7 @@ def _clusters_of(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def clusters(graph: SharingGraph) -> DataFrame:
     """Each domain with the least domain and the size of the cluster that chains of shared hosts join it to."""
-    connected = _clusters_of(graph.shared, ["circle"])
+    connected = clusters_of(graph.shared, ["circle"])
     return graph.domains.join(connected, "apex", "left").selectExpr(
         "apex", "coalesce(cluster_id, apex) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
@@ -84,7 +83,7 @@ def certificate_clusters(observations: DataFrame, hub_domains: int = HUB_DOMAINS
     """
     certified = non_empty(observations, "apex").select(*ENTRY_KEY, "apex").distinct()
     sized = certified.withColumn("domains", F.count("*").over(Window.partitionBy(*ENTRY_KEY)))
-    return _clusters_of(sized.where(f"domains BETWEEN 2 AND {hub_domains:d}"), ENTRY_KEY)
+    return clusters_of(sized.where(f"domains BETWEEN 2 AND {hub_domains:d}"), ENTRY_KEY)
 
 
 def related_domains(graph: SharingGraph, size: int = 5) -> DataFrame:
@@ -109,26 +108,6 @@ def related_domains(graph: SharingGraph, size: int = 5) -> DataFrame:
     return best.select("apex", "position", "related_apex", "shared_hosts", "similarity")
 
 
-def hops_from_seeds(graph: SharingGraph, seeds: DataFrame) -> DataFrame:
-    """Each domain that a seed reaches, with its distance in pivots and the least seed at that distance.
-
-    The search is breadth-first from all seeds at once. In an undirected graph a level can border only on
-    the two levels before it, so no step handles all that was reached, and a small one shuffles only itself.
-    """
-    shared = graph.shared.select("circle", "apex")
-    start = graph.domains.join(seeds, "apex", "left_semi")
-    levels = [materialize(start.selectExpr("apex", "0 AS hops", "apex AS nearest_seed"))]
-    hot_domains = HotKeys(shared, ["apex"])
-    nearest = F.expr("min(nearest_seed) AS nearest_seed")
-    for hops in count(1):
-        circles = broadcast_if_small(hot_domains.join(shared, levels[-1]).groupBy("circle").agg(nearest))
-        reached = shared.join(circles, "circle").groupBy("apex").agg(nearest)
-        level = materialize(reached.join(union_all(levels[-2:]), "apex", "left_anti").withColumn("hops", F.lit(hops)))
-        if level.isEmpty():
-            return union_all(levels)
-        levels.append(level)
-
-
 def spread_risk(graph: SharingGraph, seeds: DataFrame, iterations: int = 10, restart: float = 0.15) -> DataFrame:
     """A guilt-by-association score from 0 to 1, which starts at 1 for seeds and at 0 for all others.
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apexwatch.operators import aliases, pivots, sharing_graph
+from apexwatch.operators import aliases, hops, pivots, sharing_graph
 from apexwatch.operators.records import HOST_TYPES, LINK_TYPES
 from apexwatch.plans import bulk_dns
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
@@ -56,7 +56,7 @@ def pivot_expansion_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every domain that pivots from abusive domains reach, with its distance and nearest starting point."""
     feeds = Feeds(spark, data_dir)
     seeds = pivots.flagged_domains(feeds.table("domain_verdicts"))
-    return sharing_graph.hops_from_seeds(sharing_graph.build_graph(feeds.records(LINK_TYPES)), seeds)
+    return hops.hops_from_seeds(sharing_graph.build_graph(feeds.records(LINK_TYPES)), seeds)
 
 
 def abuse_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

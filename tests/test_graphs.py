@@ -9,6 +9,7 @@ import pytest
 from apexwatch import schemas
 from apexwatch.operators import aliases, certificates, sharing_graph
 from apexwatch.operators.components import connected_components
+from apexwatch.operators.hops import hops_from_seeds
 from tests.odd_feeds import certificate
 from tests.support import at, column_of, frame, history, may, record, tuples
 
@@ -46,15 +47,25 @@ def test_clusters(graph):
     assert tuples(sharing_graph.clusters(graph)) == [(apex, min(near), len(near)) for apex, near in reachable.items()]
 
 
-def test_hops_from_seeds(graph):
+@pytest.mark.parametrize(
+    "limits", [{}, {"dense_hops": 1}, {"dense_hops": 2, "rows_per_task": 20}], ids=["passes", "tasks", "too large"]
+)
+def test_hops_from_seeds(graph, limits):
     routes = defaultdict(list)
     for seed in set(SEEDS) & set(DOMAINS):
         for apex, hops in distances_from(seed).items():
             routes[apex].append((hops, seed))
-    found = sharing_graph.hops_from_seeds(graph, column_of("apex", SEEDS))
+    found = hops_from_seeds(graph, column_of("apex", SEEDS), **limits)
     assert tuples(found) == sorted((apex, *min(ways)) for apex, ways in routes.items())
 
 
+def test_two_seeds_meet_in_the_middle_of_a_very_long_chain():
+    names = [f"d{number:04d}.xa" for number in range(3001)]
+    links = history(record(names[n + end], "NS", f"h{n}") for n in range(3000) for end in (0, 1))
+    found = hops_from_seeds(sharing_graph.build_graph(links), column_of("apex", [names[0], names[-1]]), dense_hops=2)
+    assert tuples(found) == [(name, *min((n, names[0]), (3000 - n, names[-1]))) for n, name in enumerate(names)]
+
+
 def test_related_domains(graph):
     expected = []
     for apex, own in HOSTS_OF.items():
