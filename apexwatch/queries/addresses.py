@@ -45,7 +45,10 @@ def whois_jsonl_ingest(spark: SparkSession, data_dir: str, day: date = REPORT_DA
 
 
 def ip_to_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measured or swept IPv4 address, with the most specific registry block that holds it."""
+    """Every measured or swept IPv4 address, with the most specific registry block that holds it.
+
+    That block's holder is the one to send an abuse report to.
+    """
     feeds = Feeds(spark, data_dir)
     seen = feeds.table("ptr_answers").select("ip").union(feeds.table("dns_measurements").select("ip4_address"))
     addresses = evaluate_once(seen.dropna().distinct(), "ip4", ip4_number("ip")).where("ip4 IS NOT NULL")
@@ -53,13 +56,19 @@ def ip_to_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prefix_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every overlap of a delegated and a WHOIS block, and whether their countries disagree."""
+    """Every overlap of a delegated and a WHOIS block, and whether their countries disagree.
+
+    A disagreement suggests leased or hijacked address space.
+    """
     feeds = Feeds(spark, data_dir)
     return registries.block_overlaps(feeds.delegated_blocks, feeds.whois_blocks)
 
 
 def address_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hosting address with its domains, registry holder and reverse name."""
+    """Every hosting address with its domains, registry holder and reverse name.
+
+    Anyone can set a reverse name, so it counts as confirmed only if it was seen to resolve to the address.
+    """
     feeds = Feeds(spark, data_dir)
     records = feeds.records(["A"])
     return hosting.describe_addresses(records, feeds.reverse_dns, feeds.delegated_blocks, feeds.whois_blocks)
@@ -72,7 +81,10 @@ def prefix_popularity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hosting_abuse_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of abusive domains on each routed prefix."""
+    """The share of abusive domains on each routed prefix.
+
+    Its lift over the share among all domains singles out hosts that tolerate abuse.
+    """
     feeds = Feeds(spark, data_dir)
     return hosting.abuse_by_prefix(feeds.records(ADDRESS_TYPES), feeds.table("domain_verdicts"))
 
@@ -83,5 +95,8 @@ def hosting_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fast_flux_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains that rotate through many short-lived addresses in several networks within a week."""
+    """Domains that rotate through many short-lived addresses in several networks within a week.
+
+    Botnets do this so that blocking single addresses achieves nothing.
+    """
     return hosting.fast_flux(Feeds(spark, data_dir).records(["A"]))

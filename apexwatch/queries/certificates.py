@@ -15,12 +15,18 @@ def ct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ct_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact certificate figures per domain and day."""
+    """Exact certificate figures per domain and day.
+
+    Many new names under one domain in a day suggest that it hosts phishing pages.
+    """
     return certificates.exact_rollup(Feeds(spark, data_dir).observations).drop("first_seen", "last_seen")
 
 
 def ct_apex_trends(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Each domain's certificate figures for the month to ``day``, merged from stored daily states."""
+    """Each domain's certificate figures for the month to ``day``, merged from stored daily states.
+
+    Distinct counts are estimates, which is what lets any range be answered without the observations.
+    """
     feeds = Feeds(spark, data_dir)
     stored = feeds.platform.lake.ct_rollup.replace(certificates.rollup_states(feeds.observations))
     return certificates.apex_trends(stored, day.replace(day=1), day)

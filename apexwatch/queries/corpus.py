@@ -22,7 +22,10 @@ SAVED_SEARCHES = ("zorvelbank", "login", "studio")
 
 
 def domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexical features of every name that was ever on a country list."""
+    """The lexical features of every name that was ever on a country list.
+
+    Length, digits, hyphens and vowels are the cheapest signs of generated or deceptive names.
+    """
     listed = documents.listed_names(Feeds(spark, data_dir).table("apex_list_lines"))
     return documents.with_name_features(listed.selectExpr("tld", "apex AS fqdn").distinct())
 
@@ -36,20 +39,29 @@ def cctld_corpus_weekly_build(spark: SparkSession, data_dir: str, day: date = RE
 
 
 def enrich_domains(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The stored documents after the day's DNS profiles have been merged into them."""
+    """The stored documents after the day's DNS profiles have been merged into them.
+
+    A profile overwrites a document's DNS fields, even with nothing, and never creates a document.
+    """
     feeds = Feeds(spark, data_dir, day)
     stored = feeds.platform.lake.corpus.publish(feeds.enriched_corpus)
     return flat(stored, "tld", "fqdn", "index_date", "is_new", *PROFILE_FIELDS, "snapshot_date")
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Per basis and TLD, how many of the day's profiles find a document."""
+    """Per basis and TLD, how many of the day's profiles find a document.
+
+    Many skipped profiles mean that the TLD's list or zone is stale or missing.
+    """
     feeds = Feeds(spark, data_dir, day)
     return documents.enrichment_coverage(feeds.profiles_of_day, feeds.corpus_names, ["basis"])
 
 
 def capped_enrichment(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, cap: int | None = 100) -> DataFrame:
-    """The zone-based profiles that a capped run would apply, and whether each finds a document."""
+    """The zone-based profiles that a capped run would apply, and whether each finds a document.
+
+    A cap lets a change be tried on the same few domains each time. Zero or None lifts it.
+    """
     feeds = Feeds(spark, data_dir, day)
     chosen = profiles.limit_profiles(snapshot_slice(feeds.profiles_of_day, basis="zonefile"), cap)
     return documents.with_document_flag(chosen.select("apex", "record_count"), feeds.corpus_names)
@@ -75,7 +87,10 @@ def search_names(spark: SparkSession, data_dir: str, texts: Sequence[str] = SAVE
 
 
 def ns_cohorts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The groups of domains that share a whole nameserver set or a nameserver operator."""
+    """The groups of domains that share a whole nameserver set or a nameserver operator.
+
+    A cohort with many new domains points to one registrant working in bulk.
+    """
     return corpus_reports.nameserver_cohorts(Feeds(spark, data_dir, day).enriched_corpus)
 
 
@@ -85,7 +100,10 @@ def name_series_campaigns(spark: SparkSession, data_dir: str, day: date = REPORT
 
 
 def new_domain_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon each newly listed domain resolved, got a certificate and disappeared again."""
+    """How soon each newly listed domain resolved, got a certificate and disappeared again.
+
+    Throwaway phishing domains tend to do all three within days.
+    """
     feeds = Feeds(spark, data_dir)
     periods = snapshots.listing_periods(feeds.snapshots.names())
     return corpus_reports.triage_new_domains(periods, feeds.records(ADDRESS_TYPES), feeds.certified_names)

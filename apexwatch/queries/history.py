@@ -11,23 +11,35 @@ from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
 
 
 def registered_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct queried name with its registered domain."""
+    """Every distinct queried name with its registered domain.
+
+    Names are grouped by it everywhere, since it is the unit that someone buys and controls.
+    """
     feeds = Feeds(spark, data_dir)
     return records.queried_names(feeds.table("dns_measurements"), feeds.suffixes)
 
 
 def normalize_dns_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All usable measurements as uniform history records."""
+    """All usable measurements as uniform history records.
+
+    The feed has one value column per record type. Every later step wants a single response.
+    """
     return Feeds(spark, data_dir).records()
 
 
 def apex_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses, nameservers, mail hosts and DNSSEC use of every domain, per day and basis."""
+    """The addresses, nameservers, mail hosts and DNSSEC use of every domain, per day and basis.
+
+    These profiles are what enrichment copies onto the documents.
+    """
     return flat(profiles.daily_profiles(Feeds(spark, data_dir).records(profiles.PROFILE_TYPES)))
 
 
 def dns_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan every landed feed file and account for each raw row, per source and day."""
+    """Scan every landed feed file and account for each raw row, per source and day.
+
+    A sudden rise in dropped rows is the first sign that a publisher changed its format.
+    """
     feeds = Feeds(spark, data_dir)
     landing = feeds.landed("dns_measurements").landing
     return records.audit_load(landing.read_measurements(landing.dns.publications()), feeds.suffixes)
@@ -41,7 +53,10 @@ def _publications(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_partition_asof(
     spark: SparkSession, data_dir: str, first: date = date(2026, 5, 18), last: date = date(2026, 5, 31)
 ) -> DataFrame:
-    """For each run day of a backfill, the published day that each source would be loaded from."""
+    """For each run day of a backfill, the published day that each source would be loaded from.
+
+    Sources skip days, so a run accepts the newest file of the week that ends on its day.
+    """
     return publications.newest_as_of(_publications(spark, data_dir), first, last)
 
 
@@ -66,7 +81,10 @@ def dns_day_rollup(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -
 
 
 def dns_current_upsert(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The stored latest state after loading the four days before ``day``, then later days, then older ones."""
+    """The stored latest state after loading the four days before ``day``, then later days, then older ones.
+
+    The newest sighting of a record wins, so a late backfill cannot set the state back.
+    """
     feeds = Feeds(spark, data_dir)
     state, sighted = feeds.platform.lake.dns_current, records.sightings(feeds.records())
     seen, backlog_end = F.col("last_seen"), day - timedelta(4)
@@ -99,10 +117,16 @@ def ttl_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dns_history_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods in which each domain had each record."""
+    """The unbroken periods in which each domain had each record.
+
+    A day on which the domain was not measured at all does not end a period.
+    """
     return timelines.record_timeline(Feeds(spark, data_dir).records())
 
 
 def infrastructure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a domain changed its addresses, nameservers or mail hosts."""
+    """The days on which a domain changed its addresses, nameservers or mail hosts.
+
+    A move to wholly new hosts often marks a sale, a hijack or the start of a campaign.
+    """
     return flat(timelines.infrastructure_changes(Feeds(spark, data_dir).records(records.LINK_TYPES)))

@@ -20,12 +20,18 @@ def ranking_daily_ingest(spark: SparkSession, data_dir: str, day: date = REPORT_
 
 
 def top_ranked_domains(spark: SparkSession, data_dir: str, size: int = rankings.TOP_DOMAINS) -> DataFrame:
-    """The most popular domains of the newest ranking."""
+    """The most popular domains of the newest ranking.
+
+    They are the names that the platform resolves itself.
+    """
     return rankings.top_domains(Feeds(spark, data_dir).ranking, size)
 
 
 def ranking_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains that entered, left, or moved sharply between consecutive rankings."""
+    """Domains that entered, left, or moved sharply between consecutive rankings.
+
+    A sharp move is to half or twice the rank. An unknown domain that shoots up may be drawing victims.
+    """
     return rankings.movers(Feeds(spark, data_dir).ranking)
 
 
@@ -75,7 +81,10 @@ def bulk_reverse_dns_ingest(spark: SparkSession, data_dir: str, day: date = REPO
 
 
 def ptr_asof_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each domain's daily addresses, with the reverse name that was known at the time."""
+    """Each domain's daily addresses, with the reverse name that was known at the time.
+
+    Later names never count, so the evidence is what an investigator could have seen on that day.
+    """
     feeds = Feeds(spark, data_dir)
     return lookups.with_reverse_name_as_of(feeds.records(["A"]), feeds.reverse_dns)
 

@@ -20,13 +20,19 @@ def pivot_domains(spark: SparkSession, data_dir: str, hosts: Sequence[tuple[str,
 
 
 def pivot_from_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every other domain on any host that an abusive domain has used."""
+    """Every other domain on any host that an abusive domain has used.
+
+    The host's size and the days spent on it together tell a real lead from mass hosting.
+    """
     feeds = Feeds(spark, data_dir)
     return pivots.neighbours_of_flagged(feeds.records(HOST_TYPES), feeds.table("domain_verdicts"))
 
 
 def top_shared_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's five most shared addresses, nameservers and mail hosts."""
+    """Each source's five most shared addresses, nameservers and mail hosts.
+
+    These are the parking and hosting services on which being neighbours means nothing.
+    """
     return pivots.top_shared_hosts(Feeds(spark, data_dir).records(LINK_TYPES))
 
 
@@ -43,12 +49,18 @@ def infrastructure_hosts_ingest(spark: SparkSession, data_dir: str, day: date =
 
 
 def related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every domain, the five others whose uncommon infrastructure is most like its own."""
+    """For every domain, the five others whose uncommon infrastructure is most like its own.
+
+    Hosts with more than 50 domains are left out, since they say nothing about ownership.
+    """
     return sharing_graph.related_domains(sharing_graph.build_graph(Feeds(spark, data_dir).records(LINK_TYPES)))
 
 
 def infrastructure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters of domains that shared hosts connect, leaving mass hosting aside."""
+    """The clusters of domains that shared hosts connect, leaving mass hosting aside.
+
+    A cluster is the natural scope of one investigation or takedown.
+    """
     return sharing_graph.clusters(sharing_graph.build_graph(Feeds(spark, data_dir).records(LINK_TYPES)))
 
 

@@ -17,7 +17,10 @@ def load_apex_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_corpus(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The documents of each TLD's newest snapshot, from lists and zone files together."""
+    """The documents of each TLD's newest snapshot, from lists and zone files together.
+
+    A domain is new if its zone's previous snapshot lacked it. Lists are too incomplete to tell.
+    """
     corpus = Feeds(spark, data_dir, day).corpus
     return flat(corpus, "tld", "fqdn", "feed", "index_date", "label", *PROFILE_FIELDS, "is_new")
 
@@ -28,7 +31,10 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returned_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains that dropped out of their TLD and came back, and whether their nameserver operator changed."""
+    """Domains that dropped out of their TLD and came back, and whether their nameserver operator changed.
+
+    An expired domain keeps its links and reputation, which makes it worth buying for abuse.
+    """
     return snapshots.returned_domains(Feeds(spark, data_dir).snapshots.documents())
 
 

@@ -50,7 +50,10 @@ def ct_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised for certified names that contain a protected brand."""
+    """The alerts raised for certified names that contain a protected brand.
+
+    A certificate is usually issued before a phishing page goes live, so this is the earliest warning.
+    """
     return _stream_certificates(Feeds(spark, data_dir), certificate_stream.raise_brand_alerts).brand_alerts.read()
 
 
@@ -66,13 +69,19 @@ def zone_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which domains are in their zone after all additions and removals."""
+    """Which domains are in their zone after all additions and removals.
+
+    Events count by their own time, not by arrival, and a removal beats an addition of the same second.
+    """
     lake = _stream_zone_events(Feeds(spark, data_dir), zone_stream.update_zone_state)
     return zone_events.zone_membership(lake.zone_state.read())
 
 
 def registration_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of registrations whose names differ only in outer digits or in their TLD."""
+    """Bursts of registrations whose names differ only in outer digits or in their TLD.
+
+    A burst has at least three names and no pause of more than half an hour.
+    """
     lake = _stream_zone_events(Feeds(spark, data_dir), zone_stream.update_registration_sessions)
     return lake.registration_sessions.read().where(f"domains >= {MIN_BURST_DOMAINS}").drop("end_date")
 

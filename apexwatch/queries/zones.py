@@ -19,7 +19,10 @@ def load_zone_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_short_form_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The infrastructure records of all zone files, including lines that depend on earlier ones."""
+    """The infrastructure records of all zone files, including lines that depend on earlier ones.
+
+    Origins, default TTLs and omitted owners are carried forward within each file.
+    """
     return zones.short_form_records(Feeds(spark, data_dir).table("zone_lines"))
 
 
@@ -39,6 +42,9 @@ def zone_corpus_daily_build(spark: SparkSession, data_dir: str, day: date = REPO
 
 
 def delegation_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains whose nameservers in the zone differ from those measured on the same day."""
+    """Domains whose nameservers in the zone differ from those measured on the same day.
+
+    Such a delegation is stale or hijacked, and worth a look either way.
+    """
     feeds = Feeds(spark, data_dir)
     return flat(zones.delegation_mismatches(feeds.zone_records, feeds.records(["NS"])))
