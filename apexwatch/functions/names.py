@@ -41,5 +41,5 @@ def collapse_digits(label: Column | str) -> Column:
 
     A label of digits only is unchanged.
     """
-    stem = F.regexp_replace(label, r"\A\p{Nd}++|\p{Nd}++\z", "")
+    stem = F.regexp_replace(label, r"\A\p{Nd}++|(?<!\p{Nd})\p{Nd}++\z", "")
     return F.coalesce(F.nullif(stem, F.lit("")), label)

@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.unicode_labels import PUNYCODE_PREFIX, label_forms
 from apexwatch.operators.common import evaluate_once
+from apexwatch.operators.joins import broadcast_if_small
 
 MATCH_KINDS = ("exact", "contains", "typo")
 FRAGMENT = 3
 MIN_TYPO_TERM = 2 * FRAGMENT
 
+_FIRST_FRAGMENT = f"substr(binary(term), 1, {FRAGMENT})"
+_LAST_FRAGMENT = f"substr(binary(term), -{FRAGMENT})"
 
-def _terms(brand_terms: DataFrame) -> DataFrame:
-    return brand_terms.selectExpr("brand", "lower(term) AS term").where("term != ''").distinct()
 
+def _candidates(rows: DataFrame, text: str, brand_terms: DataFrame, *anchors: str) -> DataFrame:
+    """Each row with every ``brand`` and lower-cased ``term`` that has an anchor fragment in the row's text.
 
-def _fragments(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """Each row once per fragment of its text. Shorter fragments are cut only if a term is that short."""
-    widths = {width for [width] in terms.selectExpr(f"least(length(term), {FRAGMENT})").distinct().collect()}
-    cuts = ", ".join(f"substr({text}, start, {width})" for width in sorted(widths or {FRAGMENT}))
-    started = evaluate_once(rows, text, text).selectExpr("*", f"explode(sequence(1, length({text}))) AS start")
-    return started.selectExpr("*", f"explode(array({cuts})) AS fragment")
+    Fragments are bytes rather than characters, since a byte is found without walking the text up to it.
+    Shorter ones are cut only if a term is that short.
+    """
+    terms = brand_terms.selectExpr("brand", "lower(term) AS term").where("term != ''")
+    anchored = terms.selectExpr("*", f"explode(array({', '.join(anchors)})) AS fragment").distinct()
+    widths = {width for [width] in terms.selectExpr(f"least(octet_length(term), {FRAGMENT})").distinct().collect()}
+    cuts = ", ".join(f"substr(bytes, start, {width})" for width in sorted(widths or {FRAGMENT}))
+    encoded = evaluate_once(evaluate_once(rows, text, text), "bytes", F.col(text).cast("binary"))
+    started = encoded.selectExpr("*", "explode(sequence(1, length(bytes))) AS start")
+    fragments = started.selectExpr(*rows.columns, f"explode(array({cuts})) AS fragment")
+    return fragments.join(broadcast_if_small(anchored), "fragment").drop("fragment")
 
 
 def _without_official(matches: DataFrame, domain: str, brand_terms: DataFrame) -> DataFrame:
@@ -34,10 +42,7 @@ def _without_official(matches: DataFrame, domain: str, brand_terms: DataFrame) -
 
 def containing_terms(rows: DataFrame, text: str, brand_terms: DataFrame) -> DataFrame:
     """Each row with every ``brand`` and lower-cased ``term`` that its text contains, possibly repeated."""
-    terms = _terms(brand_terms)
-    anchors = terms.withColumn("fragment", F.substring("term", 1, FRAGMENT))
-    hits = _fragments(rows, text, terms).join(anchors, "fragment").where(f"contains({text}, term)")
-    return hits.select(*rows.columns, "brand", "term")
+    return _candidates(rows, text, brand_terms, _FIRST_FRAGMENT).where(f"contains({text}, term)")
 
 
 def match_brands(documents: DataFrame, brand_terms: DataFrame) -> DataFrame:
@@ -46,13 +51,12 @@ def match_brands(documents: DataFrame, brand_terms: DataFrame) -> DataFrame:
     One edit leaves the first or the last fragment of a long enough term intact, so joining on both finds
     every typo. A brand's own domains never match it.
     """
-    terms = _terms(brand_terms)
-    anchors = terms.selectExpr("*", f"explode(array(left(term, {FRAGMENT}), right(term, {FRAGMENT}))) AS fragment")
     kind = F.expr(
         f"""CASE WHEN label = term THEN 0 WHEN contains(label, term) THEN 1
                  WHEN length(term) >= {MIN_TYPO_TERM} AND levenshtein(label, term, 1) = 1 THEN 2 END"""
     )
-    candidates = _fragments(documents.select("tld", "fqdn", "label"), "label", terms).join(anchors, "fragment")
+    labels = documents.select("tld", "fqdn", "label")
+    candidates = _candidates(labels, "label", brand_terms, _FIRST_FRAGMENT, _LAST_FRAGMENT)
     hits = candidates.withColumn("kind", kind).where("kind IS NOT NULL")
     return (
         _without_official(hits, "lower(fqdn)", brand_terms)

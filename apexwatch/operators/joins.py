@@ -16,12 +16,12 @@ MIN_HOT_ROWS = 10_000
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow summary now and mark it for broadcast, unless it has more than ``max_rows`` rows.
 
-    Spark overestimates a summary of a large table, and would shuffle that table before it learns better.
-    A summary over the bound is returned as it came, and is then joined by shuffle.
+    A larger one is marked for a shuffled join. Left to its estimates, Spark would shuffle a table before it
+    learns that its summary is small, or broadcast exploded rows that it takes to be few.
     """
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return rows
+        return rows.hint("merge")
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 

@@ -7,7 +7,7 @@ from apexwatch import schemas
 from apexwatch.functions.addresses import ip4_number, network_start
 from apexwatch.functions.parsing import UINT32_MAX, compact_date, iso_date, json_values, unsigned
 from apexwatch.operators.common import evaluate_once, latest_by_key
-from apexwatch.operators.joins import skew_join
+from apexwatch.operators.joins import broadcast_if_small, skew_join
 from apexwatch.scratch import materialize
 
 
@@ -123,7 +123,7 @@ def locate_addresses(addresses: DataFrame, delegated: DataFrame, whois: DataFram
 
     wide = blocks.where("prefix_len < 24")
     probes = _enclosing_networks(placed.select("network").distinct(), "network", wide)
-    around = skew_join(probes, wide, ["prefix_start", "prefix_len"])
+    around = skew_join(probes, broadcast_if_small(wide), ["prefix_start", "prefix_len"])
     inside = blocks.where("prefix_len >= 24").withColumn("network", network_start("prefix_start", 24))
     candidates = around.unionByName(inside).groupBy("network").agg(F.collect_list(F.struct(*fields)).alias("near"))
 

@@ -39,7 +39,7 @@ def similar_labels(labels: DataFrame, threshold: float = 0.8, labels_per_task: i
     both_sizes, unshared = "larger_size + smaller_size", "bit_count(larger_bits ^ smaller_bits)"
     candidates = (
         HotKeys(smaller, ["key"], labels_per_task)
-        .join(smaller, larger)
+        .join(smaller, larger.hint("merge"))
         .where(_at_least("smaller_size", least, "larger_size"))
         .where(_at_least(f"{both_sizes} - {unshared}", of_mean_size, both_sizes))
         .where("smaller_size < larger_size OR (smaller_size = larger_size AND smaller < larger)")

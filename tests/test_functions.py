@@ -36,7 +36,8 @@ def test_operator_domain_ignores_public_suffixes():
 
 def test_only_outer_digits_collapse():
     cases = {"24shop7": "shop", "a1b": "a1b", "2024": "2024", "٢٠shop": "shop", "shop1\n": "shop1\n", "": ""}
-    assert_maps(names.collapse_digits("value"), cases)
+    long_inner_run = "a" + "7" * 300_000 + "b"
+    assert_maps(names.collapse_digits("value"), cases | {long_inner_run: long_inner_run, "a\U0001d7d8\U0001d7d9": "a"})
 
 
 def test_unsigned_takes_only_ascii_digits_within_the_limit():

@@ -11,6 +11,7 @@ from apexwatch import schemas
 from apexwatch.operators import brands, similarity
 from apexwatch.queries import risk
 from apexwatch.queries.snapshots_sql import CURRENT_CORPUS
+from tests import odd_feeds
 from tests.support import column_of, corpus_of, frame, run_sql, tuples
 
 
@@ -40,6 +41,13 @@ def test_every_copy_embedding_and_typo_of_a_term_is_found():
     )
 
 
+def test_a_term_is_found_at_the_very_end_of_a_runaway_line():
+    # A list whose line feeds were lost, made up for the test.
+    label = "ü" + "7" * 300_000 + "zorvel"
+    found = brands.match_brands(corpus_of({"fqdn": f"{label}.xa"}), frame(schemas.BRAND_TERMS, odd_feeds.BRAND_TERMS))
+    assert tuples(found, "brand", "match_kind") == [("Zorvel", "contains")]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_accented_lookalikes(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
