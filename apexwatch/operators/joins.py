@@ -7,22 +7,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
+from apexwatch.scratch import materialize
+
+BROADCAST_BYTES = 16 << 20
 
 # A key with fewer rows than this is not worth dividing, whatever its share.
 MIN_HOT_ROWS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow summary now and mark it for broadcast, unless it has more than ``max_rows`` rows.
+def size_in_bytes(stored: DataFrame) -> int:
+    """About how much memory the rows take. Their files can be smaller by orders of magnitude."""
+    width = F.lit(8 + 8 * len(stored.columns))
+    for name, kind in stored.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            width += F.coalesce(F.octet_length(stored[name].cast("string")), F.lit(0))
+    return stored.agg(F.sum(width)).first()[0] or 0
+
+
+def sized(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark stored rows for broadcast, or for a shuffled join if they take more than ``max_bytes``."""
+    limit = BROADCAST_BYTES if max_bytes is None else max_bytes
+    return F.broadcast(stored) if size_in_bytes(stored) <= limit else stored.hint("merge")
+
 
-    A larger one is marked for a shuffled join. Left to its estimates, Spark would shuffle a table before it
-    learns that its summary is small, or broadcast exploded rows that it takes to be few.
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Compute a narrow summary once, and let its true size choose the kind of join.
+
+    Left to its estimates, Spark would shuffle a table before it learns that its summary is small, or
+    broadcast exploded rows that it takes to be few.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows.hint("merge")
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return sized(materialize(rows), max_bytes)
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -71,6 +85,13 @@ def salted_join(stored: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return HotKeys(stored, keys).join(stored, lookup, how)
 
 
+def lookup_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored lookup to rows with hot keys: by broadcast if it is small, otherwise with salts."""
+    if size_in_bytes(stored) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored.hint("merge"), keys, how)
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys a far larger table lacks.
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from apexwatch.storage.folder import PARQUET_OPTIONS, Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -39,4 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_path(spark, "rows")
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again. It accepts no other DataFrame."""
+    for rows in stored:
+        spark = rows.sparkSession
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_written.pop(rows))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -41,6 +41,10 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return self / name
 
+    def rename(self, name: str, new_name: str) -> None:
+        if self.exists(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match a pattern, relative to this folder."""
         return sorted(map(self._relative, self._files.globStatus(self._locate(pattern)) or []))
@@ -59,14 +63,13 @@ class Folder:
 
     def create_json(self, name: str, content: dict) -> None:
         """Make a new file appear whole. Fails if another writer has taken the name."""
-        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(json.dumps(content, default=str).encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._locate(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.rename(draft, name)
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

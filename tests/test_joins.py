@@ -42,7 +42,7 @@ def test_adaptive_execution_splits_a_hot_key_even_next_to_an_aggregation_on_it(r
 def test_only_a_summary_within_its_bound_is_broadcast(spark):
     with settings(NO_BROADCASTS):
         for bound, is_broadcast in [(10, True), (9, False)]:
-            joined = spark.range(100).join(broadcast_if_small(spark.range(10), bound), "id")
+            joined = spark.range(100).join(broadcast_if_small(spark.range(10), 16 * bound), "id")
             assert ("Broadcast" in physical_plan(joined)) == is_broadcast
             assert joined.count() == 10
 
