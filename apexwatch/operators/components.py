@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.shipping import ship_with_tasks
-from apexwatch.operators.joins import HotKeys
-from apexwatch.scratch import materialize
+from apexwatch.operators.joins import lookup_join
+from apexwatch.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -26,21 +26,25 @@ EDGES_PER_TASK = 500_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``, ``b``, with a ``component`` label that is one of its nodes.
 
-    A node whose only edges are loops is left out.
+    A node whose only edges are loops is left out. Every pass is spread over all cores, with more tasks where
+    one would get over ``edges_per_task``, and the passes end only when no edge is left.
     """
+    fewest_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, 2)
     edges = materialize(edges.select("a", "b").where("a != b"))
     passes = []
     while size := edges.count():
-        leaders = materialize(_choose_leaders(edges, math.ceil(size / edges_per_task), seed=len(passes)))
-        passes.append(leaders)
-        if size <= edges_per_task:
-            break
-        contracted = _follow(edges, ["a", "b"], leaders).where("a != b")
-        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        tasks = max(fewest_tasks, math.ceil(size / edges_per_task))
+        passes.append(materialize(_choose_leaders(edges, tasks, seed=len(passes))))
+        between = _follow(edges, ["a", "b"], passes[-1]).where("a != b")
+        contracted = materialize(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        release(edges)
+        edges = contracted
 
     final = passes.pop() if passes else edges
     for leaders in reversed(passes):
-        final = materialize(_follow(leaders, ["leader"], final))
+        followed = materialize(_follow(leaders, ["leader"], final))
+        release(leaders, final)
+        final = followed
     return final.toDF("node", "component")
 
 
@@ -60,7 +64,7 @@ def _follow(stored: DataFrame, columns: list[str], leaders: DataFrame) -> DataFr
     """Replace the nodes in some columns with their leaders, where they have one."""
     rows = stored
     for column in columns:
-        joined = HotKeys(stored, [column]).join(rows, leaders.toDF(column, "followed"), "left")
+        joined = lookup_join(rows, leaders.toDF(column, "followed"), [column], "left")
         rows = joined.withColumn(column, F.coalesce("followed", column)).select(*stored.columns)
     return rows
 
@@ -78,10 +82,10 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     by_rank = np.argsort(ranks)
     nodes = ends.dictionary.take(by_rank)
     a, b = np.split(np.argsort(by_rank)[numbers], 2)
-    yield pa.record_batch({"node": nodes, "leader": nodes.take(_least_connected(a, b, len(nodes)))})
+    yield pa.record_batch({"node": nodes, "leader": nodes.take(least_connected(a, b, len(nodes)))})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0 to ``size - 1``, the least number that the edges connect each to."""
     roots = np.arange(size)
     while len(a):
