@@ -2,12 +2,29 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from apexwatch.llm import decontamination, mixing, url_filter, warc
+from apexwatch.llm import (
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    jaccard_join,
+    mixing,
+    quality,
+    secret_scan,
+    toxicity,
+    url_filter,
+    warc,
+)
 from apexwatch.llm.tables import read_table
 from apexwatch.scratch import new_path
 
+# Documents carry no URL. A source stands for the host, and its part in one language for a path on that host.
+SITE_COLUMNS = ("source", "lang")
+
+TOXIC_SCORE = 0.7
+
 SOURCE_WEIGHTS = (5, 2, 1)
 
 ARCHIVED_AT = datetime(2026, 5, 29, tzinfo=UTC)
@@ -21,6 +38,13 @@ URL_RULES = [
 ]
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, from its text and the record of its site."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.train_quality(docs, read_table(spark, data_dir, "labels"))
+    return quality.score_quality(docs, model, *SITE_COLUMNS)
+
+
 def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages without repeating a payload, and describe each page's record as read back."""
     path = new_path(spark, "warc")
@@ -41,7 +65,62 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near-duplicates, and its class."""
+    return embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under Jaccard similarity of word shingles."""
+    return jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, word for word or with other parameters."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     return decontamination.flag_documents(docs, benchmark)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that known patterns found."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", secret_scan.calibrate_scanner(docs).spans("text").alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        count(secret_scan.RANDOM),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, by a model of the stock layouts and of pages here that mark their own article."""
+    pages = read_table(spark, data_dir, "pages")
+    labelled = html_extraction.stock_pages(spark).union(html_extraction.self_labelled(pages))
+    text = html_extraction.main_text(html_extraction.train_extractor(labelled), "html")
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of them are ``held_out`` of training, so that the model can be judged.
+
+    Labels that say "not toxic" serve only to estimate the share of toxic documents.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out).where("toxic IN (0, 1)")
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.train_toxicity(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
