@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
-In each pass every node picks a leader in its own component, and the graph shrinks to the edges between
-leaders. Leaders go by a fresh pseudo-random priority, so the passes are logarithmic in number even for
-a long chain (Bögeholz et al., "In-database connected component analysis", 2020). A task picks the leader
-among all nodes that its own edges connect, not only among neighbours, which saves most of those passes.
+In each pass every task names one leader for each set of nodes that its own edges connect. A node that several
+tasks have seen ties their leaders together, and those ties are the next pass's graph. Leaders go by a fresh
+pseudo-random priority, so the passes are logarithmic in number even for a long chain (Bögeholz et al.,
+"In-database connected component analysis", 2020).
 """
 
 import math
@@ -21,54 +21,49 @@ from apexwatch.scratch import materialize, release
 ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 500_000
+FEWEST_TASKS = 2
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``, ``b``, with a ``component`` label that is one of its nodes.
 
-    A node whose only edges are loops is left out. Every pass is spread over all cores, with more tasks where
-    one would get over ``edges_per_task``, and the passes end only when no edge is left.
+    A node whose only edges are loops is left out. Every pass is spread over several tasks, of which none gets
+    more than about ``edges_per_task``, and the passes end only when no edge is left.
     """
-    fewest_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, 2)
-    edges = materialize(edges.select("a", "b").where("a != b"))
+    remaining = stored = materialize(edges.select("a", "b").where("a != b"))
     passes = []
-    while size := edges.count():
-        tasks = max(fewest_tasks, math.ceil(size / edges_per_task))
-        passes.append(materialize(_choose_leaders(edges, tasks, seed=len(passes))))
-        between = _follow(edges, ["a", "b"], passes[-1]).where("a != b")
-        contracted = materialize(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        release(edges)
-        edges = contracted
-
-    final = passes.pop() if passes else edges
+    while size := remaining.count():
+        tasks = max(FEWEST_TASKS, math.ceil(size / edges_per_task))
+        passes.append(materialize(_choose_leaders(remaining, tasks, seed=len(passes))))
+        remaining = passes[-1].selectExpr("leader AS a", "explode(other_leaders) AS b")
+    if not passes:
+        return stored.toDF("node", "component")
+
+    release(stored)
+    final = passes.pop()
     for leaders in reversed(passes):
-        followed = materialize(_follow(leaders, ["leader"], final))
-        release(leaders, final)
-        final = followed
-    return final.toDF("node", "component")
+        onward = lookup_join(leaders, final.selectExpr("node AS leader", "leader AS last"), ["leader"], "left")
+        later, final = final, materialize(onward.selectExpr("node", "coalesce(last, leader) AS leader"))
+        release(leaders, later)
+    return final.selectExpr("node", "leader AS component")
 
 
 def _choose_leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``. Ranges of edges are equal in size, even where one node has most of them."""
+    """Each ``node`` with its ``leader`` and the ``other_leaders`` that it got, at most one per task.
+
+    Ranges of edges are equal in size, even where one node has most of them.
+    """
     node_type = edges.schema["a"].dataType.simpleString()
     return (
-        edges.repartitionByRange(tasks, "a", "b")
+        edges.repartitionByRange(tasks, "a", "b", F.spark_partition_id())
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
         .mapInArrow(_propose_leaders, f"node {node_type}, leader {node_type}")
         .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"), F.expr("collect_set(leader) AS leaders"))
+        .selectExpr("node", "leader", "array_remove(leaders, leader) AS other_leaders")
     )
 
 
-def _follow(stored: DataFrame, columns: list[str], leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in some columns with their leaders, where they have one."""
-    rows = stored
-    for column in columns:
-        joined = lookup_join(rows, leaders.toDF(column, "followed"), [column], "left")
-        rows = joined.withColumn(column, F.coalesce("followed", column)).select(*stored.columns)
-    return rows
-
-
 def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a task's edges, the node of least rank among those that these edges connect it to."""
     if not (held := list(batches)):
