@@ -43,12 +43,20 @@ def utc_instant(text: Column) -> Column:
 def json_values(text: Column | str, fields: str) -> Column:
     """An array with one struct of ``fields`` if the text is exactly one complete JSON object.
 
-    Spark alone accepts a cut object and ignores text after a complete one. Inside brackets both are
-    syntax errors, which make the array null.
+    Spark alone accepts a cut object and ignores text after a complete one. So the text is parsed as the start of
+    an array that ends with a mark, which the parser must reach. The mark is the text's own hash, which the text
+    cannot supply itself.
     """
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(bracketed, f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON)
-    return F.when(F.rlike(text, F.lit(r"\}\s*\z")), parsed)
+    mark = F.xxhash64(text).cast("string")
+    bracketed = F.concat(F.lit("["), text, F.lit(',{"end_mark":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(bracketed, f"ARRAY<STRUCT<{fields}, end_mark STRING>>", _STRICT_JSON)
+
+    def if_whole(values: Column) -> Column:
+        reached = (F.size(values) == 2) & (F.get(values, 1)["end_mark"] == mark) & F.get(values, 0).isNotNull()
+        return F.when(reached, F.array(F.get(values, 0).dropFields("end_mark")))
+
+    # Passing the parsed values through a function keeps each mention of them from parsing again.
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
 def repaired_line(raw: Column) -> Column:

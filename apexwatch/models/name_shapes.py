@@ -1,21 +1,23 @@
 """Families of similarly shaped names, learned by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.scratch import materialize
+from apexwatch.session import concurrently
 
 SHAPE = ["label_len", "hyphen_count", "vowel_ratio", "digit_ratio"]
 
 
-def cluster_shapes(documents: DataFrame, clusters: int = 8, starts: int = 8, good_enough: float = 0.3) -> DataFrame:
+def cluster_shapes(documents: DataFrame, clusters: int = 8, starts: int = 6) -> DataFrame:
     """Add a ``cluster_id`` to each document's shape features, which are standardized for the clustering.
 
     Very many names have the same shape, so the distinct shapes are clustered, each weighted by its names.
-    The best of several starts is kept; a start that leaves only the share ``good_enough`` of the variance
-    within clusters ends the search.
+    The ``starts`` run side by side, and the best of them is kept.
     """
     documents = materialize(documents.select("tld", "fqdn", *SHAPE))
     size, *moments = documents.selectExpr("count(*)", *(f"(avg({name}), stddev_pop({name}))" for name in SHAPE)).first()
@@ -27,10 +29,7 @@ def cluster_shapes(documents: DataFrame, clusters: int = 8, starts: int = 8, goo
     shapes = materialize(documents.groupBy(*SHAPE).count()).withColumn("features", features)
     # The block solver fails when there are fewer distinct shapes than clusters.
     k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", tol=0.02, solver="row")
-    fits = []
-    for seed in range(starts):
-        fits.append(k_means.setSeed(seed).fit(shapes))
-        if fits[-1].summary.trainingCost <= good_enough * size * len(scaled):
-            break
+    tries = (partial(k_means.fit, shapes, {k_means.seed: seed}) for seed in range(starts))
+    fits = concurrently(documents.sparkSession, *tries)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(documents.withColumn("features", features)).drop("features")

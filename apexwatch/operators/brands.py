@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.unicode_labels import PUNYCODE_PREFIX, label_forms
 from apexwatch.operators.common import evaluate_once
-from apexwatch.operators.joins import broadcast_if_small
+from apexwatch.operators.joins import lookup_join
+from apexwatch.scratch import materialize
 
 MATCH_KINDS = ("exact", "contains", "typo")
 FRAGMENT = 3
@@ -32,7 +33,7 @@ def _candidates(rows: DataFrame, text: str, brand_terms: DataFrame, *anchors: st
     encoded = evaluate_once(evaluate_once(rows, text, text), "bytes", F.col(text).cast("binary"))
     started = encoded.selectExpr("*", "explode(sequence(1, length(bytes))) AS start")
     fragments = started.selectExpr(*rows.columns, f"explode(array({cuts})) AS fragment")
-    return fragments.join(broadcast_if_small(anchored), "fragment").drop("fragment")
+    return lookup_join(fragments, materialize(anchored), ["fragment"]).drop("fragment")
 
 
 def _without_official(matches: DataFrame, domain: str, brand_terms: DataFrame) -> DataFrame:

@@ -34,8 +34,13 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
     """Each group's first ``size`` rows, numbered in ``position``.
 
-    For sizes up to 1,000 Spark trims every group on the map side, so a hot group is small when it is shuffled.
+    Every group is trimmed where its rows are, so a hot group is small by the time that one task numbers it. Spark
+    does that by itself, but only up to a size.
     """
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_task = F.row_number().over(Window.partitionBy(*keys, "task").orderBy(*order))
+        numbered = rows.withColumn("task", F.spark_partition_id()).withColumn("position", in_task)
+        rows = numbered.where(f"position <= {size:d}").select(*rows.columns)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(f"position <= {size:d}")
 

@@ -1,81 +1,69 @@
 """How many pivots lie between each domain and the nearest known abusive one.
 
-The search is breadth-first from all seeds at once, one Spark pass per hop. A dozen hops exhaust the dense
-part of such a graph. What is left then are thin chains, which anyone can make as long as they like, so
-each is walked to its end in one task if it is small enough.
+The search spreads from all seeds at once, one Spark pass per step, until no distance improves. The dense part of
+such a graph is only a few hops wide. Thin chains, which anyone can make as long as they like, are first bridged
+by pointer doubling, so that a chain of any length is a single step.
 """
 
-from collections import defaultdict
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apexwatch.functions.shipping import ship_with_tasks
 from apexwatch.operators.common import union_all
-from apexwatch.operators.joins import HotKeys, broadcast_if_small, salted_join, skew_join
-from apexwatch.operators.sharing_graph import SharingGraph, clusters_of
-from apexwatch.scratch import materialize
-
-ship_with_tasks(__name__)
-
-DENSE_HOPS = 12
-ROWS_PER_TASK = 500_000
+from apexwatch.operators.joins import HotKeys, skew_join
+from apexwatch.operators.sharing_graph import SharingGraph
+from apexwatch.scratch import materialize, release
 
 
-def hops_from_seeds(
-    graph: SharingGraph, seeds: DataFrame, dense_hops: int = DENSE_HOPS, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def hops_from_seeds(graph: SharingGraph, seeds: DataFrame) -> DataFrame:
     """Each domain that a seed reaches, with its distance in ``hops`` and the least seed at that distance."""
-    shared = graph.shared.select("circle", "apex")
-    hot_domains = HotKeys(shared, ["apex"])
-    nearest = F.expr("min(nearest_seed) AS nearest_seed")
-    start = graph.domains.join(seeds, "apex", "left_semi")
-    levels = [materialize(start.selectExpr("apex", "0 AS hops", "apex AS nearest_seed"))]
-    for hops in count(1):
-        circles = broadcast_if_small(hot_domains.join(shared, levels[-1]).groupBy("circle").agg(nearest))
-        reached = shared.join(circles, "circle").groupBy("apex").agg(nearest)
-        # The graph is undirected, so whatever was reached before lies in the last two levels.
-        level = materialize(reached.join(union_all(levels[-2:]), "apex", "left_anti").withColumn("hops", F.lit(hops)))
-        if level.isEmpty():
-            return union_all(levels)
-        levels.append(level)
-        if hops % dense_hops == 0 and (rest := _finish_in_tasks(shared, levels, rows_per_task)) is not None:
-            return union_all([*levels, rest])
-
+    circles = graph.shared.groupBy("circle").agg(F.expr("collect_list(apex) AS members"))
+    members = circles.withColumn("apex", F.explode("members"))
+    neighbours = materialize(members.selectExpr("apex", "array_remove(members, apex) AS reached", "1 AS length"))
+    steps = neighbours.unionByName(_chain_bridges(neighbours, seeds))
+    hot_domains = HotKeys(steps, ["apex"])
 
-def _finish_in_tasks(shared: DataFrame, levels: list[DataFrame], rows_per_task: int) -> DataFrame | None:
-    """All levels after the last one, or None if that still borders on a part too large for a task."""
-    *settled, frontier = levels
-    remainder = materialize(salted_join(shared, union_all(settled), ["apex"], "left_anti"))
-    parts = clusters_of(remainder, ["circle"]).join(frontier, "apex", "left")
-    members = materialize(salted_join(remainder, parts, ["apex"]))
-    sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS size"), F.expr("count(hops) AS on_frontier"))
-    reachable = materialize(sizes.where("on_frontier > 0"))
-    if not reachable.where(F.col("size") > rows_per_task).isEmpty():
-        return None
-    return (
-        skew_join(members, reachable, ["cluster_id"], "left_semi")
-        .groupBy("cluster_id")
-        .applyInPandas(_walk_on, "apex STRING, hops INT, nearest_seed STRING")
-    )
+    start = graph.domains.join(seeds, "apex", "left_semi")
+    known = materialize(start.selectExpr("apex", "struct(0 AS hops, apex AS nearest_seed) AS way", "true AS improved"))
+    while not (frontier := known.where("improved")).isEmpty():
+        offers = hot_domains.join(steps, frontier).selectExpr(
+            "explode(reached) AS apex", "struct(way.hops + length AS hops, way.nearest_seed) AS way", "improved"
+        )
+        ways = known.withColumn("improved", F.lit(False)).unionByName(offers)
+        best = ways.groupBy("apex").agg(F.expr("min(struct(way, improved)) AS best"))
+        before, known = known, materialize(best.select("apex", "best.*"))
+        release(before)
+    return known.select("apex", "way.*")
 
 
-def _walk_on(part: pd.DataFrame) -> pd.DataFrame:
-    """Continue the search through one part's memberships, from those of its domains that have ``hops``."""
-    circles_of, members_of = defaultdict(list), defaultdict(list)
-    for circle, apex in zip(part["circle"], part["apex"], strict=True):
-        circles_of[apex].append(circle)
-        members_of[circle].append(apex)
+def _chain_bridges(neighbours: DataFrame, seeds: DataFrame) -> DataFrame:
+    """A step from each end of a chain to every domain on it, with its ``length`` in hops.
 
-    # The queue starts, and so stays, in order of hops and then seed: the first way to a domain is its best.
-    frontier = part.dropna(subset="hops").drop_duplicates("apex").sort_values("nearest_seed")
-    queue = list(zip(frontier["apex"], frontier["hops"].astype(int), frontier["nearest_seed"], strict=True))
-    seen = set(frontier["apex"])
-    for apex, hops, seed in queue:
-        for circle in circles_of[apex]:
-            unseen = set(members_of.pop(circle, ())) - seen
-            seen |= unseen
-            queue.extend((other, hops + 1, seed) for other in unseen)
-    return pd.DataFrame(queue[len(frontier) :], columns=["apex", "hops", "nearest_seed"])
+    A chain runs through domains that are no seeds and share just two circles, each with one other domain. Walks
+    along it double in each pass, by taking on the walk that starts with their own last hop, until they meet an
+    end. A ring has no end, and no seed can reach it.
+    """
+    passages = (
+        neighbours.groupBy("apex")
+        .agg(*map(F.expr, ("sum(size(reached)) AS degree", "min(reached[0]) AS one", "max(reached[0]) AS other")))
+        .where("degree = 2 AND one != other")
+        .join(seeds, "apex", "left_anti")
+        .withColumnRenamed("apex", "first")
+    )
+    arcs = neighbours.where("size(reached) = 1").selectExpr("apex AS origin", "reached[0] AS first")
+    entered = skew_join(arcs, passages, ["first"]).withColumn("last", F.expr("if(origin = one, other, one)"))
+    walks = materialize(
+        entered.selectExpr("origin", "first", "first AS previous", "last", "2 AS length", "false AS ended")
+    )
+    unended = None
+    while (left := walks.where("NOT ended").count()) not in (0, unended):
+        onward = walks.selectExpr("origin AS previous", "first AS last", "struct(*) AS next")
+        extended = walks.where("NOT ended").join(onward, ["previous", "last"], "left").selectExpr(
+            *("origin", "first"),
+            "coalesce(next.previous, previous) AS previous",
+            "coalesce(next.last, last) AS last",
+            "length + coalesce(next.length - 1, 0) AS length",
+            "coalesce(next.ended, true) AS ended",
+        )
+        before, walks, unended = walks, materialize(union_all([walks.where("ended"), extended])), left
+        release(before)
+    return walks.where("ended").selectExpr("last AS apex", "array(origin) AS reached", "length")

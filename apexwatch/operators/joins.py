@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.scratch import materialize
@@ -102,5 +104,17 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(known, list(keys), "left_anti")
 
 
+def in_ranges_of(batch: DataFrame, name: str, gap: int, most: int = 32) -> Column:
+    """A filter that a scan can skip data by, and that is true of every whole number in a column of a batch.
+
+    It has at most ``most`` ranges, parted at the widest gaps. Gaps narrower than ``gap`` may go unnoticed.
+    """
+    spans = batch.groupBy(F.expr(f"{name} div {gap:d}")).agg(F.min(name).alias("low"), F.max(name).alias("high"))
+    lows, highs = (sorted(ends.to_pylist()) for ends in spans.select("low", "high").toArrow().columns)
+    cuts = sorted(sorted(range(1, len(lows)), key=lambda cut: highs[cut - 1] - lows[cut])[: most - 1])
+    ranges = zip([0, *cuts], [*cuts, len(lows)], strict=True) if lows else []
+    return reduce(or_, (F.col(name).between(lows[start], highs[end - 1]) for start, end in ranges), F.lit(False))
+
+
 def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("key_hash", F.xxhash64(*keys))

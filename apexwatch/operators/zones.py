@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from apexwatch.functions.names import clean_name
 from apexwatch.functions.parsing import INT32_MAX, unsigned
-from apexwatch.operators.common import evaluate_once, non_empty
+from apexwatch.operators.common import compare_sets, evaluate_once, non_empty
 from apexwatch.operators.profiles import PROFILE_TYPES, profile
 from apexwatch.operators.records import domain_records, filter_records
 from apexwatch.operators.suffixes import SuffixList
@@ -166,19 +166,17 @@ def delegation_mismatches(zone_records: DataFrame, records: DataFrame) -> DataFr
     """Domains whose zone names other nameservers than were measured that day: a sign of hijack or neglect."""
     delegated = delegation_records(zone_records).where("query_type = 'NS' AND owner = apex")
     measured = domain_records(records, ["NS"]).where("query_name = apex")
-    hosts = delegated.selectExpr("apex", "snapshot_date AS observed_date", "response AS in_zone").unionByName(
-        measured.selectExpr("lower(apex) AS apex", "observed_date", "lower(response) AS measured"),
-        allowMissingColumns=True,
+    hosts = compare_sets(
+        in_zone=delegated.selectExpr("apex", "snapshot_date AS observed_date", "response AS host"),
+        measured=measured.selectExpr("lower(apex) AS apex", "observed_date", "lower(response) AS host"),
     )
     return (
         hosts.groupBy("apex", "observed_date")
-        .agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in ("in_zone", "measured")))
-        .where("size(in_zone) > 0 AND size(measured) > 0 AND in_zone != measured")
-        .selectExpr(
-            "apex",
-            "observed_date",
-            "array_except(in_zone, measured) AS only_in_zone",
-            "array_except(measured, in_zone) AS only_measured",
-            "bigint(size(array_intersect(in_zone, measured))) AS shared",
+        .agg(
+            F.expr("sort_array(collect_list(if(measured, NULL, host))) AS only_in_zone"),
+            F.expr("sort_array(collect_list(if(in_zone, NULL, host))) AS only_measured"),
+            F.expr("count_if(in_zone AND measured) AS shared"),
         )
+        .where("shared + least(size(only_in_zone), size(only_measured)) > 0")
+        .where("size(only_in_zone) + size(only_measured) > 0")
     )

@@ -55,6 +55,7 @@ def test_dates_and_times_must_be_real_and_exactly_formed():
 
 def test_json_must_be_one_complete_object():
     refused = dict.fromkeys(['{"a": "x"', '{"a": "x"} y', '{"a": "x"}{"a": "y"}', "{'a': 'x'}", "7", "", None])
+    refused |= dict.fromkeys(['{"a": "x"}] junk }', '{"a": "x"}]}', '{"a": "x"},{"end_mark": "1"}]}', "null", "{},{}"])
     cases = {' {"a": "x", "b": {}} ': [{"a": "x"}], '[{"a": "x"}]': None} | refused
     assert_maps(parsing.json_values("value", "a STRING"), cases)
 

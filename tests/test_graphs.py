@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 from statistics import mean
 
 import pytest
@@ -47,25 +48,32 @@ def test_clusters(graph):
     assert tuples(sharing_graph.clusters(graph)) == [(apex, min(near), len(near)) for apex, near in reachable.items()]
 
 
-@pytest.mark.parametrize(
-    "limits", [{}, {"dense_hops": 1}, {"dense_hops": 2, "rows_per_task": 20}], ids=["passes", "tasks", "too large"]
-)
-def test_hops_from_seeds(graph, limits):
+def test_hops_from_seeds(graph):
     routes = defaultdict(list)
     for seed in set(SEEDS) & set(DOMAINS):
         for apex, hops in distances_from(seed).items():
             routes[apex].append((hops, seed))
-    found = hops_from_seeds(graph, column_of("apex", SEEDS), **limits)
+    found = hops_from_seeds(graph, column_of("apex", SEEDS))
     assert tuples(found) == sorted((apex, *min(ways)) for apex, ways in routes.items())
 
 
 def test_two_seeds_meet_in_the_middle_of_a_very_long_chain():
     names = [f"d{number:04d}.xa" for number in range(3001)]
     links = history(record(names[n + end], "NS", f"h{n}") for n in range(3000) for end in (0, 1))
-    found = hops_from_seeds(sharing_graph.build_graph(links), column_of("apex", [names[0], names[-1]]), dense_hops=2)
+    found = hops_from_seeds(sharing_graph.build_graph(links), column_of("apex", [names[0], names[-1]]))
     assert tuples(found) == [(name, *min((n, names[0]), (3000 - n, names[-1]))) for n, name in enumerate(names)]
 
 
+def test_a_short_way_through_a_dense_part_beats_a_bridged_chain_and_a_ring_is_left_out():
+    chain = ["seed.xa", *(f"c{number}.xa" for number in range(9)), "far.xa", "beyond.xa"]
+    ring = [f"r{number % 5}.xa" for number in range(6)]
+    circles = [*pairwise(chain), *pairwise(ring), ("seed.xa", "a.xa", "b.xa"), ("a.xa", "b.xa", "far.xa")]
+    links = history(record(apex, "NS", f"h{number}") for number, circle in enumerate(circles) for apex in circle)
+    found = hops_from_seeds(sharing_graph.build_graph(links), column_of("apex", ["seed.xa"]))
+    along_chain = dict(zip(chain, [0, 1, 2, 3, 4, 5, 6, 5, 4, 3, 2, 3], strict=True))
+    assert dict(tuples(found, "apex", "hops")) == {"a.xa": 1, "b.xa": 1, **along_chain}
+
+
 def test_related_domains(graph):
     expected = []
     for apex, own in HOSTS_OF.items():

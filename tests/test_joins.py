@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from apexwatch.operators.common import first_per_group
 from apexwatch.operators.joins import broadcast_if_small, not_yet_in, salted_join, skew_join
 from tests.support import NO_BROADCASTS, physical_plan, settings, tuples
 
@@ -51,3 +52,14 @@ def test_checking_a_batch_against_a_large_table_does_not_shuffle_the_table(spark
     unseen = not_yet_in(spark.range(-2, 3), spark.range(10**7), ["id"])
     assert "BroadcastHashJoin LeftSemi" in physical_plan(unseen)
     assert tuples(unseen) == [(-2,), (-1,)]
+
+
+def test_a_summary_too_large_to_broadcast_is_not_computed_again(spark):
+    joined = spark.range(100).join(broadcast_if_small(spark.range(50).groupBy("id").count(), 0), "id")
+    assert "Aggregate" not in physical_plan(joined)
+
+
+def test_a_long_top_list_is_trimmed_in_each_task_first(spark):
+    first = first_per_group(spark.range(9000).withColumn("key", F.lit(1)), ["key"], [F.desc("id")], 1001)
+    assert "SPARK_PARTITION_ID" in physical_plan(first)
+    assert tuples(first, "position", "id") == [(position, 9000 - position) for position in range(1, 1002)]

@@ -8,7 +8,7 @@ from apexwatch.models import abuse, name_language, name_shapes
 from apexwatch.plans import training
 from apexwatch.queries import risk
 from apexwatch.queries.feeds import Feeds
-from tests.support import column_of, corpus_of, may, tuples
+from tests.support import at, column_of, corpus_of, may, tuples, write_tables
 
 
 def area_under_roc(scored: list[tuple[bool, float]]) -> float:
@@ -85,3 +85,9 @@ def test_a_random_looking_label_surprises_more_than_a_wordlike_one():
         ("garden", True),
         ("xq7zkw", False),
     ]
+
+
+def test_without_training_rows_every_name_gets_the_prior(spark, tmp_path):
+    reports = [(1, "a.xa", "abusive", "analyst", at(28)), (2, "b-login.xb", "benign", "analyst", at(29))]
+    scored = risk.abuse_classifier(spark, write_tables(tmp_path, {"domain_verdicts": reports}))
+    assert tuples(scored) == [("a.xa", "test", True, 0.5), ("b-login.xb", "test", False, 0.5)]
