@@ -1,9 +1,11 @@
 """The ``apexwatch`` command: run jobs and streams, look things up in the lake, and run ready-made queries."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import asdict
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -12,22 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apexwatch import investigate
 from apexwatch.environment import Platform
-from apexwatch.operators.records import HOST_TYPES
+from apexwatch.operators.records import BASES, HOST_TYPES
 from apexwatch.operators.scoring import Policy
 from apexwatch.operators.search import Filter
-from apexwatch.plans import daily
+from apexwatch.plans import bulk_dns, daily
 from apexwatch.queries.catalog import QUERIES
+from apexwatch.scratch import materialize
 from apexwatch.session import build_session
 from apexwatch.sources import replay
 from apexwatch.streaming import certificate_stream, zone_stream
 
 LOOKUPS = {
     "domain": investigate.document,
+    "records": investigate.latest_records,
     "timeline": investigate.timeline,
     "cohort": investigate.cohort,
     "certificates": investigate.certificate_trend,
+    "certified": investigate.certified_names,
     "similar": investigate.similar_names,
     "address": investigate.address_blocks,
+    "reverse": investigate.reverse_names,
 }
 
 
@@ -54,12 +60,29 @@ JOB_OPTIONS = {
     "retention_days": {"type": int, "help": "age at which DNS history expires"},
     "policy": {"type": _read_policy, "help": "JSON file with scoring rules and bands"},
     "held_out_days": {"type": int, "help": "days of newest verdicts on which the classifier is tested"},
+    "tables": {"help": "folder of feed tables from which corpus_daily_refresh loads"},
 }
 
+# How the JSON of a query's argument becomes its value, where that takes more than parsing.
+QUERY_ARGUMENTS = {
+    **dict.fromkeys(("day", "first", "last"), date.fromisoformat),
+    "policy": Policy.from_dict,
+    "filters": lambda filters: {name: Filter(**fields) for name, fields in filters.items()},
+    "hosts": lambda hosts: list(map(tuple, hosts)),
+}
+
+
+def _query_argument(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is JSON or else plain text."""
+    name, _, value = text.partition("=")
+    with suppress(json.JSONDecodeError):
+        value = json.loads(value)
+    return name, QUERY_ARGUMENTS[name](value) if name in QUERY_ARGUMENTS else value
+
 
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run jobs for a day: the named ones, all of them, or else those that load the feeds."""
-    names = args.jobs or (list(daily.JOBS) if args.all else daily.FEED_JOB_NAMES)
+    names = args.jobs or (daily.SCHEDULE if args.all else daily.FEED_JOB_NAMES)
     options = {name: value for name, value in vars(args).items() if name in JOB_OPTIONS}
     reports = daily.run_jobs(_platform(spark, args), args.date, names, force=args.force, options=options)
     for report in reports:
@@ -67,6 +90,20 @@ def run(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(report.status != "ok" for report in reports))
 
 
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Catch up on the missed and partly loaded days of the DNS feeds."""
+    for attempt in bulk_dns.backfill(_platform(spark, args), args.first, args.last, args.bases):
+        print(json.dumps(asdict(attempt), default=str))
+
+
+def check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check the stored DNS tables against the landed feed, and list the source-days that fail."""
+    checked = bulk_dns.check_stored_loads(_platform(spark, args), days=args.dates, sources=args.sources)
+    failed = materialize(checked.where("NOT passed"))
+    _deliver(failed, args)
+    return int(not failed.isEmpty())
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the attempts in the run ledger."""
     ledger = _platform(spark, args).lake.ledger
@@ -91,18 +128,24 @@ def pivot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show what the lake knows about a domain, a text or an address."""
-    _deliver(LOOKUPS[args.kind](_platform(spark, args).lake, args.subject), args)
+    platform, answer = _platform(spark, args), LOOKUPS[args.kind]
+    given = {name: day for name in ("as_of", "first", "last") if (day := getattr(args, name))}
+    if "suffixes" in inspect.signature(answer).parameters:
+        given["suffixes"] = platform.suffixes
+    _deliver(answer(platform.lake, args.subject, **_accepted_by(answer, given)), args)
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the current documents that have given field values."""
     wanted = Filter(terms=dict(args.term), exists=args.has)
-    _deliver(investigate.matching_documents(_platform(spark, args).lake, wanted, args.fields, args.size), args)
+    lake = _platform(spark, args).lake
+    _deliver(investigate.matching_documents(lake, wanted, args.fields, args.size, args.as_of), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of archived feed tables."""
-    _deliver(QUERIES[args.name](spark, args.tables), args)
+    given = dict(args.set) | ({"day": args.date} if args.date else {})
+    _deliver(QUERIES[args.name](spark, args.tables, **_accepted_by(QUERIES[args.name], given)), args)
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +160,18 @@ def retired(spark: SparkSession, args: argparse.Namespace) -> None:
             print(path)
 
 
+def _accepted_by(function: Callable, given: dict) -> dict:
+    """The arguments, with a lone text as a list where the function takes several. Unknown ones end the command."""
+    _, _, *parameters = inspect.signature(function).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    if unknown := sorted(given.keys() - defaults.keys()):
+        raise SystemExit(f"{function.__name__} takes no {', '.join(unknown)}; its arguments are {list(defaults)}")
+    return {
+        name: [value] if isinstance(value, str) and isinstance(defaults[name], tuple) else value
+        for name, value in given.items()
+    }
+
+
 def _platform(spark: SparkSession, args: argparse.Namespace) -> Platform:
     landing, lookups = args.landing or f"{args.root}/landing", args.lookups or f"{args.root}/lookups"
     return Platform(spark, f"{args.root}/lake", landing, lookups, args.archive)
@@ -159,6 +214,15 @@ def _parser() -> argparse.ArgumentParser:
     for name, settings in JOB_OPTIONS.items():
         running.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
 
+    catching_up = command(backfill, places)
+    catching_up.add_argument("first", type=date.fromisoformat)
+    catching_up.add_argument("last", type=date.fromisoformat)
+    catching_up.add_argument("--bases", nargs="+", choices=BASES, default=BASES)
+
+    checking = command(check, places, results)
+    checking.add_argument("--dates", nargs="+", type=date.fromisoformat, help="only these days")
+    checking.add_argument("--sources", nargs="+", help="only these sources")
+
     command(status, places).add_argument("--date", type=date.fromisoformat, help="only this day")
 
     streaming = command(stream, places)
@@ -173,16 +237,22 @@ def _parser() -> argparse.ArgumentParser:
     looking_up = command(lookup, places, results)
     looking_up.add_argument("kind", choices=list(LOOKUPS))
     looking_up.add_argument("subject")
+    looking_up.add_argument("--as-of", type=date.fromisoformat, help="use the snapshots that were current on this day")
+    looking_up.add_argument("--first", type=date.fromisoformat, help="first day of a range")
+    looking_up.add_argument("--last", type=date.fromisoformat, help="last day of a range")
 
     searching = command(search, places, results)
     searching.add_argument("--term", nargs=2, action="append", default=[], metavar=("FIELD", "VALUE"))
     searching.add_argument("--has", nargs="+", default=[], help="fields that must not be empty")
     searching.add_argument("--fields", nargs="+", default=[], help="fields to return beside the name")
     searching.add_argument("--size", type=int, default=100, help="how many hits to return")
+    searching.add_argument("--as-of", type=date.fromisoformat, default=date.max, help="search that day's snapshots")
 
     querying = command(query, results)
     querying.add_argument("name", choices=list(QUERIES), metavar="name", help="%(choices)s")
     querying.add_argument("tables", help="folder of archived feed tables")
+    querying.add_argument("--date", type=date.fromisoformat, help="the day to report on")
+    querying.add_argument("--set", nargs="+", type=_query_argument, default=[], metavar="NAME=VALUE")
 
     command(land, places).add_argument("tables", help="folder of archived feed tables")
     command(retired, places)
@@ -190,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a job failed or was blocked."""
+    """Run one command. The exit status is 1 if a job failed or was blocked, or if a check failed."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("apexwatch").setLevel(logging.INFO)

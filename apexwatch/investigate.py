@@ -1,17 +1,29 @@
-"""An investigator's lookups on a stored lake. Each picks the table whose order lets it read the least."""
+"""An investigator's lookups on a stored lake. Each picks the table whose order lets it read the least.
+
+Lookups of documents see each TLD's newest snapshot up to ``as_of``. Ranges of days include both ends.
+"""
 
 from collections.abc import Sequence
 from datetime import date
-from ipaddress import IPv4Address
+from functools import reduce
+from ipaddress import IPv4Address, IPv4Network
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.addresses import ip4_text
-from apexwatch.operators import certificates, pivots, registries, search, timelines
-from apexwatch.operators.common import snapshot_slice
+from apexwatch.functions.names import clean_name
+from apexwatch.operators import certificates, lookups, pivots, records, registries, search, timelines
+from apexwatch.operators.common import non_empty, snapshot_slice
+from apexwatch.operators.joins import lookup_join, sized, skew_join
+from apexwatch.operators.suffixes import SuffixList
+from apexwatch.scratch import materialize
 from apexwatch.storage.lake import Lake
+from apexwatch.storage.table import Scope
+
+EVER = date(1970, 1, 1)
 
 
 def domains_on_host(lake: Lake, query_type: str, response: str) -> DataFrame:
@@ -19,9 +31,9 @@ def domains_on_host(lake: Lake, query_type: str, response: str) -> DataFrame:
     return pivots.domains_on_hosts(lake.history.by_response.read(), [(query_type, response)])
 
 
-def document(lake: Lake, domain: str) -> DataFrame:
-    """A domain's current document, if the corpus has one."""
-    return snapshot_slice(lake.corpus.current([domain.rpartition(".")[2]]), fqdn=domain)
+def document(lake: Lake, domain: str, as_of: date = date.max) -> DataFrame:
+    """A domain's document, if the corpus has one."""
+    return snapshot_slice(lake.corpus.current([domain.rpartition(".")[2]], as_of), fqdn=domain)
 
 
 def timeline(lake: Lake, domain: str) -> DataFrame:
@@ -29,27 +41,46 @@ def timeline(lake: Lake, domain: str) -> DataFrame:
     return timelines.record_timeline(snapshot_slice(lake.history.by_apex.read(), apex=domain))
 
 
-def cohort(lake: Lake, domain: str, by: Literal["nameservers", "ns_apex"] = "nameservers") -> DataFrame:
+def latest_records(lake: Lake, names: str | DataFrame, suffixes: SuffixList) -> DataFrame:
+    """The latest state of the domain of one name, or of each ``fqdn`` in a table, marking what is still served."""
+    asked = _asked(lake, names, suffixes)
+    found = materialize(records.with_currency(materialize(_of_domains(lake.dns_current.read(), names, asked))))
+    return lookup_join(found, asked, ["apex"]).select("asked_name", *found.columns)
+
+
+def cohort(
+    lake: Lake, domain: str, by: Literal["nameservers", "ns_apex"] = "nameservers", as_of: date = date.max
+) -> DataFrame:
     """The other domains with the same whole set of nameservers, or with the same nameserver operator."""
-    own_value = document(lake, domain).where("size(nameservers) > 0").select(by).scalar()
-    others = lake.corpus.current().where((F.col(by) == own_value) & (F.col("fqdn") != domain))
+    own_value = document(lake, domain, as_of).where("size(nameservers) > 0").select(by).scalar()
+    others = lake.corpus.current(as_of=as_of).where((F.col(by) == own_value) & (F.col("fqdn") != domain))
     return others.select("tld", "fqdn", "nameservers", "is_new", "risk_score", "risk_band")
 
 
-def certificate_trend(lake: Lake, domain: str, first: date = date(1970, 1, 1), last: date = date.max) -> DataFrame:
+def certificate_trend(lake: Lake, domain: str, first: date = EVER, last: date = date.max) -> DataFrame:
     """A domain's certificate figures over a range of days, from the stored daily aggregates."""
-    months = lake.ct_rollup.read(lambda piece: first.replace(day=1) <= piece.month_start <= last)
-    return certificates.apex_trends(snapshot_slice(months, apex=domain), first, last)
+    return certificates.apex_trends(snapshot_slice(lake.ct_rollup.read(_days(first, last)), apex=domain), first, last)
 
 
-def matching_documents(lake: Lake, wanted: search.Filter, fields: Sequence[str] = (), size: int = 100) -> DataFrame:
-    """Chosen fields of the first current documents that pass a filter, with the number of all that do."""
-    return search.filter_documents(lake.corpus.current(), {"wanted": wanted}, fields, size).drop("search_name")
+def certified_names(
+    lake: Lake, names: str | DataFrame, suffixes: SuffixList, first: date = EVER, last: date = date.max
+) -> DataFrame:
+    """Day by day, the names certified under the domain of one name, or of each ``fqdn`` in a table."""
+    observations = _of_domains(lake.certificates.read(), names, _asked(lake, names, suffixes))
+    return certificates.name_history(observations, first, last)
 
 
-def similar_names(lake: Lake, text: str) -> DataFrame:
-    """The current domains whose label contains a text or is nearly equal to it."""
-    return search.fuzzy_search(lake.corpus.current(), [text])
+def matching_documents(
+    lake: Lake, wanted: search.Filter, fields: Sequence[str] = (), size: int = 100, as_of: date = date.max
+) -> DataFrame:
+    """Chosen fields of the first documents that pass a filter, with the number of all that do."""
+    documents = lake.corpus.current(as_of=as_of)
+    return search.filter_documents(documents, {"wanted": wanted}, fields, size).drop("search_name")
+
+
+def similar_names(lake: Lake, text: str, as_of: date = date.max) -> DataFrame:
+    """The domains whose label contains a text or is nearly equal to it."""
+    return search.fuzzy_search(lake.corpus.current(as_of=as_of), [text])
 
 
 def address_blocks(lake: Lake, address: str) -> DataFrame:
@@ -61,3 +92,32 @@ def address_blocks(lake: Lake, address: str) -> DataFrame:
         .orderBy(F.desc("prefix_len"), F.desc("feed"))
         .select(block.alias("block"), "feed", "netname", "country", "org", "source", "last_modified")
     )
+
+
+def reverse_names(lake: Lake, blocks: str | Sequence[str], first: date = EVER, last: date = date.max) -> DataFrame:
+    """The reverse names that some addresses or CIDR blocks have had, under the text of each ``lookup``."""
+    holds = {}
+    for text in [blocks] if isinstance(blocks, str) else blocks:
+        block = IPv4Network(text, strict=False)
+        holds[text] = F.col("ip4").between(int(block.network_address), int(block.broadcast_address))
+    stored = lake.reverse_dns.read(_days(first, last)).where(reduce(or_, holds.values(), F.lit(False)))
+    holders = F.array_compact(F.array(*(F.when(held, text) for text, held in holds.items())))
+    return lookups.reverse_name_periods(stored).select(F.explode(holders).alias("lookup"), "*")
+
+
+def _days(first: date, last: date) -> Scope:
+    return lambda piece: first <= piece.observed_date <= last
+
+
+def _asked(lake: Lake, names: str | DataFrame, suffixes: SuffixList) -> DataFrame:
+    """Each distinct ``asked_name`` that lies under a registered domain, with that ``apex``."""
+    rows = lake.root.spark.range(1).select(F.lit(names).alias("fqdn")) if isinstance(names, str) else names
+    asked = rows.select(clean_name("fqdn").alias("asked_name")).dropna().distinct()
+    return materialize(non_empty(suffixes.with_apex(asked, "asked_name"), "apex"))
+
+
+def _of_domains(stored: DataFrame, names: str | DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of the asked domains. A single one becomes a filter, by which the scan skips all other data."""
+    if isinstance(names, str):
+        return stored.where(F.col("apex").isin([row.apex for row in asked.collect()]))
+    return skew_join(stored, sized(asked.select("apex")), ["apex"], "left_semi")

@@ -10,7 +10,9 @@ from apexwatch.functions.names import clean_name
 from apexwatch.functions.sketches import distinct_sketch
 from apexwatch.functions.times import utc_day
 from apexwatch.operators.common import non_empty, union_all
+from apexwatch.operators.joins import lookup_join
 from apexwatch.operators.suffixes import SuffixList
+from apexwatch.scratch import materialize
 
 ENTRY_KEY = ("ct_log_source", "cert_index")
 
@@ -50,45 +52,82 @@ def observe(entries: DataFrame, suffixes: SuffixList) -> DataFrame:
     return certified_names(distinct_entries(entries), suffixes)
 
 
-def exact_rollup(observations: DataFrame, keys: Sequence[str] = ("apex", "observed_date")) -> DataFrame:
-    """Exact distinct counts, wildcard use and DNSSEC share. The placeholders 0 and '' count as values."""
-    return observations.groupBy(*keys).agg(
+def exact_rollup(observations: DataFrame) -> DataFrame:
+    """Per apex and day, exact distinct counts, wildcard use and DNSSEC share. The placeholders 0 and '' count."""
+    return observations.groupBy("apex", "observed_date").agg(
         *(F.expr(f"count(DISTINCT {column}) AS {name}_count") for name, column in _COUNTED.items()),
         F.expr("max(has_wildcard) AS has_wildcard"),
         F.expr("count(*) AS observations"),
         F.expr("avg(dnssec_ad) AS dnssec_ratio"),
-        F.expr("min(observed_date) AS first_seen"),
-        F.expr("max(observed_date) AS last_seen"),
     )
 
 
-def document_aggregates(observations: DataFrame) -> DataFrame:
-    """The certificate fields of each apex's document, over all days."""
-    return exact_rollup(observations, ["apex"]).selectExpr(
+def certified_values(observations: DataFrame) -> DataFrame:
+    """Each observation's name, network, country and address as a ``field`` and its ``value``, not yet merged."""
+    fields = ", ".join(f"'{name}', string({column})" for name, column in _COUNTED.items())
+    return observations.selectExpr(
         "apex",
-        "fqdn_count AS ct_names",
-        "asn_count AS ct_asns",
-        "country_count AS ct_countries",
-        "ip4_count AS ct_ip4s",
-        "first_seen AS ct_first_seen",
-        "last_seen AS ct_last_seen",
-        "has_wildcard = 1 AS ct_wildcard",
-        "dnssec_ratio AS ct_dnssec_ratio",
+        f"stack({len(_COUNTED)}, {fields}) AS (field, value)",
+        *("observed_date AS first_seen", "observed_date AS last_seen", "has_wildcard"),
+        *("1L AS observations", "bigint(dnssec_ad) AS validated"),
+    )
+
+
+def merge_certified_values(values: DataFrame) -> DataFrame:
+    """One row per distinct value under an apex, which keeps distinct counts exact without the observations."""
+    return values.groupBy("apex", "field", "value").agg(
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+        F.expr("max(has_wildcard) AS has_wildcard"),
+        F.expr("sum(observations) AS observations"),
+        F.expr("sum(validated) AS validated"),
+    )
+
+
+def document_aggregates(values: DataFrame) -> DataFrame:
+    """The certificate fields of each apex's document, from its merged ``certified_values``."""
+    return values.groupBy("apex").agg(
+        F.expr("count_if(field = 'fqdn') AS ct_names"),
+        F.expr("count_if(field = 'asn') AS ct_asns"),
+        F.expr("count_if(field = 'country') AS ct_countries"),
+        F.expr("count_if(field = 'ip4') AS ct_ip4s"),
+        F.expr("min(first_seen) AS ct_first_seen"),
+        F.expr("max(last_seen) AS ct_last_seen"),
+        F.expr("max(has_wildcard) = 1 AS ct_wildcard"),
+        F.expr("sum(validated) / sum(observations) AS ct_dnssec_ratio"),
+    )
+
+
+def name_history(observations: DataFrame, first: date, last: date) -> DataFrame:
+    """Each name on each day of a range, with when it was first certified and its apex's figures for that day.
+
+    Windows run over a name's or an apex's days only, so an apex may have any number of names.
+    """
+    names = materialize(
+        observations.where(F.col("observed_date") <= last)
+        .groupBy("apex", "observed_date", "fqdn")
+        .agg(F.count_distinct(*ENTRY_KEY).alias("entries"), F.expr("max(has_wildcard) AS has_wildcard"))
+        .withColumn("first_seen", F.expr("min(observed_date) OVER (PARTITION BY fqdn)"))
+    )
+    trends = materialize(
+        names.groupBy("apex", "observed_date")
+        .agg(F.expr("count(*) AS day_names"), F.expr("count_if(first_seen = observed_date) AS day_new_names"))
+        .withColumn("known_names", F.expr("sum(day_new_names) OVER (PARTITION BY apex ORDER BY observed_date)"))
     )
+    return lookup_join(names.where(F.col("observed_date") >= first), trends, ["apex", "observed_date"])
 
 
 def rollup_states(observations: DataFrame) -> DataFrame:
     """Per apex and day, sketches and sums that can be merged across batches and days."""
-    states = observations.groupBy("apex", "observed_date").agg(
+    return observations.groupBy("apex", "observed_date").agg(
         *(distinct_sketch(column).alias(f"{name}_sketch") for name, column in _COUNTED.items()),
         F.expr("max(has_wildcard) AS has_wildcard"),
         F.expr("count(*) AS observations"),
         F.expr("sum(dnssec_ad) AS validated"),
     )
-    return states.withColumn("month_start", F.trunc("observed_date", "month"))
 
 
-def merge_states(states: DataFrame, keys: Sequence[str] = ("apex", "observed_date", "month_start")) -> DataFrame:
+def merge_states(states: DataFrame, keys: Sequence[str] = ("apex", "observed_date")) -> DataFrame:
     """Combine the aggregate states that share ``keys``. A value in several of them counts once."""
     return states.groupBy(*keys).agg(
         *(F.expr(f"hll_union_agg({name}_sketch) AS {name}_sketch") for name in _COUNTED),

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apexwatch.functions.names import label_count
-from apexwatch.operators.common import compare_sets, newest_day, non_empty
+from apexwatch.operators.common import compare_sets, non_empty
 from apexwatch.operators.records import ADDRESS_TYPES, domain_records, has_type
-from apexwatch.operators.zone_events import registrations
 from apexwatch.scratch import materialize
 
 
@@ -102,31 +101,23 @@ def subdomain_inventory(observations: DataFrame, records: DataFrame, documents:
 
 
 def consolidate(
-    documents: DataFrame, ranking: DataFrame, observations: DataFrame, records: DataFrame, events: DataFrame
+    documents: DataFrame, ranking: DataFrame, certified: DataFrame, lifetimes: DataFrame, registrations: DataFrame
 ) -> DataFrame:
     """Refresh every document's rank, certified names, DNS lifetime and registration time.
 
-    Each dataset is first reduced to one row per apex, so the documents are shuffled once for all four joins.
+    ``ranking`` is one day's, and the others have one row per apex. The documents are shuffled once for all four.
     """
-    summaries = [
-        newest_day(ranking).groupBy("apex").agg(F.expr("min(rank) AS best_rank")),
-        observations.groupBy("apex").agg(F.expr("count(DISTINCT fqdn) AS ct_names")),
-        records.groupBy("apex").agg(
-            F.expr("min(observed_date) AS dns_first_seen"), F.expr("max(observed_date) AS dns_last_seen")
-        ),
-        registrations(events).groupBy("apex").agg(F.expr("min(event_time) AS registered_at")),
-    ]
+    best_ranks = ranking.groupBy("apex").agg(F.expr("min(rank) AS best_rank"))
+    summaries = [best_ranks, certified.select("apex", "ct_names"), lifetimes, registrations]
     refreshed = documents
     for summary in summaries:
         refreshed = refreshed.drop(*summary.columns).join(summary.withColumnRenamed("apex", "fqdn"), "fqdn", "left")
     return refreshed.fillna({"ct_names": 0}).select(*documents.columns)
 
 
-def case_files(documents: DataFrame, observations: DataFrame, bands: tuple[str, ...] = ("medium", "high")) -> DataFrame:
+def case_files(documents: DataFrame, certified: DataFrame, bands: tuple[str, ...] = ("medium", "high")) -> DataFrame:
     """The scored documents of the given risk bands, with their brand, DNS and certificate evidence."""
-    certified = observations.groupBy("apex").agg(
-        F.expr("count(DISTINCT fqdn) AS names"), F.expr("min(observed_date) AS first_day")
-    )
+    certified = certified.selectExpr("apex", "ct_names AS names", "ct_first_seen AS first_day")
     risky = documents.where(F.col("risk_band").isin(*bands))
     return risky.join(certified, F.expr("lower(fqdn) = apex"), "left").selectExpr(
         "tld",

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructField, StructType
 from apexwatch import schemas
 from apexwatch.functions.names import collapse_digits, last_label
 from apexwatch.functions.parsing import repaired_line
-from apexwatch.operators.common import non_empty
-from apexwatch.operators.profiles import PROFILE_FIELDS
+from apexwatch.operators.common import non_empty, snapshot_slice
+from apexwatch.operators.profiles import PROFILE_FIELDS, profile
+from apexwatch.operators.records import BASES
 
 # What a document holds before any job has filled a field. Fields not named here start as null.
 DEFAULTS = {
@@ -94,14 +95,15 @@ def _is_document_of_apex() -> Column:
     return F.expr("fqdn = apex AND tld = substring_index(fqdn, '.', -1)")
 
 
-def update_documents(documents: DataFrame, updates: DataFrame) -> DataFrame:
+def update_documents(documents: DataFrame, updates: DataFrame, only_if: str = "true") -> DataFrame:
     """Overwrite fields with those of the update for the same ``apex``, even with empty values.
 
-    No document is created or lost. ``updates`` has at most one row per apex.
+    No document is created or lost. ``updates`` has at most one row per apex. ``only_if`` is a SQL condition, in
+    which the update's fields have the prefix ``updated_``.
     """
     fields = [name for name in updates.columns if name != "apex"]
     renamed = updates.withColumnsRenamed({name: f"updated_{name}" for name in fields})
-    return documents.join(renamed, _is_document_of_apex(), "left").selectExpr(
+    return documents.join(renamed, _is_document_of_apex() & F.expr(only_if), "left").selectExpr(
         *(
             f"if(apex IS NULL, {name}, updated_{name}) AS {name}" if name in fields else name
             for name in documents.columns
@@ -109,9 +111,24 @@ def update_documents(documents: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def profile_updates(profiles: DataFrame, day: date) -> DataFrame:
-    """The eight document fields that a day's DNS profiles overwrite."""
-    return profiles.select("apex", *PROFILE_FIELDS, F.lit(day).alias("snapshot_date"))
+def enrich(documents: DataFrame, profiles: DataFrame, day: date, basis: str) -> DataFrame:
+    """Overwrite the DNS fields with one day's profiles of one basis, and note which those were.
+
+    A document keeps a profile of a later day, or of the same day and a more complete basis. So the outcome does
+    not depend on the order in which days are run, retried or backfilled.
+    """
+    stamps = {"snapshot_date": F.lit(day), "enriched_on": F.lit(day), "basis": F.lit(basis)}
+    not_older = """enriched_on IS NULL OR enriched_on < updated_enriched_on
+                   OR enriched_on = updated_enriched_on AND basis <= updated_basis"""
+    return update_documents(documents, profiles.select("apex", *PROFILE_FIELDS).withColumns(stamps), not_older)
+
+
+def enrich_from(documents: DataFrame, records: DataFrame, day: date) -> DataFrame:
+    """The documents after the profiles of both bases among one day's history records."""
+    for basis in BASES:
+        measured = snapshot_slice(records, observed_date=day, basis=basis)
+        documents = enrich(documents, profile(measured, ["apex"]), day, basis)
+    return documents
 
 
 def with_document_flag(rows: DataFrame, documents: DataFrame, flag: str = "updated") -> DataFrame:

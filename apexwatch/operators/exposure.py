@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apexwatch.functions.names import last_label
-from apexwatch.operators.common import latest_by_key, non_empty
+from apexwatch.functions.names import clean_name, last_label
+from apexwatch.operators.common import non_empty
 from apexwatch.operators.joins import broadcast_if_small, salted_join, skew_join
-from apexwatch.operators.records import domain_records
+from apexwatch.operators.records import domain_records, with_currency
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.scratch import materialize
 
@@ -16,22 +16,31 @@ DEPENDENCY_TYPES = ("NS", "MX", "CNAME")
 SPF_POLICIES = {"-": "fail", "~": "softfail", "?": "neutral", "+": "pass", "": "pass"}
 
 
-def dangling_dependencies(records: DataFrame, zone_names: DataFrame, suffixes: SuffixList) -> DataFrame:
+def dangling_dependencies(
+    records: DataFrame, zone_names: DataFrame, resolving: DataFrame, suffixes: SuffixList
+) -> DataFrame:
     """Nameservers, mail hosts and alias targets under a domain that its zone does not hold.
 
-    Whoever registers that domain controls its dependants. Lists miss live domains, so only the TLDs in
-    ``zone_names``, the ``tld`` and ``fqdn`` of complete zones, can prove a domain absent.
+    Lists miss live domains, so only the TLDs in ``zone_names``, the ``tld`` and ``fqdn`` of complete zones, can
+    show a domain absent. A dependency ``is_current`` if it was seen on the last day on which the dependant had
+    any. Its target ``still_resolves`` if the target's domain is an ``apex`` in ``resolving``, and is then in
+    someone's hands. A current one that does not is ``claimable``: whoever can register it controls the dependant.
     """
-    dependencies = (
+    dependencies = materialize(
         domain_records(records, DEPENDENCY_TYPES)
         .groupBy(F.expr("lower(apex) AS apex"), "query_type", F.expr("lower(response) AS target"))
         .agg(F.expr("min(observed_date) AS first_seen"), F.expr("max(observed_date) AS last_seen"))
     )
-    external = non_empty(suffixes.with_apex(dependencies, "target", "fqdn"), "fqdn").where("fqdn != apex")
+    with_targets = suffixes.with_apex(with_currency(dependencies), "target", "fqdn")
+    external = non_empty(with_targets, "fqdn").where("fqdn != apex")
     zones = broadcast_if_small(zone_names.select("tld").distinct())
     checkable = materialize(skew_join(external.withColumn("tld", last_label("fqdn")), zones, ["tld"], "left_semi"))
-    return salted_join(checkable, zone_names, ["fqdn", "tld"], "left_anti").selectExpr(
-        "apex", "query_type", "target", "fqdn AS target_apex", "first_seen", "last_seen"
+    absent = materialize(salted_join(checkable, zone_names, ["fqdn", "tld"], "left_anti"))
+    answered = resolving.selectExpr("apex AS fqdn", "true AS answered").distinct()
+    return salted_join(absent, answered, ["fqdn"], "left").selectExpr(
+        *("apex", "query_type", "target", "fqdn AS target_apex", "first_seen", "last_seen", "is_current"),
+        "answered IS NOT NULL AS still_resolves",
+        "is_current AND answered IS NULL AS claimable",
     )
 
 
@@ -40,33 +49,45 @@ def _own_records(records: DataFrame) -> DataFrame:
     return domain_records(records).where("query_name = apex").withColumn("apex", F.lower("apex"))
 
 
-def mail_policies(records: DataFrame) -> DataFrame:
-    """Each domain's SPF policy on its last measured day, and whether mail in its name is easy to forge.
+def mail_policies(records: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Each domain's SPF policy on the last day on which its TXT was asked, and whether its mail is easy to forge.
 
-    Several different SPF records are an error to receivers, and so protect no more than none.
+    Raw ``measurements`` tell what was asked, as a question without an answer leaves no record. If TXT never was,
+    the policy is ``unknown`` and the verdict null; the same holds for MX and ``takes_mail``. Several different SPF
+    records are an error to receivers, and so protect no more than none.
     """
     text = """lower(btrim(replace(response, '" "'), '"'))"""
-    spf = F.expr(f"if(query_type = 'TXT' AND {text} RLIKE '^v=spf1( |$)', {text}, NULL)")
+    answers = _own_records(records).selectExpr(
+        *("apex", "observed_date", "query_type", "true AS answered"),
+        f"if(query_type = 'TXT' AND {text} RLIKE '^v=spf1( |$)', {text}, NULL) AS spf",
+    )
+    questions = measurements.where("query_type IN ('TXT', 'MX')").select(
+        clean_name("query_name"), "data_date", "query_type", F.lit(False), F.lit(None)
+    )
     days = (
-        _own_records(records)
-        .withColumn("spf", spf)
-        .groupBy("apex", "observed_date")
+        answers.union(questions)
+        .groupBy("apex", "observed_date", "query_type")
+        .agg(*map(F.expr, ("bool_or(answered) AS answered", "min(spf) AS spf", "min(spf) != max(spf) AS conflicting")))
+    )
+    latest = (
+        days.groupBy("apex")
         .agg(
-            F.expr("bool_or(query_type = 'MX') AS takes_mail"),
-            F.expr("min(spf) AS spf"),
-            F.expr("min(spf) != max(spf) AS conflicting"),
+            F.expr("bool_or(answered) AS is_domain"),
+            F.expr("max(if(query_type = 'TXT', struct(observed_date, spf, conflicting), NULL)) AS text"),
+            F.expr("max(if(query_type = 'MX', struct(observed_date, answered), NULL)).answered AS takes_mail"),
         )
+        .where("is_domain")
+        .select("apex", "takes_mail", "text.*")
     )
-    policy = F.when(F.isnull("spf"), "none").when(F.col("conflicting"), "conflicting")
+    policy = F.when(F.isnull("observed_date"), "unknown").when(F.isnull("spf"), "none")
+    policy = policy.when(F.col("conflicting"), "conflicting")
     ending = F.regexp_extract("spf", r" ([-~?+]?all)(?: |$)", 1)
     for qualifier, name in SPF_POLICIES.items():
         policy = policy.when(ending == f"{qualifier}all", name)
     policy = policy.when(F.col("spf").contains(" redirect="), "redirect").otherwise("neutral")
-    return (
-        latest_by_key(days, ["apex"], ["observed_date"])
-        .select("apex", "observed_date", "takes_mail", policy.alias("spf_policy"))
-        .withColumn("spoofable", F.expr("spf_policy NOT IN ('fail', 'softfail', 'redirect')"))
-    )
+    spoofable = F.expr("nullif(spf_policy, 'unknown') NOT IN ('fail', 'softfail', 'redirect')")
+    judged = latest.select("apex", "observed_date", "takes_mail", policy.alias("spf_policy"))
+    return judged.withColumn("spoofable", spoofable)
 
 
 def dnssec_breaks(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from apexwatch.operators.common import evaluate_once
 
 # Where a leaf's fields start, counting bytes from 1. It opens with a version and a leaf type, both zero.
 # A precertificate has a 32-byte issuer hash before the three-byte length of its DER.
+# Both kinds end with a two-byte length and that many bytes of extensions.
 _HEADER_AT = 1
 _TIMESTAMP_AT = 3
 _ENTRY_TYPE_AT = 11
@@ -37,11 +38,12 @@ def _unwrap(leaves: DataFrame) -> DataFrame:
 
     length_at = F.when(_is_signed(), _CERTIFICATE_LENGTH_AT).otherwise(_PRECERTIFICATE_LENGTH_AT)
     der_at, der_length = length_at + _LENGTH_BYTES, _number(length_at, _LENGTH_BYTES).cast("int")
+    extensions_at = der_at + der_length
     is_sound = (
         (_number(_HEADER_AT, 2) == 0)
         & F.isnotnull("entry_type")
         & (F.col("milliseconds") <= _LAST_MILLISECOND_OF_9999)
-        & (der_at + der_length - 1 <= F.length("leaf"))
+        & (extensions_at + 1 + _number(extensions_at, 2) == F.length("leaf"))
     )
     return headed.withColumn("der", F.when(is_sound, F.substr("leaf", der_at, der_length)))
 
@@ -68,11 +70,10 @@ def leaf_names(leaves: DataFrame) -> DataFrame:
     return named.withColumn("position", F.col("position") + 1)
 
 
-def log_entries(leaves: DataFrame) -> DataFrame:
-    """The decodable leaves in the shape of the certificate feed, with their names not resolved."""
+def log_entries(decoded: DataFrame) -> DataFrame:
+    """The sound ones of decoded leaves in the shape of the certificate feed, with their names not resolved."""
     return (
-        decode_leaves(leaves)
-        .where("entry_type != 'malformed'")
+        decoded.where("entry_type != 'malformed'")
         .withColumnRenamed("logged_at", "observed_at")
         .withColumn("dns_names", F.transform("dns_names", lambda name: F.struct(name.alias("dns_name"))))
         .to(StructType.fromDDL(schemas.CT_CERTIFICATES))

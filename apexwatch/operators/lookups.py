@@ -69,6 +69,20 @@ def newest_ptr_answers(answers: DataFrame) -> DataFrame:
     return latest_by_key(answers, ["ip4", "observed_date"], ["last_seen", "ptr", "asn", "country"])
 
 
+def reverse_name_periods(reverse_dns: DataFrame) -> DataFrame:
+    """Each address's distinct names, with their days, the network of the last of them, and which is the latest."""
+    periods = reverse_dns.groupBy("ip4", "ptr").agg(
+        F.expr("max(struct(observed_date, ptr_apex, asn, country)) AS last"),
+        F.expr("min(observed_date) AS first_seen"),
+        F.expr("count(*) AS days_seen"),
+    )
+    return periods.withColumn("ip", ip4_text("ip4")).selectExpr(
+        *("ip4", "ptr", "ip", "last.ptr_apex", "last.asn", "last.country", "first_seen"),
+        *("last.observed_date AS last_seen", "days_seen"),
+        "last.observed_date = max(last.observed_date) OVER (PARTITION BY ip4) AS is_latest",
+    )
+
+
 def with_reverse_name_as_of(records: DataFrame, reverse_dns: DataFrame) -> DataFrame:
     """Each domain's address on each day, with the newest reverse name known on or before that day.
 

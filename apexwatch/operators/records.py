@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from apexwatch.functions.names import without_final_dots
 from apexwatch.functions.parsing import UINT32_MAX, sql_strings, unsigned
 from apexwatch.operators.common import latest_by_key, non_empty
+from apexwatch.operators.joins import skew_join
 from apexwatch.operators.suffixes import SuffixList
+from apexwatch.scratch import materialize
 
 # The record types that are kept, and where a measurement holds the answer of each.
 RESPONSE_BY_TYPE = {
@@ -32,6 +34,9 @@ LINK_TYPES = ("A", "NS", "MX")
 RECORD_KEY = ("apex", "query_type", "response")
 RETENTION_DAYS = 180
 
+# In rising order of completeness, which is also the order of their names.
+BASES = ("toplist", "zonefile")
+
 
 def fold_measurements(measurements: DataFrame, types: Sequence[str] = RECORD_TYPES) -> DataFrame:
     """Every measurement, usable or not, with one ``response`` column and its defaults filled.
@@ -94,6 +99,24 @@ def latest_state(sighted: DataFrame) -> DataFrame:
     return latest_by_key(sighted, RECORD_KEY, ["last_seen"])
 
 
+def with_currency(latest: DataFrame) -> DataFrame:
+    """Add to latest-state rows when their domain was last seen at all, and whether they were seen then."""
+    newest = latest.groupBy("apex").agg(F.expr("max(last_seen) AS domain_last_seen"))
+    return skew_join(latest, newest, ["apex"]).withColumn("is_current", F.expr("last_seen = domain_last_seen"))
+
+
+def lifetimes(records: DataFrame) -> DataFrame:
+    """Records as lifetimes of one day, not yet merged."""
+    return records.selectExpr("apex", "observed_date AS dns_first_seen", "observed_date AS dns_last_seen")
+
+
+def merge_lifetimes(spans: DataFrame) -> DataFrame:
+    """The first and the last day on which each domain had any record."""
+    return spans.groupBy("apex").agg(
+        F.expr("min(dns_first_seen) AS dns_first_seen"), F.expr("max(dns_last_seen) AS dns_last_seen")
+    )
+
+
 def oldest_retained_day(as_of: date, days: int = RETENTION_DAYS) -> date:
     """The first day whose records have not yet reached the age of ``days``."""
     return as_of - timedelta(days - 1)
@@ -122,14 +145,16 @@ def audit_load(measurements: DataFrame, suffixes: SuffixList) -> DataFrame:
     )
 
 
-def summarize_zone_loads(records: DataFrame, current: DataFrame) -> DataFrame:
-    """Per zone: its records, the latest-state rows under it, its address records and its networks."""
-    loads = records.groupBy("source").agg(
-        F.expr("count(*) AS records"),
-        F.expr("count_if(query_type = 'A') AS a_records"),
+def summarize_zone_loads(records: DataFrame) -> DataFrame:
+    """Per zone: its records, the distinct records of all sources under it, its address records and its networks."""
+    counted = materialize(records.groupBy(*RECORD_KEY, "source", "basis", "asn").count())
+    loads = counted.groupBy("source").agg(
+        F.expr("sum(count) AS records"),
+        F.expr("sum(if(query_type = 'A', count, 0)) AS a_records"),
         F.expr("count(DISTINCT nullif(asn, 0)) AS distinct_asns"),
         F.expr("bool_or(basis = 'zonefile') AS is_zone"),
     )
+    current = counted.select(*RECORD_KEY).distinct()
     per_suffix = current.groupBy(F.expr("substr(apex, instr(apex, '.') + 1) AS suffix")).count()
     per_zone = (
         per_suffix.selectExpr("*", "explode(sequence(1, size(split(suffix, '[.]')))) AS labels")

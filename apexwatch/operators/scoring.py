@@ -84,6 +84,36 @@ def score(documents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return evaluate_once(tested, "risk_score", total).withColumns(explained).drop("fired")
 
 
+def backtest(scored: DataFrame, verdicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How well each signal, and each band together with those above it, picks out the documents reported abusive.
+
+    One abusive verdict outweighs any benign ones. Precision counts only documents with a verdict. Every signal
+    and band has a row, also if it flags nothing.
+    """
+    clear = verdicts.where("verdict IN ('abusive', 'benign')").groupBy(F.expr("lower(fqdn) AS reported"))
+    labels = clear.agg(F.expr("bool_or(verdict = 'abusive') AS abusive"))
+    bands = [band.name for band in policy.bands]
+    flags = {("signal", rule.signal): F.map_contains_key("signals", rule.signal) for rule in policy.rules}
+    flags |= {("band", name): F.col("risk_band").isin(bands[place:]) for place, name in enumerate(bands)}
+
+    def counts(kind: str, name: str, flagged: Column) -> Column:
+        abusive = F.col("abusive")
+        return F.struct(
+            *(F.lit(kind).alias("kind"), F.lit(name).alias("name"), F.count_if(flagged).alias("flagged")),
+            F.count_if(flagged & abusive).alias("true_positives"),
+            F.count_if(flagged & ~abusive).alias("false_positives"),
+            F.count_if(~flagged & abusive).alias("missed"),
+        )
+
+    labelled = scored.join(labels, F.expr("lower(fqdn) = reported"), "left")
+    rows = labelled.agg(F.array(*(counts(*key, flagged) for key, flagged in flags.items())).alias("rows"))
+    return rows.select(F.inline("rows")).selectExpr(
+        "*",
+        "try_divide(true_positives, true_positives + false_positives) AS precision",
+        "try_divide(true_positives, true_positives + missed) AS recall",
+    )
+
+
 def _if_fired(rule: Rule) -> Column:
     """An array that holds the rule if it fires, and is empty otherwise."""
     fields = {"signal": rule.signal, "weight": float(rule.weight), "category": rule.category}

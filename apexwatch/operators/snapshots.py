@@ -81,6 +81,7 @@ def returned_domains(documents: DataFrame) -> DataFrame:
     """Each return of a name to its TLD, with the nameserver operator before it left and after it came back.
 
     An expired domain keeps its links and reputation, so one that returns under a new operator is suspect.
+    Lists name no operator. Where either one is unknown, so is whether it changed.
     """
     operators = materialize(documents.select("fqdn", "tld", "index_date", "ns_apex"))
     in_order = Window.partitionBy("fqdn", "tld").orderBy("run_start")
@@ -108,7 +109,7 @@ def returned_domains(documents: DataFrame) -> DataFrame:
             "datediff(returned_on, removed_on) AS days_absent",
             "operator_before",
             "operator_after",
-            "operator_before != operator_after AS operator_changed",
+            "nullif(operator_before, '') != nullif(operator_after, '') AS operator_changed",
         )
     )
 
@@ -134,13 +135,23 @@ class SnapshotFeeds:
         """The documents of all snapshots, with none marked as new."""
         return _documents(self._lists_that_count(), self._delegated)
 
-    def current_corpus(self, as_of: date) -> DataFrame:
-        """The documents of each TLD's newest snapshot up to a day. Only zone documents can be new."""
+    def current_corpus(self, as_of: date, earlier: tuple[DataFrame, Collection[str]] | None = None) -> DataFrame:
+        """The documents of each TLD's newest snapshot up to a day. Only zone documents can be new.
+
+        ``earlier`` gives the documents and TLDs that were current before these lines. A zone's first snapshot
+        here is compared with those.
+        """
         last_two = self._last_two(as_of).values()
         is_newest = _is_any_of(snapshots[0] for snapshots in last_two)
-        previous = [earlier for newest, *rest in last_two for earlier in rest if newest.feed == "zone"]
+        previous = [before for newest, *rest in last_two for before in rest if newest.feed == "zone"]
         documents = _documents(self._listed.where(is_newest), self._delegated.where(is_newest))
-        return mark_new(documents, self._names.where(_is_any_of(previous)), {snapshot.tld for snapshot in previous})
+        names, tlds = self._names.where(_is_any_of(previous)).select("tld", "fqdn"), {found.tld for found in previous}
+        if earlier:
+            zone_tlds = {snapshots[0].tld for snapshots in last_two if snapshots[0].feed == "zone"}
+            continued = zone_tlds.intersection(earlier[1]) - tlds
+            names = names.union(earlier[0].select("tld", "fqdn").where(F.col("tld").isin(sorted(continued))))
+            tlds |= continued
+        return mark_new(documents, names, tlds)
 
     def current_names(self, as_of: date) -> DataFrame:
         """The names of the current corpus, for work that needs no delegation."""

@@ -14,6 +14,7 @@ REGISTRATION_TOPIC = "newly_registered_domain"
 ZONE_CHANGE_TOPIC = "zone_diff"
 TOPICS = (REGISTRATION_TOPIC, "newly_registered_fqdn", ZONE_CHANGE_TOPIC)
 EVENT_KEY = ("topic", "name", "action", "event_time")
+SLOT_KEY = ["collapsed", "slot"]
 
 LATE_AFTER = HOUR
 BURST_GAP = 30 * MINUTE
@@ -50,6 +51,15 @@ def registrations(events: DataFrame) -> DataFrame:
     return events.where(f"topic = '{REGISTRATION_TOPIC}' AND action = 'add'")
 
 
+def first_registrations(events: DataFrame) -> DataFrame:
+    """Each registration's ``apex`` and time, not yet merged."""
+    return registrations(events).selectExpr("apex", "event_time AS registered_at")
+
+
+def merge_first_registrations(registered: DataFrame) -> DataFrame:
+    return registered.groupBy("apex").agg(F.expr("min(registered_at) AS registered_at"))
+
+
 def with_lateness(events: DataFrame) -> DataFrame:
     """Add ``late``: whether the event was received more than an hour after it happened."""
     return events.withColumn("late", F.col("received_at") > plus_seconds("event_time", LATE_AFTER))
@@ -111,18 +121,36 @@ def zone_membership(states: DataFrame) -> DataFrame:
     )
 
 
-def with_name_stem(events: DataFrame) -> DataFrame:
-    """Add ``collapsed``: the name's first label without its outer digits."""
-    return evaluate_once(events, "collapsed", collapse_digits(first_label("name")))
+def with_session_slot(events: DataFrame) -> DataFrame:
+    """Add ``collapsed``, the name's first label without its outer digits, and the event's time ``slot``.
+
+    A slot is as long as the burst gap and so cannot hold a pause: a stem's events in it share one session.
+    """
+    stemmed = evaluate_once(events, "collapsed", collapse_digits(first_label("name")))
+    return stemmed.withColumn("slot", time_slot("event_time", BURST_GAP))
 
 
-def registration_sessions(registered: DataFrame) -> DataFrame:
+def reopened_slots(fresh: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each stem and slot that holds new registrations, or belongs to a session that ends or lies beside those."""
+    first, last = time_slot("burst_start", BURST_GAP), time_slot("burst_end", BURST_GAP)
+    slots = fresh.select(*SLOT_KEY).distinct()
+    reach = sessions.drop("domains", "tlds").withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
+    touched = reach.join(slots, SLOT_KEY, "left_semi").drop("slot").distinct()
+    return touched.select("collapsed", F.explode(F.sequence(first, last)).alias("slot")).union(slots).distinct()
+
+
+def widest_sessions(sessions: DataFrame) -> DataFrame:
+    """The sessions that no later version holds. Late events only ever grow a session or join several."""
+    widest_first = Window.partitionBy("collapsed").orderBy("burst_start", F.desc("burst_end"), F.desc("domains"))
+    held_until = F.max("burst_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return sessions.withColumn("held", F.col("burst_end") <= held_until).where("held IS NOT TRUE").drop("held")
+
+
+def registration_sessions(slotted: DataFrame) -> DataFrame:
     """Runs of registrations with the same ``collapsed`` stem and no pause longer than the burst gap.
 
-    A time slot as long as the gap cannot hold a pause. So only one summary row per slot is ordered per
-    stem, and a stem with a flood of registrations is never sorted in one task.
+    Only one summary row per slot is ordered per stem, so a flood of registrations is never sorted in one task.
     """
-    slotted = registered.withColumn("slot", time_slot("event_time", BURST_GAP))
     in_order = Window.partitionBy("collapsed").orderBy("slot")
     continues = F.col("earliest") <= plus_seconds(F.lag("latest").over(in_order), BURST_GAP)
     slots = (
@@ -131,8 +159,8 @@ def registration_sessions(registered: DataFrame) -> DataFrame:
         .withColumn("opens_at", F.when(continues, None).otherwise(F.col("earliest")))
         .select("collapsed", "slot", F.max("opens_at").over(in_order).alias("burst_start"))
     )
-    sessions = (
-        salted_join(slotted, slots, ["collapsed", "slot"])
+    return (
+        salted_join(slotted, slots, SLOT_KEY)
         .groupBy("collapsed", "burst_start")
         .agg(
             F.expr("max(event_time) AS burst_end"),
@@ -140,7 +168,6 @@ def registration_sessions(registered: DataFrame) -> DataFrame:
             F.count_distinct(last_label("name")).alias("tlds"),
         )
     )
-    return sessions.withColumn("end_date", utc_day("burst_end"))
 
 
 def early_certificates(registered: DataFrame, observations: DataFrame) -> DataFrame:

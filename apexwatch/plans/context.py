@@ -1,5 +1,6 @@
 """What jobs share: the ledger around each run, and the isolation of bad input."""
 
+import hashlib
 import inspect
 import logging
 from collections.abc import Callable, Collection, Sequence
@@ -9,7 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from apexwatch.environment import Platform
+from apexwatch.operators.publications import LOOK_BACK_DAYS, window_start
 from apexwatch.operators.suffixes import SuffixList
+from apexwatch.plans.scope import covers, scope_of
 from apexwatch.session import concurrently
 from apexwatch.sources.landing import DatedFeed, Landing, Publication
 from apexwatch.storage.lake import Lake
@@ -64,13 +67,17 @@ class Run:
 class Job:
     """Call it with a platform, a day, ``force`` and the options of its ``work``.
 
-    Each call is recorded in the ledger, and a finished day is skipped unless forced. ``needs`` names the
-    jobs whose tables it reads.
+    Each attempt is recorded in the ledger. A call is skipped, unless forced, only if the day's last attempt
+    succeeded, covered the options now given, and had the same input. So a capped, partial or premature run never
+    closes a day. The input is what has ``landed`` for the job, and the work of the jobs that it ``needs`` or
+    ``follows``. Only a job that it needs can block it.
     """
 
     name: str
     work: Callable[..., Outcome]
-    needs: Sequence[str] = ()
+    needs: Sequence["Job"] = ()
+    follows: Sequence["Job"] = ()
+    landed: Callable[[Landing], list[Publication]] = lambda landing: []
 
     @property
     def options(self) -> set[str]:
@@ -78,13 +85,33 @@ class Job:
         return set(inspect.signature(self.work).parameters) - {"run"}
 
     def __call__(self, platform: Platform, day: date, *, force: bool = False, **options) -> Attempt:
-        run = Run(platform, self.name, day, force)
-        return platform.lake.ledger.run(self.name, day, lambda: self.work(run, **options), force=force)
-
-
-def job(name: str, needs: Sequence[Job] = ()) -> Callable[[Callable[..., Outcome]], Job]:
-    """Turn a function of a ``Run`` into a job."""
-    return lambda work: Job(name, work, [needed.name for needed in needs])
+        arguments = inspect.signature(self.work).bind_partial(**options)
+        arguments.apply_defaults()
+        scope, ledger = scope_of(arguments.arguments), platform.lake.ledger
+        last = ledger.last(self.name, day)
+        if not force and last and last.status == "ok" and covers(last.scope, scope):
+            if last.inputs == self._inputs(platform, day, last.scope):
+                log.info("%s for %s is already done", self.name, day)
+                return last
+        run, inputs = Run(platform, self.name, day, force), self._inputs(platform, day, scope)
+        return ledger.run(self.name, day, lambda: self.work(run, **options), scope=scope, inputs=inputs)
+
+    def _inputs(self, platform: Platform, day: date, scope: dict) -> dict:
+        """A digest of the landed folders that a run may read, and the number of each earlier job's last attempt."""
+        first = window_start(day, scope.get("look_back", LOOK_BACK_DAYS))
+        paths = [
+            found.path
+            for found in self.landed(platform.landing)
+            if scope.get("catch_up") or found.day is None or first <= found.day <= day
+        ]
+        attempts = (platform.lake.ledger.last(earlier.name, day) for earlier in (*self.needs, *self.follows))
+        digest = hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+        return {"landed": digest, **{found.job: found.attempt for found in attempts if found}}
+
+
+def job(name: str, **relations) -> Callable[[Callable[..., Outcome]], Job]:
+    """Turn a function of a ``Run`` into a ``Job``."""
+    return lambda work: Job(name, work, **relations)
 
 
 def isolating_failures(sources: Collection[str], load: Callable[[list[str]], object]) -> dict[str, str]:

@@ -19,7 +19,7 @@ from apexwatch.storage.ledger import Outcome
 from apexwatch.storage.table import Piece, within
 
 
-@job("cctld_corpus_weekly_build")
+@job("cctld_corpus_weekly_build", landed=lambda landing: landing.lists.publications())
 def build_list_corpus(
     run: Run, tlds: Collection[str] | None = None, look_back: int = LOOK_BACK_DAYS, skip_publishing: bool = False
 ) -> Outcome:
@@ -30,7 +30,7 @@ def build_list_corpus(
         raise JobError(f"no TLD has a list under {run.landing.lists.folder.path}")
     newest = newest_within((found for found in landed if found.source in wanted), run.day, look_back)
 
-    lines = run.landing.lists.read(newest.values()).withColumn("list_date", F.lit(run.day))
+    lines = run.landing.read_list_lines(newest.values()).withColumn("list_date", F.lit(run.day))
     # A gzip file is read by a single task, so its lines are spread out before any work is done on them.
     stored = run.lake.apex_lists.replace(documents.listed_names(lines.hint("rebalance")).distinct())
     if not skip_publishing:
@@ -38,7 +38,7 @@ def build_list_corpus(
     return Outcome(stored.count(), details={"tlds_without_data": sorted(wanted - newest.keys())})
 
 
-@job("zone_corpus_daily_build")
+@job("zone_corpus_daily_build", landed=lambda landing: landing.zones.publications())
 def build_zone_corpus(
     run: Run, exclude: Collection[str] = (), keep: int = snapshots.SNAPSHOTS_KEPT, short_form: bool = False
 ) -> Outcome:
@@ -53,7 +53,9 @@ def build_zone_corpus(
         return piece.feed == "zone" and piece.index_date == run.day
 
     landed = [found for found in run.landing.zones.publications() if found.source not in exclude]
-    finished = set() if run.forced else {piece.tld for piece in corpus.table.pieces(is_todays)}
+    earlier = run.lake.ledger.attempts(run.job, run.day)
+    parsed_less = any(attempt.scope.get("short_form", False) < short_form for attempt in earlier)
+    finished = set() if run.forced or parsed_less else {piece.tld for piece in corpus.table.pieces(is_todays)}
     due = {found.source for found in landed if found.day == run.day} - finished
     failures = isolating_failures(
         due, lambda tlds: _publish_zones(run, [found for found in landed if found.source in tlds], short_form)
@@ -65,6 +67,9 @@ def build_zone_corpus(
     return Outcome(corpus.table.read(is_todays).count(), details={"built": sorted(due), "skipped": sorted(finished)})
 
 
+CORPUS_BUILDS = (build_list_corpus, build_zone_corpus)
+
+
 def refresh_statistics(lake: Lake) -> DataFrame:
     """Replace the per-TLD statistics with those of the current documents, and return them."""
     return lake.corpus_statistics.replace(corpus_reports.statistics(lake.corpus.current()))

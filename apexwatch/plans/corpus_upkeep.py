@@ -1,84 +1,98 @@
-"""Jobs that add what other datasets know to the current documents, and report on them."""
+"""Jobs that add what other datasets know to the current documents, and report on them.
 
-from functools import reduce
-from operator import or_
+They read running summaries that the loads keep, and never the history or the certificate archive.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from apexwatch.environment import Platform
 from apexwatch.operators import brands, certificates, corpus_reports, scoring, snapshots
+from apexwatch.operators.documents import update_documents
 from apexwatch.plans.bulk_dns import JOB_BY_BASIS
 from apexwatch.plans.context import Run, job
-from apexwatch.plans.corpus_builds import refresh_statistics
-from apexwatch.plans.live_feeds import ingest_certificates
+from apexwatch.plans.corpus_builds import CORPUS_BUILDS, refresh_statistics
+from apexwatch.plans.live_feeds import ingest_certificates, ingest_zone_events
 from apexwatch.plans.own_lookups import ingest_ranking
+from apexwatch.scratch import materialize
 from apexwatch.storage.lake import Lake
 from apexwatch.storage.ledger import Outcome
-from apexwatch.storage.table import everything
+from apexwatch.storage.table import within
 
+_LOADS = (*CORPUS_BUILDS, *JOB_BY_BASIS.values(), ingest_ranking, ingest_certificates, ingest_zone_events)
 
-@job("ct_aggregates_publish", needs=[ingest_certificates])
+
+def finish_documents(platform: Platform, documents: DataFrame, policy: scoring.Policy) -> DataFrame:
+    """The current documents with their certificate aggregates, consolidated and scored."""
+    certified = materialize(_certified(platform.lake))
+    consolidated = _consolidated(platform.lake, update_documents(documents, certified), certified)
+    return _scored(platform, consolidated, policy)
+
+
+def _certified(lake: Lake) -> DataFrame:
+    return certificates.document_aggregates(lake.certified_values.read())
+
+
+def _consolidated(lake: Lake, documents: DataFrame, certified: DataFrame) -> DataFrame:
+    ranked_days = {piece.observed_date for piece in lake.ranking.pieces()}
+    newest = max(ranked_days.difference(lake.ledger.unfinished_days(ingest_ranking.name)), default=None)
+    ranking = lake.ranking.read(within(observed_date=[newest]))
+    lifetimes, registrations = lake.dns_lifetimes.read(), lake.first_registrations.read()
+    return corpus_reports.consolidate(documents, ranking, certified, lifetimes, registrations)
+
+
+def _scored(platform: Platform, documents: DataFrame, policy: scoring.Policy) -> DataFrame:
+    matches = brands.match_brands(platform.lake.corpus.current(), platform.brand_terms)
+    return scoring.score(scoring.with_brand_matches(documents, matches), policy)
+
+
+@job("finish_corpus", follows=_LOADS)
+def finish_corpus(run: Run, policy: scoring.Policy = scoring.DEFAULT_POLICY) -> Outcome:
+    """Publish the certificate aggregates, consolidate and score, with one rewrite of the documents for all three."""
+    rewritten = run.lake.corpus.rewrite(lambda documents: finish_documents(run.platform, documents, policy)).count()
+    return Outcome(rewritten, rewritten)
+
+
+@job("ct_aggregates_publish", needs=[ingest_certificates], follows=CORPUS_BUILDS)
 def publish_certificate_aggregates(run: Run) -> Outcome:
     """Put each domain's exact certificate aggregates on its document."""
-    updated = run.lake.corpus.update(certificates.document_aggregates(run.lake.certificates.read()))
+    rewritten = run.lake.corpus.rewrite(lambda documents: update_documents(documents, _certified(run.lake)))
+    updated = rewritten.where("ct_first_seen IS NOT NULL").count()
     return Outcome(updated, updated)
 
 
-@job("consolidate_domains")
+@job("consolidate_domains", follows=_LOADS)
 def consolidate_domains(run: Run) -> Outcome:
     """Refresh the ranking, certificate, DNS-history and registration fields of every current document.
 
-    Days whose load failed or is still running are left out.
+    A load counts only once all its rows are stored.
     """
     lake = run.lake
-    unfinished_rankings = lake.ledger.unfinished_days(ingest_ranking.name)
-    ranking = lake.ranking.read(lambda piece: piece.observed_date not in unfinished_rankings)
-    datasets = (ranking, lake.certificates.read(), _completed_history(lake), lake.zone_events.read())
-    rewritten = lake.corpus.rewrite(lambda documents: corpus_reports.consolidate(documents, *datasets)).count()
+    rewritten = lake.corpus.rewrite(lambda documents: _consolidated(lake, documents, _certified(lake))).count()
     return Outcome(rewritten, rewritten)
 
 
-def _completed_history(lake: Lake) -> DataFrame:
-    unfinished = (
-        (F.col("basis") == basis) & F.col("observed_date").isin(lake.ledger.unfinished_days(load.name))
-        for basis, load in JOB_BY_BASIS.items()
-    )
-    return lake.history.by_apex.read().where(~reduce(or_, unfinished))
-
-
-@job("score_domains")
+@job("score_domains", follows=[*_LOADS, publish_certificate_aggregates, consolidate_domains])
 def score_domains(run: Run, policy: scoring.Policy = scoring.DEFAULT_POLICY) -> Outcome:
     """Store brand matches, signals, categories, a risk score and a risk band on every current document."""
-
-    def scored(documents: DataFrame) -> DataFrame:
-        matches = brands.match_brands(documents, run.platform.brand_terms)
-        return scoring.score(scoring.with_brand_matches(documents, matches), policy)
-
-    rewritten = run.lake.corpus.rewrite(scored).count()
+    rewritten = run.lake.corpus.rewrite(lambda documents: _scored(run.platform, documents, policy)).count()
     return Outcome(rewritten, rewritten)
 
 
-def store_case_files(lake: Lake, documents: DataFrame, observations: DataFrame) -> DataFrame:
-    """Replace the whole export with the risky ones of the scored documents. Returns it as read back."""
-    return lake.case_files.replace(corpus_reports.case_files(documents, observations), everything)
-
-
-@job("case_file_export", needs=[score_domains])
+@job("case_file_export", needs=[finish_corpus, score_domains])
 def export_case_files(run: Run) -> Outcome:
-    """Export the risky domains with their evidence as JSON Lines, one folder per risk band."""
+    """Replace the export of risky domains with their evidence: JSON Lines in one folder per risk band."""
     lake = run.lake
-    exported = store_case_files(lake, lake.corpus.current(), lake.certificates.read())
-    folders = {piece.risk_band: f"{lake.case_files.folder.path}/{piece.path}" for piece in lake.case_files.pieces()}
-    return Outcome(exported.count(), details={"folders": folders})
+    exported = lake.case_files.replace(corpus_reports.case_files(lake.corpus.current(), _certified(lake)))
+    return Outcome(exported.count(), details={"folder": lake.case_files.path})
 
 
-@job("corpus_stats")
+@job("corpus_stats", follows=[*CORPUS_BUILDS, *JOB_BY_BASIS.values()])
 def update_statistics(run: Run) -> Outcome:
     """Replace the per-TLD statistics of the current documents."""
     return Outcome(refresh_statistics(run.lake).count())
 
 
-@job("retain_snapshots")
+@job("retain_snapshots", follows=CORPUS_BUILDS)
 def prune_snapshots(run: Run, keep: int = snapshots.SNAPSHOTS_KEPT) -> Outcome:
     """Keep only the newest snapshots of each TLD."""
     return Outcome(0, details={"pruned": [f"{piece.tld} {piece.index_date}" for piece in run.lake.corpus.prune(keep)]})

@@ -6,11 +6,20 @@ from datetime import date
 from typing import Literal, NamedTuple
 
 from apexwatch.environment import Platform
-from apexwatch.plans import address_blocks, bulk_dns, corpus_builds, corpus_upkeep, live_feeds, own_lookups, training
+from apexwatch.plans import (
+    address_blocks,
+    bulk_dns,
+    corpus_builds,
+    corpus_upkeep,
+    housekeeping,
+    live_feeds,
+    own_lookups,
+    refresh,
+    training,
+)
 
 log = logging.getLogger(__name__)
 
-# Zone-based DNS comes after top-list DNS, so that its more complete profiles are the ones that stay.
 FEED_JOBS = (
     corpus_builds.build_list_corpus,
     corpus_builds.build_zone_corpus,
@@ -28,9 +37,7 @@ FOLLOW_UP_JOBS = (
     live_feeds.ingest_zone_events,
     bulk_dns.ingest_hosts,
     bulk_dns.rank_prefixes,
-    corpus_upkeep.publish_certificate_aggregates,
-    corpus_upkeep.consolidate_domains,
-    corpus_upkeep.score_domains,
+    corpus_upkeep.finish_corpus,
     corpus_upkeep.export_case_files,
     corpus_upkeep.update_statistics,
     training.retrain_classifier,
@@ -38,9 +45,18 @@ FOLLOW_UP_JOBS = (
     live_feeds.archive_certificates,
     bulk_dns.expire_history,
     corpus_upkeep.prune_snapshots,
+    housekeeping.fold_tables,
+)
+# Run only by name. The first three are the steps of finish_corpus, each with a rewrite of its own.
+ON_DEMAND_JOBS = (
+    corpus_upkeep.publish_certificate_aggregates,
+    corpus_upkeep.consolidate_domains,
+    corpus_upkeep.score_domains,
+    refresh.refresh_corpus,
 )
 FEED_JOB_NAMES = tuple(job.name for job in FEED_JOBS)
-JOBS = {job.name: job for job in (*FEED_JOBS, *FOLLOW_UP_JOBS)}
+SCHEDULE = tuple(job.name for job in (*FEED_JOBS, *FOLLOW_UP_JOBS))
+JOBS = {job.name: job for job in (*FEED_JOBS, *FOLLOW_UP_JOBS, *ON_DEMAND_JOBS)}
 
 
 class JobReport(NamedTuple):
@@ -72,7 +88,7 @@ def run_jobs(
 
     reports = []
     for position, job in enumerate(jobs, 1):
-        if any(report.job in job.needs and report.status != "ok" for report in reports):
+        if any(JOBS[report.job] in job.needs and report.status != "ok" for report in reports):
             reports.append(JobReport(job.name, position, "blocked"))
             continue
         try:

@@ -1,30 +1,40 @@
 """Scheduled runs of the two streams, which read what has arrived and stop, and the archive job behind them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql.streaming import StreamingQuery
 
 from apexwatch.plans.context import Run, job
 from apexwatch.storage.ledger import Outcome
+from apexwatch.storage.table import Table
 from apexwatch.streaming import certificate_stream, zone_stream
 from apexwatch.streaming.batches import Follower
 
 
-@job("ct_log_incremental_ingest")
+def _run_to_end(start: Callable[[], StreamingQuery], table: Table) -> Outcome:
+    """Run a stream until it has caught up, and count the rows that it added to its table."""
+    before = {piece.path for piece in table.pieces()}
+    start().awaitTermination()
+    return Outcome(table.read(lambda piece: piece.path not in before).count())
+
+
+@job("ct_log_incremental_ingest", landed=lambda landing: [landing.certificates.extent(), landing.leaves.extent()])
 def ingest_certificates(
     run: Run, raw_leaves: bool = False, followers: Sequence[Follower] = certificate_stream.FOLLOWERS
 ) -> Outcome:
-    """Store the log entries that have landed since the last run. Reports all stored observations."""
-    certificate_stream.start(run.platform, followers, raw_leaves=raw_leaves).awaitTermination()
-    return Outcome(run.lake.certificates.read().count())
+    """Store the log entries that have landed since the last run. Reports the observations that were new."""
+    start = partial(certificate_stream.start, run.platform, followers, raw_leaves=raw_leaves)
+    return _run_to_end(start, run.lake.certificates.hot)
 
 
-@job("zone_events_stream_ingest")
+@job("zone_events_stream_ingest", landed=lambda landing: [landing.zone_messages.extent()])
 def ingest_zone_events(run: Run, followers: Sequence[Follower] = zone_stream.FOLLOWERS) -> Outcome:
-    """Store the zone events that have landed since the last run. Reports all stored events."""
-    zone_stream.start(run.platform, followers).awaitTermination()
-    return Outcome(run.lake.zone_events.read().count())
+    """Store the zone events that have landed since the last run. Reports those that were new."""
+    return _run_to_end(partial(zone_stream.start, run.platform, followers), run.lake.zone_events)
 
 
-@job("ct_archive")
+@job("ct_archive", follows=[ingest_certificates])
 def archive_certificates(run: Run) -> Outcome:
     """Move the certificate observations of all days before the run's day to the archive."""
     days = run.lake.certificates.archive_before(run.day)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from apexwatch.environment import Platform
 from apexwatch.models import abuse
+from apexwatch.plans.bulk_dns import JOB_BY_BASIS
 from apexwatch.plans.context import JobError, Run, job
 from apexwatch.scratch import materialize
 from apexwatch.storage.ledger import Outcome
@@ -46,14 +47,14 @@ def train_classifier(platform: Platform, records: DataFrame, day: date, held_out
     return Training(model_path, quality, scores)
 
 
-@job("abuse_classifier")
+@job("abuse_classifier", follows=[*JOB_BY_BASIS.values()])
 def retrain_classifier(run: Run, held_out_days: int = HELD_OUT_DAYS) -> Outcome:
     """Train and save the abuse classifier on the verdicts and the stored history, and report its quality."""
     training = train_classifier(run.platform, run.lake.history.by_apex.read(), run.day, held_out_days)
     return Outcome(training.scores.count(), details={"model": training.model_path, **asdict(training.quality)})
 
 
-@job("classify_domains")
+@job("classify_domains", follows=[*JOB_BY_BASIS.values(), retrain_classifier])
 def classify_domains(run: Run) -> Outcome:
     """Give every current domain its chance of abuse, by the newest model trained up to the run's day."""
     lake = run.lake

@@ -12,6 +12,7 @@ from apexwatch.queries import (
     daily_jobs,
     exposure,
     history,
+    investigations,
     lookups,
     pivots,
     risk,
@@ -23,7 +24,7 @@ from apexwatch.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _FEED_TOPICS = (history, zones, snapshots, corpus, lookups, addresses, certificates, streams, daily_jobs)
-_HUNTING_TOPICS = (pivots, risk, exposure)
+_HUNTING_TOPICS = (investigations, pivots, risk, exposure)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apexwatch.operators import certificates, documents, sharing_graph
+from apexwatch.operators import certificates, documents, leaves, sharing_graph
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
 
 
@@ -14,12 +14,20 @@ def ct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds(spark, data_dir).observations.drop("observed_at")
 
 
+def ct_leaf_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DNS names in each distinct raw log leaf, certificate or precertificate.
+
+    A leaf without names, or one that is ``malformed``, keeps a row, so that it is not taken for a gap in its log.
+    """
+    return leaves.leaf_names(Feeds(spark, data_dir).table("ct_leaves"))
+
+
 def ct_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact certificate figures per domain and day.
 
     Many new names under one domain in a day suggest that it hosts phishing pages.
     """
-    return certificates.exact_rollup(Feeds(spark, data_dir).observations).drop("first_seen", "last_seen")
+    return certificates.exact_rollup(Feeds(spark, data_dir).observations)
 
 
 def ct_apex_trends(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -28,7 +36,7 @@ def ct_apex_trends(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -
     Distinct counts are estimates, which is what lets any range be answered without the observations.
     """
     feeds = Feeds(spark, data_dir)
-    stored = feeds.platform.lake.ct_rollup.replace(certificates.rollup_states(feeds.observations))
+    stored = feeds.platform.lake.ct_rollup.partials.replace(certificates.rollup_states(feeds.observations))
     return certificates.apex_trends(stored, day.replace(day=1), day)
 
 
@@ -45,7 +53,7 @@ def certificate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ct_aggregates_publish(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Store the corpus with each domain's certificate aggregates, and return the documents that got any."""
     feeds = Feeds(spark, data_dir, day)
-    aggregates = certificates.document_aggregates(feeds.observations)
+    aggregates = feeds.certified
     stored = feeds.platform.lake.corpus.publish(documents.update_documents(feeds.corpus, aggregates))
     return flat(stored.where("ct_first_seen IS NOT NULL"), "tld", "fqdn", *aggregates.drop("apex").columns)
 
@@ -54,7 +62,7 @@ def ct_archive_and_scan(spark: SparkSession, data_dir: str, day: date = REPORT_D
     """Store all observations, archive the days before ``day``, and count both tiers per day and log."""
     feeds = Feeds(spark, data_dir)
     log = feeds.platform.lake.certificates
-    log.hot.add(feeds.observations)
+    log.store(feeds.observations)
     log.archive_before(day)
     return (
         log.read()

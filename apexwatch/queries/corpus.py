@@ -5,11 +5,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apexwatch.operators import corpus_reports, documents, profiles, search, snapshots
+from apexwatch.operators import (
+    certificates,
+    corpus_reports,
+    documents,
+    profiles,
+    records,
+    search,
+    snapshots,
+    zone_events,
+)
 from apexwatch.operators.common import snapshot_slice
 from apexwatch.operators.documents import NAME_FEATURES
 from apexwatch.operators.profiles import PROFILE_FIELDS
-from apexwatch.operators.records import ADDRESS_TYPES
 from apexwatch.plans import corpus_builds, corpus_upkeep
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
 from apexwatch.session import concurrently
@@ -74,16 +82,22 @@ def corpus_stats(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
 
 
 def search_corpus(
-    spark: SparkSession, data_dir: str, filters: Mapping[str, search.Filter] = SAVED_FILTERS, size: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    day: date = REPORT_DAY,
+    filters: Mapping[str, search.Filter] = SAVED_FILTERS,
+    size: int = 100,
 ) -> DataFrame:
     """The first hits of exact searches on the enriched corpus."""
     fields = ["a_records", "nameservers", "ns_apex", "has_dnssec"]
-    return flat(search.filter_documents(Feeds(spark, data_dir).enriched_corpus, filters, fields, size))
+    return flat(search.filter_documents(Feeds(spark, data_dir, day).enriched_corpus, filters, fields, size))
 
 
-def search_names(spark: SparkSession, data_dir: str, texts: Sequence[str] = SAVED_SEARCHES) -> DataFrame:
+def search_names(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, texts: Sequence[str] = SAVED_SEARCHES
+) -> DataFrame:
     """The nearest names to each search text."""
-    return search.fuzzy_search(Feeds(spark, data_dir).corpus_names, texts)
+    return search.fuzzy_search(Feeds(spark, data_dir, day).corpus_names, texts)
 
 
 def ns_cohorts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -106,7 +120,7 @@ def new_domain_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feeds = Feeds(spark, data_dir)
     periods = snapshots.listing_periods(feeds.snapshots.names())
-    return corpus_reports.triage_new_domains(periods, feeds.records(ADDRESS_TYPES), feeds.certified_names)
+    return corpus_reports.triage_new_domains(periods, feeds.records(records.ADDRESS_TYPES), feeds.certified_names)
 
 
 def subdomain_inventory(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -122,10 +136,10 @@ def consolidate_domains(spark: SparkSession, data_dir: str, day: date = REPORT_D
     concurrently(
         spark,
         lambda: lake.corpus.publish(feeds.corpus),
-        lambda: lake.ranking.add(feeds.ranking),
-        lambda: lake.certificates.hot.add(feeds.observations),
-        lambda: lake.history.by_apex.add(feeds.records()),
-        lambda: lake.zone_events.add(feeds.zone_events),
+        lambda: lake.ranking.replace(feeds.ranking),
+        lambda: lake.certified_values.add(certificates.certified_values(feeds.observations)),
+        lambda: lake.dns_lifetimes.add(records.lifetimes(feeds.records())),
+        lambda: lake.first_registrations.add(zone_events.first_registrations(feeds.zone_events)),
     )
     corpus_upkeep.consolidate_domains(feeds.platform, day)
     added = ("best_rank", "ct_names", "dns_first_seen", "dns_last_seen", "registered_at")

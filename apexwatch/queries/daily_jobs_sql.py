@@ -2,10 +2,11 @@
 
 from apexwatch.queries.addresses_sql import REGISTRY_DAILY_INGEST
 from apexwatch.queries.certificates_sql import CT_OBSERVATIONS
-from apexwatch.queries.corpus_sql import CCTLD_CORPUS_WEEKLY_BUILD
+from apexwatch.queries.corpus_sql import CCTLD_CORPUS_WEEKLY_BUILD, ENRICH_DOMAINS
 from apexwatch.queries.feeds_sql import DAY, profile_fields
 from apexwatch.queries.history_sql import NORMALIZE_DNS_RECORDS, latest_state
 from apexwatch.queries.lookups_sql import FORWARD_DNS_DAILY_INGEST, RANKING_DAILY_INGEST, RDNS_TARGETS
+from apexwatch.queries.risk_sql import SCORE_DOMAINS
 from apexwatch.queries.snapshots_sql import CURRENT_CORPUS
 from apexwatch.queries.zones_sql import ZONE_CORPUS_DAILY_BUILD
 
@@ -49,6 +50,49 @@ UNION ALL
 SELECT {DAY}, unnest([2, 3]), 'ok', count(*), count(*), count(DISTINCT (apex, query_type, response)), NULL
 FROM loaded"""
 
+DNS_BACKFILL = f"""
+WITH runs AS (
+    SELECT basis, source, day, max(data_date) AS observed_date
+    FROM dns_measurements JOIN (SELECT {DAY} - unnest([0, 1, 2]) AS day) ON data_date BETWEEN day - 6 AND day
+    GROUP BY ALL),
+loaded AS (SELECT *, apex AS fqdn FROM ({NORMALIZE_DNS_RECORDS}) JOIN runs USING (basis, source, observed_date)),
+corpus AS ({CURRENT_CORPUS}),
+versions AS (
+    FROM corpus UNION ALL BY NAME
+    SELECT tld, fqdn, day AS enriched_on, basis, {profile_fields("query_type")}
+    FROM loaded JOIN (SELECT tld, fqdn FROM corpus WHERE tld = split_part(fqdn, '.', -1)) USING (fqdn)
+    WHERE {_IS_PROFILED} GROUP BY tld, fqdn, day, basis),
+sizes AS (SELECT fqdn, count(*) AS stored, count(DISTINCT (query_type, response)) AS keys FROM loaded GROUP BY fqdn)
+SELECT tld, fqdn, enriched_on, basis, a_records, nameservers, mx_records, has_dnssec, record_count,
+       coalesce(stored, 0) AS history_rows, coalesce(keys, 0) AS current_rows
+FROM versions LEFT JOIN sizes USING (fqdn)
+QUALIFY row_number() OVER (PARTITION BY tld, fqdn ORDER BY enriched_on DESC NULLS LAST, basis = 'toplist') = 1"""
+
+
+def _finished_on(day: str) -> str:
+    """The finished documents of a run that starts from nothing."""
+    return f"""
+SELECT {day} AS run_date, tld, fqdn, index_date, is_new, a_records, nameservers, snapshot_date, best_rank,
+       coalesce(certified, 0) AS ct_names, dns_first_seen, dns_last_seen, risk_score, risk_band
+FROM (SELECT *, fqdn AS apex FROM ({ENRICH_DOMAINS.replace(DAY, day)}))
+JOIN ({SCORE_DOMAINS.replace(DAY, day)}) USING (tld, fqdn)
+LEFT JOIN (SELECT apex, min(rank) AS best_rank FROM ({RANKING_DAILY_INGEST}) WHERE observed_date <= {day}
+           GROUP BY apex, observed_date QUALIFY observed_date = max(observed_date) OVER ()) USING (apex)
+LEFT JOIN (SELECT apex, count(DISTINCT fqdn) AS certified FROM ({CT_OBSERVATIONS})
+           WHERE observed_date <= {day} GROUP BY apex) USING (apex)
+LEFT JOIN (SELECT apex, min(observed_date) AS dns_first_seen, max(observed_date) AS dns_last_seen
+           FROM ({NORMALIZE_DNS_RECORDS}) WHERE observed_date <= {day} GROUP BY apex) USING (apex)"""
+
+
+CORPUS_DAILY_REFRESH = f"""
+WITH one AS ({_finished_on(f"({DAY} - 1)")}), two AS ({_finished_on(DAY)})
+FROM one UNION ALL
+SELECT two.* REPLACE (coalesce(one.a_records, two.a_records) AS a_records,
+                      coalesce(one.nameservers, two.nameservers) AS nameservers,
+                      coalesce(one.snapshot_date, two.snapshot_date) AS snapshot_date)
+FROM two LEFT JOIN one
+  ON one.tld = two.tld AND one.fqdn = two.fqdn AND one.index_date = two.index_date AND two.snapshot_date < {DAY}"""
+
 _COUNTED_JOBS = {
     "cctld_corpus_weekly_build": "FROM from_lists",
     "zone_corpus_daily_build": "FROM from_zones",

@@ -3,22 +3,37 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from apexwatch.operators import exposure
-from apexwatch.operators.common import snapshot_slice
+from apexwatch.operators import exposure, zones
+from apexwatch.operators.common import snapshot_slice, union_all
+from apexwatch.operators.publications import LOOK_BACK_DAYS, window_start
+from apexwatch.operators.snapshots import SnapshotFeeds
 from apexwatch.queries.feeds import REPORT_DAY, Feeds
+from apexwatch.scratch import materialize
+
+ZONE_TABLES = ("zone_lines", "provider_zone_lines")
 
 
 def dangling_dependencies(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Domains that rely on a nameserver, mail host or alias target whose own domain anyone could register."""
+    """Dependencies on a nameserver, mail host or alias target whose own domain is not in its zone.
+
+    All of a zone's files are read, short form included, since a missed line would look like a lapsed domain. Only
+    a dependency that is still in use, on a domain that gave no answer in the last week, is ``claimable``.
+    """
     feeds = Feeds(spark, data_dir, day)
-    zone_names = snapshot_slice(feeds.corpus_names, feed="zone")
-    return exposure.dangling_dependencies(feeds.records(exposure.DEPENDENCY_TYPES), zone_names, feeds.suffixes)
+    lines = materialize(union_all([zones.in_full_form(feeds.table(name)) for name in ZONE_TABLES]))
+    names = SnapshotFeeds(feeds.table("apex_list_lines"), lines, feeds.suffixes).current_names(day)
+    resolving = feeds.answers.where(F.col("observed_date") >= window_start(day, LOOK_BACK_DAYS))
+    zone_names = materialize(snapshot_slice(names, feed="zone"))
+    records = feeds.records(exposure.DEPENDENCY_TYPES)
+    return exposure.dangling_dependencies(records, zone_names, resolving, feeds.suffixes)
 
 
 def mail_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every domain's SPF policy, and whether phishing mail can easily be sent in its name."""
-    return exposure.mail_policies(Feeds(spark, data_dir).records())
+    feeds = Feeds(spark, data_dir)
+    return exposure.mail_policies(feeds.records(), feeds.table("dns_measurements"))
 
 
 def dnssec_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,6 @@ from apexwatch.sources.tables import read_table
 # The day that queries report on unless they are given another.
 REPORT_DAY = date(2026, 5, 29)
 
-# In the order in which their profiles are applied.
-BASES = ("toplist", "zonefile")
-
 
 class Feeds:
     """Every dataset is a lazy DataFrame over the whole of its feed tables."""
@@ -77,11 +74,7 @@ class Feeds:
 
     def enriched(self, corpus: DataFrame) -> DataFrame:
         """The documents after the day's profiles of both bases."""
-        measured = snapshot_slice(self.records(PROFILE_TYPES), observed_date=self.day)
-        for basis in BASES:
-            found = profiles.profile(snapshot_slice(measured, basis=basis), ["apex"])
-            corpus = documents.update_documents(corpus, documents.profile_updates(found, self.day))
-        return corpus
+        return documents.enrich_from(corpus, self.records(PROFILE_TYPES), self.day)
 
     @cached_property
     def enriched_corpus(self) -> DataFrame:
@@ -110,6 +103,12 @@ class Feeds:
         """One row per name on each distinct certificate-log entry."""
         return certificates.observe(self.table("ct_certificates"), self.suffixes)
 
+    @cached_property
+    def certified(self) -> DataFrame:
+        """Each apex's certificate aggregates over all days."""
+        values = certificates.merge_certified_values(certificates.certified_values(self.observations))
+        return certificates.document_aggregates(values)
+
     @cached_property
     def zone_events(self) -> DataFrame:
         delivered = zone_events.deliveries(zone_events.parse_messages(self.table("zone_events")))

@@ -107,8 +107,7 @@ def retain_history(
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four figures per zone that show whether its load is plausible."""
-    history = Feeds(spark, data_dir).records()
-    return records.summarize_zone_loads(history, history.select(*records.RECORD_KEY).distinct())
+    return records.summarize_zone_loads(Feeds(spark, data_dir).records())
 
 
 def ttl_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

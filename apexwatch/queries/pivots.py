@@ -9,6 +9,7 @@ from apexwatch.operators import aliases, hops, pivots, sharing_graph
 from apexwatch.operators.records import HOST_TYPES, LINK_TYPES
 from apexwatch.plans import bulk_dns
 from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
+from apexwatch.scratch import materialize
 
 WATCHED_HOSTS = (("A", "10.20.0.10"), ("NS", "ns1.parkvelo.example"), ("MX", "mx1.zinamail.example"))
 
@@ -16,7 +17,8 @@ WATCHED_HOSTS = (("A", "10.20.0.10"), ("NS", "ns1.parkvelo.example"), ("MX", "mx
 def pivot_domains(spark: SparkSession, data_dir: str, hosts: Sequence[tuple[str, str]] = WATCHED_HOSTS) -> DataFrame:
     """Store the history ordered by response, and look up in it every domain on the given hosts."""
     feeds = Feeds(spark, data_dir)
-    return pivots.domains_on_hosts(feeds.platform.lake.history.by_response.replace(feeds.records()), hosts)
+    stored = feeds.platform.lake.history.by_response.replace(materialize(feeds.records()))
+    return pivots.domains_on_hosts(stored, hosts)
 
 
 def pivot_from_flagged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,24 @@ SELECT tld, fqdn, {joined("signal", "fired")} AS signals, {joined("category", "f
             WHEN risk_score < 60 THEN 'medium' ELSE 'high' END AS risk_band
 FROM tested GROUP BY tld, fqdn"""
 
+RISK_RULE_BACKTEST = f"""
+WITH labelled AS (
+    SELECT string_split(signals, ',') AS signals,
+           ['low', 'medium', 'high'][:coalesce(list_position(['low', 'medium', 'high'], risk_band), 0)] AS bands,
+           (SELECT min(verdict) FROM domain_verdicts AS v
+            WHERE lower(v.fqdn) = lower(scored.fqdn) AND verdict IN ('abusive', 'benign')) AS label
+    FROM ({SCORE_DOMAINS}) AS scored),
+tests AS (
+    SELECT 'signal' AS kind, unnest(['brand', 'lure', 'new', 'digits', 'hyphens']) AS name
+    UNION ALL SELECT 'band', unnest(['low', 'medium', 'high'])),
+outcomes AS (SELECT *, list_contains(signals || bands, name) AS hit FROM tests LEFT JOIN labelled ON true)
+SELECT kind, name, count(*) FILTER (hit) AS flagged, count(*) FILTER (hit AND label = 'abusive') AS true_positives,
+       count(*) FILTER (hit AND label = 'benign') AS false_positives,
+       count(*) FILTER (NOT hit AND label = 'abusive') AS missed,
+       true_positives / nullif(count(label) FILTER (hit), 0) AS "precision",
+       true_positives / nullif(count(*) FILTER (label = 'abusive'), 0) AS recall
+FROM outcomes GROUP BY kind, name"""
+
 CASE_FILE_EXPORT = f"""
 SELECT tld, fqdn, risk_score, risk_band, coalesce(matched, '') AS brands, a_records, nameservers, mx_records,
        coalesce(certified, 0) AS ct_names, ct_first_seen

@@ -12,8 +12,8 @@ from apexwatch.queries.feeds import REPORT_DAY, Feeds, flat
 
 def load_apex_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in all country lists, read from gzip text."""
-    lists = Feeds(spark, data_dir).landed("apex_list_lines").landing.lists
-    return documents.listed_names(lists.read(lists.publications()))
+    landing = Feeds(spark, data_dir).landed("apex_list_lines").landing
+    return documents.listed_names(landing.read_list_lines(landing.lists.publications()))
 
 
 def current_corpus(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:

@@ -59,7 +59,9 @@ listings AS (
     FROM snapshots JOIN calendar USING (tld, index_date)
     WINDOW in_order AS (PARTITION BY tld, fqdn ORDER BY index_date))
 SELECT listings.tld, fqdn, index_date AS removed_on, returned_on, (returned_on - index_date)::INT AS days_absent,
-       operator_before, operator_after, operator_before <> operator_after AS operator_changed
+       operator_before, operator_after,
+       CASE WHEN '' NOT IN (operator_before, operator_after) THEN operator_before <> operator_after END
+           AS operator_changed
 FROM listings JOIN calendar ON calendar.tld = listings.tld AND previous_date = last_listed
 WHERE last_listed < day_before"""
 

@@ -1,6 +1,7 @@
 """The two streams. Each query lands its feed in several deliveries, and stops and resumes the stream for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apexwatch.environment import Platform
@@ -43,6 +44,29 @@ def ct_log_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.certificates.read().drop("observed_at", "tier")
 
 
+def ct_leaf_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw log leaves. Per log, the entries and names that were stored and the leaves in quarantine.
+
+    A rising share of malformed leaves means that a log or its poller is broken.
+    """
+    feeds = Feeds(spark, data_dir)
+    platform, lake = feeds.platform, feeds.platform.lake
+    for delivery in replay.certificate_deliveries(feeds.table("ct_leaves"), DELIVERIES):
+        replay.land_leaves(delivery, platform.landing)
+        certificate_stream.start(platform, followers=[], raw_leaves=True).awaitTermination()
+    stored = lake.certificates.read().selectExpr(*certificates.ENTRY_KEY, "true AS stored")
+    quarantined = lake.rejects["leaves"].read().selectExpr("source", "position", "false")
+    return (
+        stored.union(quarantined)
+        .groupBy("ct_log_source")
+        .agg(
+            F.expr("count(DISTINCT if(stored, cert_index, NULL)) AS entries"),
+            F.expr("count_if(stored) AS observations"),
+            F.expr("count(DISTINCT if(stored, NULL, cert_index)) AS malformed"),
+        )
+    )
+
+
 def ct_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-domain daily figures that the certificate stream keeps up to date."""
     lake = _stream_certificates(Feeds(spark, data_dir), certificate_stream.update_rollup, deliveries=3)
@@ -83,7 +107,7 @@ def registration_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     A burst has at least three names and no pause of more than half an hour.
     """
     lake = _stream_zone_events(Feeds(spark, data_dir), zone_stream.update_registration_sessions)
-    return lake.registration_sessions.read().where(f"domains >= {MIN_BURST_DOMAINS}").drop("end_date")
+    return lake.registration_sessions.read().where(f"domains >= {MIN_BURST_DOMAINS}")
 
 
 def registration_certificate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

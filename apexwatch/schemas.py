@@ -37,6 +37,7 @@ DNS_RECORDS = """
     apex STRING, query_name STRING, query_type STRING, response STRING, ttl BIGINT, country STRING,
     asn BIGINT, asn_name STRING, ip_prefix STRING, basis STRING, source STRING, observed_date DATE"""
 DNS_CURRENT = "apex STRING, query_type STRING, response STRING, ttl BIGINT, source STRING, last_seen DATE"
+DNS_LIFETIMES = "apex STRING, dns_first_seen DATE, dns_last_seen DATE"
 APEX_LISTS = "apex STRING, tld STRING, snapshot_date DATE"
 ZONE_RECORDS = """
     file_id BIGINT, line_no BIGINT, tld STRING, snapshot_date DATE, owner STRING, apex STRING, ttl INT,
@@ -46,7 +47,7 @@ DOCUMENTS = """
     fqdn_reversed STRING, sld STRING, label STRING, collapsed STRING, label_len INT, hyphen_count INT,
     digit_count INT, alpha_count INT, has_year_token BOOLEAN, vowel_ratio DOUBLE, digit_ratio DOUBLE,
     a_records ARRAY<STRING>, aaaa_records ARRAY<STRING>, nameservers ARRAY<STRING>, mx_records ARRAY<STRING>,
-    ns_apex STRING, ns_ttl INT, has_dnssec BOOLEAN, record_count BIGINT,
+    ns_apex STRING, ns_ttl INT, has_dnssec BOOLEAN, record_count BIGINT, enriched_on DATE, basis STRING,
     risk_score DOUBLE, risk_band STRING, signals MAP<STRING, DOUBLE>, categories ARRAY<STRING>,
     brand_matches ARRAY<STRING>,
     ct_names BIGINT, ct_asns BIGINT, ct_countries BIGINT, ct_ip4s BIGINT, ct_first_seen DATE,
@@ -80,7 +81,11 @@ CT_OBSERVATIONS = """
     observed_at TIMESTAMP"""
 CT_ROLLUP_STATES = """
     apex STRING, observed_date DATE, fqdn_sketch BINARY, asn_sketch BINARY, country_sketch BINARY,
-    ip4_sketch BINARY, has_wildcard INT, observations BIGINT, validated BIGINT, month_start DATE"""
+    ip4_sketch BINARY, has_wildcard INT, observations BIGINT, validated BIGINT"""
+CT_ENTRY_KEYS = "ct_log_source STRING, cert_index BIGINT"
+CERTIFIED_VALUES = """
+    apex STRING, field STRING, value STRING, first_seen DATE, last_seen DATE, has_wildcard INT,
+    observations BIGINT, validated BIGINT"""
 BRAND_ALERTS = "fqdn STRING, brand STRING, apex STRING, first_seen_at TIMESTAMP, entries BIGINT"
 ZONE_EVENTS = """
     topic STRING, name STRING, action STRING, event_time TIMESTAMP, apex STRING, received_at TIMESTAMP,
@@ -91,9 +96,8 @@ HOURLY_EVENT_COUNTS = """
 ZONE_STATE = """
     name STRING, first_change TIMESTAMP, last_added TIMESTAMP, last_removed TIMESTAMP, adds BIGINT,
     removes BIGINT"""
-REGISTRATION_BURSTS = """
-    collapsed STRING, burst_start TIMESTAMP, burst_end TIMESTAMP, domains BIGINT, tlds BIGINT,
-    end_date DATE"""
+REGISTRATION_BURSTS = "collapsed STRING, burst_start TIMESTAMP, burst_end TIMESTAMP, domains BIGINT, tlds BIGINT"
+FIRST_REGISTRATIONS = "apex STRING, registered_at TIMESTAMP"
 EARLY_CERTIFICATES = """
     name STRING, registered_at TIMESTAMP, ct_log_source STRING, cert_index BIGINT, observed_at TIMESTAMP,
     matched_names BIGINT, observed_date DATE"""

@@ -20,6 +20,8 @@ STARTUP_SETTINGS = {
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Scans cannot skip data by timestamps in Spark's legacy format.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hot keys are split at run time, even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # DNS data takes a few bytes per row on disk, so file sizes understate both tasks and broadcasts.

@@ -1,7 +1,7 @@
 """The landing folder, where downloaders and resolvers put each feed's files as they were published."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -18,12 +18,19 @@ from apexwatch.storage.folder import Folder, partition_values
 # Only a line feed ends a line. A carriage return is data, which each parser treats by its own rules.
 _LINES = {"lineSep": "\n"}
 
+# Spark's line reader drops a U+FEFF that starts a file. Its streaming CSV reader hands every byte on, given an
+# encoding of one character per byte and special characters that this encoding cannot produce.
+_EXACT_LINES = {
+    **{"multiLine": "true", "encoding": "ISO-8859-1", **_LINES},
+    **{"sep": "\u2400", "quote": "\u2401", "escape": "\u2402", "comment": "\u2403"},
+}
+
 
 class Publication(NamedTuple):
-    """One source's folder for one day. The source is '' in a feed that has only one."""
+    """One source's folder for one day. The source is '' in a feed that has only one, and a live feed has no day."""
 
     source: str
-    day: date
+    day: date | None
     path: str
 
 
@@ -73,6 +80,10 @@ class LiveFeed:
     folder: Folder
     columns: str
 
+    def extent(self) -> Publication:
+        """A mark that changes whenever another file has arrived."""
+        return Publication("", None, str(self.folder.count_matches("[^._]*")))
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The folder's files as a stream, oldest first."""
         self.folder.create()
@@ -102,6 +113,11 @@ class Landing:
         """Raw DNS rows. The feed's column ``as`` is renamed, since that is a keyword in SQL."""
         return self.dns.read(publications).withColumnRenamed("as", "as_number")
 
+    def read_list_lines(self, publications: Iterable[Publication]) -> DataFrame:
+        """The lines of country lists, each as exactly the bytes that were published."""
+        lines = replace(self.lists, file_format="csv", options=_EXACT_LINES).read(publications)
+        return lines.withColumn("line", F.encode("line", _EXACT_LINES["encoding"]))
+
     def read_zone_lines(self, publications: Iterable[Publication]) -> DataFrame:
         """Zone text with ``file``, ``file_id`` and ``line_no``.
 

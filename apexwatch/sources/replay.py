@@ -20,9 +20,6 @@ from apexwatch.storage.folder import PARQUET_OPTIONS
 def _land(rows: DataFrame, feed: DatedFeed) -> None:
     folders = [*feed.keys, *DATE_FOLDERS]
     filed = rows.withColumns(date_folders(feed.date_column)).drop(feed.date_column).hint("rebalance", *folders)
-    if feed.file_format == "text":
-        # At the very start of a file, U+FEFF would be taken for a byte order mark and lost.
-        filed = filed.sortWithinPartitions(*folders, F.col("line").startswith("\ufeff"))
     writer = filed.write.options(**PARQUET_OPTIONS, **feed.options)
     writer.save(feed.folder.path, format=feed.file_format, mode="append", partitionBy=folders)
 
@@ -36,8 +33,18 @@ def land_lists(lines: DataFrame, landing: Landing) -> None:
 
 
 def land_zones(lines: DataFrame, landing: Landing) -> None:
-    """Land zone text without its line order, which complete records do not need but the short form does."""
-    _land(lines.drop("file_id", "line_no"), landing.zones)
+    """Land each ``file_id`` as a file of its own in ``line_no`` order, since a line may depend on those before it."""
+    feed = landing.zones
+    folders = [*feed.keys, *DATE_FOLDERS, "file_id"]
+    filed = lines.withColumns(date_folders(feed.date_column)).repartition(*folders)
+    # Spark can only give a file a folder of its own, from which it is then moved beside the day's other files.
+    staging = feed.folder.temporary_child("_staging")
+    in_order = filed.sortWithinPartitions(*folders, "line_no").select(*folders, "line")
+    in_order.write.options(**feed.options).partitionBy(*folders).mode("append").text(staging.path)
+    for path in feed.folder.glob(f"{staging.path.rpartition('/')[2]}/{'*/' * len(folders)}part-*"):
+        _, *day_folders, file_id, name = path.split("/")
+        (feed.folder / "/".join(day_folders)).create()
+        feed.folder.rename(path, "/".join([*day_folders, f"{file_id.replace('=', '-')}-{name}"]))
 
 
 def land_ranking(lines: DataFrame, landing: Landing) -> None:
@@ -64,6 +71,10 @@ def land_certificates(entries: DataFrame, landing: Landing) -> None:
     entries.write.options(**PARQUET_OPTIONS).parquet(landing.certificates.folder.path, mode="append")
 
 
+def land_leaves(leaves: DataFrame, landing: Landing) -> None:
+    leaves.write.options(**PARQUET_OPTIONS).parquet(landing.leaves.folder.path, mode="append")
+
+
 def land_zone_messages(messages: DataFrame, landing: Landing) -> None:
     messages.write.options(**PARQUET_OPTIONS).parquet(landing.zone_messages.folder.path, mode="append")
 

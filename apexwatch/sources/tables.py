@@ -11,6 +11,8 @@ FEED_TABLES = {
     "ranking_lines": schemas.RANKING_LINES,
     "registry_lines": schemas.REGISTRY_LINES,
     "ct_certificates": schemas.CT_CERTIFICATES,
+    "ct_leaves": schemas.CT_LEAVES,
+    "provider_zone_lines": schemas.ZONE_LINES,
     "zone_events": schemas.ZONE_MESSAGES,
     "resolver_answers": schemas.RESOLVER_ANSWERS,
     "ptr_answers": schemas.PTR_ANSWERS,

@@ -9,19 +9,32 @@ from pyspark.sql import functions as F
 from apexwatch import schemas
 from apexwatch.functions.times import DATE_FOLDERS, date_folders
 from apexwatch.operators.certificates import ENTRY_KEY
-from apexwatch.operators.joins import not_yet_in
+from apexwatch.operators.joins import in_ranges_of, not_yet_in
 from apexwatch.storage.folder import Folder
-from apexwatch.storage.table import STREAM_PIECES, Piece, Table, within
+from apexwatch.storage.table import Piece, Table, within
 
 
 class CertificateLog:
     """A day can be in both tiers, after a late entry or a stopped move. An entry then counts only once."""
 
-    def __init__(self, hot: Folder, archive: Folder):
-        layout = {"sort_by": ["apex", "fqdn"], "max_pieces": STREAM_PIECES}
+    def __init__(self, root: Folder, archive_root: Folder):
         archived_columns = f"{schemas.CT_OBSERVATIONS}, year STRING, month STRING, day STRING"
-        self.hot = Table(hot, schemas.CT_OBSERVATIONS, ["observed_date"], **layout)
-        self.archive = Table(archive, archived_columns, DATE_FOLDERS, **layout)
+        self.hot = Table(root / "ct_observations", schemas.CT_OBSERVATIONS, ["observed_date"], ["apex", "fqdn"])
+        self.archive = Table(archive_root / "ct_archive", archived_columns, DATE_FOLDERS, ["apex", "fqdn"])
+        self.keys = Table(root / "ct_entry_keys", schemas.CT_ENTRY_KEYS, sort_by=ENTRY_KEY, spread="ordered")
+
+    def store(self, observations: DataFrame, load: str = "") -> DataFrame:
+        """Add the observations of new entries, note those entries as seen, and return the stored rows."""
+        stored = self.hot.append(observations, load)
+        self.keys.append(stored.select(*ENTRY_KEY).distinct(), load)
+        return stored
+
+    def unseen(self, entries: DataFrame, load: str) -> DataFrame:
+        """The entries that no other load has stored. Only the keys in their own ranges of indexes are read."""
+        if not (earlier := self.keys.pieces(lambda piece: piece.load != load)):
+            return entries
+        nearby = self.keys.read_pieces(earlier).where(in_ranges_of(entries, "cert_index", gap=1 << 16))
+        return not_yet_in(entries, nearby, ENTRY_KEY)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """Both tiers in place as one table, with the ``tier`` that each row was read from."""
@@ -39,7 +52,7 @@ class CertificateLog:
         due = self.hot.pieces(lambda piece: piece.observed_date < day)
         if due:
             moved = self._not_archived(due, self.archive.pieces())
-            self.archive.add(moved.withColumns(date_folders("observed_date")))
+            self.archive.append(moved.withColumns(date_folders("observed_date")))
             self.hot.drop(within(path={piece.path for piece in due}))
         return sorted({piece.observed_date for piece in due})
 

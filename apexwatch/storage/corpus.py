@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from apexwatch import schemas
-from apexwatch.operators.documents import enrichment_coverage, update_documents
+from apexwatch.functions.names import last_label
+from apexwatch.operators.common import snapshot_slice
+from apexwatch.operators.documents import enrich
 from apexwatch.operators.snapshots import SNAPSHOT_KEY, SNAPSHOTS_KEPT, newest_first
-from apexwatch.scratch import materialize
+from apexwatch.scratch import materialize, release
 from apexwatch.storage.folder import Folder
 from apexwatch.storage.table import Piece, Table
 
@@ -34,30 +36,33 @@ class Corpus:
         """The documents of every kept snapshot."""
         return self.table.read_pieces([piece for pieces in self.snapshots().values() for piece in pieces])
 
-    def current(self, tlds: Collection[str] | None = None, as_of: date = date.max) -> DataFrame:
-        """The all-domains view, or that of the given TLDs."""
+    def newest(self, tlds: Collection[str] | None = None, as_of: date = date.max) -> list[Piece]:
+        """The newest snapshot up to a day, of all TLDs or of the given ones."""
         candidates = (
             [piece for piece in pieces if piece.index_date <= as_of]
             for tld, pieces in self.snapshots().items()
             if tlds is None or tld in tlds
         )
-        return self.table.read_pieces([pieces[0] for pieces in candidates if pieces])
+        return [pieces[0] for pieces in candidates if pieces]
+
+    def current(self, tlds: Collection[str] | None = None, as_of: date = date.max) -> DataFrame:
+        """The documents of the ``newest`` snapshots."""
+        return self.table.read_pieces(self.newest(tlds, as_of))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], tlds: Collection[str] | None = None) -> DataFrame:
         """Replace the current documents with a changed copy. Each stays in its own snapshot."""
         return self.table.replace(change(self.current(tlds)))
 
-    def update(self, updates: DataFrame) -> int:
-        """Overwrite fields of the current documents by ``apex``, and count them. No document is created.
+    def enrich(self, profiles: DataFrame, day: date, basis: str) -> int:
+        """Apply one day's profiles of a basis in a single join, and count the documents that now hold one.
 
-        Only the TLDs that have a match are rewritten.
+        Only the TLDs that have a profile are read and rewritten.
         """
-        updates = materialize(updates)
-        per_tld = enrichment_coverage(updates, self.current()).where("updated > 0")
-        updated = dict(per_tld.select("tld", "updated").collect())
-        if updated:
-            self.rewrite(lambda documents: update_documents(documents, updates), updated)
-        return sum(updated.values())
+        profiles = materialize(profiles)
+        tlds = {tld for [tld] in profiles.select(last_label("apex")).distinct().collect()}
+        rewritten = self.rewrite(lambda documents: enrich(documents, profiles, day, basis), tlds)
+        release(profiles)
+        return snapshot_slice(rewritten, enriched_on=day, basis=basis).count()
 
     def prune(self, keep: int = SNAPSHOTS_KEPT) -> list[Piece]:
         """Drop all but the newest ``keep`` snapshots of each TLD, and return the dropped ones."""

@@ -49,6 +49,9 @@ class Folder:
         """The sorted paths that match a pattern, relative to this folder."""
         return sorted(map(self._relative, self._files.globStatus(self._locate(pattern)) or []))
 
+    def count_matches(self, pattern: str) -> int:
+        return len(self._files.globStatus(self._locate(pattern)) or [])
+
     def last_match(self, pattern: str) -> str | None:
         """The last path that matches a pattern. Hadoop sorts the matches, so the others are not fetched."""
         found = self._files.globStatus(self._locate(pattern))

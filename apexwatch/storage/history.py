@@ -2,13 +2,16 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from apexwatch import schemas
 from apexwatch.operators.records import RETENTION_DAYS, oldest_retained_day
+from apexwatch.scratch import materialize, release
+from apexwatch.session import concurrently
 from apexwatch.storage.folder import Folder
-from apexwatch.storage.table import Piece, Table, within
+from apexwatch.storage.table import Piece, Scope, Table, nothing, within
 
 _PARTITIONS = ("observed_date", "source")
 
@@ -18,20 +21,24 @@ class History:
 
     def __init__(self, folder: Folder):
         self.by_apex = Table(
-            folder / "by_apex", schemas.DNS_RECORDS, _PARTITIONS, ["apex", "query_type", "response"], "as_read"
+            folder / "by_apex", schemas.DNS_RECORDS, _PARTITIONS, ["apex", "query_type", "response"], "ordered"
         )
         self.by_response = Table(
             folder / "by_response", schemas.DNS_RECORDS, _PARTITIONS, ["response", "query_type", "apex"], "ordered"
         )
 
-    def backfill(self, records: DataFrame) -> None:
-        """Replace, in both orders, all the source-days that ``records`` fall in, however they are mixed."""
-        self.by_response.replace(self.by_apex.replace(records.hint("rebalance", *_PARTITIONS)))
+    def backfill(self, records: DataFrame, cleared: Scope = nothing) -> DataFrame:
+        """Replace, in both orders, all the source-days that ``records`` fall in. Returns the stored records."""
+        # Each order samples its input before sorting it, which would otherwise compute the records four times.
+        staged = materialize(records)
+        writes = (partial(table.replace, staged, cleared) for table in (self.by_apex, self.by_response))
+        stored, _ = concurrently(records.sparkSession, *writes)
+        release(staged)
+        return stored
 
     def reload(self, records: DataFrame, day: date, sources: Collection[str]) -> None:
         """Make ``records`` all that the sources have on a day. A source without any is cleared."""
-        reloaded = within(observed_date=[day], source=sources)
-        self.by_response.replace(self.by_apex.replace(records, reloaded), reloaded)
+        self.backfill(records, within(observed_date=[day], source=sources))
 
     def on_day(self, day: date) -> DataFrame:
         return self.by_apex.read(within(observed_date=[day]))

@@ -6,15 +6,16 @@ from apexwatch import schemas
 from apexwatch.operators import brands, certificates, lookups, records, registries, zone_events
 from apexwatch.storage.certificate_log import CertificateLog
 from apexwatch.storage.corpus import Corpus
+from apexwatch.storage.export import Export
 from apexwatch.storage.folder import Folder
 from apexwatch.storage.history import History
 from apexwatch.storage.ledger import Ledger
-from apexwatch.storage.table import STREAM_PIECES, Table
+from apexwatch.storage.summary import Summary
+from apexwatch.storage.table import Table
 
-QUARANTINED_FEEDS = ("ptr_answers", "ranking", "whois", "zone_messages", "zones")
+QUARANTINED_FEEDS = ("leaves", "ptr_answers", "ranking", "whois", "zone_messages", "zones")
 
 _DAILY = ("observed_date",)
-_MONTHLY = ("month_start",)
 
 
 class Lake:
@@ -27,17 +28,19 @@ class Lake:
         def table(name: str, *definition, **layout) -> Table:
             return Table(root / name, *definition, **layout)
 
-        def streamed(name: str, *definition, **layout) -> Table:
-            return table(name, *definition, max_pieces=STREAM_PIECES, **layout)
-
         # What could not be parsed, by feed
         self.rejects = {
-            feed: streamed(f"rejected/{feed}", schemas.REJECTED_LINES, ["source", "day"]) for feed in QUARANTINED_FEEDS
+            feed: table(f"rejected/{feed}", schemas.REJECTED_LINES, ["source", "day"]) for feed in QUARANTINED_FEEDS
         }
 
         # Bulk DNS
+        by_apex = {"sort_by": ["apex"], "spread": "as_read"}
         self.history = History(root / "dns_history")
-        self.dns_current = table("dns_current", schemas.DNS_CURRENT, spread="as_read", merge=records.latest_state)
+        self.dns_current = Summary(
+            table("dns_current", schemas.DNS_CURRENT, sort_by=records.RECORD_KEY, spread="ordered"),
+            records.latest_state,
+        )
+        self.dns_lifetimes = Summary(table("dns_lifetimes", schemas.DNS_LIFETIMES, **by_apex), records.merge_lifetimes)
         self.hosts = table("hosts", schemas.INFRASTRUCTURE_HOSTS, _DAILY, ["host"])
         self.links_by_host = table("links_by_host", schemas.HOST_LINKS, _DAILY, ["host", "apex"], spread="ordered")
         self.links_by_apex = table("links_by_apex", schemas.HOST_LINKS, _DAILY, ["apex", "host"], spread="as_read")
@@ -48,47 +51,64 @@ class Lake:
         self.apex_lists = table("apex_lists", schemas.APEX_LISTS, ["tld"], ["apex"])
         self.zone_records = table("zone_records", schemas.ZONE_RECORDS, ["tld", "snapshot_date"], spread="as_read")
         self.corpus_statistics = table("corpus_statistics", schemas.CORPUS_STATISTICS, spread="as_read")
-        self.case_files = table("case_files", schemas.CASE_FILES, ["risk_band"], ["fqdn"], file_format="json")
+        self.case_files = Export(root, "case_files", schemas.CASE_FILES, "risk_band")
         self.abuse_scores = table("abuse_scores", schemas.ABUSE_SCORES, sort_by=["fqdn"], spread="as_read")
         self.ranking = table("ranking", schemas.RANKING, _DAILY, ["rank"], spread="as_read")
 
         # Own lookups
         self.name_targets = table("name_targets", schemas.NAME_TARGETS, _DAILY, ["rank"], spread="as_read")
         self.address_targets = table("address_targets", schemas.ADDRESS_TARGETS, _DAILY, ["ip4"], spread="as_read")
-        self.dns_observations = table(
-            "dns_observations", schemas.DNS_OBSERVATIONS, _DAILY, ["fqdn"], merge=lookups.newest_answers
+        self.dns_observations = Summary(
+            table("dns_observations", schemas.DNS_OBSERVATIONS, _DAILY, ["fqdn"]), lookups.newest_answers
         )
-        self.reverse_dns = table(
-            "reverse_dns", schemas.REVERSE_DNS, _DAILY, ["ip4"], spread="ordered", merge=lookups.newest_ptr_answers
+        self.reverse_dns = Summary(
+            table("reverse_dns", schemas.REVERSE_DNS, _DAILY, ["ip4"], spread="ordered"), lookups.newest_ptr_answers
         )
 
         # Address registries
-        blocks = {"sort_by": ["prefix_start"], "spread": "as_read", "merge": registries.newest_blocks}
-        self.delegated_blocks = table("delegated_blocks", schemas.ADDRESS_BLOCKS, **blocks)
-        self.whois_blocks = table("whois_blocks", schemas.ADDRESS_BLOCKS, **blocks)
+        blocks = {"columns": schemas.ADDRESS_BLOCKS, "sort_by": ["prefix_start"], "spread": "as_read"}
+        self.delegated_blocks = Summary(table("delegated_blocks", **blocks), registries.newest_blocks)
+        self.whois_blocks = Summary(table("whois_blocks", **blocks), registries.newest_blocks)
 
         # Certificates
-        self.certificates = CertificateLog(root / "ct_observations", (archive_root or root) / "ct_archive")
-        self.ct_rollup = streamed(
-            "ct_rollup", schemas.CT_ROLLUP_STATES, _MONTHLY, ["observed_date", "apex"], merge=certificates.merge_states
+        self.certificates = CertificateLog(root, archive_root or root)
+        self.ct_rollup = Summary(
+            table("ct_rollup", schemas.CT_ROLLUP_STATES, _DAILY, ["apex"]), certificates.merge_states
         )
-        self.brand_alerts = streamed("brand_alerts", schemas.BRAND_ALERTS, spread="as_read", merge=brands.merge_alerts)
-        self.early_certificates = streamed("early_certificates", schemas.EARLY_CERTIFICATES, _DAILY, ["name"])
+        self.certified_values = Summary(
+            table("certified_values", schemas.CERTIFIED_VALUES, **by_apex), certificates.merge_certified_values
+        )
+        self.brand_alerts = Summary(table("brand_alerts", schemas.BRAND_ALERTS, spread="as_read"), brands.merge_alerts)
+        self.early_certificates = table("early_certificates", schemas.EARLY_CERTIFICATES, _DAILY, ["name"])
 
         # The live zone feed
-        self.zone_events = streamed("zone_events", schemas.ZONE_EVENTS, ["topic", "event_date"], ["name"])
-        self.excused_events = streamed("excused_events", schemas.ZONE_EVENTS, ["event_date"])
-        self.hourly_event_counts = streamed(
-            "hourly_event_counts", schemas.HOURLY_EVENT_COUNTS, _MONTHLY, merge=zone_events.merge_hourly_counts
+        self.zone_events = table("zone_events", schemas.ZONE_EVENTS, ["topic", "event_date"], ["name"])
+        self.excused_events = table("excused_events", schemas.ZONE_EVENTS, ["event_date"])
+        self.hourly_event_counts = Summary(
+            table("hourly_event_counts", schemas.HOURLY_EVENT_COUNTS, ["month_start"]), zone_events.merge_hourly_counts
+        )
+        self.zone_state = Summary(
+            table("zone_state", schemas.ZONE_STATE, spread="as_read"), zone_events.merge_zone_states
         )
-        self.zone_state = streamed(
-            "zone_state", schemas.ZONE_STATE, spread="as_read", merge=zone_events.merge_zone_states
+        self.first_registrations = Summary(
+            table("first_registrations", schemas.FIRST_REGISTRATIONS, **by_apex), zone_events.merge_first_registrations
         )
-        self.registration_sessions = table("registration_sessions", schemas.REGISTRATION_BURSTS, ["end_date"])
+        self.registration_sessions = Summary(
+            table("registration_sessions", schemas.REGISTRATION_BURSTS, sort_by=["burst_end"], spread="as_read"),
+            zone_events.widest_sessions,
+        )
+
+    def summaries(self) -> list[Summary]:
+        return [member for member in vars(self).values() if isinstance(member, Summary)]
+
+    def streamed_tables(self) -> list[Table]:
+        """The tables of plain rows that grow by many small writes."""
+        log, events = self.certificates, (self.zone_events, self.excused_events, self.early_certificates)
+        return [log.hot, log.archive, log.keys, *events, *self.rejects.values()]
 
     def tables(self) -> list[Table]:
         """All tables, for housekeeping."""
-        owners = (self, self.history, self.corpus, self.certificates)
+        owners = (self, self.history, self.corpus, self.certificates, *self.summaries())
         members = (member for owner in owners for member in vars(owner).values())
         return [*(member for member in members if isinstance(member, Table)), *self.rejects.values()]
 

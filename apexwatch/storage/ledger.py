@@ -24,7 +24,10 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Attempt:
-    """One try at a job and day, numbered from 1, with the job's ``Outcome`` or the reason why it failed."""
+    """One try at a job and day, numbered from 1, with the job's ``Outcome`` or the reason why it failed.
+
+    ``scope`` holds the options that it ran with, and ``inputs`` marks the state of what it had to read.
+    """
 
     job: str
     partition_date: date
@@ -36,6 +39,8 @@ class Attempt:
     documents_updated: int | None = None
     details: dict = field(default_factory=dict)
     error: str | None = None
+    scope: dict = field(default_factory=dict)
+    inputs: dict = field(default_factory=dict)
 
 
 class Ledger:
@@ -47,27 +52,23 @@ class Ledger:
     def attempts(self, job: str, day: date | None = None) -> list[Attempt]:
         """A job's attempts, oldest first. One that was killed stays ``running``."""
         last_file = {name.rsplit("-", 1)[0]: name for name in self.folder.glob(f"{job}/{day or '*'}/*.json")}
-        entries = map(self.folder.read_json, last_file.values())
-        return [
-            Attempt(**{**entry, "partition_date": date.fromisoformat(entry["partition_date"])})
-            for entry in entries
-        ]
+        return list(map(self._read, last_file.values()))
 
     def unfinished_days(self, job: str) -> list[date]:
         """The days whose last attempt failed or is still running, and so may be half loaded."""
-        last_status = {attempt.partition_date: attempt.status for attempt in self.attempts(job)}
-        return [day for day, status in last_status.items() if status != "ok"]
-
-    def run(self, job: str, day: date, work: Callable[[], Outcome], *, force: bool = False) -> Attempt:
-        """Do ``work`` as a new attempt, or return the last attempt if that one finished the day.
-
-        An error is recorded and then passed on.
-        """
-        earlier = self.attempts(job, day)
-        if earlier and earlier[-1].status == "ok" and not force:
-            log.info("%s for %s is already done", job, day)
-            return earlier[-1]
-        attempt = self._record(Attempt(job, day, len(earlier) + 1, "running", _now()))
+        return [day for day, finished in self._last_finished(job).items() if not finished]
+
+    def finished_days(self, job: str) -> list[date]:
+        return [day for day, finished in self._last_finished(job).items() if finished]
+
+    def last(self, job: str, day: date) -> Attempt | None:
+        name = self.folder.last_match(f"{job}/{day}/*.json")
+        return self._read(name) if name else None
+
+    def run(self, job: str, day: date, work: Callable[[], Outcome], **asked: dict) -> Attempt:
+        """Do ``work`` as a new attempt, with a ``scope`` and ``inputs``. An error is recorded and then passed on."""
+        last = self.last(job, day)
+        attempt = self._record(Attempt(job, day, last.attempt + 1 if last else 1, "running", _now(), **asked))
         try:
             outcome = work()
         except Exception as error:
@@ -76,8 +77,17 @@ class Ledger:
             raise
         return self._record(replace(attempt, status="ok", completed_at=_now(), **asdict(outcome)))
 
+    def _last_finished(self, job: str) -> dict[date, bool]:
+        """Whether each day's last attempt succeeded, which the file names alone tell."""
+        names = self.folder.glob(f"{job}/*/*.json")
+        return {date.fromisoformat(name.split("/")[1]): name.endswith("-ok.json") for name in names}
+
+    def _read(self, name: str) -> Attempt:
+        entry = self.folder.read_json(name)
+        return Attempt(**{**entry, "partition_date": date.fromisoformat(entry["partition_date"])})
+
     def _record(self, attempt: Attempt) -> Attempt:
-        stage = "begun" if attempt.status == "running" else "ended"
+        stage = "begun" if attempt.status == "running" else attempt.status
         name = f"{attempt.job}/{attempt.partition_date}/{attempt.attempt:06d}-{stage}.json"
         self.folder.create_json(name, asdict(attempt))
         log.info("%s for %s: attempt %d %s", attempt.job, attempt.partition_date, attempt.attempt, attempt.status)

@@ -7,13 +7,12 @@ Where a table format such as Delta Lake or Iceberg is installed, this is the mod
 """
 
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from types import SimpleNamespace
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +20,12 @@ from pyspark.sql.types import DateType, StructType
 
 from apexwatch.storage.folder import PARQUET_OPTIONS, Folder, partition_values
 
-# How many micro-batches a partition of a streamed table may gather before it is rewritten as one piece.
-STREAM_PIECES = 32
-
-_MANIFESTS = "_manifests/*.json"
+# Manifests are filed in folders of this many, so that finding the newest never lists them all.
+_MANIFESTS_PER_FOLDER = 1000
 
 
 class Piece(SimpleNamespace):
-    """One partition folder of one write: its ``path``, and an attribute for each partition column."""
-
-
-class Batch(NamedTuple):
-    """A micro-batch of a streaming query. A table takes each one only once."""
-
-    stream: str
-    number: int
+    """One partition folder of one write: its ``path``, its ``load``, and an attribute for each partition column."""
 
 
 Scope = Callable[[Piece], bool]
@@ -61,9 +51,6 @@ class Table:
     ``spread`` says how rows reach the writing tasks. ``balanced`` groups them by partition and splits
     large partitions, ``ordered`` gives each file its own range of ``sort_by``, and ``as_read`` saves the
     shuffle for input that is already grouped by partition.
-
-    ``merge`` reduces rows with equal keys to one, and must accept its own output. Added rows are merged
-    with stored ones on reading, until a partition has more than ``max_pieces`` pieces and is rewritten.
     """
 
     folder: Folder
@@ -71,9 +58,6 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     spread: Literal["balanced", "ordered", "as_read"] = "balanced"
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    max_pieces: int = 1
-    file_format: Literal["parquet", "json"] = "parquet"
 
     @cached_property
     def schema(self) -> StructType:
@@ -81,78 +65,68 @@ class Table:
 
     def pieces(self, scope: Scope = everything) -> list[Piece]:
         """What the table consists of now. No data is read."""
-        return list(filter(scope, self._pieces(self._manifest())))
+        return list(filter(scope, self._manifest()[1]))
+
+    def partition_of(self, piece: Piece) -> tuple:
+        return tuple(getattr(piece, name) for name in self.partition_by)
 
     def read(self, scope: Scope = everything) -> DataFrame:
         """The rows in scope as they are now. Later changes to the table do not affect the result."""
         return self.read_pieces(self.pieces(scope))
 
     def read_pieces(self, pieces: Collection[Piece]) -> DataFrame:
-        """The rows of pieces that were listed earlier, merged where a partition has several."""
-        rows = self._scan(pieces)
-        overlapping = len(set(map(self._partition, pieces))) < len(pieces)
-        return self._merged(rows) if overlapping else rows
+        """The rows of pieces that were listed earlier."""
+        spark, names = self.folder.spark, self.schema.names
+        if not pieces:
+            return self.conformed(spark.range(1).selectExpr(*(f"NULL `{name}`" for name in names))).limit(0)
+        reader = spark.read.schema(f"{self.columns}, write STRING").option("basePath", self.folder.path)
+        rows = reader.parquet(*(f"{self.folder.path}/{piece.path}" for piece in pieces))
+        # Spark reads an empty partition value back as null.
+        emptied = {name for piece in pieces for name in self.partition_by if getattr(piece, name) == ""}
+        columns = (f"coalesce(`{name}`, '') `{name}`" if name in emptied else f"`{name}`" for name in names)
+        return rows.selectExpr(*columns)
 
     def replace(self, rows: DataFrame, scope: Scope = nothing) -> DataFrame:
         """Replace the partitions that ``rows`` fall in, clear the rest of ``scope``, and return the stored rows."""
-        manifest = self._manifest()
+        version, stored = self._manifest()
         written = self._write(rows)
-        replaced = set(map(self._partition, written))
-        kept = [old for old in self._pieces(manifest) if not scope(old) and self._partition(old) not in replaced]
-        self._commit(manifest, kept + written)
-        return self._scan(written)
-
-    def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Append rows, or upsert them if the table merges. Other partitions are neither read nor written."""
-        manifest = self._manifest()
-        stored = self._pieces(manifest)
-        if batch:
-            if manifest["batches"].get(batch.stream, {}).get("number", -1) >= batch.number:
-                return
-            written = self._write(rows)
-            manifest["batches"][batch.stream] = {"number": batch.number, "pieces": [new.path for new in written]}
-        elif not self.partition_by and len(stored) >= self.max_pieces:
-            stored, written = [], self._write(self._scan(stored).unionByName(self._conformed(rows)))
-        else:
-            written = self._write(rows)
-        self._commit(manifest, self._compacted(stored + written))
-
-    def added_by(self, batch: Batch) -> DataFrame:
-        """The rows that a stream's latest batch added, also when that batch is being replayed."""
-        taken = self._manifest()["batches"][batch.stream]
-        return self._scan(self._pieces(taken) if taken["number"] == batch.number else [])
+        replaced = set(map(self.partition_of, written))
+        kept = [old for old in stored if not scope(old) and self.partition_of(old) not in replaced]
+        self._commit(version + 1, kept + written)
+        return self.read_pieces(written)
+
+    def append(self, rows: DataFrame, load: str = "", instead_of: Scope = nothing) -> DataFrame:
+        """Add rows, in place of some pieces if asked, and return them as stored.
+
+        Rows written earlier under the same ``load`` name are replaced, so a load can safely be repeated.
+        """
+        version, stored = self._manifest()
+        written = self._write(rows, load)
+        kept = [old for old in stored if not instead_of(old) and not (load and old.load == load)]
+        self._commit(version + 1, kept + written)
+        return self.read_pieces(written)
 
     def drop(self, scope: Scope) -> list[Piece]:
         """Take the pieces in scope out of the table and return them."""
-        manifest = self._manifest()
-        stored = self._pieces(manifest)
+        version, stored = self._manifest()
         dropped = list(filter(scope, stored))
         if dropped:
-            self._commit(manifest, [piece for piece in stored if not scope(piece)])
+            self._commit(version + 1, [piece for piece in stored if not scope(piece)])
         return dropped
 
     def retired_paths(self) -> list[str]:
         """Folders and manifests that are no longer used. They can be purged while no job or reader is running."""
-        manifest = self._manifest()
-        in_use = set(manifest["pieces"]).union(*(taken["pieces"] for taken in manifest["batches"].values()))
-        retired = [path for path in self._folders_of("*") if path not in in_use] + self.folder.glob(_MANIFESTS)[:-1]
-        return [f"{self.folder.path}/{path}" for path in retired]
-
-    def _compacted(self, pieces: list[Piece]) -> list[Piece]:
-        counts = Counter(map(self._partition, pieces))
-        crowded = [piece for piece in pieces if counts[self._partition(piece)] > self.max_pieces]
-        others = [piece for piece in pieces if counts[self._partition(piece)] <= self.max_pieces]
-        return others + self._write(self._scan(crowded)) if crowded else others
+        in_use = {piece.path for piece in self.pieces()}
+        retired = [path for path in self._folders_of("*") if path not in in_use]
+        return [f"{self.folder.path}/{path}" for path in retired + self.folder.glob("_manifests/*/*.json")[:-1]]
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._conformed(self.merge(rows)) if self.merge else rows
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its types."""
         casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) `{field.name}`" for field in self.schema)
         return rows.selectExpr(*casts)
 
-    def _write(self, rows: DataFrame) -> list[Piece]:
-        rows = self._merged(self._conformed(rows))
+    def _write(self, rows: DataFrame, load: str = "") -> list[Piece]:
+        rows = self.conformed(rows)
         order = [*self.partition_by, *self.sort_by]
         if self.spread == "ordered":
             # The task that a row comes from breaks ties, so that ranges can divide even a flood of equal rows.
@@ -161,48 +135,29 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         if order:
             rows = rows.sortWithinPartitions(*order)
-        write_id = uuid.uuid4().hex
-        rows.write.options(**PARQUET_OPTIONS).save(
-            f"{self.folder.path}/write={write_id}",
-            format=self.file_format,
-            partitionBy=list(self.partition_by),
-            compression="zstd" if self.file_format == "parquet" else "none",
-        )
+        write_id = f"{uuid.uuid4().hex}-{load}".removesuffix("-")
+        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
+        writer.parquet(f"{self.folder.path}/write={write_id}", compression="zstd")
         return list(map(self._piece, self._folders_of(write_id)))
 
-    def _scan(self, pieces: Collection[Piece]) -> DataFrame:
-        spark, names = self.folder.spark, self.schema.names
-        if not pieces:
-            return self._conformed(spark.range(1).selectExpr(*(f"NULL `{name}`" for name in names))).limit(0)
-        reader = spark.read.format(self.file_format).schema(f"{self.columns}, write STRING")
-        rows = reader.load([f"{self.folder.path}/{piece.path}" for piece in pieces], basePath=self.folder.path)
-        # Spark reads an empty partition value back as null.
-        emptied = {name for piece in pieces for name in self.partition_by if getattr(piece, name) == ""}
-        columns = (f"coalesce(`{name}`, '') `{name}`" if name in emptied else f"`{name}`" for name in names)
-        return rows.selectExpr(*columns)
-
     def _folders_of(self, write_id: str) -> list[str]:
         return self.folder.glob("/".join([f"write={write_id}", *(f"{name}=*" for name in self.partition_by)]))
 
-    def _pieces(self, listing: dict) -> list[Piece]:
-        return list(map(self._piece, listing["pieces"]))
-
     def _piece(self, path: str) -> Piece:
         text = partition_values(path)
         values = {
             name: date.fromisoformat(text[name]) if self.schema[name].dataType == DateType() else text[name]
             for name in self.partition_by
         }
-        return Piece(path=path, **values)
-
-    def _partition(self, piece: Piece) -> tuple:
-        return tuple(getattr(piece, name) for name in self.partition_by)
-
-    def _manifest(self) -> dict:
-        name = self.folder.last_match(_MANIFESTS)
-        return self.folder.read_json(name) if name else {"version": 0, "pieces": [], "batches": {}}
-
-    def _commit(self, based_on: dict, pieces: list[Piece]) -> None:
-        version = based_on["version"] + 1
-        manifest = {**based_on, "version": version, "pieces": [piece.path for piece in pieces]}
-        self.folder.create_json(f"_manifests/{version:012d}.json", manifest)
+        return Piece(path=path, load=text["write"].partition("-")[2], **values)
+
+    def _manifest(self) -> tuple[int, list[Piece]]:
+        for folder in reversed(self.folder.glob("_manifests/*")):
+            if name := self.folder.last_match(f"{folder}/*.json"):
+                manifest = self.folder.read_json(name)
+                return manifest["version"], list(map(self._piece, manifest["pieces"]))
+        return 0, []
+
+    def _commit(self, version: int, pieces: list[Piece]) -> None:
+        name = f"_manifests/{version // _MANIFESTS_PER_FOLDER:09d}/{version:012d}.json"
+        self.folder.create_json(name, {"version": version, "pieces": [piece.path for piece in pieces]})

@@ -2,10 +2,11 @@
 
 The feeds redeliver rows and run weeks late, and no late row may be lost. A watermark would drop such rows,
 and state without one would grow for ever. So the streams keep no state in Spark: a batch is compared with
-the stored rows of just the days it touches, and everything derived from its new rows is mergeable.
+just the stored rows that could equal its own, and everything derived from its new rows is mergeable. A batch
+writes under its own name in every table, so a replay replaces what the first try wrote.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,14 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apexwatch.environment import Platform
 from apexwatch.session import concurrently
-from apexwatch.storage.table import Batch
 
 
 @dataclass(frozen=True)
 class Arrival:
     """A batch: its distinct valid rows as ``delivered``, their days, and what it added to the table as ``fresh``."""
 
-    batch: Batch
+    batch: str
     delivered: DataFrame
     fresh: DataFrame
     days: frozenset[date]
@@ -32,8 +32,18 @@ class Arrival:
 Follower = Callable[[Platform, Arrival], None]
 
 
+def batch_name(stream: str, number: int) -> str:
+    """The name of a batch's load. A stream's names sort in the order of its batches."""
+    return f"{stream}.{number:012d}"
+
+
+def replayable(loads: Iterable[str]) -> set[str]:
+    """Each stream's last batch among some loads. No earlier one is ever run again."""
+    return set({load.rpartition(".")[0]: load for load in sorted(loads) if load}.values())
+
+
 def start_batches(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Batch], None], every: str | None, *, cache: bool
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], every: str | None, *, cache: bool
 ) -> StreamingQuery:
     """Handle what has arrived since the last run and stop, or keep going ``every`` so often ("1 minute").
 
@@ -43,7 +53,7 @@ def start_batches(
     def handle_numbered(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            handle(rows.persist() if cache else rows, Batch(query_id, number))
+            handle(rows.persist() if cache else rows, batch_name(query_id, number))
         finally:
             rows.unpersist()
 

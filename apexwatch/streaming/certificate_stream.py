@@ -3,28 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apexwatch.environment import Platform
 from apexwatch.functions.times import utc_day
 from apexwatch.operators import brands, certificates, leaves
-from apexwatch.operators.joins import not_yet_in
-from apexwatch.storage.table import Batch
-from apexwatch.streaming.batches import Arrival, Follower, days_of, notify, start_batches
+from apexwatch.storage.lake import as_rejects
+from apexwatch.storage.table import within
+from apexwatch.streaming.batches import Arrival, Follower, notify, start_batches
 from apexwatch.streaming.early_certificates import match_new_certificates
 
 
 def update_rollup(platform: Platform, arrival: Arrival) -> None:
-    """Merge the batch's aggregate states into those of the days it touches, however old."""
+    """Add the batch's aggregate states to the days it touches, however old."""
     platform.lake.ct_rollup.add(certificates.rollup_states(arrival.fresh), arrival.batch)
 
 
+def update_certified_values(platform: Platform, arrival: Arrival) -> None:
+    """Add the batch's names, networks, countries and addresses to those known under each domain."""
+    platform.lake.certified_values.add(certificates.certified_values(arrival.fresh), arrival.batch)
+
+
 def raise_brand_alerts(platform: Platform, arrival: Arrival) -> None:
     """Write an alert in the batch that first shows a name with a brand in it. Later hits update the alert."""
     platform.lake.brand_alerts.add(brands.certificate_alerts(arrival.fresh, platform.brand_terms), arrival.batch)
 
 
-FOLLOWERS = (update_rollup, raise_brand_alerts, match_new_certificates)
+FOLLOWERS = (update_rollup, update_certified_values, raise_brand_alerts, match_new_certificates)
 
 
 def start(
@@ -37,20 +43,26 @@ def start(
 ) -> StreamingQuery:
     """Store one observation per name on each entry that is new, and pass those on to the followers.
 
-    Entries land decoded, or, with ``raw_leaves``, just as the logs serve them.
+    Entries land decoded, or, with ``raw_leaves``, just as the logs serve them. Malformed leaves are quarantined
+    under their log and the day on which they landed.
     """
-    log, suffixes = platform.lake.certificates, platform.suffixes
-
-    def ingest(entries: DataFrame, batch: Batch) -> None:
-        # A redelivered entry has its first delivery's time, so only that day can hold it already.
-        days = days_of(entries, utc_day("observed_at"))
-        delivered = certificates.distinct_entries(entries)
-        unseen = not_yet_in(delivered, log.read(days), certificates.ENTRY_KEY)
-        log.hot.add(certificates.certified_names(unseen, suffixes), batch)
-        notify(followers, platform, Arrival(batch, delivered, log.hot.added_by(batch), days))
-
-    if raw_leaves:
-        name, stream = "leaves", leaves.log_entries(platform.landing.leaves.read_stream(files_per_batch))
-    else:
-        name, stream = "certificates", platform.landing.certificates.read_stream(files_per_batch)
-    return start_batches(stream, platform.lake.checkpoint(name), ingest, every, cache=raw_leaves)
+    lake, landing, suffixes = platform.lake, platform.landing, platform.suffixes
+    log = lake.certificates
+
+    def ingest(entries: DataFrame, batch: str) -> None:
+        fresh = log.store(certificates.observe(log.unseen(entries, batch), suffixes), batch)
+        days = frozenset(piece.observed_date for piece in log.hot.pieces(within(load=[batch])))
+        notify(followers, platform, Arrival(batch, certificates.distinct_entries(entries), fresh, days))
+
+    def ingest_leaves(decoded: DataFrame, batch: str) -> None:
+        malformed = decoded.where("entry_type = 'malformed'")
+        located = {"source": "ct_log_source", "day": "landed_on", "position": "cert_index"}
+        lake.rejects["leaves"].append(as_rejects(malformed, content="as_served", **located), batch)
+        ingest(leaves.log_entries(decoded), batch)
+
+    if not raw_leaves:
+        entries = landing.certificates.read_stream(files_per_batch)
+        return start_batches(entries, lake.checkpoint("certificates"), ingest, every, cache=False)
+    origin = {"as_served": F.col("leaf_input"), "landed_on": utc_day("_metadata.file_modification_time")}
+    decoded = leaves.decode_leaves(landing.leaves.read_stream(files_per_batch).withColumns(origin))
+    return start_batches(decoded, lake.checkpoint("leaves"), ingest_leaves, every, cache=True)

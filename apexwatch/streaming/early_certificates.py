@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from apexwatch.environment import Platform
 from apexwatch.operators import zone_events
 from apexwatch.storage.lake import Lake
-from apexwatch.storage.table import Batch, within
+from apexwatch.storage.table import within
 from apexwatch.streaming.batches import Arrival
 
 _MATCH_KEY = ["name", "registered_at", "ct_log_source", "cert_index"]
@@ -38,9 +38,9 @@ def _with_neighbours(days: Iterable[date]) -> set[date]:
     return {day + timedelta(step) for day in days if date.min < day < date.max for step in (-1, 0, 1)}
 
 
-def _store_matches(lake: Lake, events: DataFrame, observations: DataFrame, days: set[date], batch: Batch) -> None:
+def _store_matches(lake: Lake, events: DataFrame, observations: DataFrame, days: set[date], batch: str) -> None:
     matches = zone_events.early_certificates(zone_events.registrations(events), observations)
     with _one_writer:
         # The other stream may have found a match already, between this one's storing and its matching.
-        known = lake.early_certificates.read(within(observed_date=days))
-        lake.early_certificates.add(matches.join(known, _MATCH_KEY, "left_anti"), batch)
+        known = lake.early_certificates.read(lambda piece: piece.observed_date in days and piece.load != batch)
+        lake.early_certificates.append(matches.join(known, _MATCH_KEY, "left_anti"), batch)

@@ -12,9 +12,10 @@ from apexwatch.environment import Platform
 from apexwatch.functions.times import utc_day
 from apexwatch.operators import zone_events
 from apexwatch.operators.joins import not_yet_in, skew_join
+from apexwatch.scratch import materialize, release
 from apexwatch.session import concurrently
 from apexwatch.storage.lake import as_rejects
-from apexwatch.storage.table import Batch, Piece, within
+from apexwatch.storage.table import within
 from apexwatch.streaming.batches import Arrival, Follower, days_of, notify, start_batches
 from apexwatch.streaming.early_certificates import match_new_registrations
 
@@ -28,14 +29,14 @@ def update_hourly_counts(platform: Platform, arrival: Arrival) -> None:
     """
     lake, touched = platform.lake, within(event_date=arrival.days)
     on_time = zone_events.with_lateness(arrival.delivered).where("NOT late")
+    excused_before = lake.excused_events.read(lambda piece: touched(piece) and piece.load != arrival.batch)
     excused = (
         zone_events.with_lateness(lake.zone_events.read(touched))
         .where("late")
         .join(on_time, _EVENT_KEY, "left_semi")
-        .join(lake.excused_events.read(touched), _EVENT_KEY, "left_anti")
+        .join(excused_before, _EVENT_KEY, "left_anti")
     )
-    lake.excused_events.add(excused, arrival.batch)
-    changes = zone_events.hourly_changes(arrival.fresh, lake.excused_events.added_by(arrival.batch))
+    changes = zone_events.hourly_changes(arrival.fresh, lake.excused_events.append(excused, arrival.batch))
     lake.hourly_event_counts.add(changes, arrival.batch)
 
 
@@ -44,31 +45,37 @@ def update_zone_state(platform: Platform, arrival: Arrival) -> None:
     platform.lake.zone_state.add(zone_events.zone_changes(arrival.fresh), arrival.batch)
 
 
-def update_registration_sessions(platform: Platform, arrival: Arrival) -> None:
-    """Rebuild the sessions that the batch can have extended or joined: those that end near or after its days."""
-    if not arrival.days:
-        return
-    sessions, events = platform.lake.registration_sessions, platform.lake.zone_events
-    horizon = date.fromordinal(max(min(arrival.days).toordinal() - 1, 1))
-    horizon_day = F.expr(f"DATE '{horizon}'")
-
-    def reopened(piece: Piece) -> bool:
-        return piece.end_date >= horizon
-
-    # A stem has at most one session that spans the horizon. Its earlier registrations are read again too.
-    spanning = sessions.read(reopened).where(utc_day("burst_start") < horizon_day).select("collapsed", "burst_start")
-    [earliest] = spanning.agg(F.min(utc_day("burst_start"))).first()
-    stored = events.read(
-        lambda piece: piece.topic == zone_events.REGISTRATION_TOPIC and piece.event_date >= (earliest or horizon)
-    )
-    registered = zone_events.with_name_stem(zone_events.registrations(stored))
-    if earliest:
-        in_reopened = (F.col("event_date") >= horizon_day) | F.expr("event_time >= burst_start")
-        registered = skew_join(registered, spanning, ["collapsed"], "left").where(in_reopened).drop("burst_start")
-    sessions.replace(zone_events.registration_sessions(registered), reopened)
+def update_first_registrations(platform: Platform, arrival: Arrival) -> None:
+    """Note the batch's registrations, of which each domain's earliest counts."""
+    platform.lake.first_registrations.add(zone_events.first_registrations(arrival.fresh), arrival.batch)
 
 
-FOLLOWERS = (update_hourly_counts, update_zone_state, update_registration_sessions, match_new_registrations)
+def update_registration_sessions(platform: Platform, arrival: Arrival) -> None:
+    """Write anew the sessions that the batch's new registrations start, extend or join, and no others."""
+    lake, gap = platform.lake, zone_events.BURST_GAP
+    fresh = zone_events.with_session_slot(zone_events.registrations(arrival.fresh))
+    [first_slot] = fresh.agg(F.min("slot")).first()
+    if first_slot is None:
+        return
+    # Superseded versions of a session lie within the newest one, so the partials serve as they are.
+    horizon = F.timestamp_seconds(F.lit((first_slot - 1) * gap))
+    recent = lake.registration_sessions.partials.read().where(F.col("burst_end") >= horizon)
+    slots = materialize(zone_events.reopened_slots(fresh, recent))
+    days = days_of(slots, utc_day(F.timestamp_seconds(F.col("slot") * gap)))
+    stored = lake.zone_events.read(within(topic=[zone_events.REGISTRATION_TOPIC], event_date=days))
+    slotted = zone_events.with_session_slot(zone_events.registrations(stored))
+    reopened = skew_join(slotted, slots, zone_events.SLOT_KEY, "left_semi")
+    lake.registration_sessions.add(zone_events.registration_sessions(reopened), arrival.batch)
+    release(slots)
+
+
+FOLLOWERS = (
+    update_hourly_counts,
+    update_zone_state,
+    update_first_registrations,
+    update_registration_sessions,
+    match_new_registrations,
+)
 
 
 def start(
@@ -81,18 +88,18 @@ def start(
     """Store each valid event once, quarantine other messages, and pass new events on to the followers."""
     lake, suffixes = platform.lake, platform.suffixes
 
-    def quarantine(parsed: DataFrame, batch: Batch) -> None:
+    def quarantine(parsed: DataFrame, batch: str) -> None:
         rejected = parsed.where("NOT valid").withColumn("received_on", utc_day("received_at"))
         rejects = as_rejects(rejected, content="payload", day="received_on", position="message_id")
-        lake.rejects["zone_messages"].add(rejects, batch)
+        lake.rejects["zone_messages"].append(rejects, batch)
 
-    def store(delivered: DataFrame, days: frozenset[date], batch: Batch) -> None:
+    def store(delivered: DataFrame, days: frozenset[date], batch: str) -> None:
         events = zone_events.distinct_events(delivered)
-        unseen = not_yet_in(events, lake.zone_events.read(within(event_date=days)), _EVENT_KEY)
-        lake.zone_events.add(suffixes.with_apex(unseen, "name"), batch)
-        notify(followers, platform, Arrival(batch, events, lake.zone_events.added_by(batch), days))
+        earlier = lake.zone_events.read(lambda piece: piece.event_date in days and piece.load != batch)
+        fresh = lake.zone_events.append(suffixes.with_apex(not_yet_in(events, earlier, _EVENT_KEY), "name"), batch)
+        notify(followers, platform, Arrival(batch, events, fresh, days))
 
-    def ingest(parsed: DataFrame, batch: Batch) -> None:
+    def ingest(parsed: DataFrame, batch: str) -> None:
         delivered = zone_events.deliveries(parsed)
         days = days_of(delivered, "event_date")
         concurrently(platform.spark, partial(quarantine, parsed, batch), partial(store, delivered, days, batch))

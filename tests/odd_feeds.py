@@ -272,6 +272,7 @@ CT_CERTIFICATES = [
 
 BAD_PAYLOADS = [
     *(None, "", "not json", "{}", payload("cut.xa", at(28))[:-1], payload("twice.xa", at(28)) * 2),
+    *(payload("trailed.xa", at(28)) + rest for rest in ("] junk }", "]}")),
     *(payload(7, at(28)), payload(None, at(28)), payload("..", at(28)), payload("a.xa", at(28), "other")),
     *(payload("a.xa", time) for time in ("2026-02-30T00:00:00Z", "2026-05-28T24:00:00Z", "2026-05-28")),
 ]

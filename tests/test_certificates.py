@@ -11,6 +11,8 @@ from apexwatch import schemas
 from apexwatch.functions.x509 import read_dns_names
 from apexwatch.operators import certificates, leaves
 from apexwatch.plans import live_feeds
+from apexwatch.queries.certificates import ct_leaf_names
+from apexwatch.queries.streams import ct_leaf_stream_ingest
 from tests.odd_feeds import certificate
 from tests.support import at, frame, may, tuples
 
@@ -57,6 +59,7 @@ def test_leaves_decode_and_malformed_ones_keep_their_index():
         leaf(b"\0\1" + bytes(32), to_be_signed(["c.xa"])),
         leaf(b"\0\0", signed([])),
         *(whole[:40], b"\1" + whole[1:], leaf(b"\0\7", signed(["d.xa"])), leaf(b"\0\0", b"garbage"), b""),
+        *(whole[:-1], whole + b"\0"),
     ]
     texts = [*(base64.b64encode(content).decode() for content in raw), "not Base64!", None]
     found = leaves.leaf_names(frame("cert_index INT, leaf_input STRING", 2 * list(enumerate(texts))))
@@ -65,7 +68,7 @@ def test_leaves_decode_and_malformed_ones_keep_their_index():
         (0, at(29), "certificate", 2, "*.b.xa"),
         (1, at(29), "precertificate", 1, "c.xa"),
         (2, at(29), "certificate", None, None),
-        *((index, None, "malformed", None, None) for index in range(3, 10)),
+        *((index, None, "malformed", None, None) for index in range(3, 12)),
     ]
 
 
@@ -78,6 +81,17 @@ def test_raw_leaves_stream_into_observations(platform):
         ("b.co.qm", may(29), 0, 0),
         ("shop.xa", may(29), 1, 0),
     ]
+    assert tuples(platform.lake.rejects["leaves"].read(), "position", "source", "content") == [landed[1]] * 2
+
+
+def test_the_leaf_stream_accounts_for_every_leaf_that_the_batch_decoder_finds(spark, sample_dir):
+    decoded = ct_leaf_names(spark, sample_dir).toPandas()
+    expected = []
+    for log, rows in decoded.groupby("ct_log_source"):
+        named = rows[rows.dns_name.fillna("").str.rstrip(".") != ""]
+        expected.append((log, named.cert_index.nunique(), len(named), (rows.entry_type == "malformed").sum()))
+    assert all(0 < malformed < entries / 5 for _, entries, _, malformed in expected)
+    assert tuples(ct_leaf_stream_ingest(spark, sample_dir)) == expected
 
 
 def test_a_redelivered_entry_counts_once_but_a_second_log_counts_again(suffixes):

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from apexwatch import cli, investigate
-from apexwatch.plans import daily
+from apexwatch.environment import Platform
+from apexwatch.operators.scoring import DEFAULT_POLICY
+from apexwatch.plans import corpus_upkeep, daily
 from apexwatch.queries.catalog import QUERIES
 from apexwatch.storage.folder import Folder
 from apexwatch.storage.lake import Lake
-from tests.support import may, tuples
+from tests.support import crash, may, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -27,9 +29,14 @@ def lake(spark, root) -> Lake:
 
 
 @pytest.fixture
-def output_of(spark, root, tmp_path):
+def stored(spark, root, odd_dir) -> Platform:
+    return Platform(spark, f"{root}/lake", f"{root}/landing", odd_dir)
+
+
+@pytest.fixture
+def output_of(spark, root, odd_dir, tmp_path):
     def run(*arguments: str):
-        assert cli.main([*arguments, "--root", root, "--output", str(tmp_path / "result")]) == 0
+        assert cli.main([*arguments, "--root", root, "--lookups", odd_dir, "--output", str(tmp_path / "result")]) == 0
         return spark.read.parquet(str(tmp_path / "result"))
 
     return run
@@ -38,7 +45,22 @@ def output_of(spark, root, tmp_path):
 def test_status_shows_every_job_as_done(root, capsys):
     cli.main(["status", "--root", root])
     attempts = map(json.loads, capsys.readouterr().out.splitlines())
-    assert [(attempt["job"], attempt["status"]) for attempt in attempts] == [(job, "ok") for job in daily.JOBS]
+    assert [(attempt["job"], attempt["status"]) for attempt in attempts] == [(job, "ok") for job in daily.SCHEDULE]
+
+
+def test_a_second_call_skips_every_job_and_reports_the_same(stored):
+    first = [stored.lake.ledger.last(job, may(29)) for job in daily.SCHEDULE]
+    reports = daily.run_jobs(stored, may(29), daily.SCHEDULE, options={"catch_up": True})
+    assert [report[2:] for report in reports] == [("ok", done.output_rows, done.documents_updated) for done in first]
+    assert [stored.lake.ledger.last(job, may(29)) for job in daily.SCHEDULE] == first
+
+
+def test_finishing_the_documents_reads_neither_history_nor_certificates_nor_events(stored, monkeypatch):
+    lake = stored.lake
+    for table in (lake.history.by_apex, lake.certificates.hot, lake.certificates.archive, lake.zone_events):
+        monkeypatch.setattr(table, "read_pieces", crash)
+    again = corpus_upkeep.finish_documents(stored, lake.corpus.current(), DEFAULT_POLICY)
+    assert tuples(again) == tuples(lake.corpus.current())
 
 
 def test_a_document_carries_the_work_of_all_jobs(output_of):
@@ -80,6 +102,41 @@ def test_certificate_trend(output_of):
     assert tuples(output_of("lookup", "certificates", "flux.xa"), "first_seen", "fqdn_count") == [(may(-10), 2)]
 
 
+def test_latest_records(output_of):
+    found = output_of("lookup", "records", "WWW.Toponly.xa.")
+    assert tuples(found, "asked_name", "response", "is_current") == [("www.toponly.xa", "mail.gone.example", True)]
+
+
+def test_certified_names_of_a_range_include_archived_days(output_of):
+    found = output_of("lookup", "certified", "flux.xa", "--last", "2026-04-20")
+    assert set(tuples(found, "observed_date", "first_seen")) == {(may(-10), may(-10))}
+
+
+def test_reverse_names_of_a_block(output_of, lake):
+    found = output_of("lookup", "reverse", "10.20.0.10/32", "--first", "2026-05-01")
+    names = lake.reverse_dns.read().where("ip4 = 169082890 AND observed_date >= '2026-05-01'")
+    expected = [("10.20.0.10", *name) for name in tuples(names.select("ptr").distinct())]
+    assert expected and tuples(found, "ip", "ptr") == expected
+
+
+@pytest.mark.parametrize("lookup", [investigate.latest_records, investigate.certified_names])
+def test_a_lookup_of_one_name_filters_in_the_scan(stored, monkeypatch, lookup):
+    plans = []
+    for module in (investigate, investigate.certificates):
+        monkeypatch.setattr(module, "materialize", lambda rows: plans.append(physical_plan(rows)) or rows)
+    lookup(stored.lake, "www.shop.xa", stored.suffixes)
+    assert "EqualTo(apex,shop.xa)" in plans[1]
+
+
+def test_a_lookup_of_a_block_filters_in_the_scan(lake):
+    assert "GreaterThanOrEqual(ip4,169082880)" in physical_plan(investigate.reverse_names(lake, "10.20.0.0/24"))
+
+
+def test_the_check_passes_the_loaded_day_and_fails_one_that_was_missed(root, odd_dir):
+    arguments = ["check", "--root", root, "--lookups", odd_dir, "--dates"]
+    assert (cli.main([*arguments, "2026-05-29"]), cli.main([*arguments, "2026-05-24"])) == (0, 1)
+
+
 def test_similar_names(output_of):
     assert tuples(output_of("lookup", "similar", "studio"), "fqdn") == [("stadia.xa",), ("studio.xa",)]
 
@@ -101,6 +158,14 @@ def test_a_query_is_shown(odd_dir, capsys):
     assert "missing_entries" in capsys.readouterr().out
 
 
+def test_a_query_takes_a_date_and_its_own_arguments(odd_dir, capsys):
+    for day, is_found in (("2026-05-29", True), ("2020-01-01", False)):
+        cli.main(["query", "search_names", odd_dir, "--date", day, "--set", "texts=stadia"])
+        assert ("stadia.xa" in capsys.readouterr().out) == is_found
+    with pytest.raises(SystemExit, match="takes no day"):
+        cli.main(["query", "ct_log_gaps", odd_dir, "--date", "2026-05-29"])
+
+
 def test_commands_leave_configured_settings_alone(spark, root):
     assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
 

@@ -44,7 +44,7 @@ def test_an_update_overwrites_even_with_nothing_and_creates_no_document():
         {"fqdn": "a.xa", "nameservers": ["old"], "tld": "xb"},
     )
     measured = profiles.profile(history(record(apex, "A", "10.0.0.1") for apex in ("a.xa", "unlisted.xa")), ["apex"])
-    updated = documents.update_documents(corpus, documents.profile_updates(measured, may(30)))
+    updated = documents.enrich(corpus, measured, may(30), "zonefile")
     assert tuples(updated, "tld", "fqdn", "a_records", "nameservers", "snapshot_date", "index_date") == [
         ("xa", "A.xa", [], ["old"], may(29), may(29)),
         ("xa", "a.xa", ["10.0.0.1"], [], may(30), may(29)),

@@ -1,15 +1,42 @@
 """Weak spots in DNS."""
 
+from apexwatch import schemas
 from apexwatch.operators import exposure
-from tests.support import frame, history, may, record, tuples
+from apexwatch.queries.exposure import dangling_dependencies
+from tests.odd_feeds import measurement
+from tests.support import column_of, frame, history, may, record, tuples, write_tables
 
 
-def test_only_a_complete_zone_can_prove_a_target_unregistered(suffixes):
-    targets = ["ns.live.xa", "NS.Lapsed.xa", "ns.own.xa", "ns.unlisted.xb", "xa"]
-    records = history(record("own.xa", "NS", target, day) for target in targets for day in (3, 9))
+def test_only_a_current_target_that_is_out_of_its_zone_and_silent_is_claimable(suffixes):
+    targets = ["ns.live.xa", "NS.Lapsed.xa", "ns.held.xa", "ns.own.xa", "ns.unlisted.xb", "xa"]
+    rows = [record("own.xa", "NS", target, day) for target in targets for day in (3, 9)]
+    records = history([*rows, record("own.xa", "MX", "mx.former.xa", 8)])
     zone_names = frame("tld STRING, fqdn STRING", [("xa", "live.xa")])
-    assert tuples(exposure.dangling_dependencies(records, zone_names, suffixes)) == [
-        ("own.xa", "NS", "ns.lapsed.xa", "lapsed.xa", may(3), may(9))
+    assert tuples(exposure.dangling_dependencies(records, zone_names, column_of("apex", ["held.xa"]), suffixes)) == [
+        ("own.xa", "MX", "mx.former.xa", "former.xa", may(8), may(8), False, False, False),
+        ("own.xa", "NS", "ns.held.xa", "held.xa", may(3), may(9), True, True, False),
+        ("own.xa", "NS", "ns.lapsed.xa", "lapsed.xa", may(3), may(9), True, False, True),
+    ]
+
+
+def test_domains_in_short_form_or_in_a_further_file_are_in_their_zone(spark, tmp_path):
+    tables = {
+        "zone_lines": [(1, 1, "xa", may(29), "own.xa. 60 IN NS ns.xb."), (1, 2, "xa", may(29), "short NS ns.xb.")],
+        "provider_zone_lines": [(1, 1, "xa", may(29), "provider.xa. 60 IN NS ns.xb.")],
+        "dns_measurements": [measurement("own.xa.", "NS", f"ns.{name}.xa.") for name in ("short", "provider", "gone")],
+    }
+    assert tuples(dangling_dependencies(spark, write_tables(tmp_path, tables)), "target") == [("ns.gone.xa",)]
+
+
+def test_a_mail_policy_is_that_of_the_last_day_on_which_it_was_asked_for():
+    rows = [record(apex, "TXT", "v=spf1 -all", 28) for apex in ("kept.xa", "dropped.xa")]
+    rows += [record(apex, "A", "10.0.0.1") for apex in ("kept.xa", "dropped.xa", "unasked.xa")]
+    unanswered = [measurement("Dropped.xa.", None, None, query_type=kind) for kind in ("TXT", "MX")]
+    records = history([*rows, record("kept.xa", "MX", "mx.xb", 20)])
+    assert tuples(exposure.mail_policies(records, frame(schemas.DNS_MEASUREMENTS, unanswered))) == [
+        ("dropped.xa", may(29), False, "none", True),
+        ("kept.xa", may(28), True, "fail", False),
+        ("unasked.xa", None, None, "unknown", None),
     ]
 
 
@@ -25,7 +52,8 @@ def test_spf_policies():
     }
     rows = [record(f"d{number}.xa", "TXT", text) for number, texts in enumerate(cases) for text in texts * 2]
     rows += [record("d6.xa", "TXT", "v=spf1 -all", 28), record("d6.xa", "TXT", "v=spf1 -all", query_name="w.d6.xa")]
-    found = tuples(exposure.mail_policies(history(rows)), "apex", "spf_policy", "spoofable")
+    policies = exposure.mail_policies(history(rows), frame(schemas.DNS_MEASUREMENTS, []))
+    found = tuples(policies, "apex", "spf_policy", "spoofable")
     assert [row[1:] for row in found] == list(cases.values())
 
 

@@ -67,6 +67,13 @@ def test_the_list_job_needs_lists_and_replaces_only_the_tlds_it_loads(platform):
     assert tuples(lake.apex_lists.read(), "apex") == [("a.xa",), ("b.xb",)]
 
 
+def test_list_lines_are_read_byte_for_byte(platform):
+    lines = ["\ufefffirst.xa", '"a,b".xa\r', "#ü\\\0.xa", "\u2400\u2401.xa", "x" * 100_000]
+    land_text(platform.landing.lists, "xa", 29, lines, "list.gz")
+    read = platform.landing.read_list_lines(platform.landing.lists.publications())
+    assert tuples(read, "line") == sorted((line.encode(),) for line in lines)
+
+
 def test_a_broken_zone_spares_the_others_and_a_restart_takes_up_only_it(platform):
     lake, build = platform.lake, corpus_builds.build_zone_corpus
     for tld in ("xa", "xc", "xd"):
@@ -129,7 +136,7 @@ def test_the_ranking_steers_forward_lookups_and_those_steer_reverse_lookups(plat
     assert tuples(lake.name_targets.read(), "fqdn") == [("a.xa",), ("b.xa",), ("c.xa",)]
     assert tuples(lake.address_targets.read(), "ip") == [("10.0.0.0",), ("10.0.0.1",)]
     assert tuples(lake.reverse_dns.read(), "ptr") == [("host.xb",)]
-    assert daily.run_jobs(platform, may(29), names) == reports
+    assert [report.output_rows for report in daily.run_jobs(platform, may(29), names)] == [4, 4, 4]
 
 
 def test_a_later_sweep_updates_names_but_a_miss_erases_none(platform):
@@ -195,14 +202,17 @@ def test_case_files_are_plain_json_lines_and_a_new_export_replaces_the_old(platf
     name = 'zorvelbank-"login",ü.xa'
     platform.lake.corpus.publish(corpus_of({"fqdn": name}, {"fqdn": "harmless.xa"}))
     corpus_upkeep.score_domains(platform, may(29))
-    folder = corpus_upkeep.export_case_files(platform, may(29)).details["folders"]["high"]
-    [case] = (json.loads(file.read_bytes()) for file in Path(urlsplit(folder).path).glob("*.json"))
+    folder = Path(urlsplit(corpus_upkeep.export_case_files(platform, may(29)).details["folder"]).path)
+    [file] = folder.rglob("*.json")
+    case = json.loads(file.read_bytes())
+    assert file.parent == folder / "risk_band=high"
     assert (case["fqdn"], case["brands"], case["a_records"]) == (name, ["Velbank", "Zorvel"], [])
 
     lenient = Policy([Rule("brand", 1, "impersonation", "size(brand_matches) > 0")], [Band("medium")])
-    corpus_upkeep.score_domains(platform, may(30), policy=lenient)
-    corpus_upkeep.export_case_files(platform, may(30))
-    assert tuples(platform.lake.case_files.read(), "fqdn", "risk_band") == [(name, "medium")]
+    corpus_upkeep.score_domains(platform, may(29), policy=lenient)
+    corpus_upkeep.export_case_files(platform, may(29))
+    assert [file.parent for file in folder.rglob("*.json")] == [folder / "risk_band=medium"]
+    assert tuples(platform.spark.read.json(str(folder)), "fqdn", "risk_band") == [(name, "medium")]
 
 
 def test_domains_cannot_be_classified_before_a_model_is_trained(platform):

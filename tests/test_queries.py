@@ -1,5 +1,6 @@
 """Every ready-made query against the DuckDB SQL that states its result."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
@@ -17,11 +18,15 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir, odd_dir):
+def results(request, spark, odd_dir):
     """Both results of each selected test. Small queries mostly wait on planning, so several run at once."""
-    folders = {"typical": sample_dir, "odd": odd_dir}
+    folders = {"odd": odd_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["typical"] = request.getfixturevalue("sample_dir")
 
     def compute(name: str, tables: str):
+        if tables not in folders:
+            pytest.skip("there are no sample tables")
         return QUERIES[name](spark, folders[tables]).toArrow(), run_sql(STATEMENTS[name], folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
@@ -55,7 +60,7 @@ def test_feeds_may_be_empty(spark, tmp_path, name):
     assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
 
 
-def test_only_estimates_models_and_punycode_go_without_sql():
+def test_only_estimates_models_and_decoders_go_without_sql():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "ttl_quantiles_approx",
         "shared_host_reach_approx",
@@ -64,4 +69,6 @@ def test_only_estimates_models_and_punycode_go_without_sql():
         "abuse_classifier",
         "name_shape_clusters",
         "idn_brand_lookalikes",
+        "ct_leaf_names",
+        "ct_leaf_stream_ingest",
     }

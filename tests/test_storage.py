@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from apexwatch import schemas, scratch
-from apexwatch.operators import certificates
+from apexwatch.operators import certificates, records
 from apexwatch.operators.common import latest_by_key
+from apexwatch.plans.context import Job
+from apexwatch.plans.housekeeping import fold
 from apexwatch.storage.folder import Folder
 from apexwatch.storage.ledger import Outcome
-from apexwatch.storage.table import Batch, Table, within
+from apexwatch.storage.summary import Summary
+from apexwatch.storage.table import Table, within
+from apexwatch.streaming.batches import batch_name
 from tests.odd_feeds import certificate
-from tests.support import Crash, at, corpus_of, crash, frame, history, may, record, settings, tuples
+from tests.support import Crash, at, corpus_of, crash, frame, history, may, physical_plan, record, settings, tuples
 
 COLUMNS = "part STRING, key INT, version INT"
 
@@ -53,13 +57,15 @@ def test_a_failed_write_changes_nothing(new_table):
     assert tuples(table.read()) == [("a", 1, 1), ("b", 0, 1)]
 
 
-def test_the_slower_of_two_writers_fails(new_table):
+def test_the_slower_of_two_writers_fails(new_table, monkeypatch):
     def overtaken(added):
         new_table().replace(rows(("a", 1, 1)))
         return added
 
+    slower = new_table()
+    monkeypatch.setattr(slower, "conformed", overtaken)
     with pytest.raises(FileExistsError):
-        new_table(merge=overtaken).replace(rows(("b", 1, 1)))
+        slower.replace(rows(("b", 1, 1)))
     assert tuples(new_table().read()) == [("a", 1, 1)]
 
 
@@ -68,25 +74,47 @@ def test_any_text_can_be_a_partition_value(new_table):
     assert tuples(new_table().replace(rows(*values))) == values
 
 
-@pytest.mark.parametrize(("partition_by", "max_pieces"), [((), 1), (("part",), 1), (("part",), 3)])
-def test_upserts_keep_the_newest_version_in_few_pieces(new_table, partition_by, max_pieces):
-    table = new_table(
-        partition_by, merge=lambda added: latest_by_key(added, ["part", "key"], ["version"]), max_pieces=max_pieces
-    )
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_summary_keeps_the_newest_version_before_and_after_folding(new_table, partition_by):
+    summary = Summary(new_table(partition_by), lambda added: latest_by_key(added, ["part", "key"], ["version"]))
     for version in (2, 5, 1, 5, 3):
-        table.add(rows(("a", 0, version), ("a", version, version)))
-    assert tuples(table.read(), "key", "version") == [(0, 5), (1, 1), (2, 2), (3, 3), (5, 5)]
-    assert len(table.pieces()) <= max_pieces
+        summary.add(rows(("a", 0, version), ("a", version, version)))
+    before = tuples(summary.read(), "key", "version")
+    assert (fold(summary.partials, summary.reduce), len(summary.partials.pieces())) == (5, 1)
+    assert before == tuples(summary.read(), "key", "version") == [(0, 5), (1, 1), (2, 2), (3, 3), (5, 5)]
 
 
-def test_a_replayed_batch_adds_nothing_and_is_still_known_after_compaction(new_table):
+def test_a_one_row_load_writes_one_row_and_leaves_the_latest_state_in_place(platform):
+    state = platform.lake.dns_current
+    state.add(records.sightings(history(record(f"d{number}.xa", "A", "10.0.0.1", 28) for number in range(500))))
+    base = set(files_of(state.partials))
+    state.add(records.sightings(history([record("d7.xa", "A", "10.0.0.1", 29)] * 2)))
+    files = set(files_of(state.partials))
+    assert base < files and sum(pq.ParquetFile(file).metadata.num_rows for file in files - base) == 1
+    assert tuples(state.read().groupBy("last_seen").count()) == [(may(28), 499), (may(29), 1)]
+
+
+def test_a_replayed_batch_replaces_its_own_rows_also_after_folding(new_table):
     table = new_table()
-    table.add(rows(("a", 1, 1)), Batch("stream", 0))
-    table.add(rows(("a", 2, 1)), Batch("stream", 1))
-    table.add(rows(("a", 9, 9)), Batch("stream", 1))
-    table.add(rows(("a", 3, 1)), Batch("other", 0))
-    assert tuples(table.read(), "key") == [(1,), (2,), (3,)]
-    assert tuples(table.added_by(Batch("stream", 1))) == [("a", 2, 1)]
+    for number in (8, 9, 10):
+        table.append(rows(("a", number, 1)), batch_name("a-stream", number))
+    table.append(rows(("a", 0, 1)), batch_name("other", 0))
+    assert fold(table) == 2
+    table.append(rows(("b", 10, 2)), batch_name("a-stream", 10))
+    assert tuples(table.read(), "key", "version") == [(0, 1), (8, 1), (9, 1), (10, 2)]
+
+
+def test_redeliveries_are_looked_for_only_among_keys_in_the_batchs_index_ranges(platform):
+    def entries(*indexes: int):
+        return frame(schemas.CT_CERTIFICATES, [certificate(index, at(29), "a.xa") for index in indexes])
+
+    log = platform.lake.certificates
+    log.store(certificates.observe(entries(5, 500_000, 900_001), platform.suffixes), "first")
+    unseen = log.unseen(entries(5, 900_001, 900_002), "second")
+    plan = physical_plan(unseen)
+    assert "LessThanOrEqual(cert_index,5)),And(GreaterThanOrEqual(cert_index,900001)" in plan
+    assert "ct_observations" not in plan
+    assert tuples(unseen, "cert_index") == [(900_002,)]
 
 
 def test_both_orders_of_the_history_follow_reloads_and_expiry(platform):
@@ -129,7 +157,7 @@ def test_an_archive_move_that_stops_halfway_loses_and_doubles_nothing(platform,
     log = platform.lake.certificates
 
     def store(*entries):
-        log.hot.add(certificates.observe(frame(schemas.CT_CERTIFICATES, entries), platform.suffixes))
+        log.store(certificates.observe(frame(schemas.CT_CERTIFICATES, entries), platform.suffixes))
 
     store(certificate(1, at(28), "a.xa", "a.xa"), certificate(2, at(29), "b.xa"))
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -146,15 +174,16 @@ def test_an_archive_move_that_stops_halfway_loses_and_doubles_nothing(platform,
 def test_the_ledger_records_attempts_and_skips_a_finished_day(platform):
     ledger = platform.lake.ledger
 
-    def work() -> Outcome:
+    def work(run) -> Outcome:
         assert ledger.attempts("load", may(29))[-1].status == "running"
         return Outcome(7)
 
+    working, crashing = Job("load", work), Job("load", lambda run: crash())
     with pytest.raises(Crash):
-        ledger.run("load", may(29), crash)
+        crashing(platform, may(29))
     assert ledger.unfinished_days("load") == [may(29)]
-    assert ledger.run("load", may(29), work) == ledger.run("load", may(29), crash)
-    ledger.run("load", may(29), work, force=True)
+    assert working(platform, may(29)) == crashing(platform, may(29))
+    working(platform, may(29), force=True)
     assert [(entry.attempt, entry.status, entry.output_rows, entry.error) for entry in ledger.attempts("load")] == [
         (1, "failed", None, "Crash: stopped by the test"),
         (2, "ok", 7, None),
@@ -170,6 +199,16 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert tuples(stored) == [("a", 1, 1)]
 
 
+def test_only_what_was_materialized_can_be_released():
+    stored = scratch.materialize(rows(("a", 1, 1)))
+    folder = Path(urlsplit(stored.inputFiles()[0]).path).parent
+    with pytest.raises(KeyError):
+        scratch.release(stored.sparkSession.read.parquet(str(folder)))
+    assert folder.exists()
+    scratch.release(stored)
+    assert not folder.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

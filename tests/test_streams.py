@@ -111,3 +111,20 @@ def test_a_late_registration_joins_two_bursts_of_several_days(platform):
         land(platform, messages=delivery)
         zone_stream.start(platform, [zone_stream.update_registration_sessions]).awaitTermination()
         assert tuples(platform.lake.registration_sessions.read(), "domains") == sizes
+
+
+def test_a_batch_writes_only_the_sessions_that_its_own_registrations_touch(platform):
+    sessions = platform.lake.registration_sessions.partials
+    deliveries = [
+        [payload(f"{stem}{day}.xa", at(day)) for stem in "ab" for day in range(1, 6)],
+        [payload("a9.xa", at(1), "zone_diff")],
+        [payload("a9.xa", at(2, 12, 30))],
+    ]
+    written = []
+    for delivery in deliveries:
+        before = sessions.pieces()
+        land(platform, messages=[(number, at(29), text) for number, text in enumerate(delivery)])
+        zone_stream.start(platform, [zone_stream.update_registration_sessions]).awaitTermination()
+        assert sessions.pieces()[: len(before)] == before
+        written.append(tuples(sessions.read_pieces(sessions.pieces()[len(before) :])))
+    assert (len(written[0]), written[1:]) == (10, [[], [("a", at(2), at(2, 12, 30), 2, 1)]])

@@ -7,6 +7,7 @@ import pytest
 
 from apexwatch import schemas
 from apexwatch.operators import zones
+from apexwatch.sources import replay
 from tests.support import frame, land_text, may, settings, tuples
 
 
@@ -82,3 +83,15 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(platform):
         found = platform.landing.read_zone_lines(feed.publications())
     assert tuples(found, "line_no", "line") == sorted(2 * list(enumerate(lines, 1)))
     assert found.select("file_id").distinct().count() == 2
+
+
+def test_landing_a_shuffled_table_keeps_each_files_line_order(platform):
+    def short_form(file: int) -> list[str]:
+        return [line for n in range(30) for line in (f"$ORIGIN d{file}x{n}.xa.", f"$TTL {n}", "@ NS ns", " NS ns2")]
+
+    lines, landing = zone_lines(*map(short_form, range(3))), platform.landing
+    replay.land_zones(lines.repartition(5, "line").sortWithinPartitions("line"), landing)
+    landed = landing.read_zone_lines(landing.zones.publications())
+    fields = ("line_no", "owner", "ttl", "response")
+    assert landed.select("file").distinct().count() == 3
+    assert tuples(zones.short_form_records(landed), *fields) == tuples(zones.short_form_records(lines), *fields)
