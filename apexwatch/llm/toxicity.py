@@ -31,7 +31,8 @@ class Training:
     """Bounds on the sample and the model.
 
     A term is used if it is over-represented among toxic documents by a log likelihood ratio of ``min_evidence``,
-    and if at least ``min_precision`` of the documents that have it are estimated to be toxic.
+    and if at least ``min_precision`` of the documents that have it are estimated to be toxic. Each step hides the
+    share ``dropout`` of all terms, so that a stem learns to count without the whole word beside it.
     """
 
     max_toxic: int = 3_000
@@ -39,6 +40,7 @@ class Training:
     max_terms: int = 20_000
     min_evidence: float = 5.0
     min_precision: float = 0.5
+    dropout: float = 0.3
     steps: int = 300
 
 
@@ -86,7 +88,12 @@ def train_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, training: Tr
     if not terms:
         return ToxicityModel(terms, start[:-1], start[-1])
     rows, present = pc.list_parent_indices(examples["terms"]).to_numpy(), pc.list_flatten(examples["terms"]).to_numpy()
-    gradient = partial(risk_gradient, rows, present, examples["toxic"].to_numpy(), prior)
+    is_toxic, chance = examples["toxic"].to_numpy(), np.random.default_rng(0)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        shown = chance.random(len(rows)) >= training.dropout
+        return risk_gradient(rows[shown], present[shown], is_toxic, prior, weights)
+
     fitted = descend(gradient, start, training.steps, rate=0.1)
     return ToxicityModel(terms, fitted[:-1], fitted[-1])
 
