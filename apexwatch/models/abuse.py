@@ -106,12 +106,13 @@ def _with_features(evidence: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to rows with evidence and ``abusive``.
 
-    One example of each class without any evidence acts as a prior, so with nothing to learn from all names get 0.5.
+    Without any rows it is fitted to one blank example of each class, and so gives every name 0.5.
     """
-    blank = {**dict.fromkeys(NUMERIC_EVIDENCE, F.lit(0.0)), "abusive": F.col("id") == 1}
-    prior = examples.sparkSession.range(2, numPartitions=1).withColumns(blank).drop("id")
-    examples = examples.unionByName(prior, allowMissingColumns=True)
-    regression = LogisticRegression(regParam=2 / examples.count(), standardization=False, maxIter=30, tol=1e-3)
+    if not (size := examples.count()):
+        blank = {**dict.fromkeys(NUMERIC_EVIDENCE, F.lit(0.0)), "abusive": F.col("id") == 1}
+        prior = examples.sparkSession.range(size := 2).withColumns(blank)
+        examples = examples.unionByName(prior, allowMissingColumns=True)
+    regression = LogisticRegression(regParam=2 / size, standardization=False, maxIter=30, tol=1e-3)
     return regression.fit(_with_features(examples).selectExpr("features", "double(abusive) AS label"))
 
 

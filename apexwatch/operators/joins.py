@@ -74,7 +74,8 @@ class HotKeys:
         if self._salts is None:
             return skew_join(rows, lookup, self._keys, how)
         salts = F.expr("coalesce(salts, 1)")
-        dealt = self._with_salts(rows).withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        dealt = self._with_salts(rows).withColumn("salt", F.pmod(F.xxhash64(*hashable), salts))
         copied = self._with_salts(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied, ["key_hash", "salt", *self._keys], how).drop("key_hash", "salt", "salts")
 

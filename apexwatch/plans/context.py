@@ -13,6 +13,7 @@ from apexwatch.environment import Platform
 from apexwatch.operators.publications import LOOK_BACK_DAYS, window_start
 from apexwatch.operators.suffixes import SuffixList
 from apexwatch.plans.scope import covers, scope_of
+from apexwatch.scratch import scratch_scope
 from apexwatch.session import concurrently
 from apexwatch.sources.landing import DatedFeed, Landing, Publication
 from apexwatch.storage.lake import Lake
@@ -94,7 +95,8 @@ class Job:
                 log.info("%s for %s is already done", self.name, day)
                 return last
         run, inputs = Run(platform, self.name, day, force), self._inputs(platform, day, scope)
-        return ledger.run(self.name, day, lambda: self.work(run, **options), scope=scope, inputs=inputs)
+        with scratch_scope(platform.spark):
+            return ledger.run(self.name, day, lambda: self.work(run, **options), scope=scope, inputs=inputs)
 
     def _inputs(self, platform: Platform, day: date, scope: dict) -> dict:
         """A digest of the landed folders that a run may read, and the number of each earlier job's last attempt."""

@@ -42,7 +42,7 @@ def _consolidated(lake: Lake, documents: DataFrame, certified: DataFrame) -> Dat
 
 def _scored(platform: Platform, documents: DataFrame, policy: scoring.Policy) -> DataFrame:
     matches = brands.match_brands(platform.lake.corpus.current(), platform.brand_terms)
-    return scoring.score(scoring.with_brand_matches(documents, matches), policy)
+    return scoring.score(scoring.with_brand_matches(documents, matches), policy).select(*documents.columns)
 
 
 @job("finish_corpus", follows=_LOADS)

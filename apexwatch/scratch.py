@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_path(spark, "rows")
+    _written_in_scope.get([]).append(path)
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _written[stored] = path
@@ -49,6 +54,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 def release(*stored: DataFrame) -> None:
     """Free the files of results of ``materialize`` that nothing will read again. It accepts no other DataFrame."""
     for rows in stored:
-        spark = rows.sparkSession
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_written.pop(rows))
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _free(rows.sparkSession, _written.pop(rows))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free on leaving all that was materialized inside. For work, such as a job, that hands out no DataFrame."""
+    entered = _written_in_scope.set(paths := [])
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(entered)
+        for path in paths:
+            _free(spark, path)
+
+
+def _free(spark: SparkSession, written: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

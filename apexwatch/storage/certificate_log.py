@@ -21,7 +21,7 @@ class CertificateLog:
         archived_columns = f"{schemas.CT_OBSERVATIONS}, year STRING, month STRING, day STRING"
         self.hot = Table(root / "ct_observations", schemas.CT_OBSERVATIONS, ["observed_date"], ["apex", "fqdn"])
         self.archive = Table(archive_root / "ct_archive", archived_columns, DATE_FOLDERS, ["apex", "fqdn"])
-        self.keys = Table(root / "ct_entry_keys", schemas.CT_ENTRY_KEYS, sort_by=ENTRY_KEY, spread="ordered")
+        self.keys = Table(root / "ct_entry_keys", schemas.CT_ENTRY_KEYS, sort_by=ENTRY_KEY, spread="as_read")
 
     def store(self, observations: DataFrame, load: str = "") -> DataFrame:
         """Add the observations of new entries, note those entries as seen, and return the stored rows."""

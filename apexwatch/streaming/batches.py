@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from apexwatch.environment import Platform
+from apexwatch.scratch import scratch_scope
 from apexwatch.session import concurrently
 
 
@@ -53,7 +54,8 @@ def start_batches(
     def handle_numbered(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            handle(rows.persist() if cache else rows, batch_name(query_id, number))
+            with scratch_scope(rows.sparkSession):
+                handle(rows.persist() if cache else rows, batch_name(query_id, number))
         finally:
             rows.unpersist()
 

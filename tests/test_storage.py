@@ -13,6 +13,7 @@ from apexwatch.operators import certificates, records
 from apexwatch.operators.common import latest_by_key
 from apexwatch.plans.context import Job
 from apexwatch.plans.housekeeping import fold
+from apexwatch.session import concurrently
 from apexwatch.storage.folder import Folder
 from apexwatch.storage.ledger import Outcome
 from apexwatch.storage.summary import Summary
@@ -209,6 +210,19 @@ def test_only_what_was_materialized_can_be_released():
     assert not folder.exists()
 
 
+def test_a_job_frees_what_it_materialized_in_any_thread_and_nothing_else(platform):
+    def file_of_new_rows() -> Path:
+        return Path(urlsplit(scratch.materialize(rows(("a", 1, 1))).inputFiles()[0]).path)
+
+    def work(run) -> Outcome:
+        files.extend([file_of_new_rows(), *concurrently(platform.spark, file_of_new_rows)])
+        return Outcome(0)
+
+    files = [file_of_new_rows()]
+    Job("load", work)(platform, may(29))
+    assert [file.exists() for file in files] == [True, False, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
