@@ -15,8 +15,13 @@ def group_key(value: Column | str) -> Column:
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by the hash of ``key``, so the same ones however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64(F.lit("sample"), key), *rows.columns).limit(size)
+    """At most ``size`` rows, chosen by the hash of ``key``, so the same ones however the rows are partitioned.
+
+    A filter first leaves a little more than that, since the rows that each task offers all meet in one.
+    """
+    draw = F.xxhash64(F.lit("sample"), key)
+    share = (1.2 * size + 30) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(size)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from apexwatch.llm.frames import hash_sample
 from apexwatch.llm.html_blocks import block_features, leaf_blocks
 from apexwatch.llm.page_layouts import composed_pages
 from apexwatch.llm.text import text_udf
+from apexwatch.scratch import materialize
 
 MAX_TRAINING_PAGES = 1_000
 STOCK_PAGES = 600
@@ -30,7 +31,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     def label(pages: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.array(map(_example, pages.to_pylist(), texts.to_pylist()), _EXAMPLE)
 
-    example = F.arrow_udf(label, "features ARRAY<ARRAY<STRING>>, labels ARRAY<BOOLEAN>")("html", "text")
+    udf = F.arrow_udf(label, "features ARRAY<ARRAY<STRING>>, labels ARRAY<BOOLEAN>")
+    example = udf(F.make_valid_utf8("html"), F.make_valid_utf8("text"))
     sample = hash_sample(labelled.select("html", "text").dropna(), "html", max_pages)
     return fit_crf([row[0] for row in sample.select(example).collect()])
 
@@ -59,7 +61,8 @@ def self_labelled(pages: DataFrame, count: int = SELF_LABELLED_PAGES) -> DataFra
     """Up to ``count`` of ``pages`` (``page_id``, ``html``) whose ``<article>`` shows their main ``text``."""
     chosen = hash_sample(pages.select("page_id"), "page_id", count)
     sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
-    return sample.select("html", F.explode(text_udf(_marked_texts, "array<string>")("html")).alias("text"))
+    marked = text_udf(_marked_texts, "array<string>")("html")
+    return materialize(sample.select("html", F.explode(marked).alias("text")))
 
 
 def _marked_texts(pages: pa.Array) -> pa.Array:

@@ -19,12 +19,13 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
-    """An Arrow UDF that hands ``function`` whole texts in small chunks, with nulls as empty texts."""
+    """An Arrow UDF that hands ``function`` whole texts in small chunks. Nulls are empty, and bad bytes U+FFFD."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in _chunks(texts)])
 
-    return F.arrow_udf(by_chunk, return_type)
+    udf = F.arrow_udf(by_chunk, return_type)
+    return lambda text: udf(F.make_valid_utf8(text))
 
 
 def _chunks(texts: pa.Array) -> Iterator[pa.Array]:

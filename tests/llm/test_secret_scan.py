@@ -78,3 +78,9 @@ def test_redaction_merges_overlaps_and_leaves_other_rows_alone():
     assert redacted.columns == docs.columns
     expected = [(None, clean), (1, clean), (1, clean), (2, None), (3, ""), (4, prose(1))]
     assert tuples(redacted, "doc_id", "text") == expected
+
+
+def test_bytes_that_are_not_utf8_count_as_one_character(spark):
+    # Deliberately corrupted for this test.
+    docs = spark.sql("SELECT string(X'ff' || binary(' token=abcdefgh')) AS text")
+    assert tuples(docs.select(calibrate_scanner(docs).spans("text")[0]["start"].alias("start"))) == [(8,)]
