@@ -112,7 +112,7 @@ def _ordered_paths(texts: DataFrame, linkable: DataFrame, width: int, percent: i
     postings = stored.selectExpr("set_id", "bigint(size(set)) AS size", "explode(set) AS shingle")
     shared = postings.groupBy("shingle").agg(F.expr("count(*) AS frequency")).where("frequency > 1")
     paths = materialize(
-        skew_join(postings, shared.hint("merge"), ["shingle"])
+        _join_on_shingle(postings, shared)
         .repartition("set_id")
         .groupBy("set_id", "size")
         .agg(F.expr("sort_array(collect_set(struct(frequency, shingle))) AS path"))
@@ -143,10 +143,16 @@ def _group_members(paths: DataFrame, percent: int) -> DataFrame:
         .agg(F.expr("min(if(anchor, set_id, NULL)) AS leader"), F.expr("count(*) AS sets"))
         .where("sets > 1 AND leader IS NOT NULL")
     )
-    grouped = skew_join(prefixes, leaders.drop("sets").hint("merge"), ["shingle"])
+    grouped = _join_on_shingle(prefixes, leaders.drop("sets"))
     return grouped.groupBy("leader", "set_id", "weight").agg(F.expr("bool_or(anchor) AS anchor"))
 
 
+def _join_on_shingle(postings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Like ``skew_join``, but shingles are hashes already, so one bit of them will do as the second key."""
+    sides = [rows.withColumn("odd", F.expr("shingle & 1 = 1")) for rows in (postings, lookup)]
+    return sides[0].join(sides[1].hint("merge"), ["shingle", "odd"]).drop("odd")
+
+
 def _join_paths(paths: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """Each set that has a partner as ``node``, with its ``component_id``."""
     members = materialize(_group_members(paths, percent))
