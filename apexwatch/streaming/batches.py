@@ -29,7 +29,8 @@ class Arrival:
     days: frozenset[date]
 
 
-# Keeps one derived table in step with a stream. It must do no harm when given the same arrival again.
+# Keeps one derived table in step with a stream. It must do no harm when given the same arrival again. It sees
+# only the batches that are read while it follows, so a lake should keep the followers that it started with.
 Follower = Callable[[Platform, Arrival], None]
 
 
