@@ -2,9 +2,14 @@
 
 Equal vectors are reduced to one. The rest go to the cell of their nearest pivot, and cells are cut into blocks
 of bounded size, each with its own cover tree. Traversing a tree of the cells shows which of them can hold a
-close pair, and one task then traverses each such pair of blocks. Pivots only divide the work; they never decide
-a link. How much is pruned depends on the data: vectors that fill many dimensions evenly leave all cells in reach
-of each other, and then the work grows with the square of their number, as for any exact method.
+close pair, and one task then traverses each such pair of blocks.
+
+The vectors within half the threshold's angle of a pivot are its core. They all link with each other, which takes
+a sum and no comparison, and they meet only the blocks that come near them. So a huge group of near copies costs
+time in proportion to its size.
+
+How much else is pruned depends on the data: vectors that fill many dimensions evenly leave all cells in reach of
+each other, and then the work grows with the square of their number.
 """
 
 import math
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 
 from apexwatch.llm.cover_tree import SLACK, CoverTrees, angle, arrange, unit_vectors
 from apexwatch.llm.frames import hash_sample, least_reachable
+from apexwatch.llm.text import list_array
 from apexwatch.operators.components import least_connected
 from apexwatch.operators.joins import lookup_join
 from apexwatch.scratch import materialize
@@ -28,6 +34,8 @@ MAX_CELLS = 1024
 
 _USABLE = "exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
 
+_IN_ONE_CORE = "block.core AND other.core AND block.cell = other.cell"
+
 _TILES_PER_TASK = 16
 
 
@@ -44,8 +52,10 @@ def link_embeddings(
     left out. No rows give no rows. Other columns are ignored.
     """
     by_id, points = _distinct_vectors(vectors)
+    trees, tiles = _divide(points, angle(min_cosine), block_vectors, max_cells)
     columns = "point LONG, links LONG, root LONG"
-    found = materialize(_traverse(points, _count_links, columns, min_cosine, block_vectors, max_cells))
+    in_tiles = _traverse(trees, tiles.where(~F.expr(_IN_ONE_CORE)), _count_links, columns, min_cosine)
+    found = materialize(in_tiles.unionByName(_links_in_cores(trees)))
     classes = least_reachable(found.selectExpr("root AS a", "point AS b").distinct()).withColumnRenamed("node", "point")
     copied = points.where("copies > 1")
     links = found.select("point", "links").union(copied.selectExpr("point", "copies - 1"))
@@ -63,8 +73,8 @@ def close_pairs(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, block_vectors: int = BLOCK_VECTORS, max_cells: int = MAX_CELLS
 ) -> DataFrame:
     """The links of ``link_embeddings`` as ``a`` < ``b`` with their ``cosine``. The least id stands for copies."""
-    columns = "a LONG, b LONG, cosine DOUBLE"
-    return _traverse(_distinct_vectors(vectors)[1], _list_links, columns, min_cosine, block_vectors, max_cells)
+    trees, tiles = _divide(_distinct_vectors(vectors)[1], angle(min_cosine), block_vectors, max_cells)
+    return _traverse(trees, tiles, _list_links, "a LONG, b LONG, cosine DOUBLE", min_cosine)
 
 
 def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,34 +85,98 @@ def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_id, materialize(equal.agg(F.expr("bigint(min(vec_id)) AS point"), F.expr("count(*) AS copies")))
 
 
+def _divide(points: DataFrame, reach: float, block_vectors: int, max_cells: int) -> tuple[DataFrame, DataFrame]:
+    """The points with their ``block`` and their ``place`` and ``level`` in its tree, and the tiles of the work.
+
+    Those pair each ``block`` with every ``other`` that may come within ``reach`` of it, itself included.
+    """
+    pivots = _choose_pivots(points, min(math.ceil(points.count() / block_vectors), max_cells), reach)
+    dealt = _deal(points, pivots, reach, block_vectors)
+    members = dealt.select("block", *points.columns)
+    columns = members.selectExpr("*", "0L AS place", "0L AS level").schema.toNullable()
+    trees = materialize(members.groupBy("block").applyInArrow(_plant_tree, columns))
+    blocks = materialize(
+        dealt.withColumn("pivot", F.explode_outer("near"))
+        .groupBy("block", "cell", "dimensions")
+        .agg(F.max("extent").alias("extent"), F.collect_set("pivot").alias("near"))
+    )
+
+    outer, others = blocks.where("NOT block.core"), blocks.selectExpr("block other", "cell other_cell", "dimensions")
+    in_reach = _cells_in_reach(pivots, dict(outer.groupBy("cell").max("extent").collect()), reach)
+    among_outer = outer.join(points.sparkSession.createDataFrame(in_reach), "cell").join(
+        others.where("NOT other.core"), ["other_cell", "dimensions"]
+    )
+    with_cores = blocks.withColumn("other_cell", F.explode("near")).join(
+        others.where("other.core"), ["other_cell", "dimensions"]
+    )
+    both_ways = with_cores.selectExpr("stack(2, block, other, other, block)").distinct()
+    return trees, materialize(among_outer.select("block", "other").union(both_ways))
+
+
+def _choose_pivots(points: DataFrame, count: int, reach: float) -> np.ndarray:
+    """Up to ``count`` of the points, no two of them within ``reach``, so that near copies share one."""
+    sample = hash_sample(points, "point", count).toArrow()["embedding"]
+    if not len(sample):
+        return np.ones((1, 1))
+    drawn = unit_vectors(_matrix(sample))
+    return drawn[~np.tril(angle(drawn @ drawn.T) <= reach, -1).any(axis=1)]
+
+
+def _deal(points: DataFrame, pivots: np.ndarray, reach: float, block_vectors: int) -> DataFrame:
+    """Add each point's ``block``, its angle to its pivot as ``extent``, and the cells whose cores it is ``near``."""
+
+    def locate(embeddings: pa.Array) -> pa.Array:
+        angles = angle(_matrix(embeddings, pivots.shape[1], normalize=True) @ pivots.T)
+        near = angles <= 1.5 * reach + SLACK
+        found = [angles.argmin(axis=1), angles.min(axis=1), list_array(np.nonzero(near)[1], near.sum(axis=1))]
+        return pa.StructArray.from_arrays(found, ["cell", "extent", "near"])
+
+    where = F.arrow_udf(locate, "cell LONG, extent DOUBLE, near ARRAY<LONG>")("embedding")
+    located = materialize(
+        points.withColumn("location", where)
+        .selectExpr(*points.columns, "location.*", "size(embedding) AS dimensions")
+        .withColumn("core", F.col("extent") <= float(reach / 2 - SLACK))
+    )
+    zone = ["cell", "dimensions", "core"]
+    parts = materialize(located.groupBy(*zone).agg(F.ceil(F.count("*") / (1.5 * block_vectors)).alias("parts")))
+    block = F.struct(*zone, F.expr("pmod(xxhash64(point), parts) AS part"))
+    return lookup_join(located, parts, zone).withColumn("block", block)
+
+
+def _plant_tree(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("point")
+    order, levels = arrange(unit_vectors(_matrix(rows["embedding"])))
+    return rows.take(order).append_column("place", [np.arange(len(order))]).append_column("level", [levels])
+
+
+def _cells_in_reach(pivots: np.ndarray, extent_of: dict[int, float], reach: float) -> pa.Table:
+    """Each ``cell`` with itself and with every ``other_cell`` whose ball comes within ``reach`` of its own."""
+    cells, levels = arrange(pivots)
+    extents = np.array([extent_of.get(cell, 0.0) for cell in cells]) + SLACK
+    crown = CoverTrees(pivots[cells], levels, extents)
+    pairs = [np.stack([cells, cells])]
+    for left, right, _ in crown.close_ranges(reach):
+        one, other, cosines = crown.pairs_in(left, right, -np.inf)
+        close = cells[np.stack([one, other])][:, angle(cosines) <= extents[one] + extents[other] + reach]
+        pairs += [close, close[::-1]]
+    return pa.table(list(np.hstack(pairs)), ["cell", "other_cell"])
+
+
 def _traverse(
-    points: DataFrame,
+    trees: DataFrame,
+    tiles: DataFrame,
     visit: Callable[[pa.Table, CoverTrees, float], pa.Table],
     columns: str,
     min_cosine: float,
-    block_vectors: int,
-    max_cells: int,
 ) -> DataFrame:
-    """What ``visit`` makes of each block, and of each pair of blocks whose cells are within reach."""
-    spark = points.sparkSession
-    if not (count := points.count()):
-        return spark.createDataFrame([], columns)
-    sample = hash_sample(points, "point", min(math.ceil(count / block_vectors), max_cells)).toArrow()["embedding"]
-    pivots = unit_vectors(_matrix(sample, pc.max(pc.list_value_length(sample)).as_py()))
-    trees, blocks = _plant_trees(points, pivots, block_vectors)
-
-    extents = dict(blocks.groupBy("block.cell").max("extent").collect())
-    in_reach = spark.createDataFrame(_cells_in_reach(pivots, extents, angle(min_cosine)))
-    ones = blocks.selectExpr("block.cell", "block.dimensions", "block")
-    others = blocks.selectExpr("block.cell AS other_cell", "block.dimensions", "block AS other")
-    tiles = materialize(ones.join(in_reach, "cell").join(others, ["other_cell", "dimensions"]).select("block", "other"))
+    """What ``visit`` makes of each tile's one or two trees."""
 
     def visit_tile(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("second", "ascending"), ("place", "ascending")])
         forest = CoverTrees(unit_vectors(_matrix(rows["embedding"])), rows["level"].to_numpy())
         return visit(rows, forest, min_cosine)
 
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(tiles.count() / 2 / _TILES_PER_TASK))
+    tasks = max(trees.sparkSession.sparkContext.defaultParallelism, math.ceil(tiles.count() / 2 / _TILES_PER_TASK))
     return (
         lookup_join(trees, tiles, ["block"])
         .withColumns({"tile": F.expr("string(sort_array(array(block, other)))"), "second": F.expr("block > other")})
@@ -113,43 +187,12 @@ def _traverse(
     )
 
 
-def _plant_trees(points: DataFrame, pivots: np.ndarray, block_vectors: int) -> tuple[DataFrame, DataFrame]:
-    """The points with their ``block``, and ``place`` and ``level`` in its tree; and each block's ``extent``."""
-
-    def nearest_pivot(embeddings: pa.Array) -> pa.Array:
-        cosines = _matrix(embeddings, pivots.shape[1], normalize=True) @ pivots.T
-        return pa.StructArray.from_arrays([cosines.argmax(axis=1), angle(cosines.max(axis=1))], ["cell", "extent"])
-
-    def plant(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("point")
-        order, levels = arrange(unit_vectors(_matrix(rows["embedding"])))
-        return rows.take(order).append_column("place", [np.arange(len(order))]).append_column("level", [levels])
-
-    nearest = F.arrow_udf(nearest_pivot, "cell LONG, extent DOUBLE")("embedding")
-    located = points.withColumn("nearest", nearest).selectExpr("*", "nearest.*", "size(embedding) AS dimensions")
-    located = materialize(located.drop("nearest"))
-    parts = located.groupBy("cell", "dimensions").agg(F.ceil(F.count("*") / (1.5 * block_vectors)).alias("parts"))
-    block = F.expr("struct(cell, dimensions, pmod(xxhash64(point), parts) AS part)")
-    dealt = lookup_join(located, materialize(parts), ["cell", "dimensions"]).withColumn("block", block)
-    members = dealt.select("block", *points.columns)
-    columns = members.selectExpr("*", "0L AS place", "0L AS level").schema.toNullable()
-    trees = materialize(members.groupBy("block").applyInArrow(plant, columns))
-    return trees, materialize(dealt.groupBy("block").agg(F.max("extent").alias("extent")))
-
-
-def _cells_in_reach(pivots: np.ndarray, extent_of: dict[int, float], reach: float) -> pa.Table:
-    """Each ``cell`` with itself and with every ``other_cell`` whose ball comes within ``reach`` of its own."""
-    cells = np.array(sorted(extent_of))
-    order, levels = arrange(pivots[cells])
-    cells = cells[order]
-    extents = np.array([extent_of[cell] for cell in cells]) + SLACK
-    crown = CoverTrees(pivots[cells], levels, extents)
-    pairs = [np.stack([cells, cells])]
-    for left, right, _ in crown.close_ranges(reach):
-        one, other, cosines = crown.pairs_in(left, right, -np.inf)
-        close = cells[np.stack([one, other])][:, angle(cosines) <= extents[one] + extents[other] + reach]
-        pairs += [close, close[::-1]]
-    return pa.table(list(np.hstack(pairs)), ["cell", "other_cell"])
+def _links_in_cores(trees: DataFrame) -> DataFrame:
+    """Each core point's ``links`` within its core, and the least point there."""
+    core = ["cell", "dimensions"]
+    members = trees.where("block.core").select("block.*", "point", "copies")
+    totals = materialize(members.groupBy(*core).agg(F.expr("sum(copies) AS total"), F.expr("min(point) AS root")))
+    return lookup_join(members, totals, core).selectExpr("point", "total - copies AS links", "root")
 
 
 def _count_links(rows: pa.Table, trees: CoverTrees, min_cosine: float) -> pa.Table:

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from apexwatch.llm import embedding_dedup
 from apexwatch.llm.cover_tree import DEEPEST_LEVEL, SLACK, CoverTrees, angle, arrange, unit_vectors
 from apexwatch.llm.embedding_dedup import close_pairs, link_embeddings
 from tests.llm.corpus import least_ids, with_clashes
@@ -68,6 +69,19 @@ def test_links_across_many_blocks_match_brute_force():
     assert tuples(close_pairs(vectors, 0.99, block_vectors=90), "a", "b") == [link for link in links if link[1] < 420]
 
 
+def test_a_large_group_of_near_copies_is_counted_without_meeting_any_block(monkeypatch):
+    def traverse(trees, tiles, *rest):
+        core_tiles.append(tiles.where("block.core").count())
+        return original(trees, tiles, *rest)
+
+    core_tiles, original = [], embedding_dedup._traverse
+    monkeypatch.setattr(embedding_dedup, "_traverse", traverse)
+    points = clustered(1800, 64)
+    vectors = frame(COLUMNS, [(number, points[number].tolist()) for number in range(1800) if number % 3 != 1])
+    found = link_embeddings(vectors, block_vectors=100).groupBy("n_links", "kept").count()
+    assert (tuples(found), core_tiles) == ([(0, True, 600), (599, False, 599), (599, True, 1)], [0])
+
+
 def test_odd_vectors_link_with_nothing_and_a_tie_links():
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, np.nan], [np.inf, 0.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [1e300, -0.0]), (4, [1.0, 0.0, 0.0])]
