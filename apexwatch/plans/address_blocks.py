@@ -10,7 +10,7 @@ from apexwatch.storage.lake import as_rejects
 from apexwatch.storage.ledger import Outcome
 
 
-@job("registry_daily_ingest", landed=lambda landing: landing.delegations.publications())
+@job("registry_daily_ingest", feeds=["delegations"])
 def ingest_delegations(run: Run, registries: Collection[str] | None = None, catch_up: bool = False) -> Outcome:
     """Upsert the day's delegated IPv4 blocks. A broken registry is reported and keeps its earlier blocks."""
     feed = run.landing.delegations
@@ -42,7 +42,7 @@ def ingest_delegations(run: Run, registries: Collection[str] | None = None, catc
     return Outcome(run.lake.delegated_blocks.read().count(), details=details)
 
 
-@job("whois_jsonl_ingest", landed=lambda landing: landing.whois.publications())
+@job("whois_jsonl_ingest", feeds=["whois"])
 def ingest_whois(run: Run, catch_up: bool = False) -> Outcome:
     """Upsert the blocks in the day's compressed WHOIS JSON Lines, and quarantine the other lines."""
     landed = run.due(run.landing.whois, catch_up)

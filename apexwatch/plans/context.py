@@ -3,8 +3,8 @@
 import hashlib
 import inspect
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -70,15 +70,16 @@ class Job:
 
     Each attempt is recorded in the ledger. A call is skipped, unless forced, only if the day's last attempt
     succeeded, covered the options now given, and had the same input. So a capped, partial or premature run never
-    closes a day. The input is what has ``landed`` for the job, and the work of the jobs that it ``needs`` or
-    ``follows``. Only a job that it needs can block it.
+    closes a day. The input is what has landed in the job's ``feeds`` under ``feed_keys``, and the work of the jobs
+    that it ``needs`` or ``follows``. Only a job that it needs can block it.
     """
 
     name: str
     work: Callable[..., Outcome]
     needs: Sequence["Job"] = ()
     follows: Sequence["Job"] = ()
-    landed: Callable[[Landing], list[Publication]] = lambda landing: []
+    feeds: Sequence[str] = ()
+    feed_keys: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def options(self) -> set[str]:
@@ -99,15 +100,13 @@ class Job:
             return ledger.run(self.name, day, lambda: self.work(run, **options), scope=scope, inputs=inputs)
 
     def _inputs(self, platform: Platform, day: date, scope: dict) -> dict:
-        """A digest of the landed folders that a run may read, and the number of each earlier job's last attempt."""
+        """A digest of what has landed for a run to read, and the number of each earlier job's last attempt."""
         first = window_start(day, scope.get("look_back", LOOK_BACK_DAYS))
-        paths = [
-            found.path
-            for found in self.landed(platform.landing)
-            if scope.get("catch_up") or found.day is None or first <= found.day <= day
-        ]
+        window = (date.min, date.max) if scope.get("catch_up") else (first, day)
+        feeds = (getattr(platform.landing, name) for name in self.feeds)
+        marks = [mark for feed in feeds for mark in feed.marks(day, *window, **self.feed_keys)]
         attempts = (platform.lake.ledger.last(earlier.name, day) for earlier in (*self.needs, *self.follows))
-        digest = hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+        digest = hashlib.sha256("\n".join(marks).encode()).hexdigest()[:16]
         return {"landed": digest, **{found.job: found.attempt for found in attempts if found}}
 
 

@@ -19,7 +19,7 @@ from apexwatch.storage.ledger import Outcome
 from apexwatch.storage.table import Piece, within
 
 
-@job("cctld_corpus_weekly_build", landed=lambda landing: landing.lists.publications())
+@job("cctld_corpus_weekly_build", feeds=["lists"])
 def build_list_corpus(
     run: Run, tlds: Collection[str] | None = None, look_back: int = LOOK_BACK_DAYS, skip_publishing: bool = False
 ) -> Outcome:
@@ -38,7 +38,7 @@ def build_list_corpus(
     return Outcome(stored.count(), details={"tlds_without_data": sorted(wanted - newest.keys())})
 
 
-@job("zone_corpus_daily_build", landed=lambda landing: landing.zones.publications())
+@job("zone_corpus_daily_build", feeds=["zones"])
 def build_zone_corpus(
     run: Run, exclude: Collection[str] = (), keep: int = snapshots.SNAPSHOTS_KEPT, short_form: bool = False
 ) -> Outcome:

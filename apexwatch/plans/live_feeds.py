@@ -19,7 +19,7 @@ def _run_to_end(start: Callable[[], StreamingQuery], table: Table) -> Outcome:
     return Outcome(table.read(lambda piece: piece.path not in before).count())
 
 
-@job("ct_log_incremental_ingest", landed=lambda landing: [landing.certificates.extent(), landing.leaves.extent()])
+@job("ct_log_incremental_ingest", feeds=["certificates", "leaves"])
 def ingest_certificates(
     run: Run, raw_leaves: bool = False, followers: Sequence[Follower] = certificate_stream.FOLLOWERS
 ) -> Outcome:
@@ -28,7 +28,7 @@ def ingest_certificates(
     return _run_to_end(start, run.lake.certificates.hot)
 
 
-@job("zone_events_stream_ingest", landed=lambda landing: [landing.zone_messages.extent()])
+@job("zone_events_stream_ingest", feeds=["zone_messages"])
 def ingest_zone_events(run: Run, followers: Sequence[Follower] = zone_stream.FOLLOWERS) -> Outcome:
     """Store the zone events that have landed since the last run. Reports those that were new."""
     return _run_to_end(partial(zone_stream.start, run.platform, followers), run.lake.zone_events)

@@ -12,7 +12,7 @@ from apexwatch.storage.ledger import Outcome
 from apexwatch.storage.table import Scope, Table, within
 
 
-@job("ranking_daily_ingest", landed=lambda landing: landing.ranking.publications())
+@job("ranking_daily_ingest", feeds=["ranking"])
 def ingest_ranking(run: Run, catch_up: bool = False) -> Outcome:
     """Load the day's ``rank,domain`` files into the ranking table, and quarantine their other lines."""
     landed = run.due(run.landing.ranking, catch_up)
@@ -25,7 +25,7 @@ def ingest_ranking(run: Run, catch_up: bool = False) -> Outcome:
     return run.load_days(days, store, "ranking", rejected)
 
 
-@job("forward_dns_daily_ingest", needs=[ingest_ranking], landed=lambda landing: landing.answers.publications())
+@job("forward_dns_daily_ingest", needs=[ingest_ranking], feeds=["answers"])
 def ingest_forward_dns(run: Run, targets: int = rankings.TOP_DOMAINS) -> Outcome:
     """Store the answers for the most popular domains of the newest ranking, on that ranking's day."""
     lake, feed = run.lake, run.landing.answers
@@ -37,7 +37,7 @@ def ingest_forward_dns(run: Run, targets: int = rankings.TOP_DOMAINS) -> Outcome
     return Outcome(stored.count(), details={"observed_date": str(day)})
 
 
-@job("reverse_dns_daily_ingest", needs=[ingest_forward_dns], landed=lambda landing: landing.ptr_answers.publications())
+@job("reverse_dns_daily_ingest", needs=[ingest_forward_dns], feeds=["answers", "ptr_answers"])
 def ingest_reverse_dns(run: Run, address_limit: int | None = None) -> Outcome:
     """Store the reverse names of the addresses in the newest forward lookups. Reports the number of targets.
 
@@ -57,7 +57,7 @@ def ingest_reverse_dns(run: Run, address_limit: int | None = None) -> Outcome:
     return Outcome(addresses.count(), details={"observed_date": str(day)})
 
 
-@job("bulk_reverse_dns_ingest", landed=lambda landing: landing.ptr_answers.publications())
+@job("bulk_reverse_dns_ingest", feeds=["ptr_answers"])
 def ingest_address_sweep(run: Run, catch_up: bool = False) -> Outcome:
     """Upsert all of the day's reverse lookups, and quarantine those of invalid addresses."""
     landed = run.due(run.landing.ptr_answers, catch_up)

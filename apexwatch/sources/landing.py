@@ -27,10 +27,10 @@ _EXACT_LINES = {
 
 
 class Publication(NamedTuple):
-    """One source's folder for one day. The source is '' in a feed that has only one, and a live feed has no day."""
+    """One source's folder for one day. The source is '' in a feed that has only one."""
 
     source: str
-    day: date | None
+    day: date
     path: str
 
 
@@ -58,6 +58,14 @@ class DatedFeed:
     def on_day(self, day: date | None) -> list[Publication]:
         return [published for published in self.publications() if published.day == day]
 
+    def marks(self, day: date, first: date, last: date, **keys: str) -> list[str]:
+        """Texts that change when a folder lands from ``first`` to ``last``, or the files of ``day`` change in size."""
+        return [
+            f"{found.path} {self.folder.size_of(found.path) if found.day == day else ''}"
+            for found in self.publications(**keys)
+            if first <= found.day <= last
+        ]
+
     def read(self, publications: Iterable[Publication]) -> DataFrame:
         """The rows of the given publications, with the keys and the date taken from the folder names."""
         folder_columns = ", ".join(f"{name} STRING" for name in (*self.keys, *DATE_FOLDERS))
@@ -80,9 +88,9 @@ class LiveFeed:
     folder: Folder
     columns: str
 
-    def extent(self) -> Publication:
-        """A mark that changes whenever another file has arrived."""
-        return Publication("", None, str(self.folder.count_matches("[^._]*")))
+    def marks(self, *days: date) -> list[str]:
+        """A text that changes whenever another file arrives. Its days are not known until it is read."""
+        return [str(self.folder.count_matches("[^._]*"))]
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The folder's files as a stream, oldest first."""

@@ -31,6 +31,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from apexwatch.plans import bulk_dns, corpus_builds, daily, refresh
+from apexwatch.plans import address_blocks, bulk_dns, corpus_builds, daily, refresh
 from apexwatch.plans.context import JobError
 from apexwatch.plans.scope import covers, scope_of
 from apexwatch.storage.ledger import Outcome
@@ -51,6 +51,12 @@ def test_a_run_before_its_file_lands_does_not_close_the_day_for_itself_or_later_
     assert tuples(platform.lake.name_targets.read(), "fqdn") == [("a.xa",)]
 
 
+def test_a_file_that_is_delivered_again_reopens_its_day(platform):
+    for line, loaded in (("<html>", []), ("north|QM|ipv4|10.0.2.0|256|20200101|allocated|holder", ["north"])):
+        land_text(platform.landing.delegations, "north", 29, [line])
+        assert address_blocks.ingest_delegations(platform, may(29)).details["loaded"] == loaded
+
+
 def test_an_excluded_zone_is_built_by_the_next_plain_run(platform):
     for tld in ("xa", "xb"):
         land_zone(platform, tld, 29, "a")
