@@ -64,14 +64,18 @@ def text_features(texts: pa.Array) -> np.ndarray:
     """A row per text: a constant, the shares of kinds of words and of repeats, and their roots. No words, zeros."""
     words = split_words(texts)
 
-    def mean(per_spelling: pa.Array) -> np.ndarray:
-        totals = np.r_[0, np.cumsum(per_spelling.to_numpy(zero_copy_only=False)[words.codes])]
+    def mean(per_word: np.ndarray) -> np.ndarray:
+        totals = np.r_[0, np.cumsum(per_word)]
         return np.diff(totals[np.r_[0, np.cumsum(words.counts)]]) / np.maximum(words.counts, 1)
 
-    shares = [mean(pc.match_substring_regex(words.vocabulary, shape)) for shape in WORD_SHAPES.values()]
-    word_length = mean(pc.min_element_wise(pc.utf8_length(words.vocabulary), 20)) / 20
+    def spelled(per_spelling: pa.Array) -> np.ndarray:
+        return mean(per_spelling.to_numpy(zero_copy_only=False)[words.codes])
+
+    shares = [spelled(pc.match_substring_regex(words.vocabulary, shape)) for shape in WORD_SHAPES.values()]
+    word_length = spelled(pc.min_element_wise(pc.utf8_length(words.vocabulary), 20)) / 20
+    stutter = mean((np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0))
     repeats = 1 - np.array([len(runs) for runs in shingle_sets(words, 3)]) / np.maximum(words.counts - 2, 1)
-    measures = np.column_stack([*shares, word_length, repeats])
+    measures = np.column_stack([*shares, word_length, stutter, repeats])
     return np.column_stack([np.ones(len(texts)), measures, np.sqrt(measures)]) * (words.counts > 0)[:, None]
 
 
