@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from apexwatch.streaming.batches import replayable
 def fold(table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
     """Rewrite each partition that has several pieces as one, and return how many pieces went into them.
 
-    A stream's newest batch stays apart, because a restart may write it again.
+    A stream's newest batch stays apart, because a restart may write it again. Sorted tables get a range of keys
+    per file here, which their loads do not spend a shuffle on.
     """
     pieces = table.pieces()
     unsettled = replayable(piece.load for piece in pieces)
@@ -24,7 +26,8 @@ def fold(table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: r
     counts = Counter(map(table.partition_of, settled))
     crowded = [piece for piece in settled if counts[table.partition_of(piece)] > 1]
     if crowded:
-        table.append(reduce(table.read_pieces(crowded)), instead_of=within(path={piece.path for piece in crowded}))
+        ranged = replace(table, spread="ordered") if table.sort_by else table
+        ranged.append(reduce(table.read_pieces(crowded)), instead_of=within(path={piece.path for piece in crowded}))
     return len(crowded)
 
 

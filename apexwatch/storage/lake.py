@@ -36,10 +36,7 @@ class Lake:
         # Bulk DNS
         by_apex = {"sort_by": ["apex"], "spread": "as_read"}
         self.history = History(root / "dns_history")
-        self.dns_current = Summary(
-            table("dns_current", schemas.DNS_CURRENT, sort_by=records.RECORD_KEY, spread="ordered"),
-            records.latest_state,
-        )
+        self.dns_current = Summary(table("dns_current", schemas.DNS_CURRENT, **by_apex), records.latest_state)
         self.dns_lifetimes = Summary(table("dns_lifetimes", schemas.DNS_LIFETIMES, **by_apex), records.merge_lifetimes)
         self.hosts = table("hosts", schemas.INFRASTRUCTURE_HOSTS, _DAILY, ["host"])
         self.links_by_host = table("links_by_host", schemas.HOST_LINKS, _DAILY, ["host", "apex"], spread="ordered")
