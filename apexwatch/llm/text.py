@@ -8,18 +8,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
-    """An Arrow UDF that hands ``function`` whole texts in small chunks. Nulls are empty, and bad bytes U+FFFD."""
+    """An Arrow UDF that hands ``function`` whole texts in small chunks. Nulls are empty, and bad bytes U+FFFD.
+
+    Each batch of texts is held several times over outside the heap. So unless the session has chosen a size for
+    Arrow batches, it is set to that of a chunk.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, str(CHUNK_BYTES))
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in _chunks(texts)])
@@ -29,8 +38,8 @@ def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Call
 
 
 def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_BYTES)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts.slice(start, stop - start).fill_null("")
 
