@@ -53,14 +53,19 @@ class Place:
     landmarks: frozenset[str] = frozenset()
     roles: tuple[str, ...] = ()
     container: int = 0
+    outer_container: int = 0
+    depth: int = 0
     unread: bool = False
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
+    """A run of text. ``fork`` is the depth of the innermost element that also holds the block before it."""
+
     text: str
     linked_share: float
     place: Place
+    fork: int
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -74,15 +79,14 @@ def leaf_blocks(html: str) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of each block's features."""
-    prose = Counter()
+    prose, members = Counter(), Counter(map(_holder, blocks))
     for block in blocks:
-        if block.place.roles[-1:] in ((), ("content",)) and "comments" not in block.place.roles:
-            prose[block.place.container] += len(block.text) * (1 - block.linked_share)
+        prose[_holder(block)] += _prose(block)
     most = max(prose.values(), default=0) or 1
     on_page = set().union(*(_content_marks(block.place) for block in blocks))
 
     features = []
-    for block in blocks:
+    for block, headline in zip(blocks, _headlines(blocks), strict=True):
         place, text = block.place, block.text
         inside = _content_marks(place)
         innermost = place.roles[-1] if place.roles else "none"
@@ -95,7 +99,9 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 *(f"outside={mark}" for mark in sorted(on_page - inside)),
                 f"innermost={innermost}",
                 f"innermost={innermost},content={bool(inside)},title={place.block_tag == 'h1'}",
-                f"container={math.floor(4 * prose[place.container] / most)}",
+                f"container={math.floor(4 * prose[_holder(block)] / most)}",
+                f"neighbours={min(members[_holder(block)].bit_length(), 4)},page={not _holder(block)}",
+                f"headline={headline},named={bool(place.roles)}",
                 f"length={min(len(text).bit_length(), 10)}",
                 f"linked={math.ceil(3 * block.linked_share)}",
                 f"sentence={text[-1] in '.!?。'}",
@@ -105,6 +111,40 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return features
 
 
+def _holder(block: Block) -> int:
+    """The container that a block shares with its neighbours. A ``div`` of bare text is a paragraph, not a container."""
+    return block.place.outer_container if block.place.block_tag == "div" else block.place.container
+
+
+def _prose(block: Block) -> float:
+    """How many characters could belong to an article, as they are neither linked nor in a part with another role."""
+    roles = block.place.roles
+    return len(block.text) * (1 - block.linked_share) * (roles[-1:] in ((), ("content",)) and "comments" not in roles)
+
+
+def _headlines(blocks: list[Block]) -> list[str]:
+    """Which kind of ``h1`` each block stands under. This finds the article where no tag or class names it.
+
+    A headline reaches to the next one, or to the end of the element that it shares with the block after it. One
+    that shares only the whole page is the site's. Of the others, that with the most prose is the main one.
+    """
+    page_depth = min((block.fork for block in blocks[1:]), default=0)
+    owners, prose, owner, depth = [], Counter(), None, 0
+    for number, block in enumerate(blocks):
+        if block.place.block_tag == "h1" and number + 1 < len(blocks):
+            depth = blocks[number + 1].fork
+            owner = number if depth > page_depth else None
+        elif block.fork < depth:
+            owner = None
+        owners.append(owner)
+        if owner is not None:
+            prose[owner] += _prose(block)
+    if not prose:
+        return ["absent"] * len(blocks)
+    kinds = {None: "none", max(prose, key=prose.get): "main"}
+    return [kinds.get(owner, "minor") for owner in owners]
+
+
 def _content_marks(place: Place) -> set[str]:
     return {"article", "main", "content"}.intersection((*place.landmarks, *place.roles))
 
@@ -120,6 +160,7 @@ class _BlockReader(HTMLParser):
         self._containers = 0
         self._pieces: list[str] = []
         self._linked = 0
+        self._fork = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -143,6 +184,7 @@ class _BlockReader(HTMLParser):
                 self.end_block()
             closed, _ = self._open.pop()
             self._open_counts[closed] -= 1
+            self._fork = min(self._fork, self._open[-1][1].depth)
             if closed == tag:
                 return
 
@@ -158,7 +200,8 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self._pieces and not (place := self._open[-1][1]).unread:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._linked / len(text), 1), place))
+                self.blocks.append(Block(text, min(self._linked / len(text), 1), place, self._fork))
+                self._fork = place.depth
             self._pieces, self._linked = [], 0
 
     def close(self) -> None:
@@ -169,7 +212,7 @@ class _BlockReader(HTMLParser):
     def _enter(self, tag: str, named: dict[str, str], unread: bool) -> Place:
         outer = self._open[-1][1]
         if unread or outer.unread:
-            return Place(tag, unread=True)
+            return Place(tag, depth=outer.depth, unread=True)
         if tag in INLINE_TAGS:
             return outer
         names = " ".join(named[name] for name in ("class", "id", "role", "itemprop") if name in named)
@@ -183,4 +226,6 @@ class _BlockReader(HTMLParser):
             outer.landmarks | {tag} if tag in _ROLE_OF_TAG else outer.landmarks,
             (*(role for role in outer.roles if role not in own), *own) if own else outer.roles,
             self._containers if tag in _CONTAINERS else outer.container,
+            outer.container if tag in _CONTAINERS else outer.outer_container,
+            outer.depth + 1,
         )

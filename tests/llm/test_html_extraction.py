@@ -70,10 +70,18 @@ def test_the_article_is_cut_out_of_hand_written_layouts(extract):
     assert extract(semantic, named, plain) == [f"A title\n{prose(1)}\nYes.\nOne item\n{prose(2)}"] * 3
 
 
+def test_the_headline_tells_the_article_from_longer_comments_that_nothing_names(extract):
+    top = "<div><h1>Site</h1></div><div><a href=/>Home</a> <a href=/a>About</a></div>"
+    comments = "".join(f"<h4>Reader</h4><p>{prose(number, 90)}</p>" for number in range(3, 7))
+    stories = (f"<h1>A title</h1><{tag}>{prose(1)}</{tag}><{tag}>{prose(2)}</{tag}>" for tag in ("p", "div"))
+    pages = [f"{top}<div>{story}</div><div>{comments}</div><div>&copy; Site</div>" for story in stories]
+    assert extract(*pages) == [f"A title\n{prose(1)}\n{prose(2)}"] * 2
+
+
 def test_held_out_layouts_are_extracted_accurately(extract):
     pages, wanted = zip(*composed_pages(200, seed=1), strict=True)
     lines = [(set(a.split("\n")), set(b.split("\n"))) for a, b in zip(extract(*pages), wanted, strict=True)]
-    assert sum(len(found & true) for found, true in lines) / sum(len(found | true) for found, true in lines) > 0.93
+    assert sum(len(found & true) for found, true in lines) / sum(len(found | true) for found, true in lines) > 0.97
 
 
 def test_empty_repeated_and_very_long_pages(extract):
