@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -69,6 +69,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _free(spark, path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free all that it materialized on the way, also if it fails."""
+    with scratch_scope(spark):
+        stored = materialize(compute())
+        _written_in_scope.get().remove(_written[stored])
+    _written_in_scope.get([]).append(_written[stored])
+    return stored
+
+
 def _free(spark: SparkSession, written: str) -> None:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
