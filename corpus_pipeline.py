@@ -5,13 +5,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 and turns an empty table into an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apexwatch.llm import decontamination, jaccard_join, mixing, quality, secret_scan
 from apexwatch.llm.queries import SITE_COLUMNS, SOURCE_WEIGHTS
 from apexwatch.llm.tables import read_table
-from apexwatch.scratch import materialize, release
+from apexwatch.scratch import materialize_result, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +62,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each one's result to the shared folder and reading it back."""
+    """Apply all stages to ``documents``, writing each one's result to the shared folder and reading it back.
+
+    A stage's working tables and its stored input are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir))
         if number:
             release(before)
     return docs

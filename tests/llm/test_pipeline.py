@@ -1,10 +1,13 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
 import corpus_pipeline
 from apexwatch.llm import queries
 from apexwatch.llm.tables import COLUMNS
 from apexwatch.operators import joins
-from apexwatch.scratch import materialize
+from apexwatch.scratch import materialize, new_path
 from tests.llm.corpus import junk, prose, with_clashes, write_corpus
 from tests.support import NO_BROADCASTS, frame, settings, tuples
 
@@ -47,6 +50,15 @@ def test_each_stage_does_its_own_work_also_when_nothing_can_be_broadcast(spark,
     assert {row[:-1] for row in mixed} <= set(redacted) and {row[-1] for row in mixed} == {1, 2, 3}
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=DOCUMENTS, labels=LABELS, benchmark=[(1, ITEM)])
+    shared = Path(urlsplit(new_path(spark, "unused")).path).parent
+    before = set(shared.glob("*"))
+    mixed = corpus_pipeline.run(spark, data_dir)
+    assert len(set(shared.glob("*")) - before) == 1
+    assert set() < {doc_id for [doc_id] in tuples(mixed, "doc_id")} <= {None, *range(60), 103, 106}
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, empty_dir):
     mixed = corpus_pipeline.run(spark, empty_dir)
     assert (mixed.columns, mixed.count()) == (["doc_id", "text", "lang", "source", "n_chars", "epoch"], 0)
