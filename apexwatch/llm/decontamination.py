@@ -34,8 +34,9 @@ UNITS = """
     cent cents dollar dollars euro euros yen percent degree degrees
 """.split()
 
-# A number with its separators, or a run of letters. Punctuation and currency signs only separate.
-_TOKEN = r"[0-9]++(?:[.,][0-9]++){0,8}|[\p{L}\p{M}]++"
+# A number with its separators, a run of letters, or one Han character, since Chinese and Japanese put no spaces
+# between words. Punctuation and currency signs only separate.
+_TOKEN = r"[0-9]++(?:[.,][0-9]++){0,8}|[\p{L}\p{M}&&[^㐀-鿿]]++|[㐀-鿿]"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row per document (``doc_id``, ``text``) and item (``item_id``, ``text``) that it contains.
 
     ``matched_words`` of the ``item_words`` were found. ``changed_slots`` of them had other values, which marks
-    a question with new parameters. Case, spacing and punctuation never matter.
+    a question with new parameters. Case, spacing and punctuation never matter, and each Han character is a word.
 
     Null and empty texts match nothing, and long ones are searched whole. Rows that share an id, or have none, are
     one document or item, so repeats change nothing. An empty table gives no rows. Other columns are ignored.

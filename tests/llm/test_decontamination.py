@@ -55,6 +55,18 @@ def test_copies_and_consistent_substitutions_leak(docs, benchmark_items, matchin
     ]
 
 
+@pytest.mark.parametrize(
+    "question",
+    ["小明有{}个苹果，又买了{}个苹果，他现在一共有多少个苹果", "太郎は林檎を{}個持っていて、店で{}個買うと全部で何個"],
+    ids=["chinese", "japanese"],
+)
+def test_questions_without_spaces_are_found_inside_running_text(question):
+    benchmark = frame(COLUMNS["benchmark"], [(1, question.format(3, 5))])
+    passages = [question.format(3, 5), question.format(12, 40), question.format(3, 5)[:9]]
+    leaks = find_leaks(texts((number, f"例題{passage}解答") for number, passage in enumerate(passages)), benchmark)
+    assert tuples(leaks, "doc_id", "changed_slots") == [(0, 0), (1, 2)]
+
+
 def test_every_row_is_flagged_or_cleared_and_a_tie_names_the_least_item(docs, benchmark_items):
     flags = tuples(flag_documents(docs, benchmark_items), "doc_id", "contaminated", "n_items", "item_id")
     assert len(flags) == len(DOCUMENTS)
