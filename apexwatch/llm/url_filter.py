@@ -16,7 +16,7 @@ from apexwatch.scratch import materialize, release
 RULE_COLUMNS = "verdict STRING, host STRING, path STRING"
 
 DAMPING = 0.85
-TOLERANCE = 0.01
+TOLERANCE = 1e-4
 BLOCK_MARGIN = 0.25
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -75,8 +75,9 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     """The ``trust`` and ``distrust`` of each ``host`` that the seeds reach over links from ``host`` to ``target``.
 
     Both are personalised PageRank in units of the seeds, so a host without links keeps its seed values however
-    large the graph is. Repeated links count once, and links within a host do not count. The walk ends when the
-    mass still moving is at most ``tolerance`` times that of the seeds, for trust and for distrust.
+    large the graph is. Repeated links count once, and links within a host do not count. The walk ends when all
+    further steps together could add at most ``tolerance`` to the trust, and to the distrust, of all hosts. So no
+    score is further than that from its exact value, however many seeds there are.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the walk ends only with a damping below 1 and a positive tolerance")
@@ -89,10 +90,11 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     seeded = seeds.selectExpr("host", "stack(2, 'trust', double(trust), 'distrust', double(distrust)) AS (kind, score)")
     start = seeded.where("score > 0").selectExpr(*node, "score", "score AS moving", "0L AS degree")
     state = materialize(start.union(edges.selectExpr(*node, "0D", "0D", "1L")).groupBy(*node).agg(*totals))
-    seed_mass = dict(state.groupBy("kind").sum("moving").collect())
+    # The most that a unit of moving mass can still add: damping + damping ** 2 + ...
+    reach = damping / (1 - damping)
     while True:
         senders = state.where("moving > 0 AND degree > 0")
-        if all(mass <= tolerance * seed_mass[kind] for kind, mass in senders.groupBy("kind").sum("moving").collect()):
+        if all(reach * mass <= tolerance for _, mass in senders.groupBy("kind").sum("moving").collect()):
             break
         shares = senders.select(*node, (damping * F.col("moving") / F.col("degree")).alias("share"))
         arrived = hubs.join(edges, shares).selectExpr("kind", "target", "share", "share", "0L")

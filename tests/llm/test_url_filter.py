@@ -50,6 +50,29 @@ def test_linking_to_a_blocked_host_blocks_but_being_linked_from_one_does_not():
     assert tuples(judged, "host", "rule") == [("farm.net", None), ("feeder.net", None), ("other.bad", "bad/")]
 
 
+@pytest.mark.parametrize("unlinked", [0, 50, 5000])
+def test_unlinked_seed_hosts_change_no_verdict(unlinked):
+    pages = [
+        {"url": "http://a.com/de/"},
+        {"url": "http://farm.net/", "html": '<a href="http://a.com/">'},
+        {"url": "http://feeder.net/", "html": '<a href="http://farm.net/">'},
+        *({"url": f"http://unlinked{number}.com/de/"} for number in range(unlinked)),
+    ]
+    judged = judge_urls(frame(COLUMNS["pages"], pages), frame(RULE_COLUMNS, URL_RULES)).where("host LIKE '%.net'")
+    assert tuples(judged, "host", "verdict", "distrust") == [
+        ("farm.net", "block", pytest.approx(0.5 * 0.85)),
+        ("feeder.net", "block", pytest.approx(0.5 * 0.85**2)),
+    ]
+
+
+def test_many_shares_below_the_tolerance_still_add_up():
+    links = frame("host INT, target INT", [(0, host) for host in range(1, 201)])
+    faint = [(host, 0.0, 0.0015) for host in range(1, 201)]
+    unlinked = [(host, 0.0, 1.0) for host in range(201, 301)]
+    scores = propagate(links, frame("host INT, trust DOUBLE, distrust DOUBLE", faint + unlinked), tolerance=0.01)
+    assert tuples(scores.where("host = 0"), "distrust") == [(pytest.approx(0.85 * 200 * 0.0015),)]
+
+
 def test_scores_solve_the_personalised_pagerank_equations():
     chance, size, damping = random.Random(0), 12, 0.4
     links = [(chance.randrange(size), chance.choice([0, chance.randrange(size)])) for _ in range(45)]
