@@ -2,12 +2,15 @@
 
 The encoding is taken to be the smallest alphabet that holds the token. Under it, random symbols are uniform, and
 independent of their neighbours. Fisher's method joins the tests into one statistic. As short tokens are too
-short for its textbook distribution, it is ranked among decoys: ordinary strings of that encoding and length.
+short for its textbook distribution, it is compared with that of decoys: ordinary strings of that encoding and length.
+A log-normal curve is fitted to their more random half, so p-values can be far smaller than one in the decoys' number.
 """
 
 import math
 import random
+from functools import cache
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,10 +26,10 @@ ALPHABETS = {
     "base64url": digits + ascii_letters + "-_",
 }
 
-# The shortest length of each class of tokens. Decoys have that length, at which the tests are weakest.
+# The shortest length of each class of tokens. Decoys have these lengths.
 LENGTH_CLASSES = (20, 24, 32, 48, 96)
 
-DECOYS = 999
+DECOYS = 5000
 
 # Common words of identifiers, file names and slugs, from which decoys are composed.
 _DECOY_WORDS = """
@@ -40,6 +43,22 @@ _DECOY_WORDS = """
 """.split()
 
 
+class DecoyTail(NamedTuple):
+    """The median of the decoys' log ``orderliness``, and its spread below that, at each of ``LENGTH_CLASSES``."""
+
+    medians: np.ndarray
+    spreads: np.ndarray
+
+    def p_value(self, statistic: float, length: int) -> float:
+        """The chance that an ordinary string of ``length`` has at most this ``orderliness``. It is never zero.
+
+        The curve is interpolated between the decoys' lengths. Beyond the longest, the chance is overstated.
+        """
+        median, spread = (np.interp(math.log(length), np.log(LENGTH_CLASSES), fitted) for fitted in self)
+        score = (median - math.log(max(statistic, 1e-300))) / spread
+        return max(0.5 * math.erfc(score / math.sqrt(2)), 1e-300)
+
+
 def infer_encoding(token: str) -> str | None:
     symbols = set(token)
     return next((name for name, alphabet in ALPHABETS.items() if symbols.issubset(alphabet)), None)
@@ -69,23 +88,26 @@ def orderliness(tokens: list[str], encoding: str) -> np.ndarray:
     return -2 * sum(np.log(np.maximum(p_values, 1e-300)) for p_values in battery(tokens, encoding).values())
 
 
-def decoy_statistics() -> dict[tuple[str, int], np.ndarray]:
-    """The sorted ``orderliness`` of ``DECOYS`` ordinary strings, for each encoding and length class."""
+@cache
+def decoy_tails() -> dict[str, DecoyTail]:
+    """For each encoding, the curve fitted to ``DECOYS`` ordinary strings of each length class."""
     chance = random.Random(0)
-    statistics = {}
+    tails = {}
     for encoding in ALPHABETS:
         text = _ordinary_text(encoding, chance)
         starts = [chance.randrange(len(text) - max(LENGTH_CLASSES)) for _ in range(DECOYS)]
-        for length in LENGTH_CLASSES:
-            decoys = [text[start : start + length] for start in starts]
-            statistics[encoding, length] = np.sort(orderliness(decoys, encoding))
-    return statistics
+        by_length = ([text[start : start + length] for start in starts] for length in LENGTH_CLASSES)
+        logs = np.sort(np.log([orderliness(decoys, encoding) for decoys in by_length]))
+        medians = np.median(logs, axis=1)
+        below = logs[:, : DECOYS // 2] - medians[:, None]
+        tails[encoding] = DecoyTail(medians, np.sqrt((below**2).mean(axis=1)))
+    return tails
 
 
 def _ordinary_text(encoding: str, chance: random.Random) -> str:
     """Words and a few numbers run together, as people write them with the symbols of an encoding."""
     alphabet = ALPHABETS[encoding]
-    words = chance.choices(_DECOY_WORDS, k=5000)
+    words = chance.choices(_DECOY_WORDS, k=10 * DECOYS)
     words = [word if chance.random() < 0.85 else str(chance.randrange(2030)) for word in words]
     if len(alphabet) >= 62:
         text = "".join(word.title() + chance.choice(["", *alphabet[62:]]) for word in words)

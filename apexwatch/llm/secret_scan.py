@@ -1,11 +1,12 @@
 """Finding and redacting secrets: by known patterns, and by being too random to be anything else.
 
-Every long token gets a p-value for being an ordinary string, from its rank among decoys in a battery of
-randomness tests. One pass counts those ranks over the whole corpus. The Benjamini-Hochberg procedure then sets a
-cut-off for each encoding and length, so that plentiful short identifiers, which the tests can hardly tell from
-keys, cannot hide their false alarms behind long keys. Only those counts are shuffled, and never a text.
+Every long token gets a p-value for being an ordinary string, from how it compares with decoys in a battery of
+randomness tests. One pass counts the corpus's distinct tokens by p-value. The Benjamini-Hochberg procedure then sets
+a cut-off for each encoding and length, so that plentiful short identifiers, which the tests can hardly tell from
+keys, cannot hide their false alarms behind long keys. Only the tokens' hashes are shuffled, and never a text.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +39,24 @@ _WORDS = re.compile(r"[A-Z]?[a-z+/_-]+|[A-Z+/_-]+")
 _LABEL = re.compile(r"(?:[a-z]{2,10}[_-])*")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_RANKS = pa.list_(pa.struct({"encoding": pa.string(), "length": pa.int32(), "rank": pa.int32()}))
+_TESTS = pa.list_(pa.struct({"encoding": pa.string(), "length": pa.int32(), "p": pa.float64(), "hash": pa.binary()}))
+
+# P-values are rounded up to so many steps per power of ten, which keeps their histogram small in any corpus.
+_STEPS_PER_DECADE = 100
 
 Stratum = tuple[str, int]
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A scanner whose ``cutoffs``, the highest rank that is a secret in each stratum, suit one corpus.
+    """A scanner whose ``cutoffs``, the highest p-value that is a secret in each stratum, suit one corpus.
 
     Null and empty texts hold no secrets, and long ones are scanned whole. A token exactly at the cut-off is a
     secret. Rows are independent, so null and repeated ids do not matter, and no rows give no rows.
     """
 
-    decoys: dict[Stratum, np.ndarray]
-    cutoffs: dict[Stratum, int]
+    tails: dict[str, randomness.DecoyTail]
+    cutoffs: dict[Stratum, float]
 
     def spans(self, text: Column | str) -> Column:
         """The secrets' ``kind``, ``start`` and exclusive ``end`` in code points, by start and then kind.
@@ -80,8 +85,8 @@ class SecretScanner:
                 if len(match[1]) >= least:
                     spans.append((kind, *match.span(1)))
                     covered[slice(*match.span(1))] = b"\1" * len(match[1])
-        for start, end, stratum, rank in _ranked_tokens(text, self.decoys):
-            if rank <= self.cutoffs.get(stratum, -1) and not all(covered[start:end]):
+        for start, end, _, stratum, p_value in _tested_tokens(text, self.tails):
+            if p_value <= self.cutoffs.get(stratum, 0) and not all(covered[start:end]):
                 spans.append((RANDOM, start, end))
         return sorted(spans, key=lambda span: span[1])
 
@@ -89,17 +94,18 @@ class SecretScanner:
 def calibrate_scanner(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> SecretScanner:
     """A scanner for the ``text`` of ``docs``, with an expected ``rate`` of ordinary strings among its random finds.
 
-    The rate holds as far as the corpus's ordinary strings are no more random than the decoys.
+    Each distinct token counts once, so repeats move no cut-off. The rate holds as far as the corpus's ordinary
+    strings are no more random than the curve fitted to the decoys.
     """
-    decoys = randomness.decoy_statistics()
-    ranks = text_udf(partial(_ranks, decoys), "array<struct<encoding: string, length: int, rank: int>>")
-    histogram = docs.select(F.inline(ranks("text"))).groupBy("encoding", "length", "rank").count().collect()
+    tails = randomness.decoy_tails()
+    tests = text_udf(partial(_tests, tails), "array<struct<encoding: string, length: int, p: double, hash: binary>>")
+    histogram = docs.select(F.inline(tests("text"))).distinct().groupBy("encoding", "length", "p").count().collect()
     cutoffs = {}
     for stratum, rows in groupby(sorted(histogram), key=lambda row: row[:2]):
-        rank, count = np.array([row[2:] for row in rows]).T
-        discovered = (rank + 1) / (randomness.DECOYS + 1) <= rate * np.cumsum(count) / count.sum()
-        cutoffs[stratum] = int(rank[discovered].max(initial=-1))
-    return SecretScanner(decoys, cutoffs)
+        p_values, count = np.array([row[2:] for row in rows]).T
+        discovered = p_values <= rate * np.cumsum(count) / count.sum()
+        cutoffs[stratum] = float(p_values[discovered].max(initial=0))
+    return SecretScanner(tails, cutoffs)
 
 
 def _suspects(texts: pa.Array) -> list[str | None]:
@@ -107,8 +113,8 @@ def _suspects(texts: pa.Array) -> list[str | None]:
     return pc.if_else(pc.match_substring_regex(texts, _ANY_PATTERN), texts, None).to_pylist()
 
 
-def _ranked_tokens(text: str, decoys: dict[Stratum, np.ndarray]) -> Iterator[tuple[int, int, Stratum, int]]:
-    """Each long token that is not plain words, with the number of decoys that look at least as random.
+def _tested_tokens(text: str, tails: dict[str, randomness.DecoyTail]) -> Iterator[tuple[int, int, str, Stratum, float]]:
+    """Each long token that is not plain words, with the chance that an ordinary string looks at least as random.
 
     A label in front, such as ``key_live_``, belongs to the span but is not tested.
     """
@@ -117,14 +123,15 @@ def _ranked_tokens(text: str, decoys: dict[Stratum, np.ndarray]) -> Iterator[tup
         if len(unlabelled := token[_LABEL.match(token).end() :]) >= min(randomness.LENGTH_CLASSES):
             token = unlabelled
         if not _WORDS.fullmatch(token) and (encoding := randomness.infer_encoding(token)):
-            stratum = (encoding, randomness.length_class(token))
-            rank = np.searchsorted(decoys[stratum], randomness.orderliness([token], encoding)[0], "right")
-            yield *match.span(), stratum, int(rank)
+            p_value = tails[encoding].p_value(randomness.orderliness([token], encoding)[0], len(token))
+            rounded = 10 ** (math.ceil(_STEPS_PER_DECADE * math.log10(p_value)) / _STEPS_PER_DECADE)
+            yield *match.span(), token, (encoding, randomness.length_class(token)), rounded
 
 
-def _ranks(decoys: dict[Stratum, np.ndarray], texts: pa.Array) -> pa.Array:
-    ranked = (_ranked_tokens(text or "", decoys) for text in _suspects(texts))
-    return pa.array([[(*stratum, rank) for _, _, stratum, rank in tokens] for tokens in ranked], _RANKS)
+def _tests(tails: dict[str, randomness.DecoyTail], texts: pa.Array) -> pa.Array:
+    tested = (_tested_tokens(text or "", tails) for text in _suspects(texts))
+    rows = [[(*stratum, p, xxhash.xxh3_64_digest(token.encode())) for *_, token, stratum, p in row] for row in tested]
+    return pa.array(rows, _TESTS)
 
 
 def _replace(text: str, spans: list[tuple[str, int, int]], marker: str) -> str:

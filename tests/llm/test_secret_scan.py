@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -70,6 +71,30 @@ def test_bare_keys_are_found_among_many_identifiers_with_few_false_discoveries()
     assert (flagged >= len(planted)).mean() <= 0.05
 
 
+def identifiers_of_key_length(count: int) -> list[str]:
+    """Distinct ordinary strings in the encoding and length class of a base62 key of 40 characters."""
+    chance = random.Random(2)
+    names = [name for name in map("".join, permutations(IDENTIFIER_WORDS, 6)) if len(name) >= 31]
+    return [name + str(chance.randrange(100)) for name in chance.sample(names, count)]
+
+
+@pytest.mark.parametrize(("n_keys", "n_identifiers"), [(100, 1), (10, 100_000)])
+def test_rare_keys_are_redacted_beside_a_hot_identifier(n_keys, n_identifiers):
+    identifiers = identifiers_of_key_length(n_identifiers)
+    tokens = keys("base62", 40, n_keys) + identifiers + identifiers[:1] * 10_000
+    docs = texts(enumerate(f"see {token} here" for token in tokens)).repartition(8)
+    redacted = tuples(calibrate_scanner(docs).redact(docs).where("text = 'see [SECRET] here'"), "doc_id")
+    found = sum(doc_id < n_keys for (doc_id,) in redacted)
+    assert found >= 0.9 * n_keys
+    assert len(redacted) - found <= 0.05 * len(redacted)
+
+
+def test_repeats_of_a_token_move_no_cutoff():
+    tokens = keys("base62", 40, 20) + identifiers_of_key_length(20)
+    once, repeated = (calibrate_scanner(texts(enumerate(tokens + tokens[-1:] * more))) for more in (0, 2000))
+    assert once.cutoffs == repeated.cutoffs
+
+
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone():
     leaky = f'é token = "{keys("hex", 40)[0]}" and {keys("base62", 48)[0]}.'
     docs = with_clashes(texts([(None, leaky), (1, leaky), (1, leaky), (2, None), (3, ""), (4, prose(1))]), "rank")
