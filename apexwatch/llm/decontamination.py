@@ -47,6 +47,11 @@ class Matching:
     ``min_item_words`` occur by chance and are not looked for. At least ``min_consistency`` of an alignment's
     slots must agree with one substitution. About ``shard_bytes`` of the benchmark are broadcast at a time; a
     larger one takes several scans of the corpus.
+
+    A run that is mostly slots would fit any table. With other values it counts only in an alignment that has
+    ``min_plain_words`` of the item's words that are no slots, or all if there are fewer, and that keeps
+    ``min_kept_words``: those words, and each distinct name and unit that is unchanged. An item of nothing but
+    slots is found only word for word.
     """
 
     window: int = 8
@@ -54,6 +59,8 @@ class Matching:
     min_item_words: int = 5
     min_consistency: float = 0.8
     shard_bytes: int = 128 << 20
+    min_plain_words: int = 5
+    min_kept_words: int = 3
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -124,20 +131,21 @@ def _placeholder(token: Column, word: Column) -> Column:
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """Both readings of each window. A template that is mostly slots would fit any table, so it is left out."""
+    """Both readings of each window. An item of nothing but slots has no template to be known by."""
     return (
         items.selectExpr("*", "size(words) AS item_words", f"least(size(words), {window:d}) AS width")
+        .withColumn("item_plain", F.expr("size(filter(template, word -> NOT startswith(word, '<')))"))
         .selectExpr("*", "explode(sequence(0, item_words - width)) AS item_start")
         .selectExpr(
-            *("item_id", "item_words", "item_start", "width"),
+            *("item_id", "item_words", "item_plain", "item_start", "width"),
             "slice(words, item_start + 1, width) AS literal",
             "slice(template, item_start + 1, width) AS pattern",
         )
         .withColumn("slots", F.expr("size(filter(pattern, word -> startswith(word, '<')))"))
         .selectExpr(
-            *("item_id", "item_words", "item_start", "width", "literal", "pattern"),
-            "explode(array_distinct(array(xxhash64(literal), xxhash64(if(2 * slots > width, literal, pattern)))))"
-            " AS hash",
+            *("item_id", "item_words", "item_plain", "item_start", "width", "literal", "pattern"),
+            "2 * slots > width AS dense",
+            "explode(array_distinct(array(xxhash64(literal), xxhash64(if(item_plain = 0, literal, pattern))))) AS hash",
         )
     )
 
@@ -155,25 +163,39 @@ def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def _confirm(matches: DataFrame, matching: Matching) -> DataFrame:
-    """Check the slots of each alignment, then add up what an item's alignments cover. No set outgrows its item."""
+    """Check the slots of each alignment, then add up what an item's alignments cover. No set outgrows its item.
+
+    Windows that are verbatim or at least half plain words are firm. They are also judged without the others,
+    so that an unrelated table next to a quotation cannot hide it.
+    """
     aligned = matches.selectExpr(
-        *("doc_id", "item_id", "item_words", "item_start", "literal", "pattern"),
+        *("doc_id", "item_id", "item_words", "item_plain", "item_start", "literal", "pattern", "dense"),
         "start - item_start AS shift",
         "slice(words, start + 1, width) AS found",
-    )
+    ).withColumn("firm", F.expr("NOT dense OR found = literal"))
     pairs = aligned.selectExpr("*", "posexplode(found) AS (offset, value)").selectExpr(
-        *("doc_id", "item_id", "item_words", "shift"),
+        *("doc_id", "item_id", "item_words", "item_plain", "shift", "firm"),
         "item_start + offset AS place",
         "if(startswith(get(pattern, offset), '<'), struct(item_start + offset AS place, "
-        "get(literal, offset) AS original, value), NULL) AS slot",
+        "get(pattern, offset) AS kind, get(literal, offset) AS original, value), NULL) AS slot",
     )
     conflicts = (
         "size(array_distinct(arrays_zip(slots.original, slots.value)))"
         " - least(size(array_distinct(slots.original)), size(array_distinct(slots.value)))"
     )
+    plain = F.size("places") - F.size("slots")
+    unchanged = F.expr("filter(slots, slot -> slot.kind != '<number>' AND slot.original = slot.value).value")
+    worded = plain >= F.least("item_plain", F.lit(matching.min_plain_words))
+    anchored = worded & (plain + F.size(F.array_distinct(unchanged)) >= matching.min_kept_words)
+    parts = F.expr(
+        "array(struct(false AS firm, collect_set(place) AS places, collect_set(slot) AS slots), struct(true AS firm, "
+        "collect_set(if(firm, place, NULL)) AS places, collect_set(if(firm, slot, NULL)) AS slots)) AS parts"
+    )
     consistent = (
-        pairs.groupBy("doc_id", "item_id", "item_words", "shift")
-        .agg(F.collect_set("place").alias("places"), F.collect_set("slot").alias("slots"))
+        pairs.groupBy("doc_id", "item_id", "item_words", "item_plain", "shift")
+        .agg(parts)
+        .select("doc_id", "item_id", "item_words", "item_plain", F.inline("parts"))
+        .where(F.col("firm") | anchored)
         .where(F.size("slots") - F.expr(conflicts) >= matching.min_consistency * F.size("slots"))
         .withColumn("changed", F.expr("filter(slots, slot -> slot.original != slot.value).place"))
     )

@@ -67,6 +67,39 @@ def test_questions_without_spaces_are_found_inside_running_text(question):
     assert tuples(leaks, "doc_id", "changed_slots") == [(0, 0), (1, 2)]
 
 
+def test_questions_dense_in_slots_leak_with_other_values():
+    # Made-up questions.
+    weights = "{} has {} kg and {} has {} kg. How many kg do {} and {} have?"
+    items = [(1, weights.format("Tom", 3, "Mary", 5, "Tom", "Mary")), (2, "Convert 5 miles and 300 feet to meters")]
+    passages = [
+        weights.format("Sam", 4, "Lucy", 7, "Sam", "Lucy"),
+        "Convert 8 km and 20 yards to inches",
+        "Sam has 4 kg and Lucy has 7 miles. How many hours do Erik and Fay have?",
+        "Add 2 hours and 30 minutes to day",
+    ]
+    docs = texts((number, f"{prose(1)} {passage} {prose(2)}") for number, passage in enumerate(passages))
+    leaks = find_leaks(docs, frame(COLUMNS["benchmark"], items))
+    assert tuples(leaks, "doc_id", "item_id", "matched_words", "changed_slots") == [(0, 1, 17, 6), (1, 2, 8, 5)]
+
+
+def test_a_number_table_leaks_only_with_its_question_and_hides_no_quotation():
+    def table(numbers) -> str:
+        return " ".join(map(str, numbers))
+
+    # Made-up questions.
+    mean, long = "find the mean of the numbers", " ".join(PLAIN[:14])
+    benchmark = frame(COLUMNS["benchmark"], [(1, f"{mean} {table(range(20))}"), (2, f"{long} {table(range(50, 70))}")])
+    passages = [
+        f"{mean} {table(range(100, 120))}",
+        table(range(100, 140)),
+        f"a list of the numbers {table(range(100, 120))}",
+        table([*range(14), *range(100, 106)]),
+        f"{long} {table([*range(50, 54), *[0] * 16])}",
+    ]
+    leaks = find_leaks(texts(enumerate(passages)), benchmark)
+    assert tuples(leaks, "doc_id", "item_id", "matched_words") == [(0, 1, 26), (3, 1, 14), (4, 2, 18)]
+
+
 def test_every_row_is_flagged_or_cleared_and_a_tie_names_the_least_item(docs, benchmark_items):
     flags = tuples(flag_documents(docs, benchmark_items), "doc_id", "contaminated", "n_items", "item_id")
     assert len(flags) == len(DOCUMENTS)
