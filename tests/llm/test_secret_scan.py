@@ -9,8 +9,9 @@ import pytest
 
 from apexwatch.llm import queries, randomness
 from apexwatch.llm.secret_scan import calibrate_scanner
+from apexwatch.llm.text import CHUNK_BYTES
 from tests.llm.corpus import prose, texts, with_clashes, write_corpus
-from tests.support import tuples
+from tests.support import settings, tuples
 
 IDENTIFIER_WORDS = "Cart Invoice Render Token Parser Widget Stock Ledger Route Button Shadow Theme Price".split()
 
@@ -109,3 +110,15 @@ def test_bytes_that_are_not_utf8_count_as_one_character(spark):
     # Deliberately corrupted for this test.
     docs = spark.sql("SELECT string(X'ff' || binary(' token=abcdefgh')) AS text")
     assert tuples(docs.select(calibrate_scanner(docs).spans("text")[0]["start"].alias("start"))) == [(8,)]
+
+
+def test_secrets_are_found_and_redacted_in_every_chunk_of_a_large_batch(spark, tmp_path):
+    fillers = ["word " * (CHUNK_BYTES // 20 + number) for number in range(10)]
+    rows = [{"doc_id": number, "text": f"{filler}token=abcdefgh"} for number, filler in enumerate(fillers)]
+    data_dir = write_corpus(tmp_path, documents=rows)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    with settings({"spark.sql.execution.arrow.maxBytesPerBatch": 8 * CHUNK_BYTES}):
+        found = tuples(queries.secret_spans(spark, data_dir), "doc_id", "n_assign", "spans")
+        redacted = tuples(calibrate_scanner(docs).redact(docs), "doc_id", "text")
+    assert found == [(n, 1, f"assign:{len(filler) + 6}:{len(filler) + 14}") for n, filler in enumerate(fillers)]
+    assert redacted == [(number, f"{filler}token=[SECRET]") for number, filler in enumerate(fillers)]
