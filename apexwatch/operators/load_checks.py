@@ -10,6 +10,9 @@ LOAD_KEY = ("basis", "source", "observed_date")
 
 _FIGURES = ("feed_rows", "history_rows", "reverse_rows", "a_records", "distinct_asns", "stale_keys")
 
+# Shuffled rows compress best when the columns that vary most come last.
+_KEY_WITH_APEX_LAST = ("query_type", "response", "apex")
+
 
 def check_loads(feed: DataFrame, history: DataFrame, reverse_copy: DataFrame, latest: DataFrame) -> DataFrame:
     """Per source-day of any of the first three, their row counts and whether the load ``passed``.
@@ -17,17 +20,14 @@ def check_loads(feed: DataFrame, history: DataFrame, reverse_copy: DataFrame, la
     It passes if the counts agree, and if no record is missing from the latest state or older there. So a doubled,
     cut or unfinished load fails, and so does one that has no feed.
     """
-    behind = latest.selectExpr(*RECORD_KEY, "last_seen")
-    stale = (
-        history.select(*RECORD_KEY, *LOAD_KEY)
-        .distinct()
-        .join(behind, list(RECORD_KEY), "left")
-        .where("last_seen IS NULL OR last_seen < observed_date")
-    )
+    held = latest.selectExpr("last_seen", *(f"{name} AS held_{name}" for name in _KEY_WITH_APEX_LAST))
+    is_held = F.expr(" AND ".join([*(f"{name} = held_{name}" for name in RECORD_KEY), "last_seen >= observed_date"]))
+    # The history is shuffled once and streams past the latest state. Only its stale rows are ever held in memory.
+    stale = history.select(*LOAD_KEY, *_KEY_WITH_APEX_LAST).join(held.hint("shuffle_hash"), is_held, "left_anti")
     figures = [
         feed.groupBy(*LOAD_KEY).agg(F.expr("count(*) AS feed_rows")),
         reverse_copy.groupBy(*LOAD_KEY).agg(F.expr("count(*) AS reverse_rows")),
-        stale.groupBy(*LOAD_KEY).agg(F.expr("count(*) AS stale_keys")),
+        stale.groupBy(*LOAD_KEY).agg(F.count_distinct(F.struct(*RECORD_KEY)).alias("stale_keys")),
         history.groupBy(*LOAD_KEY).agg(
             F.expr("count(*) AS history_rows"),
             F.expr("count_if(query_type = 'A') AS a_records"),
