@@ -77,7 +77,8 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dns_day_rollup(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's distinct records across both bases, as they are upserted into the latest state."""
-    return records.latest_state(records.sightings(snapshot_slice(Feeds(spark, data_dir).records(), observed_date=day)))
+    of_day = snapshot_slice(Feeds(spark, data_dir).records(), observed_date=day)
+    return records.latest_state(records.sightings(of_day, single_day=True))
 
 
 def dns_current_upsert(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -86,10 +87,10 @@ def dns_current_upsert(spark: SparkSession, data_dir: str, day: date = REPORT_DA
     The newest sighting of a record wins, so a late backfill cannot set the state back.
     """
     feeds = Feeds(spark, data_dir)
-    state, sighted = feeds.platform.lake.dns_current, records.sightings(feeds.records())
-    seen, backlog_end = F.col("last_seen"), day - timedelta(4)
+    state, measured = feeds.platform.lake.dns_current, feeds.records()
+    seen, backlog_end = F.col("observed_date"), day - timedelta(4)
     for days in ((seen >= backlog_end) & (seen < day), seen >= day, seen < backlog_end):
-        state.add(sighted.where(days))
+        state.add(records.sightings(measured.where(days)))
     return state.read()
 
 

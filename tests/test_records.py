@@ -5,7 +5,7 @@ from itertools import permutations
 from apexwatch import schemas
 from apexwatch.operators import profiles, publications, records, timelines
 from tests.odd_feeds import measurement
-from tests.support import dicts, frame, history, may, record, tuples
+from tests.support import dicts, frame, history, may, physical_plan, record, tuples
 
 
 def normalized(suffixes, *measurements):
@@ -67,6 +67,15 @@ def test_the_latest_state_does_not_depend_on_load_order():
         assert tuples(state, "ttl", "last_seen") == [(71, may(29))]
 
 
+def test_the_latest_state_is_one_whole_sighting_and_sorts_nothing_before_a_shuffle():
+    seen = [(27, 900, "xz"), (28, 60, "xa"), (29, 60, "xa"), (29, 60, "xb"), (29, 30, "xc"), (29, None, "xd")]
+    rows = history(record("a.xa", "A", "10.0.0.1", day, ttl=ttl, source=source) for day, ttl, source in seen * 2)
+    state = records.latest_state(records.sightings(rows))
+    steps = physical_plan(state).partition("\n\n")[0]
+    assert "Exchange" in steps and "Sort" not in steps.partition("Exchange")[2]
+    assert tuples(state) == [("a.xa", "A", "10.0.0.1", 60, "xb", may(29))]
+
+
 def test_only_a_measured_day_without_the_record_breaks_a_run():
     rows = [record("a.xa", "A", "10.0.0.1", day) for day in (1, 5, 5, 9)] + [record("a.xa", "TXT", "only", 7)]
     found = timelines.record_timeline(history(rows)).where("query_type = 'A'")
