@@ -1,6 +1,6 @@
 """The daily refresh of the finished documents, for a platform whose feeds arrive as Parquet tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ def refresh_corpus(run: Run, tables: str, policy: scoring.Policy = scoring.DEFAU
 
     def load_dns() -> None:
         measured = records.normalize(gained("dns_measurements", F.col("data_date")), suffixes)
-        bulk_dns.summarize_records(run.platform, lake.history.backfill(measured))
+        stored = lake.history.backfill(measured)
+        bulk_dns.summarize_records(run.platform, stored, single_day=since == run.day - timedelta(1))
 
     def load_ranking() -> None:
         lake.ranking.replace(rankings.parse_ranking(gained("ranking_lines", F.col("observed_date")), suffixes))
